@@ -1,0 +1,87 @@
+"""The step of ``replay`` that runs inside a task: one lane's events, folded in order."""
+
+from __future__ import annotations
+
+import heapq
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+
+import pyarrow as pa
+
+FATES = "kind string, slot bigint, deleted_by bigint, changes map<string,string>"
+
+
+class Lane:
+    """The documents of one lane, in storage order, with an index per searched set of fields.
+
+    An index maps values to a heap of places. Stale entries are skipped when they surface.
+    """
+
+    def __init__(self) -> None:
+        self.documents: list[dict] = []
+        self.indexes: dict[tuple, dict[tuple, list[int]]] = {}
+
+    def insert(self, event: dict) -> None:
+        document = {**event, "strings": dict(event["strings"]), "changes": {}, "deleted_by": None}
+        for fields, index in self.indexes.items():
+            index[_values(document, fields)].append(len(self.documents))
+        self.documents.append(document)
+
+    def write(self, event: dict) -> None:
+        for place in self._matches(event):
+            if event["changes"] is None:
+                self.documents[place]["deleted_by"] = event["command_id"]
+            else:
+                self._update(place, event)
+
+    def _update(self, place: int, event: dict) -> None:
+        document = self.documents[place]
+        moved = {name for name, value in event["strings"] if document["strings"].get(name) != value}
+        document["strings"].update(event["strings"])
+        document["changes"].update(event["changes"])
+        for fields, index in self.indexes.items():
+            if not moved.isdisjoint(fields):
+                heapq.heappush(index[_values(document, fields)], place)
+
+    def _matches(self, event: dict) -> list[int]:
+        fields = tuple(term["key"] for term in event["terms"])
+        wanted = (event["collection"], *(term["value"] for term in event["terms"]))
+        if fields not in self.indexes:
+            self.indexes[fields] = defaultdict(list)
+            for place, document in enumerate(self.documents):
+                self.indexes[fields][_values(document, fields)].append(place)
+
+        def holds(place: int) -> bool:
+            document = self.documents[place]
+            return document["deleted_by"] is None and _values(document, fields) == wanted
+
+        heap = self.indexes[fields].get(wanted, [])
+        if not event["single"]:
+            heap[:] = sorted(filter(holds, set(heap)))
+            return list(heap)
+        while heap and not holds(heap[0]):
+            heapq.heappop(heap)
+        return heap[:1]
+
+
+def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold events sorted by lane and time into the fate of each document that they affect."""
+    text, number = pa.string(), pa.int64()
+    schema = pa.schema(
+        {"kind": text, "slot": number, "deleted_by": number, "changes": pa.map_(text, text)}
+    )
+    events = (event for batch in batches for event in batch.to_pylist())
+    for _, lane_events in groupby(events, lambda event: event["lane"]):
+        lane = Lane()
+        for event in lane_events:
+            if event["terms"] is None:
+                lane.insert(event)
+            else:
+                lane.write(event)
+        affected = [doc for doc in lane.documents if doc["changes"] or doc["deleted_by"] is not None]
+        yield from pa.Table.from_pylist(affected, schema).to_batches(max_chunksize=10_000)
+
+
+def _values(document: dict, fields: tuple) -> tuple:
+    return (document["collection"], *map(document["strings"].get, fields))
