@@ -63,12 +63,6 @@ def object_fields(text: Column) -> Column:
     )
 
 
-def unquote(value: Column) -> Column:
-    """Show a value's JSON: a string as its content, null as null, anything else as it is."""
-    content = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")[0]
-    return F.when(value.startswith('"'), content).when(value != "null", value)
-
-
 def string_fields(text: Column) -> Column:
     """Open a JSON object as a map from field name to string, null for any other kind of value."""
     return F.transform_values(

@@ -31,7 +31,6 @@ from shopweave.functions.json_text import (
     set_fields,
     string_fields,
     to_compact_json,
-    unquote,
 )
 from shopweave.operators.frames import evaluate_once
 from shopweave.sources.commands import DOCUMENT_DELETES, DOCUMENT_INSERTS, DOCUMENT_UPDATES, usable
@@ -40,6 +39,14 @@ from shopweave.sources.scratch import stage
 DOCUMENT_KEY = ["collection", "origin", "doc_no"]
 CRITERIA_KEY = ["collection", "terms"]
 
+# Per summary of a nested field: how to read the field, and what to take from it.
+_SUMMARIES = {
+    "subcategory_count": ("subcategories array<string>", "array_size(_fields.subcategories)"),
+    "address_count": ("addresses array<string>", "array_size(_fields.addresses)"),
+    "item_count": ("items array<string>", "array_size(_fields.items)"),
+    "payment_status": ("payment struct<status string>", "_fields.payment.status"),
+}
+
 
 def top_level_strings(nested: DataFrame) -> Column:
     """The ``strings`` of nested rows with text leaves, taken straight from their columns."""
@@ -186,14 +193,11 @@ def apply_outcome(documents: DataFrame, outcome: DataFrame) -> DataFrame:
 
 
 def show_fields(documents: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace the ``document`` column by the named fields and summaries of nested ones."""
-    fields = F.col("_fields")
-    summaries = {
-        "subcategory_count": F.json_array_length(fields["subcategories"]),
-        "address_count": F.json_array_length(fields["addresses"]),
-        "item_count": F.json_array_length(fields["items"]),
-        "payment_status": F.from_json(fields["payment"], OBJECT)["status"],
-    }
-    shown = {name: summaries[name] if name in summaries else unquote(fields[name]) for name in names}
-    opened = evaluate_once(documents, _fields=object_fields(F.col("document")))
-    return opened.withColumns(shown).drop("document", "_fields")
+    """Replace the ``document`` column by the named fields and summaries of nested ones.
+
+    A string is unchanged, a null or absent field is null, and anything else is its compact JSON.
+    """
+    read = [_SUMMARIES.get(name, (f"{name} string", f"_fields.{name}")) for name in names]
+    fields = F.from_json("document", ", ".join(declared for declared, _ in read))
+    shown = {name: F.expr(value) for name, (_, value) in zip(names, read)}
+    return evaluate_once(documents, _fields=fields).withColumns(shown).drop("document", "_fields")

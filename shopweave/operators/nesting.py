@@ -1,7 +1,8 @@
 """Embedding related rows in their parent: the step from tables to documents.
 
 Children are reduced to one row per parent before they are joined, so embeddings never multiply each
-other, and all the embeddings on one key share a single shuffle of the parent.
+other, and all the embeddings on one key share a single shuffle of the parent. Children are always
+merged in and never broadcast, as they grow with their parents.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def embed_many(
 ) -> DataFrame:
     """Add each parent's children as an array, empty if it has none. Orphans are dropped."""
     children = collect_ordered(child, fk, order_by, into, value).withColumnRenamed(fk, key)
-    joined = parent.join(children, key, "left")
+    joined = parent.join(children.hint("merge"), key, "left")
     return joined.select(*parent.columns, F.coalesce(into, F.array()).alias(into))
 
 
@@ -63,7 +64,7 @@ def embed_one(
 ) -> DataFrame:
     """Add each parent's last child, whole, or null if it has none."""
     last = _last_value(child, fk, order_by, into, value).withColumnRenamed(fk, key)
-    return parent.join(last, key, "left").select(*parent.columns, into)
+    return parent.join(last.hint("merge"), key, "left").select(*parent.columns, into)
 
 
 def embed_lookup(

@@ -158,7 +158,8 @@ def run_all_reports(
     They replace the previous set together: if one fails, the run fails and the old set stays.
     """
     tables = open_tables(spark, source)
-    counts = Store(spark, target).commit(
+    store = Store(spark, target)
+    published = store.commit(
         {
             "category_inventory": category_inventory(spark, tables, category),
             "low_stock": low_stock(spark, tables, threshold),
@@ -172,5 +173,5 @@ def run_all_reports(
             "staff_directory": staff_directory(spark, tables),
         }
     )
-    summary = [{"report": name, "row_count": count} for name, count in counts.items()]
+    summary = [{"report": name, "row_count": n} for name, n in store.counts(published).items()]
     return constant_rows(spark, summary, "report string, row_count bigint")

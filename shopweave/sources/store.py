@@ -11,11 +11,11 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Container, Iterator, Mapping, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,6 +45,7 @@ class Upsert:
 
 
 Change = DataFrame | Append | Upsert
+Entry = dict[str, Any]
 
 
 class Store(Mapping[str, DataFrame]):
@@ -56,14 +57,7 @@ class Store(Mapping[str, DataFrame]):
         self._manifest = self._read_manifest()
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self._manifest["tables"][name]
-        reader = self.spark.read.format(table["format"]).schema(StructType.fromJson(table["schema"]))
-        rows = reader.load(self.folders(name))
-        if not table["keys"]:
-            return rows
-        if len(table["folders"]) > 1:
-            rows = last_per_key(rows, table["keys"], ["_version", "_present"])
-        return rows.where("_present").drop("_version", "_present")
+        return self._read(self._manifest["tables"][name])
 
     def __contains__(self, name: object) -> bool:
         return name in self._manifest["tables"]
@@ -95,20 +89,19 @@ class Store(Mapping[str, DataFrame]):
         file_format: str = "parquet",
         keep_if_empty: Container[str] = (),
         progress: Mapping[str, Any] | None = None,
-    ) -> dict[str, int]:
-        """Publish all the changes or none, and return the rows written per table.
+    ) -> list[str]:
+        """Publish all the changes or none, and return the names of the tables that changed.
 
         A bare DataFrame replaces its table, unless it has no rows and the table is named in
         ``keep_if_empty``.
         """
-        written = concurrently(
-            self.spark, lambda name: self._write(name, changes[name], file_format), changes
-        )
-        tables = {
-            name: table
-            for name, (table, rows) in written.items()
-            if rows or name not in keep_if_empty
-        }
+
+        def write(name: str) -> Entry | None:
+            table = self._write(name, changes[name], file_format)
+            return None if name in keep_if_empty and self._read(table).isEmpty() else table
+
+        written = concurrently(self.spark, write, changes)
+        tables = {name: table for name, table in written.items() if table}
         if tables or progress:
             self._publish(
                 {
@@ -117,27 +110,35 @@ class Store(Mapping[str, DataFrame]):
                     "progress": {**self.progress, **(progress or {})},
                 }
             )
-        counts = {name: rows for name, (_, rows) in written.items()}
-        log.info("%s is at version %d; rows written: %s", self.root, self.version, counts)
-        return counts
+            log.info("Version %d of %s changes %s", self.version, self.root, ", ".join(tables))
+        return list(tables)
 
-    def _write(self, name: str, change: Change, file_format: str) -> tuple[dict[str, Any], int]:
-        """Write a change to a new folder; return the table's manifest entry and the row count."""
+    def counts(self, names: Iterable[str]) -> dict[str, int]:
+        """The number of rows in each of the named tables."""
+        return concurrently(self.spark, lambda name: self[name].count(), names)
+
+    def _read(self, table: Entry) -> DataFrame:
+        reader = self.spark.read.format(table["format"]).schema(StructType.fromJson(table["schema"]))
+        rows = reader.load([f"{self.root}/{folder}" for folder in table["folders"]])
+        if not table["keys"]:
+            return rows
+        if len(table["folders"]) > 1:
+            rows = last_per_key(rows, table["keys"], ["_version", "_present"])
+        return rows.where("_present").drop("_version", "_present")
+
+    def _write(self, name: str, change: Change, file_format: str) -> Entry:
+        """Write a change to a new folder, and return the table's next entry in the manifest."""
         earlier = self._manifest["tables"][name]["folders"] if name in self else []
         extends = not isinstance(change, DataFrame) and 0 < len(earlier) < MAX_FOLDERS
         rows = self._added_rows(change) if extends else self._whole_table(name, change)
-
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        observed = Observation()
-        writer = rows.observe(observed, F.count("*").alias("rows")).write.format(file_format)
-        writer.option("ignoreNullFields", False).save(f"{self.root}/{folder}")
-        table = {
+        rows.write.format(file_format).option("ignoreNullFields", False).save(f"{self.root}/{folder}")
+        return {
             "format": file_format,
             "schema": rows.schema.jsonValue(),
             "keys": list(change.keys) if isinstance(change, Upsert) else [],
             "folders": [*earlier, folder] if extends else [folder],
         }
-        return table, observed.get["rows"]
 
     def _added_rows(self, change: Append | Upsert) -> DataFrame:
         if isinstance(change, Append):
