@@ -6,6 +6,8 @@ readings that fall in a daylight-saving gap. These expressions never do.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ def seconds_between(start: str, end: str) -> Column:
     return (F.col(end) - F.col(start)).cast("bigint")
 
 
-def current_time() -> Column:
-    """The session's wall clock, in whole seconds."""
-    return F.date_trunc("second", F.current_timestamp()).cast("timestamp_ntz")
+def clock_reading(time: datetime | None = None) -> Column:
+    """The given time, or else the session's wall clock, without a zone and in whole seconds."""
+    if time is None:
+        return F.date_trunc("second", F.current_timestamp()).cast("timestamp_ntz")
+    return F.lit(time.isoformat(" ", "seconds")).cast("timestamp_ntz")

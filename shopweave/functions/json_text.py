@@ -19,7 +19,8 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
+# What lies between the quotes of a JSON string.
+STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
@@ -71,6 +72,12 @@ def string_fields(text: Column) -> Column:
     )
 
 
+def skeleton(text: Column | str) -> Column:
+    """Compact JSON with the strings that its fields hold emptied, so that equal shapes are equal."""
+    name_and_string = f'("{STRING_CONTENT}")(?:(:"){STRING_CONTENT}("))?'
+    return F.regexp_replace(text, name_and_string, "$1$2$3")
+
+
 def filled_paths(text: Column) -> Column:
     """The distinct ``field`` and ``field.child`` paths at which a JSON object holds a value.
 
@@ -152,7 +159,7 @@ def _quote(text: Column) -> Column:
 
 def _marked(text: Column) -> Column:
     """Parse an object after starting each string with a quote, as no other value can start."""
-    marked = F.regexp_replace(text, _STRING_TOKEN, r'"\\"$1')
+    marked = F.regexp_replace(text, f'"({STRING_CONTENT}")', r'"\\"$1')
     return last_of_repeated_keys(F.from_json(marked, OBJECT))
 
 

@@ -32,8 +32,11 @@ def loose_key(text: Column | str) -> Column:
     It is a plain string rather than a collated one, so it can be hashed, stored and kept in
     streaming state.
     """
-    unmarked = F.regexp_replace(F.lower(text), r"\p{M}", "")
-    return F.rtrim(F.translate(unmarked, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values())))
+    lower = F.lower(text)
+    unmarked = F.regexp_replace(lower, r"\p{M}", "")
+    unaccented = F.translate(unmarked, "".join(_BASE_LETTERS), "".join(_BASE_LETTERS.values()))
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.rtrim(F.when(is_ascii, lower).otherwise(unaccented))
 
 
 def loosely_equal(text: Column | str, value: str) -> Column:

@@ -6,13 +6,13 @@ are ``yyyy-MM-dd HH:mm:ss``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Container
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from shopweave.schema import TIME
+from shopweave.schema import TIME, Table
 
 _FORMS = {
     "int": r"-?[0-9]+",
@@ -41,6 +41,18 @@ def to_text(value: Column, data_type: str) -> Column:
     return (value.cast("int") if data_type == "boolean" else value).cast("string")
 
 
+def normalize(text: Column, data_type: str) -> Column:
+    """The normal spelling of a well-formed text, else null. Only numbers have several spellings."""
+    value = from_text(text, data_type)
+    return F.when(value.isNotNull(), text) if data_type == TIME else to_text(value, data_type)
+
+
+def text_columns(table: Table, without: Container[str] = ()) -> list[Column]:
+    """A typed table's declared columns, in order and in text form."""
+    kept = [field for field in table.fields if field.name not in without]
+    return [to_text(F.col(field.name), field.type).alias(field.name) for field in kept]
+
+
 def to_raw(rows: DataFrame) -> DataFrame:
     """Put every leaf of a flat or nested frame in text form."""
     return _convert_rows(rows, rows.schema, to_text)

@@ -10,7 +10,6 @@ from shopweave.operators.documents import (
     CRITERIA_KEY,
     DOCUMENT_KEY,
     assignments,
-    join_documents,
     match,
     merge_assignments,
     writes_by_id,
@@ -24,22 +23,29 @@ def update_together(documents: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply updates whose matches are all decided before anything changes.
 
     Where commands set the same field of a document, the latest wins. Commands with equal criteria
-    are merged first, so the work does not grow with commands times matches. The outcome also counts
-    the ``hits`` on each document.
+    are merged into one search, and changes are worked out once per combination of searches, so the
+    work does not grow with commands times matches. The outcome also counts each document's ``hits``.
     """
     search = [*CRITERIA_KEY, "single"]
-    searches = stage(updates.groupBy(*search).agg(F.count("*").alias("hits")))
-    matched = match(documents.select(*DOCUMENT_KEY, "strings"), searches)
+    updates = stage(updates)
+    searches = stage(
+        updates.groupBy(*search).agg(F.min("command_id").alias("search"), F.count("*").alias("hits"))
+    )
     # Every match of a bulk update is a group of its own; those of a single update compete.
-    place = F.struct("origin", "doc_no")
+    key = F.struct(*DOCUMENT_KEY)
     hit = stage(
-        matched.groupBy(*search, "hits", F.when(~F.col("single"), place))
-        .agg(F.min(place).alias("place"))
-        .select(*search, "hits", "place.*")
+        match(documents.select(*DOCUMENT_KEY, "strings"), searches)
+        .groupBy("search", "hits", F.when(~F.col("single"), key))
+        .agg(F.min(key).alias("key"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list("search")).alias("searches"), F.sum("hits").alias("hits"))
+    )
+    assigned = assignments(updates, search).join(searches, search)
+    combinations = hit.select("searches").distinct().withColumn("search", F.explode("searches"))
+    changes = merge_assignments(combinations.join(assigned, "search"), ["searches"])
+    return join_summary(hit, changes, ["searches"], "left").selectExpr(
+        "key.*", "bigint(NULL) AS deleted_by", "changes", "hits"
     )
-    changes = merge_assignments(join_summary(hit, assignments(updates, search), search), DOCUMENT_KEY)
-    hits = hit.groupBy(*DOCUMENT_KEY).agg(F.sum("hits").alias("hits"))
-    return join_documents(hits, changes, "left").withColumn("deleted_by", F.lit(None).cast("bigint"))
 
 
 def delete_together(documents: DataFrame, deletes: DataFrame) -> DataFrame:
@@ -78,7 +84,7 @@ def write_by_id(documents: DataFrame, writes: DataFrame) -> DataFrame:
     removed = deletes - F.col("missed")
     # A delete that missed points at a copy which an earlier one removed, and so changes nothing.
     copy = F.when(is_copy, stored).when(is_delete, removed).when(removed < stored, removed + 1)
-    aimed = stage(counted.rows.select(*events.columns, copy.alias("copy")).where("copy > 0"))
+    aimed = counted.rows.withColumn("copy", copy).where("copy > 0")
 
     per_copy = [*queue, "copy"]
     fates = aimed.groupBy(*per_copy).agg(

@@ -7,12 +7,12 @@ A *wide* one is never expanded item by item: items that lie in exactly the same
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopweave.operators.frames import join_summary, top_per_key
+from shopweave.operators.frames import join_summary, top_per_key, union_all
 from shopweave.sources.scratch import stage
 
 WIDE_BASKET = 1_000
@@ -21,48 +21,51 @@ _PASSES_PER_PLAN = 5
 
 
 @dataclass(frozen=True)
-class _WideBaskets:
-    """Each ``item``'s ``cohort``, and the wide baskets ``shared`` with each ``other_cohort``."""
+class Baskets:
+    """The distinct ``(basket, item, size)`` members, those of wide baskets, and narrow counts.
 
-    cohorts: DataFrame
-    overlaps: DataFrame
-
-    @property
-    def others(self) -> DataFrame:
-        return self.cohorts.selectExpr("item AS other", "cohort AS other_cohort")
+    ``narrow_pairs`` tells how many narrow baskets hold ``item`` and ``other`` ``together``.
+    """
 
-    def with_shared(self, pairs: DataFrame) -> DataFrame:
-        return (
-            pairs.join(self.cohorts, "item", "left")
-            .join(self.others, "other", "left")
-            .join(self.overlaps, ["cohort", "other_cohort"], "left")
+    members: DataFrame
+    wide_members: DataFrame | None
+    narrow_pairs: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, basket: str, item: str, wide: int = WIDE_BASKET) -> Baskets:
+        """Read baskets from two columns; one with more than ``wide`` items counts as wide."""
+        members = stage(rows.selectExpr(f"{basket} AS basket", f"{item} AS item").distinct())
+        sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+        members = stage(join_summary(members, sizes, ["basket"]))
+        wide_members = members.where(F.col("size") > wide)
+        narrow_pairs = (
+            members.where(F.col("size").between(2, wide))
+            .groupBy("basket")
+            .agg(F.sort_array(F.collect_list("item")).alias("items"))
+            .selectExpr("items", "posexplode(items) AS (pos, item)")
+            .selectExpr("item", "explode(slice(items, 1, pos)) AS other")
+            .groupBy("item", "other")
+            .count()
+            .selectExpr("stack(2, item, other, other, item) AS (item, other)", "count AS together")
         )
+        return cls(members, None if wide_members.isEmpty() else wide_members, narrow_pairs)
 
-
-def basket_members(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """The distinct ``(basket, item)`` pairs, each with its basket's ``size``, as a scratch table."""
-    members = stage(rows.selectExpr(f"{basket} AS basket", f"{item} AS item").distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return stage(join_summary(members, sizes, ["basket"]))
+    def staged(self) -> Baskets:
+        """Compute the narrow counts once, laid out so that sums per ``item`` barely shuffle."""
+        pairs = self.narrow_pairs.hint("rebalance", "item").sortWithinPartitions("item")
+        return replace(self, narrow_pairs=stage(pairs))
 
 
-def top_partners(
-    members: DataFrame, count: int, at_least: int = 1, wide: int = WIDE_BASKET
-) -> DataFrame:
+def top_partners(baskets: Baskets, count: int, at_least: int = 1) -> DataFrame:
     """Each ``item``'s best ``other`` items by baskets ``together``, with their ``rank``."""
-    pairs = _narrow_pairs(members, wide)
-    if large := _wide_baskets(members, wide):
-        pairs = large.with_shared(pairs).selectExpr(
+    pairs = baskets.narrow_pairs
+    if baskets.wide_members is not None:
+        cohorts = _Cohorts(baskets.wide_members)
+        counted = cohorts.with_shared(pairs).selectExpr(
             "item", "other", "together + coalesce(shared, 0) AS together"
         )
-        # An item met in wide baskets alone can rank only if it is among the best of the cohort,
-        # which needs one spare place because an item is not its own partner.
-        leading = top_per_key(large.others, ["other_cohort"], ["other"], count + 1, "rank")
-        offered = join_summary(large.overlaps, leading.drop("rank"), ["other_cohort"])
-        best = top_per_key(offered, ["cohort"], [F.desc("shared"), "other"], count + 1, "rank")
-        met = join_summary(large.cohorts, best, ["cohort"]).where("item <> other")
         pairs = (
-            pairs.union(met.select("item", "other", "shared"))
+            counted.union(cohorts.best_partners(count))
             .where(F.col("together") >= at_least)
             .groupBy("item", "other")
             .agg(F.max("together").alias("together"))
@@ -71,77 +74,83 @@ def top_partners(
     return top_per_key(frequent, ["item"], [F.desc("together"), "other"], count, "rank")
 
 
-def partner_counts(members: DataFrame, wide: int = WIDE_BASKET) -> DataFrame:
+def partner_counts(baskets: Baskets) -> DataFrame:
     """The number of distinct ``partners`` of each ``item`` that has any."""
-    pairs = _narrow_pairs(members, wide)
-    counts = pairs.selectExpr("item", "1L AS partners")
-    if large := _wide_baskets(members, wide):
-        sizes = large.others.groupBy("other_cohort").count()
-        reach = join_summary(large.overlaps, sizes, ["other_cohort"]).groupBy("cohort")
-        reach = reach.agg((F.sum("count") - 1).alias("partners"))
-        narrow_only = large.with_shared(pairs).where(F.isnull("shared"))
-        counts = narrow_only.selectExpr("item", "1L AS partners").union(
-            join_summary(large.cohorts, reach, ["cohort"]).select("item", "partners")
-        )
-    return counts.groupBy("item").agg(F.sum("partners").alias("partners"))
+    pairs, counts = baskets.narrow_pairs, []
+    if baskets.wide_members is not None:
+        cohorts = _Cohorts(baskets.wide_members)
+        pairs, counts = cohorts.with_shared(pairs).where(F.isnull("shared")), [cohorts.reach()]
+    counts.append(pairs.selectExpr("item", "1L AS partners"))
+    return union_all(counts).groupBy("item").agg(F.sum("partners").alias("partners"))
 
 
-def page_rank(members: DataFrame, items: DataFrame, passes: int, damping: float) -> DataFrame:
+def page_rank(baskets: Baskets, items: DataFrame, passes: int, damping: float) -> DataFrame:
     """The PageRank ``score`` of every ``item``, two items being tied by the baskets they share.
 
-    The graph of pairs is never built. An item pours its score into its baskets and receives what
-    they hold; a private basket with a negative weight takes its own share back out.
+    An item passes on a ``share`` of its score per tie. A wide basket pools its items' shares, and
+    each takes out the pool less what it put in.
     """
-    shared = members.where("size > 1")
-    degrees = stage(
-        shared.groupBy("item").agg(F.expr("1d / sum(size - 1) AS pours"), F.count("*").alias("baskets"))
-    )
-    links = stage(
-        shared.join(degrees, "item")
-        .selectExpr("item", "false AS private", "basket", "pours", "1L AS receives")
-        .union(degrees.selectExpr("item", "true", "item", "pours", "-baskets"))
-    )
+    ties = stage(baskets.members.where("size > 1").groupBy("item").agg(F.expr("sum(size - 1) AS ties")))
     total = max(items.count(), 1)
-    isolated = total - degrees.count()
+    isolated = total - ties.count()
 
     # All isolated items have one score, and it is also what every item gets for free.
     base = 1 / total
-    scores = degrees.select("item", F.lit(base).alias("score"))
+    scores = ties.withColumn("score", F.lit(base))
     for done in range(1, passes + 1):
+        shares = scores.selectExpr("item AS other", "score / ties AS share")
+        flows = join_summary(baskets.narrow_pairs, shares, ["other"])
+        flows = flows.selectExpr("item", "together * share AS flow")
+        if baskets.wide_members is not None:
+            poured = baskets.wide_members.join(shares, F.col("item") == F.col("other"))
+            pools = poured.groupBy("basket").agg(F.sum("share").alias("pool"))
+            flows = flows.union(join_summary(poured, pools, ["basket"]).selectExpr("item", "pool - share"))
+
         base = (1 - damping + damping * isolated * base) / total
-        held = join_summary(links, scores, ["item"]).groupBy("private", "basket")
-        held = held.agg(F.expr("sum(score * pours) AS held"))
-        received = join_summary(links, held, ["private", "basket"]).groupBy("item")
-        scores = received.agg((base + damping * F.expr("sum(held * receives)")).alias("score"))
-        if done % _PASSES_PER_PLAN == 0:
+        score = (base + damping * F.sum("flow")).alias("score")
+        scores = union_all([flows, ties]).groupBy("item").agg(F.max("ties").alias("ties"), score)
+        if baskets.wide_members is not None or done % _PASSES_PER_PLAN == 0:
             scores = stage(scores)
-    return items.join(scores, "item", "left").fillna({"score": base})
-
-
-def _narrow_pairs(members: DataFrame, wide: int) -> DataFrame:
-    """How many narrow baskets hold ``item`` and ``other`` ``together``, in both directions."""
-    baskets = members.where(F.col("size").between(2, wide)).groupBy("basket")
-    return (
-        baskets.agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .selectExpr("items", "posexplode(items) AS (pos, item)")
-        .selectExpr("item", "explode(slice(items, 1, pos)) AS other")
-        .groupBy("item", "other")
-        .count()
-        .selectExpr("stack(2, item, other, other, item) AS (item, other)", "count AS together")
-    )
-
-
-def _wide_baskets(members: DataFrame, wide: int) -> _WideBaskets | None:
-    held = members.where(F.col("size") > wide)
-    if held.isEmpty():
-        return None
-    # 128 bits identify an item's set of wide baskets without gathering the set.
-    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)))
-    cohorts = stage(held.groupBy("item").agg(fingerprint.alias("cohort")))
-    present = held.join(cohorts, "item").select("basket", "cohort").distinct()
-    overlaps = (
-        present.join(present.withColumnRenamed("cohort", "other_cohort"), "basket")
-        .groupBy("cohort", "other_cohort")
-        .agg(F.count("*").alias("shared"))
-    )
-    return _WideBaskets(cohorts, stage(overlaps))
+    return items.join(scores.drop("ties"), "item", "left").fillna({"score": base})
+
+
+class _Cohorts:
+    """Each item's ``cohort``, and the wide baskets ``shared`` with each ``other_cohort``."""
+
+    def __init__(self, wide_members: DataFrame):
+        # 128 bits identify an item's set of wide baskets without gathering the set.
+        halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")) for half in range(2)]
+        self.items = stage(wide_members.groupBy("item").agg(F.array(*halves).alias("cohort")))
+        self.others = self.items.selectExpr("item AS other", "cohort AS other_cohort")
+        present = wide_members.join(self.items, "item").select("basket", "cohort").distinct()
+        self.overlaps = stage(
+            present.join(present.withColumnRenamed("cohort", "other_cohort"), "basket")
+            .groupBy("cohort", "other_cohort")
+            .agg(F.count("*").alias("shared"))
+        )
+
+    def with_shared(self, pairs: DataFrame) -> DataFrame:
+        """Add to pairs the number of wide baskets that they share, null if none."""
+        return (
+            pairs.join(self.items, "item", "left")
+            .join(self.others, "other", "left")
+            .join(self.overlaps, ["cohort", "other_cohort"], "left")
+        )
+
+    def best_partners(self, count: int) -> DataFrame:
+        """Each item's best partners by wide baskets alone; no other can rank on those alone.
+
+        A cohort's list needs one spare place, because an item is not its own partner.
+        """
+        leading = top_per_key(self.others, ["other_cohort"], ["other"], count + 1, "rank")
+        offered = join_summary(self.overlaps, leading.drop("rank"), ["other_cohort"])
+        best = top_per_key(offered, ["cohort"], [F.desc("shared"), "other"], count + 1, "rank")
+        met = join_summary(self.items, best, ["cohort"])
+        return met.where("item <> other").select("item", "other", "shared")
+
+    def reach(self) -> DataFrame:
+        """Each item's number of ``partners`` through wide baskets."""
+        sizes = self.others.groupBy("other_cohort").count()
+        per_cohort = join_summary(self.overlaps, sizes, ["other_cohort"]).groupBy("cohort")
+        partners = per_cohort.agg((F.sum("count") - 1).alias("partners"))
+        return join_summary(self.items, partners, ["cohort"]).select("item", "partners")

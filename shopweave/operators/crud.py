@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopweave.functions.clock import clock_reading
 from shopweave.functions.text_form import from_text, to_text
 from shopweave.sources.scratch import stage
 
@@ -116,7 +117,7 @@ def _comparable(value: Any, data_type: T.DataType) -> bool:
 
 
 def _scalar(value: Any) -> Column:
-    return F.lit(str(value)).cast("timestamp_ntz") if isinstance(value, datetime) else F.lit(value)
+    return clock_reading(value) if isinstance(value, datetime) else F.lit(value)
 
 
 def _widen(known: T.DataType | None, value: Any) -> T.DataType:

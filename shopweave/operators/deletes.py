@@ -6,22 +6,18 @@ request is judged alone against the tables as given.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.operators.frames import union_all
-from shopweave.schema import FOREIGN_KEYS, TABLES, ConstraintViolation
+from shopweave.operators.integrity import row_ids
+from shopweave.schema import FOREIGN_KEYS, TABLES, ConstraintViolation, Field
 from shopweave.sources.scratch import stage
 from shopweave.sources.tables import Tables
 
 REQUEST = ["target", "target_id", "command_id"]
 
 
-def row_ids(tables: Tables) -> DataFrame:
-    """The ``(table_name, id)`` of every row in the database."""
-    return union_all(tables[name].selectExpr(f"'{name}' AS table_name", "id") for name in TABLES)
-
-
 def covered_rows(tables: Tables, requests: DataFrame) -> DataFrame:
     """The ``(table_name, id)`` rows that each request would remove: its own and its cascade's."""
     named = requests.selectExpr(*REQUEST, "target AS table_name", "target_id AS id")
@@ -53,10 +49,9 @@ def without_rows(tables: Tables, name: str, removed: DataFrame) -> DataFrame:
     return tables[name].join(own, "id", "left_anti")
 
 
-def delete_where(tables: Tables, table: str, condition: Column | str) -> dict[str, DataFrame]:
-    """The database after one DELETE statement and its cascade. Any blocker refuses all of it."""
-    requests = tables[table].where(condition)
-    requests = requests.selectExpr(f"'{table}' AS target", "id AS target_id", "0L AS command_id")
+def delete_rows(tables: Tables, table: str, doomed: DataFrame) -> dict[str, DataFrame]:
+    """The database after one DELETE of some rows and its cascade. Any blocker refuses all of it."""
+    requests = doomed.selectExpr(f"'{table}' AS target", "id AS target_id", "0L AS command_id")
     covered = stage(covered_rows(tables, requests))
     if blocker := blockers(tables, covered).first():
         raise ConstraintViolation(
@@ -66,7 +61,7 @@ def delete_where(tables: Tables, table: str, condition: Column | str) -> dict[st
     return {name: without_rows(tables, name, covered) for name in TABLES}
 
 
-def _referring(tables: Tables, keys: list, rows: DataFrame) -> DataFrame:
+def _referring(tables: Tables, keys: list[tuple[str, Field]], rows: DataFrame) -> DataFrame:
     """Join ``(table_name, id)`` rows to the children that refer to them through the keys."""
     references = union_all(
         tables[child].selectExpr(

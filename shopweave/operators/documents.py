@@ -33,7 +33,11 @@ from shopweave.functions.json_text import (
     to_compact_json,
 )
 from shopweave.operators.frames import evaluate_once
+from shopweave.operators.nesting import render_cells
+from shopweave.operators.ordering import number_rows
+from shopweave.schema import COLLECTIONS
 from shopweave.sources.commands import DOCUMENT_DELETES, DOCUMENT_INSERTS, DOCUMENT_UPDATES, usable
+from shopweave.sources.export import EXPORT_ORDER
 from shopweave.sources.scratch import stage
 
 DOCUMENT_KEY = ["collection", "origin", "doc_no"]
@@ -48,29 +52,26 @@ _SUMMARIES = {
 }
 
 
-def top_level_strings(nested: DataFrame) -> Column:
-    """The ``strings`` of nested rows with text leaves, taken straight from their columns."""
-    names = [field.name for field in nested.schema if isinstance(field.dataType, StringType)]
-    return F.map_from_arrays(constant(names, "array<string>"), F.array(*names))
-
-
-def from_nested(collection: str, nested: DataFrame) -> DataFrame:
-    """The documents of a collection of nested rows with text leaves and numeric ids."""
+def as_documents(name: str, rows: DataFrame) -> DataFrame:
+    """The documents of a collection held as JSON text, as maps of cells or as nested structs."""
     no_command = F.lit(None).cast("bigint")
-    return nested.select(
-        F.lit(collection).alias("collection"),
+    if "document" in rows.columns:
+        return rows.withColumns({"born": no_command, "strings": string_fields(F.col("document"))})
+    if "cells" in rows.columns:
+        rows = rows.withColumn("number", F.col("id").try_cast("bigint"))
+        rows = number_rows(rows, EXPORT_ORDER if "file_id" in rows.columns else ["number", "id"], "place")
+        place, text, strings = F.col("place"), render_cells(COLLECTIONS[name]), F.col("cells")
+    else:
+        leaves = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+        strings = F.map_from_arrays(constant(leaves, "array<string>"), F.array(*leaves))
+        place, text = F.col("id").cast("bigint"), to_compact_json(F.struct("*"))
+    return rows.select(
+        F.lit(name).alias("collection"),
         no_command.alias("origin"),
-        F.col("id").cast("bigint").alias("doc_no"),
+        place.alias("doc_no"),
         no_command.alias("born"),
-        to_compact_json(F.struct("*")).alias("document"),
-        top_level_strings(nested).alias("strings"),
-    )
-
-
-def from_stored(stored: DataFrame) -> DataFrame:
-    """The documents of a table that was written from :func:`apply_outcome`."""
-    return stored.withColumns(
-        {"born": F.lit(None).cast("bigint"), "strings": string_fields(F.col("document"))}
+        text.alias("document"),
+        strings.alias("strings"),
     )
 
 

@@ -30,6 +30,16 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores if the ``scan`` they come from is too small to be split that far.
+
+    Spark sizes tasks by compressed bytes, which leaves cores idle where each row is costly.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = (rows if scan is None else scan).rdd.getNumPartitions()
+    return rows.repartition(cores) if partitions < cores else rows
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's last row. Every task reduces its own rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]

@@ -6,7 +6,8 @@ bad row is rejected whole and leaves no trace, not even a gap in the ids.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +20,19 @@ from shopweave.functions.cells import (
     normal_cells,
     typed_columns,
 )
-from shopweave.functions.clock import current_time
+from shopweave.functions.clock import clock_reading
 from shopweave.functions.expressions import constant
 from shopweave.functions.json_text import OBJECT, last_of_repeated_keys
 from shopweave.functions.money import subtotal
 from shopweave.functions.text_form import to_text
-from shopweave.operators.deletes import row_ids
 from shopweave.operators.frames import evaluate_once, join_summary, union_all
-from shopweave.operators.integrity import unique_key, with_generated_columns
+from shopweave.operators.integrity import row_ids, unique_key, with_generated_columns
 from shopweave.operators.ordering import number_rows, ordered_groups
-from shopweave.schema import PRICE, TABLES, ConstraintViolation, generations
+from shopweave.schema import FOREIGN_KEYS, PRICE, TABLES, ConstraintViolation, Table
 from shopweave.sources.commands import usable
-from shopweave.sources.scratch import concurrently, stage
+from shopweave.sources.scratch import stage, together
 from shopweave.sources.tables import Tables
 
-_CLAIM = ["target", "key"]
 _KEYED_TABLES = [table for table in TABLES.values() if table.unique]
 _PER_TABLE = "map<string,bigint>"
 
@@ -49,41 +48,27 @@ def submitted_rows(commands: DataFrame) -> DataFrame:
 
 def judge_inserts(tables: Tables, submitted: DataFrame) -> DataFrame:
     """Decide every submitted row: its new ``id`` and ``cells``, or the ``reason`` for rejection."""
-    rows = stage(_complete(submitted))
-    prepared = concurrently(
-        rows.sparkSession,
-        lambda step: step(tables, rows),
-        [_last_ids, _unresolved_references, _statements],
+    spark = submitted.sparkSession
+    rows, last_ids = together(spark, lambda: stage(_complete(submitted)), lambda: _last_ids(tables))
+    statements, unresolved = together(
+        spark,
+        lambda: stage(_statements(tables, rows)),
+        lambda: stage(_unresolved_keys(tables, rows)),
     )
-    last_ids, unresolved, statements = prepared.values()
-
-    rejections = [statements.where(F.isnotnull("reason")).select("command_id", "reason")]
-    next_ids = {name: last + 1 for name, last in last_ids.items()}
-    for generation in generations():
-        names = [table.name for table in generation]
-        standing = statements.where(F.col("target").isin(names) & F.isnull("reason"))
-        # Accepted rows have consecutive ids, so a range tells whether a key names one of them.
-        dangling = unresolved.where(
-            (F.col("lowest") <= constant(last_ids, _PER_TABLE)[F.col("table_name")])
-            | (F.col("highest") >= constant(next_ids, _PER_TABLE)[F.col("table_name")])
-        )
-        rejections.append(_rejected(standing.join(dangling, "command_id", "left_semi"), "dangling foreign key"))
-        standing = standing.join(dangling, "command_id", "left_anti")
-
-        if any(table.unique for table in generation):
-            outrun = _outrun(_claims(rows).join(standing, "command_id", "left_semi"))
-            rejections.append(_rejected(outrun, "duplicate key"))
-            standing = standing.join(outrun, "command_id", "left_anti")
-        for name, added in standing.groupBy("target").agg(F.sum("row_count")).collect():
-            next_ids[name] += added
-
-    judged = stage(rows.drop("reason").join(union_all(rejections), "command_id", "left"))
-    accepted = ordered_groups(judged.where(F.isnull("reason")), ["target"], ["command_id", "row_no"])
-    numbered = accepted.numbered("id").rows.withColumn(
-        "id", F.col("id") + constant(last_ids, _PER_TABLE)[F.col("target")]
+    verdicts = _settle(statements, unresolved, _claims(rows), last_ids)
+
+    # A statement's rows follow the table's last id and the rows of the accepted ones before it.
+    added = F.when(F.isnull("reason"), F.col("row_count"))
+    ordered = ordered_groups(verdicts, ["target"], ["command_id"]).running_sum("added", added)
+    before = constant(last_ids, _PER_TABLE)[F.col("target")] + F.col("added") - added
+    offsets = ordered.rows.select("command_id", "reason", before.alias("before"))
+    return (
+        rows.drop("reason", "key")
+        .join(offsets, "command_id")
+        .withColumn("id", F.col("before") + F.col("row_no"))
+        .withColumn("cells", F.expr("if(id IS NULL, NULL, map_concat(map('id', string(id)), cells))"))
+        .drop("before")
     )
-    numbered = numbered.withColumn("cells", F.expr("map_concat(map('id', string(id)), cells)"))
-    return union_all([numbered, judged.where(F.isnotnull("reason")).drop("cells")])
 
 
 def extended_table(tables: Tables, name: str, judged: DataFrame) -> DataFrame:
@@ -95,13 +80,17 @@ def extended_table(tables: Tables, name: str, judged: DataFrame) -> DataFrame:
 
 
 def insert_rows(
-    tables: Tables, table: str, rows: DataFrame, order_by: Sequence[str], now: Column | None = None
+    tables: Tables,
+    table: str,
+    rows: DataFrame,
+    order_by: Sequence[str],
+    now: datetime | None = None,
 ) -> DataFrame:
     """A table after one INSERT of ``rows``, typed or text, which may leave columns out."""
     texts = [to_text(F.col(field.name), field.dataType.simpleString()) for field in rows.schema]
     submitted = number_rows(rows, order_by, "_row_no").select(
         F.lit(0).alias("command_id"),
-        (current_time() if now is None else now).alias("issued_at"),
+        clock_reading(now).alias("issued_at"),
         F.lit(table).alias("target"),
         F.col("_row_no").alias("row_no"),
         F.map_from_arrays(F.lit(rows.columns), F.array(*texts)).alias("cells"),
@@ -113,33 +102,50 @@ def insert_rows(
 
 
 def _complete(submitted: DataFrame) -> DataFrame:
-    """Fill in defaults; give each row its normal ``cells`` and any ``reason`` of its own."""
-    target = F.col("target")
-    rows = evaluate_once(submitted, filled=apply_defaults(target, F.col("cells"), F.col("issued_at")))
-    inspected = F.filter(inspect_cells(target, F.col("filled")), lambda cell: cell["name"] != "id")
-    rows = evaluate_once(rows, inspected=inspected).withColumn("cells", normal_cells(F.col("inspected")))
-    quantity = F.col("cells")["quantity"].try_cast("int")
-    unit_price = F.col("cells")["unit_price"].try_cast(PRICE)
-    overflow = (target == "order_item") & subtotal(quantity, unit_price).isNull()
-    reason = F.coalesce(first_problem(F.col("inspected")), F.when(overflow, "subtotal: out_of_range"))
-    return rows.select("command_id", "row_no", "target", "cells", reason.alias("reason"))
-
-
-def _last_ids(tables: Tables, rows: DataFrame) -> dict[str, int]:
+    """Give each row its full, normal ``cells``, its unique ``key`` and any ``reason`` of its own."""
+    target, cells, inspected = F.col("target"), F.col("cells"), F.col("inspected")
+    rows = evaluate_once(submitted, filled=apply_defaults(target, cells, F.col("issued_at")))
+    values = F.filter(inspect_cells(target, F.col("filled")), lambda cell: cell["name"] != "id")
+    rows = evaluate_once(rows, inspected=values).withColumn("cells", normal_cells(inspected))
+
+    amount = subtotal(cells["quantity"].try_cast("int"), cells["unit_price"].try_cast(PRICE))
+    overflow = F.when((target == "order_item") & amount.isNull(), "subtotal: out_of_range")
+    keys = [F.when(target == table.name, _key(table, cells.getItem)) for table in _KEYED_TABLES]
+    return rows.select(
+        "command_id",
+        "row_no",
+        "target",
+        "cells",
+        F.coalesce(*keys).alias("key"),
+        F.coalesce(first_problem(inspected), overflow).alias("reason"),
+    )
+
+
+def _key(table: Table, value: Callable[[str], Column]) -> Column:
+    """A unique key as one text. Only its last part can be free text, so the parts cannot blur."""
+    parts = [part.cast("string") for part in unique_key(table, value)]
+    return F.concat_ws("/", F.lit(table.name), *parts)
+
+
+def _claims(rows: DataFrame) -> DataFrame:
+    """The unique key that each valid row claims for its statement."""
+    return rows.where(F.isnull("reason") & F.isnotnull("key")).select("command_id", "key")
+
+
+def _last_ids(tables: Tables) -> dict[str, int]:
     """Each table's greatest id, or 0 if it is empty."""
     greatest = row_ids(tables).groupBy("table_name").agg(F.max("id")).collect()
     return dict.fromkeys(TABLES, 0) | dict(greatest)
 
 
-def _unresolved_references(tables: Tables, rows: DataFrame) -> DataFrame:
-    """Per statement and parent table, the range of the keys that name no existing row."""
+def _unresolved_keys(tables: Tables, rows: DataFrame) -> DataFrame:
+    """Per statement and parent table, the range of the foreign keys that name no existing row."""
     keys = F.filter(declarations()[F.col("target")], lambda field: field["parent"].isNotNull())
-    references = rows.select("command_id", "cells", F.inline(keys)).selectExpr(
-        "command_id", "parent AS table_name", "try_cast(cells[name] AS bigint) AS id"
-    )
-    return stage(
-        references.dropna()
-        .join(row_ids(tables), ["table_name", "id"], "left_anti")
+    return (
+        rows.select("command_id", "cells", F.inline(keys))
+        .selectExpr("command_id", "parent AS table_name", "try_cast(cells[name] AS bigint) AS id")
+        .dropna()
+        .join(row_ids(tables, {key.parent for _, key in FOREIGN_KEYS}), ["table_name", "id"], "left_anti")
         .groupBy("command_id", "table_name")
         .agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
     )
@@ -148,36 +154,44 @@ def _unresolved_references(tables: Tables, rows: DataFrame) -> DataFrame:
 def _statements(tables: Tables, rows: DataFrame) -> DataFrame:
     """Each statement's ``row_count``, and any ``reason`` that holds whatever the others do."""
     existing = union_all(
-        tables[table.name].select(F.lit(table.name).alias("target"), _key(unique_key(table)))
-        for table in _KEYED_TABLES
+        tables[table.name].select(_key(table, F.col).alias("key")) for table in _KEYED_TABLES
     )
     claims = _claims(rows)
-    taken = existing.join(claims, _CLAIM, "left_semi").distinct()
+    taken = existing.join(claims, "key", "left_semi").distinct()
     repeated = claims.groupBy("command_id", "key").count().where("count > 1")
-    clashing = union_all([join_summary(claims, taken, _CLAIM, "left_semi"), repeated])
+    clashing = union_all([join_summary(claims, taken, ["key"], "left_semi"), repeated])
     statements = rows.groupBy("command_id", "target").agg(
         F.count("*").alias("row_count"),
-        F.min_by("reason", F.when(F.isnotnull("reason"), F.col("row_no"))).alias("own_reason"),
-    )
-    return stage(
-        statements.join(_rejected(clashing, "duplicate key"), "command_id", "left").selectExpr(
-            "command_id", "target", "row_count", "coalesce(own_reason, reason) AS reason"
-        )
+        F.min_by("reason", F.when(F.isnotnull("reason"), F.col("row_no"))).alias("reason"),
     )
+    return _reject(statements, clashing, "duplicate key")
 
 
-def _key(parts: list[Column]) -> Column:
-    return F.array(*(part.cast("string") for part in parts)).alias("key")
+def _settle(
+    statements: DataFrame, unresolved: DataFrame, claims: DataFrame, last_ids: dict[str, int]
+) -> DataFrame:
+    """Add the reasons that depend on which other statements are accepted.
+
+    Accepted rows have consecutive ids, so their number per table tells whether a foreign key names
+    one of them. It is first taken as zero and then corrected. Each correction settles one more
+    generation of tables, and none is needed unless a statement refers to a new row.
+    """
 
+    def dangles(accepted: dict[str, int]) -> Column:
+        parent = F.col("table_name")
+        new_ids = {name: last + accepted.get(name, 0) for name, last in last_ids.items()}
+        too_low = F.col("lowest") <= constant(last_ids, _PER_TABLE)[parent]
+        return too_low | (F.col("highest") > constant(new_ids, _PER_TABLE)[parent])
 
-def _claims(rows: DataFrame) -> DataFrame:
-    """The unique key that each valid row claims for its statement."""
-    keys = [
-        F.when(F.col("target") == table.name, _key(unique_key(table, F.col("cells").getItem)))
-        for table in _KEYED_TABLES
-    ]
-    valid = rows.where(F.isnull("reason"))
-    return valid.select("command_id", "target", F.coalesce(*keys).alias("key")).dropna()
+    assumed: dict[str, int] = {}
+    while True:
+        verdicts = _reject(statements, unresolved.where(dangles(assumed)), "dangling foreign key")
+        standing = claims.join(verdicts.where(F.isnull("reason")), "command_id", "left_semi")
+        verdicts = stage(_reject(verdicts, _outrun(standing), "duplicate key"))
+        accepted = dict(verdicts.where(F.isnull("reason")).groupBy("target").sum("row_count").collect())
+        if unresolved.where(dangles(assumed) != dangles(accepted)).isEmpty():
+            return verdicts
+        assumed = accepted
 
 
 def _outrun(claims: DataFrame) -> DataFrame:
@@ -188,15 +202,18 @@ def _outrun(claims: DataFrame) -> DataFrame:
     """
     losers = []
     while True:
-        contests = claims.groupBy(*_CLAIM).agg(F.min("command_id").alias("first"), F.count("*").alias("rivals"))
-        contested = stage(join_summary(claims, contests.where("rivals > 1"), _CLAIM))
+        contests = claims.groupBy("key").agg(F.min("command_id").alias("first"), F.count("*").alias("rivals"))
+        contested = stage(join_summary(claims, contests.where("rivals > 1"), ["key"]))
         waiting = contested.where("command_id > first")
         undecided = waiting.selectExpr("command_id AS first")
         losers.append(waiting.join(undecided, "first", "left_anti").select("command_id"))
         if contested.isEmpty():
             return union_all(losers)
-        claims = contested.join(losers[-1], "command_id", "left_anti").select("command_id", *_CLAIM)
+        claims = contested.join(losers[-1], "command_id", "left_anti").select("command_id", "key")
 
 
-def _rejected(statements: DataFrame, reason: str) -> DataFrame:
-    return statements.select("command_id").distinct().withColumn("reason", F.lit(reason))
+def _reject(statements: DataFrame, offenders: DataFrame, reason: str) -> DataFrame:
+    """Give the offenders' statements a reason, unless they have one already."""
+    marks = offenders.select("command_id").distinct().withColumn("offence", F.lit(reason))
+    marked = statements.join(marks, "command_id", "left")
+    return marked.withColumn("reason", F.coalesce("reason", "offence")).drop("offence")

@@ -5,8 +5,7 @@ Every check returns one row per violation and starts with ``table_name`` and ``i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +13,17 @@ from pyspark.sql import functions as F
 from shopweave.functions.money import subtotal
 from shopweave.functions.text import loose_key
 from shopweave.operators.frames import join_summary, union_all
-from shopweave.schema import MONEY, Field, Table, generations
+from shopweave.schema import MONEY, TABLES, Field, Table, generations
 from shopweave.sources.scratch import concurrently, stage
 from shopweave.sources.tables import Tables
 
-Rules = dict[str, Column]
+# Gives the SQL condition under which a field's value is bad, or None if the field is exempt.
+Rule = Callable[[Field], str | None]
+
+
+def row_ids(tables: Tables, names: Iterable[str] = TABLES) -> DataFrame:
+    """The ``(table_name, id)`` of every row in the named tables."""
+    return union_all(tables[name].selectExpr(f"'{name}' AS table_name", "id") for name in names)
 
 
 def with_generated_columns(rows: DataFrame, table: Table) -> DataFrame:
@@ -28,26 +33,29 @@ def with_generated_columns(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumn("subtotal", subtotal(F.col("quantity"), F.col("unit_price")))
 
 
-def missing_values(rows: DataFrame, table: Table) -> DataFrame:
+def missing_values(tables: Tables) -> DataFrame:
     """The nulls in required columns, with their ``column_name``."""
-    rules = {field.name: F.isnull(field.name) for field in table.fields if not field.nullable}
-    return _violations(rows, table, rules, "string").drop("value")
+    return _violations(tables, _is_missing, "string").drop("value")
 
 
-def overlong_texts(rows: DataFrame, table: Table) -> DataFrame:
+def overlong_texts(tables: Tables) -> DataFrame:
     """The texts longer than declared, as ``column_name`` and ``value``."""
-    rules = {f.name: F.length(f.name) > f.length for f in table.fields if f.length}
-    return _violations(rows, table, rules, "string")
+    return _violations(tables, _is_overlong, "string")
 
 
-def failed_checks(rows: DataFrame, table: Table) -> DataFrame:
+def failed_checks(tables: Tables) -> DataFrame:
     """The numbers below their declared minimum, as ``column_name`` and ``value``."""
-    return _violations(rows, table, _check_rules(table), MONEY)
+    return _violations(tables, _is_too_small, MONEY)
 
 
-def undeclared_labels(rows: DataFrame, table: Table) -> DataFrame:
+def undeclared_labels(tables: Tables) -> DataFrame:
     """The roles and statuses that are not exactly a declared one, as ``column_name``, ``value``."""
-    return _violations(rows, table, _label_rules(table), "string")
+    return _violations(tables, _is_undeclared, "string")
+
+
+def repeated_ids(tables: Tables) -> DataFrame:
+    """The primary keys that occur more than once, with their ``count``."""
+    return row_ids(tables).groupBy("table_name", "id").count().where("count > 1")
 
 
 def unique_key(table: Table, value: Callable[[str], Column] = F.col) -> list[Column]:
@@ -58,11 +66,11 @@ def unique_key(table: Table, value: Callable[[str], Column] = F.col) -> list[Col
     ]
 
 
-def shared_keys(rows: DataFrame, table: Table, primary: bool = False) -> DataFrame:
-    """Every row whose unique (or primary) key is shared, with its group's ``first_id``, ``copies``."""
-    keyed = rows.select("id", F.struct(*(["id"] if primary else unique_key(table))).alias("key"))
-    groups = keyed.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    sharing = join_summary(keyed, groups.where("copies > 1"), ["key"])
+def shared_keys(rows: DataFrame, table: Table) -> DataFrame:
+    """Every row whose unique key is shared, with its group's ``first_id`` and ``copies``."""
+    keyed = rows.select("id", *unique_key(table))
+    groups = keyed.groupBy(*table.unique).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    sharing = join_summary(keyed, groups.where("copies > 1"), table.unique)
     return sharing.select(F.lit(table.name).alias("table_name"), "id", "first_id", "copies")
 
 
@@ -92,8 +100,8 @@ def quarantine_reasons(tables: Tables) -> dict[str, DataFrame]:
 def _judge(tables: Tables, table: Table, bad_parents: Mapping[str, DataFrame]) -> DataFrame:
     rows = tables[table.name]
     offenders = {
-        "check": [rows.where(_any(_check_rules(table)))],
-        "label": [rows.where(_any(_label_rules(table)))],
+        "check": [rows.where(_breaks(table, _is_too_small))],
+        "label": [rows.where(_breaks(table, _is_undeclared))],
         "duplicate": [shared_keys(rows, table).where("id > first_id")] if table.unique else [],
         "orphan": [orphans(tables, table.name, key) for key in table.foreign_keys],
         "parent": [
@@ -109,26 +117,38 @@ def _judge(tables: Tables, table: Table, bad_parents: Mapping[str, DataFrame]) -
     return findings.groupBy("id").agg(F.lit(list(offenders))[F.min("precedence")].alias("reason"))
 
 
-def _check_rules(table: Table) -> Rules:
-    checked = [field for field in table.fields if field.minimum]
-    return {field.name: F.col(field.name) < F.expr(field.minimum) for field in checked}
+def _is_missing(field: Field) -> str | None:
+    return None if field.nullable else f"{field.name} IS NULL"
 
 
-def _label_rules(table: Table) -> Rules:
-    return {field.name: ~F.col(field.name).isin(*field.labels) for field in table.fields if field.labels}
+def _is_overlong(field: Field) -> str | None:
+    return f"length({field.name}) > {field.length}" if field.length else None
 
 
-def _any(rules: Rules) -> Column:
-    return reduce(lambda so_far, broken: so_far | broken, rules.values(), F.lit(False))
+def _is_too_small(field: Field) -> str | None:
+    return f"{field.name} < {field.minimum}" if field.minimum else None
 
 
-def _violations(rows: DataFrame, table: Table, rules: Rules, value_type: str) -> DataFrame:
-    """Apply rules that are true where a column is bad, all in one scan."""
-    findings = [
-        F.when(broken, F.struct(F.lit(name), F.col(name).cast(value_type).alias("value")))
-        for name, broken in rules.items()
-    ]
-    typed = F.array(*findings).cast(f"array<struct<column_name string, value {value_type}>>")
-    return rows.where(_any(rules)).select(
-        F.lit(table.name).alias("table_name"), "id", F.inline(F.array_compact(typed))
-    )
+def _is_undeclared(field: Field) -> str | None:
+    return f"{field.name} NOT IN ({', '.join(map(repr, field.labels))})" if field.labels else None
+
+
+def _breaks(table: Table, rule: Rule) -> str:
+    return " OR ".join(filter(None, map(rule, table.fields))) or "false"
+
+
+def _violations(tables: Tables, rule: Rule, value_type: str) -> DataFrame:
+    """Apply a rule to all the columns that it covers, in one filtered scan per table."""
+
+    def scan(table: Table) -> DataFrame:
+        findings = [
+            f"if({broken}, struct('{field.name}' AS column_name, "
+            f"cast({field.name} AS {value_type}) AS value), NULL)"
+            for field in table.fields
+            if (broken := rule(field))
+        ]
+        offenders = tables[table.name].where(_breaks(table, rule))
+        listed = f"inline(array_compact(array({', '.join(findings)})))"
+        return offenders.selectExpr(f"'{table.name}' AS table_name", "id", listed)
+
+    return union_all(scan(table) for table in TABLES.values() if any(map(rule, table.fields)))

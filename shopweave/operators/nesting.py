@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from shopweave.functions.expressions import constant
 from shopweave.functions.json_text import drop_fields, join_objects, to_compact_json
-from shopweave.functions.text_form import to_text
+from shopweave.functions.text_form import text_columns
 from shopweave.operators.frames import join_summary, last_per_key
 from shopweave.schema import TABLES, Collection, Embed, Embedding
 from shopweave.sources.export import EXPORT_ORDER
@@ -30,12 +30,15 @@ def collect_ordered(
     the parents for which it would not, without building them.
     """
     value = _whole_row(rows.drop(key)) if value is None else value
-    member = F.struct(F.struct(*order_by).alias("place"), value.alias("value"))
-    groups = rows.where(F.isnotnull(key)).groupBy(key).agg(F.collect_list(member).alias(into))
-    # Maps cannot be compared, so the places are sorted with an index that leads back to the value.
-    places = F.transform(into, lambda held, index: F.struct(held["place"], index.alias("index")))
-    ordered = F.transform(F.sort_array(places), lambda place: F.col(into)[place["index"]]["value"])
-    return groups.withColumn(into, ordered)
+    member = F.struct(_place(order_by).alias("place"), value.alias("value"))
+    members = rows.where(F.isnotnull(key)).select(key, member.alias("member"))
+    gathered = F.collect_list("member")
+    if "map<" in members.schema["member"].dataType.simpleString():
+        # Maps cannot be compared, so they take the slower sort that looks at the places alone.
+        ordered = F.array_sort(gathered, _compare_places)
+    else:
+        ordered = F.sort_array(gathered)
+    return members.groupBy(key).agg(ordered["value"].alias(into))
 
 
 def embed_many(
@@ -82,9 +85,13 @@ def embed_lookup(
 
 
 def nest_tables(collection: Collection, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Build a collection from relational tables, as typed structs with children in id order."""
-    declared = {name: tables[name].select(*TABLES[name].columns) for name in collection.tables}
-    return _nest(collection, declared, ["id"], lambda embedding: None)
+    """Build a collection from typed tables: structs with text leaves, children in id order."""
+
+    def embedded_row(embedding: Embedding) -> Column:
+        return F.struct(*text_columns(TABLES[embedding.table], without=embedding.dropped_keys))
+
+    own = text_columns(TABLES[collection.root], without=collection.replaced_keys)
+    return _nest(collection, tables, ["id"], embedded_row).select(*own, *collection.added_fields)
 
 
 def nest_export(collection: Collection, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -97,7 +104,7 @@ def nest_export(collection: Collection, tables: Mapping[str, DataFrame]) -> Data
     def embedded_cells(embedding: Embedding) -> Column:
         return drop_fields("cells", embedding.key) if embedding.how is Embed.ALL else F.col("cells")
 
-    added = [embedding.into for embedding in collection.embeddings]
+    added = collection.added_fields
     cells = drop_fields("cells", *collection.replaced_keys, *added)
     nested = _nest(collection, tables, EXPORT_ORDER, embedded_cells)
     return nested.select(*EXPORT_ORDER, "id", cells.alias("cells"), *added)
@@ -112,7 +119,7 @@ def nest_latest(collection: Collection, tables: Mapping[str, DataFrame]) -> Data
 def render_cells(collection: Collection) -> Column:
     """The compact JSON of a document made by :func:`nest_export`."""
     own = to_compact_json("cells")
-    added = [embedding.into for embedding in collection.embeddings]
+    added = collection.added_fields
     return join_objects(own, to_compact_json(F.struct(*added))) if added else own
 
 
@@ -128,11 +135,40 @@ def structs_to_cells(collection: Collection, documents: DataFrame) -> DataFrame:
             return F.transform(name, lambda row: cells(data_type.elementType.names, row.getField))
         return F.when(F.isnotnull(name), cells(data_type.names, F.col(name).getField))
 
-    added = [embedding.into for embedding in collection.embeddings]
+    added = collection.added_fields
     own = cells([name for name in documents.columns if name not in added], F.col)
     return documents.select("id", own.alias("cells"), *(embedded(name).alias(name) for name in added))
 
 
+def document_schema(collection: Collection, typed: bool = True) -> str:
+    """The declared shape of a collection's documents, with typed or with text leaves."""
+
+    def members(table: str, without: Sequence[str]) -> str:
+        kept = [field for field in TABLES[table].fields if field.name not in without]
+        return ", ".join(f"{field.name} {field.type if typed else 'string'}" for field in kept)
+
+    def embedded(embedding: Embedding) -> str:
+        row = f"struct<{members(embedding.table, embedding.dropped_keys)}>"
+        return f"{embedding.into} array<{row}>" if embedding.how is Embed.ALL else f"{embedding.into} {row}"
+
+    own = members(collection.root, collection.replaced_keys)
+    return ", ".join([own, *map(embedded, collection.embeddings)])
+
+
+def unnest(collection: Collection, documents: DataFrame) -> dict[str, DataFrame]:
+    """Take documents made of structs apart into their tables' rows. Snapshots become keys again."""
+    tables, keys = {}, {}
+    for embedding in collection.embeddings:
+        if embedding.how is Embed.SNAPSHOT:
+            keys[embedding.key] = F.col(embedding.into)["id"]
+        elif embedding.how is Embed.ALL:
+            tables[embedding.table] = documents.select(F.col("id").alias(embedding.key), F.inline(embedding.into))
+        else:
+            tables[embedding.table] = documents.dropna(subset=embedding.into).select(f"{embedding.into}.*")
+    tables[collection.root] = documents.withColumns(keys)
+    return {name: rows.select(*TABLES[name].columns) for name, rows in tables.items()}
+
+
 def document_sizes(collection: Collection, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``size_bytes`` that each ``id``'s document would have as compact JSON.
 
@@ -140,8 +176,7 @@ def document_sizes(collection: Collection, tables: Mapping[str, DataFrame]) -> D
     """
 
     def sized(table: str, keys: Sequence[str], without: Sequence[str]) -> DataFrame:
-        fields = [field for field in TABLES[table].fields if field.name not in without]
-        row = F.struct(*(to_text(F.col(f.name), f.type).alias(f.name) for f in fields))
+        row = F.struct(*text_columns(TABLES[table], without))
         size = F.octet_length(to_compact_json(row)).cast("bigint")
         return tables[table].select("id", *keys, size.alias("size_bytes"))
 
@@ -170,7 +205,7 @@ def _nest(
     collection: Collection,
     tables: Mapping[str, DataFrame],
     order_by: Sequence[str],
-    value: Callable[[Embedding], Column | None],
+    value: Callable[[Embedding], Column],
 ) -> DataFrame:
     documents = tables[collection.root]
     for embedding in collection.embeddings:
@@ -186,11 +221,17 @@ def _whole_row(rows: DataFrame) -> Column:
     return F.struct(*(name for name in rows.columns if not name.startswith("_")))
 
 
+def _place(order_by: Sequence[str]) -> Column:
+    return F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
+
+
+def _compare_places(left: Column, right: Column) -> Column:
+    return (left["place"] > right["place"]).cast("int") - (left["place"] < right["place"]).cast("int")
+
+
 def _last_value(
     rows: DataFrame, key: str, order_by: Sequence[str], into: str, value: Column | None
 ) -> DataFrame:
     value = _whole_row(rows) if value is None else value
-    values = rows.where(F.isnotnull(key)).select(
-        key, F.struct(*order_by).alias("_place"), value.alias(into)
-    )
-    return last_per_key(values, [key], ["_place"]).drop("_place")
+    values = rows.where(F.isnotnull(key)).select(key, _place(order_by).alias("_place"), value.alias(into))
+    return values.groupBy(key).agg(F.max_by(into, "_place").alias(into))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shopweave.sources.scratch import stage
 
-# A group below this size is never worth splitting.
+# A group is hot if it has more rows than this many even shares of a task, and is not small.
+HOT_SHARES = 2
 SMALLEST_HOT_GROUP = 100_000
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in the low 33 bits.
@@ -49,7 +50,7 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    if not total or largest <= max(SMALLEST_HOT_GROUP, 2 * total / partitions):
+    if not total or largest <= max(SMALLEST_HOT_GROUP, HOT_SHARES * total / partitions):
         return OrderedGroups(rows, keys, order_by, split=False)
     ranges = rows.repartitionByRange(2 * partitions, *keys, *order_by)
     pieces = stage(ranges.withColumn("_piece", F.spark_partition_id()))

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.functions.cells import first_problem, inspect_cells, normal_cells, row_cells
-from shopweave.functions.clock import current_time
-from shopweave.functions.json_text import OBJECT, last_of_repeated_keys, set_fields
-from shopweave.operators.frames import evaluate_once, union_all
+from shopweave.functions.clock import clock_reading
+from shopweave.functions.json_text import OBJECT, last_of_repeated_keys
+from shopweave.operators.frames import evaluate_once, join_summary, union_all
 from shopweave.operators.ordering import ordered_groups
-from shopweave.schema import TABLES
+from shopweave.schema import TABLES, Table
 from shopweave.sources.commands import named_row_id, usable
 from shopweave.sources.tables import Tables
 
@@ -18,14 +20,13 @@ _ROW = ["table_name", "id"]
 
 
 def touch_updated_at(
-    before: DataFrame, after: DataFrame, now: Column | None = None, key: str = "id"
+    before: DataFrame, after: DataFrame, now: datetime | None = None, key: str = "id"
 ) -> DataFrame:
     """The rows of ``after``, with ``updated_at`` set to now on those that differ from ``before``."""
     values = F.struct(*(name for name in after.columns if name != "updated_at"))
     joined = after.join(before.select(key, values.alias("_before")), key, "left")
     changed = F.isnotnull("_before") & ~values.eqNullSafe(F.col("_before"))
-    now = current_time() if now is None else now
-    stamp = F.when(changed, now).otherwise(F.col("updated_at"))
+    stamp = F.when(changed, clock_reading(now)).otherwise(F.col("updated_at"))
     return joined.withColumn("updated_at", stamp).select(*after.columns)
 
 
@@ -69,43 +70,46 @@ def judge_updates(statements: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(tables: Tables, names: list[str], accepted: DataFrame) -> DataFrame:
-    """Every row of the named tables after the statements, as ``cells``, with its ``changes``.
+def net_changes(tables: Tables, names: list[str], accepted: DataFrame) -> DataFrame:
+    """Per changed row, the number of statements that made ``changes`` and the ``final`` cells.
 
     Each assigned value is compared with the one before it in its own column, so the statements on a
     row need not be stepped through, and those on a hot row are spread over many tasks.
     """
     stored = union_all(
-        tables[name].select(
-            F.lit(name).alias("table_name"), "id", row_cells(TABLES[name]).alias("cells")
-        )
+        tables[name]
+        .join(accepted.where(F.col("table_name") == name), "id", "left_semi")
+        .select(F.lit(name).alias("table_name"), "id", row_cells(TABLES[name]).alias("cells"))
         for name in names
     )
-    assigned = accepted.select(
-        *_ROW, "command_id", "issued_at", F.explode("cells").alias("name", "text")
-    )
+    statement = [*_ROW, "command_id", "issued_at"]
+    assigned = accepted.select(*statement, F.explode("cells").alias("name", "text"))
     # The struct tells an earlier assignment of null from no earlier assignment.
     history = ordered_groups(assigned, [*_ROW, "name"], ["command_id"])
-    history = history.previous("earlier", F.struct("text")).rows.join(stored, _ROW)
+    history = join_summary(history.previous("earlier", F.struct("text")).rows, stored, _ROW)
     effective = history.where("NOT text <=> if(earlier IS NULL, cells[name], earlier.text)")
 
-    per_statement = effective.groupBy(*_ROW, "command_id", "issued_at").agg(
-        F.collect_list(F.struct("name", "text")).alias("values")
-    )
-    # Every effective statement also assigns ``updated_at``, so those assignments count the changes.
-    touch = F.struct(F.lit("updated_at").alias("name"), F.col("issued_at").cast("string").alias("text"))
+    # Each effective statement also assigns ``updated_at`` once, so that column counts the changes.
     per_column = (
-        per_statement.select(*_ROW, "command_id", F.inline(F.array_append("values", touch)))
+        effective.selectExpr(
+            *statement, "stack(2, name, text, 'updated_at', string(issued_at)) AS (name, text)"
+        )
+        .distinct()
         .groupBy(*_ROW, "name")
         .agg(F.max_by("text", "command_id").alias("text"), F.count("*").alias("changes"))
     )
-    per_row = per_column.groupBy(*_ROW).agg(
-        F.map_from_entries(F.collect_list(F.struct("name", "text"))).alias("final"),
+    return per_column.groupBy(*_ROW).agg(
         F.max("changes").alias("changes"),
+        F.map_from_entries(F.collect_list(F.struct("name", "text"))).alias("final"),
     )
-    cells, final = F.col("cells"), F.col("final")
-    return stored.join(per_row, _ROW, "left").select(
-        *_ROW,
-        F.coalesce("changes", F.lit(0)).alias("changes"),
-        F.when(final.isNull(), cells).otherwise(set_fields(cells, final)).alias("cells"),
-    )
+
+
+def updated_table(rows: DataFrame, table: Table, net: DataFrame) -> DataFrame:
+    """A typed table with its share of :func:`net_changes` applied."""
+    own = net.where(F.col("table_name") == table.name).select("id", "final")
+    values = [
+        f"if(map_contains_key(final, '{field.name}'), "
+        f"cast(final['{field.name}'] AS {field.type}), {field.name}) AS {field.name}"
+        for field in table.fields
+    ]
+    return rows.join(own, "id", "left").selectExpr(*values)

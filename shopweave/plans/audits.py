@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from shopweave.functions.clock import seconds_between
 from shopweave.functions.money import line_amount, money_or_zero
 from shopweave.functions.text import ascii_upper, loose_key
+from shopweave.operators.frames import join_summary
 from shopweave.operators.ordering import ordered_groups
 from shopweave.operators.sales import keyed, order_flags
+from shopweave.sources.scratch import stage
 from shopweave.sources.tables import Source, open_tables
 
 # A series, a hyphen and a number; the last hyphen divides.
 _INVOICE_NUMBER = r"(?s)\A(.+)-([0-9]{1,18}) *\z"
+_BLOCK_BITS = 12
 
 
 def order_money_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,28 +71,37 @@ def order_status_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 def double_charges(spark: SparkSession, source: Source, within_seconds: int = 600) -> DataFrame:
     """Find completed payments that closely follow one of the same order, amount and method."""
     payments = open_tables(spark, source)["payment"].where("status = 'COMPLETED'")
-    payments = payments.select("id", "order_id", "amount", "created_at", loose_key("method").alias("key"))
-    charges = ordered_groups(payments, ["order_id", "amount", "key"], ["created_at", "id"])
+    # Few payments share their order and amount with another, and only those need sorting.
+    charge = ["order_id", "amount"]
+    repeated = join_summary(payments, payments.groupBy(*charge).count().where("count > 1"), charge)
+    suspects = stage(repeated.select("id", *charge, "created_at", loose_key("method").alias("key")))
     return (
-        charges.previous("previous", F.struct("id", "created_at"))
+        ordered_groups(suspects, [*charge, "key"], ["created_at", "id"])
+        .previous("previous", F.struct("id", "created_at"))
         .rows.withColumn("gap_seconds", seconds_between("previous.created_at", "created_at"))
         .where(F.col("gap_seconds") <= within_seconds)
-        .selectExpr("id AS payment_id", "previous.id AS previous_id", "order_id", "amount", "gap_seconds")
+        .selectExpr("id AS payment_id", "previous.id AS previous_id", *charge, "gap_seconds")
     )
 
 
 def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """List the runs of numbers missing from each invoice series."""
-    bills = open_tables(spark, source)["bill"].where(F.col("reference").rlike(_INVOICE_NUMBER))
-    numbers = bills.select(
-        "id",
-        ascii_upper(F.regexp_extract("reference", _INVOICE_NUMBER, 1)).alias("series"),
-        F.regexp_extract("reference", _INVOICE_NUMBER, 2).try_cast("bigint").alias("number"),
+    """List the runs of numbers missing from each invoice series.
+
+    Numbers are gathered in blocks of fixed width, so only the blocks of a series are put in order.
+    """
+    bills = open_tables(spark, source)["bill"]
+    series, digits = (F.regexp_extract("reference", _INVOICE_NUMBER, part) for part in (1, 2))
+    blocks = stage(
+        bills.select(ascii_upper(series).alias("series"), digits.try_cast("bigint").alias("number"))
+        .groupBy("series", F.shiftright("number", _BLOCK_BITS).alias("block"))
+        .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
     )
+    neighbours = F.arrays_zip(F.array_prepend("numbers", F.col("before")), "numbers")
     return (
-        ordered_groups(numbers, ["series"], ["number", "id"])
-        .previous("previous", F.col("number"))
-        .rows.where("number - previous > 1")
+        ordered_groups(blocks.dropna(subset="block"), ["series"], ["block"])
+        .previous("before", F.array_max("numbers"))
+        .rows.select("series", F.inline(neighbours).alias("previous", "number"))
+        .where("number - previous > 1")
         .selectExpr(
             "series",
             "previous + 1 AS first_missing",

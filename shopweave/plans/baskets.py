@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.operators.cooccurrence import basket_members, page_rank, partner_counts, top_partners
+from shopweave.operators.cooccurrence import Baskets, page_rank, partner_counts, top_partners
 from shopweave.operators.frames import join_summary
 from shopweave.operators.sales import keyed, sold_lines
 from shopweave.sources.scratch import stage
@@ -20,14 +20,14 @@ def bought_together(
     spark: SparkSession, source: Source, partners: int = 5, min_baskets: int = 2
 ) -> DataFrame:
     """List for each product those most often in a basket with it, with the pair's lift."""
-    members = basket_members(sold_lines(open_tables(spark, source)), "order_id", "product_id")
-    support = members.groupBy("item").agg(F.count("*").alias("own"))
-    baskets = members.select(F.countDistinct("basket").cast("double")).scalar()
+    baskets = Baskets.of(sold_lines(open_tables(spark, source)), "order_id", "product_id")
+    support = baskets.members.groupBy("item").agg(F.count("*").alias("own"))
+    total = baskets.members.select(F.countDistinct("basket").cast("double")).scalar()
     return (
-        top_partners(members, partners, min_baskets)
+        top_partners(baskets, partners, min_baskets)
         .join(support, "item")
         .transform(join_summary, support.selectExpr("item AS other", "own AS others"), ["other"])
-        .withColumn("lift", F.col("together") * baskets / F.expr("double(own) * others"))
+        .withColumn("lift", F.col("together") * total / F.expr("double(own) * others"))
         .selectExpr("item AS product_id", "rank AS pair_rank", "other AS other_id", "together", "lift")
     )
 
@@ -65,9 +65,9 @@ def product_copurchase_rank(
     """Score how central each product is among those bought together, by weighted PageRank."""
     tables = open_tables(spark, source)
     lines = sold_lines(tables).join(keyed(tables["product"], "product_id"), "product_id", "left_semi")
-    members = basket_members(lines, "order_id", "product_id")
+    baskets = Baskets.of(lines, "order_id", "product_id").staged()
     return (
-        page_rank(members, keyed(tables["product"], "item"), passes, damping)
-        .join(partner_counts(members), "item", "left")
+        page_rank(baskets, keyed(tables["product"], "item"), passes, damping)
+        .join(partner_counts(baskets), "item", "left")
         .selectExpr("item AS product_id", "coalesce(partners, 0) AS neighbours", "score")
     )

@@ -12,34 +12,30 @@ from shopweave.operators.integrity import (
     orphans,
     overlong_texts,
     quarantine_reasons,
+    repeated_ids,
     shared_keys,
     undeclared_labels,
 )
-from shopweave.schema import FOREIGN_KEYS, TABLES, Table
+from shopweave.schema import FOREIGN_KEYS, TABLES
 from shopweave.sources.store import Store
 from shopweave.sources.tables import Source, open_tables
 
 
 def check_enum_labels(spark: SparkSession, source: Source) -> DataFrame:
     """Find the roles and statuses that are not exactly one of their declared labels."""
-    tables = open_tables(spark, source)
-    labelled = [table for table in TABLES.values() if any(field.labels for field in table.fields)]
-    found = union_all(undeclared_labels(tables[table.name], table) for table in labelled)
-    return found.withColumnRenamed("value", "label")
+    return undeclared_labels(open_tables(spark, source)).withColumnRenamed("value", "label")
 
 
 def check_value_rules(spark: SparkSession, source: Source) -> DataFrame:
     """Find negative prices and stock, and quantities and amounts that are not above zero."""
-    tables = open_tables(spark, source)
-    checked = [table for table in TABLES.values() if any(field.minimum for field in table.fields)]
-    found = union_all(failed_checks(tables[table.name], table) for table in checked)
-    return found.withColumnRenamed("value", "bad_value")
+    return failed_checks(open_tables(spark, source)).withColumnRenamed("value", "bad_value")
 
 
 def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find all rows that share a unique key, ignoring case, accents and trailing spaces."""
     tables = open_tables(spark, source)
-    return union_all(shared_keys(tables[name], table) for name, table in TABLES.items() if table.unique)
+    keyed = [table for table in TABLES.values() if table.unique]
+    return union_all(shared_keys(tables[table.name], table) for table in keyed)
 
 
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,6 +44,22 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(orphans(tables, child, key) for child, key in FOREIGN_KEYS)
 
 
+def check_all_rules(spark: SparkSession, source: Source) -> DataFrame:
+    """List every violation of any declared rule. An empty result means a consistent database."""
+    tables = open_tables(spark, source)
+    findings = {
+        "not_null": missing_values(tables),
+        "length": overlong_texts(tables),
+        "check": failed_checks(tables),
+        "label": undeclared_labels(tables),
+        "primary_key": repeated_ids(tables),
+        "unique_key": check_unique_keys(spark, tables),
+        "foreign_key": check_foreign_keys(spark, tables),
+    }
+    listed = union_all(rows.withColumn("rule", F.lit(rule)) for rule, rows in findings.items())
+    return listed.select("table_name", "rule", "id", "column_name")
+
+
 def quarantine_invalid_rows(
     spark: SparkSession, source: Source, target: str | None = None
 ) -> DataFrame:

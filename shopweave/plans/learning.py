@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from shopweave.functions.clock import day_of, seconds_between
 from shopweave.functions.money import sum_money
 from shopweave.functions.text import loose_key
-from shopweave.operators.cooccurrence import basket_members, top_partners
-from shopweave.operators.frames import join_summary, top_per_key, union_all
+from shopweave.operators.cooccurrence import Baskets, top_partners
+from shopweave.operators.frames import join_summary, spread, top_per_key, union_all
 from shopweave.operators.ordering import number_rows
 from shopweave.operators.sales import keyed, sales, sold_lines
-from shopweave.sources.scratch import stage
+from shopweave.sources.scratch import new_folder, stage
 from shopweave.sources.tables import Source, open_tables
 
 # Categories are hashed into a fixed width, so a model's size is bounded and new values need no care.
@@ -47,12 +47,13 @@ def recommend_products(
     them. The best sellers compete with their share of all buyers, so every list is filled.
     """
     history = sold_lines(open_tables(spark, source)).where(_before("order_date", cutoff))
-    owned = basket_members(history, "user_id", "product_id")
+    purchases = Baskets.of(history, "user_id", "product_id")
+    owned = purchases.members
     buyers = stage(owned.groupBy("item").agg(F.count("*").alias("buyers")))
     users = owned.select("basket", "size").distinct()
 
     vote = F.col("together") / (F.col("buyers") + _NEIGHBOUR_SMOOTHING)
-    neighbours = top_partners(owned, _NEIGHBOURS, at_least=2).join(buyers, "item")
+    neighbours = top_partners(purchases, _NEIGHBOURS, at_least=2).join(buyers, "item")
     votes = join_summary(owned, neighbours.select("item", "other", vote.alias("vote")), ["item"])
 
     # A user who owns n products finds enough new ones among the n + count best sellers.
@@ -120,7 +121,10 @@ def predict_cancellation(
         maxIter=50,
         tol=1e-4,
     ).fit(hasher.transform(cases))
-    predicted = model.transform(hasher.transform(later))
+    # A saved model sheds its training summary, whose session cannot always be sent to tasks.
+    saved = new_folder(spark, "cancellation-model")
+    model.save(saved)
+    predicted = LogisticRegressionModel.load(saved).transform(hasher.transform(later))
     return predicted.select("order_id", "cancelled", vector_to_array("probability")[1].alias("probability"))
 
 
@@ -248,8 +252,9 @@ def suggest_subcategory(
         F.concat_ws(":", F.lit("size:"), _category("size")),
         F.concat(F.lit("price:"), F.floor(2 * _log_size(F.col("price")))),
     )
-    products = open_tables(spark, source)["product"]
-    products = products.withColumn("tokens", F.array_union(words, F.array_compact(traits)))
+    products = spread(open_tables(spark, source)["product"])
+    tokens = F.array_union(words, F.array_compact(traits)).alias("tokens")
+    products = stage(products.select("id", "subcategory_id", "created_at", tokens))
     known = products.where(_before("created_at", cutoff)).withColumnRenamed("subcategory_id", "label")
     new = products.where(~_before("created_at", cutoff))
 

@@ -1,4 +1,4 @@
-"""Loading exports into the typed tables, and restoring what a copy of a table leaves out."""
+"""Moving rows between exports and typed tables, and restoring what a copy leaves out."""
 
 from __future__ import annotations
 
@@ -14,16 +14,23 @@ from shopweave.functions.cells import (
     normal_cells,
     typed_columns,
 )
+from shopweave.functions.clock import clock_reading
 from shopweave.functions.json_text import to_compact_json
 from shopweave.functions.text import digest
 from shopweave.operators.frames import evaluate_once, join_summary, last_per_key
 from shopweave.operators.integrity import with_generated_columns
 from shopweave.operators.ordering import assign_ids
 from shopweave.schema import TABLES
-from shopweave.sources.export import EXPORT_ORDER, export_rows, load_export, open_export
+from shopweave.sources.export import (
+    EXPORT_ORDER,
+    export_rows,
+    load_export,
+    open_export,
+    render_export,
+)
 from shopweave.sources.scratch import stage
 from shopweave.sources.store import Store
-from shopweave.sources.tables import Source, open_tables
+from shopweave.sources.tables import Source, open_for_update, open_tables
 
 _REFUSAL = ["table_name", *EXPORT_ORDER, "verdict", "bad_column"]
 
@@ -72,8 +79,7 @@ def upsert_products_from_export(
     invalid export rows go to ``quarantine``.
     """
     product = TABLES["product"]
-    store = Store(spark, target)
-    stored = store["product"] if "product" in store else open_tables(spark, source)["product"]
+    store, tables = open_for_update(spark, source, target)
     rows = export_rows(open_export(spark, export or source)).where("table_name = 'product'")
     judged = stage(_judge_rows(rows))
     valid = judged.where(F.isnull("verdict")).select(*typed_columns(product, "normal"), *EXPORT_ORDER)
@@ -85,19 +91,37 @@ def upsert_products_from_export(
         .when(F.col("new.updated_at") > F.col("old.updated_at"), "updated")
         .otherwise("kept")
     )
-    merged = (
-        stored.select("id", row.alias("old"))
+    merged = stage(
+        tables["product"]
+        .select("id", row.alias("old"))
         .join(winners.select("id", row.alias("new")), "id", "full")
         .withColumn("action", action)
         .withColumn("row", F.expr("if(action = 'kept', old, new)"))
         .select("row.*", "action")
     )
-    merged = stage(merged)
     quarantine = judged.where(F.isnotnull("verdict")).select(*_REFUSAL, "cells")
     store.commit({"product": merged.drop("action"), "quarantine": quarantine})
     return merged
 
 
+def export_tables(
+    spark: SparkSession, source: Source, target: str | None = None, rows_per_file: int = 5_000
+) -> DataFrame:
+    """Dump the typed tables as a sharded JSON export, and list its files with their sizes.
+
+    The target can then serve as the source of any job that reads an export.
+    """
+    files = render_export(open_tables(spark, source), rows_per_file).select(
+        "file_id",
+        F.format_string("export-%012d.json", "file_id").alias("file_name"),
+        clock_reading().alias("received_at"),
+        "body",
+    )
+    store = Store(spark, target)
+    store.commit({"export_files": files})
+    return store["export_files"].selectExpr("file_id", "file_name", "octet_length(body) AS size_bytes")
+
+
 def line_subtotals(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Store the order lines with their subtotal, which is null where it would overflow."""
     lines = with_generated_columns(open_tables(spark, source)["order_item"], TABLES["order_item"])

@@ -7,28 +7,27 @@ again, after a stop or with a longer log, applies no statement twice.
 
 from __future__ import annotations
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.functions.cells import typed_columns
 from shopweave.functions.json_text import to_compact_json
+from shopweave.functions.text_form import text_columns
 from shopweave.operators.deletes import REQUEST, blockers, covered_rows, without_rows
 from shopweave.operators.frames import union_all
 from shopweave.operators.inserts import extended_table, judge_inserts, submitted_rows
 from shopweave.operators.ordering import ordered_groups
 from shopweave.operators.updates import (
-    apply_updates,
     judge_updates,
+    net_changes,
     update_statements,
+    updated_table,
     valid_assignments,
 )
-from shopweave.schema import TABLES, TIME
-from shopweave.sources.commands import named_row_id, pending, read_commands, receipts, usable
+from shopweave.schema import TABLES
+from shopweave.sources.commands import named_row_id, pending_commands, read_commands, receipts, usable
 from shopweave.sources.scratch import stage
 from shopweave.sources.store import Append, Store
-from shopweave.sources.tables import Source, Tables, open_tables
+from shopweave.sources.tables import Source, open_for_update, open_tables
 
 UPDATABLE_TABLES = [name for name, table in TABLES.items() if "updated_at" in table.columns]
 
@@ -41,8 +40,8 @@ def load_insert_statements(
     One bad row rejects its statement, which goes to ``rejected_statements`` with the reason.
     Returns every submitted row, with its id and stored form if it was accepted.
     """
-    store, tables = _latest_tables(spark, source, target)
-    commands = pending(read_commands(tables["command_log"], ["INSERT"]), store)
+    store, tables = open_for_update(spark, source, target)
+    commands = pending_commands(tables["command_log"], store, ["INSERT"])
     judged = stage(judge_inserts(tables, submitted_rows(commands)))
     rejected = judged.select("command_id", "target", "reason").dropna().distinct()
     stored = to_compact_json("cells").alias("stored")
@@ -65,23 +64,20 @@ def apply_update_statements(
     ``changes`` counts this run's statements that changed the row; only those move ``updated_at``.
     A statement that sets an invalid cell or a column it may not goes to ``rejected_statements``.
     """
-    store, tables = _latest_tables(spark, source, target)
-    commands = pending(read_commands(tables["command_log"], ["UPDATE"], UPDATABLE_TABLES), store)
+    store, tables = open_for_update(spark, source, target)
+    commands = pending_commands(tables["command_log"], store, ["UPDATE"], UPDATABLE_TABLES)
     statements = stage(judge_updates(update_statements(commands)))
-    rows = stage(apply_updates(tables, UPDATABLE_TABLES, statements.where(F.isnull("reason"))))
-    typed = {
-        name: rows.where(F.col("table_name") == name).select(*typed_columns(TABLES[name], "cells"))
-        for name in UPDATABLE_TABLES
-    }
+    net = stage(net_changes(tables, UPDATABLE_TABLES, statements.where(F.isnull("reason"))))
+    updated = {name: updated_table(tables[name], TABLES[name], net) for name in UPDATABLE_TABLES}
     rejected = statements.selectExpr("command_id", "table_name AS target", "reason").dropna()
-    store.commit({**typed, "rejected_statements": Append(rejected), **receipts(commands)})
-    return rows.select(
-        "table_name",
-        "id",
-        "changes",
-        F.col("cells")["updated_at"].cast(TIME).alias("updated_at"),
-        to_compact_json("cells").alias("stored"),
-    )
+    store.commit({**updated, "rejected_statements": Append(rejected), **receipts(commands)})
+
+    def listed(name: str) -> DataFrame:
+        stored = to_compact_json(F.struct(*text_columns(TABLES[name]))).alias("stored")
+        return store[name].select(F.lit(name).alias("table_name"), "id", "updated_at", stored)
+
+    rows = union_all(map(listed, UPDATABLE_TABLES)).join(net, ["table_name", "id"], "left")
+    return rows.select("table_name", "id", "changes", "updated_at", "stored").fillna({"changes": 0})
 
 
 def product_price_history(
@@ -121,8 +117,8 @@ def delete_cascade(spark: SparkSession, source: Source, target: str | None = Non
     A request that any row blocks is refused whole and goes to ``refused_deletes``. All tables
     change in one commit, so no cascade is ever half visible.
     """
-    store, tables = _latest_tables(spark, source, target)
-    commands = pending(read_commands(tables["command_log"], ["DELETE"]), store)
+    store, tables = open_for_update(spark, source, target)
+    commands = pending_commands(tables["command_log"], store, ["DELETE"])
     covered = stage(covered_rows(tables, _delete_requests(commands)))
     refused = stage(blockers(tables, covered).groupBy(*REQUEST).agg(F.count("*").alias("blockers")))
     removed = stage(
@@ -145,11 +141,6 @@ def delete_cascade(spark: SparkSession, source: Source, target: str | None = Non
     return store["removed_rows"]
 
 
-def _latest_tables(spark: SparkSession, source: Source, target: str | None) -> tuple[Store, Tables]:
-    store = Store(spark, target)
-    return store, ChainMap(store, open_tables(spark, source))
-
-
 def _delete_requests(commands: DataFrame) -> DataFrame:
     """Each row that DELETE statements name, with the first statement to name it."""
     named = usable(commands).groupBy("target", named_row_id().alias("target_id"))

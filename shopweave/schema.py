@@ -213,6 +213,11 @@ class Embedding:
     table: str
     key: str
 
+    @property
+    def dropped_keys(self) -> list[str]:
+        """The columns that the embedded rows lose."""
+        return [self.key] if self.how is Embed.ALL else []
+
 
 @dataclass(frozen=True)
 class Collection:
@@ -226,6 +231,10 @@ class Collection:
     def tables(self) -> list[str]:
         return [self.root, *(embedding.table for embedding in self.embeddings)]
 
+    @property
+    def added_fields(self) -> list[str]:
+        return [embedding.into for embedding in self.embeddings]
+
     @property
     def replaced_keys(self) -> list[str]:
         """The root's foreign keys that give way to a snapshot."""

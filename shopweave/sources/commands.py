@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.functions.expressions import let
-from shopweave.functions.json_text import OBJECT, parse_whole
+from shopweave.functions.json_text import OBJECT, STRING_CONTENT, parse_whole
 from shopweave.functions.text_form import from_text
-from shopweave.operators.frames import evaluate_once
+from shopweave.operators.frames import evaluate_once, spread
 from shopweave.schema import COLLECTIONS, TABLES
 from shopweave.sources.scratch import stage
 from shopweave.sources.store import Append, Store
@@ -21,33 +21,15 @@ DOCUMENT_UPDATES = ("updateOne", "updateMany")
 DOCUMENT_DELETES = ("deleteOne", "deleteMany")
 DOCUMENT_WRITES = DOCUMENT_INSERTS + DOCUMENT_UPDATES + DOCUMENT_DELETES
 
-_PASSWORD_CELL = r'("password"\s*:\s*")(?:[^"\\]++|\\.)*+'
+_PASSWORD_CELL = rf'("password"\s*:\s*"){STRING_CONTENT}'
 
 
 def read_commands(
     log: DataFrame, actions: Iterable[str] | None = None, targets: Iterable[str] | None = None
 ) -> DataFrame:
     """Each selected command once, with a ``problem`` column that is null if it is usable."""
-    if actions is not None:
-        log = log.where(F.col("action").isin(*actions))
-    if targets is not None:
-        log = log.where(F.col("target").isin(*targets))
-    return with_problem(log.dropDuplicates(["command_id"]))
-
-
-def with_problem(commands: DataFrame) -> DataFrame:
-    """Add ``problem``: what keeps a command from being carried out, or null."""
-    action, target = F.col("action"), F.col("target")
-    known_target = F.when(action.isin(*STATEMENTS), target.isin(*TABLES)).otherwise(
-        target.isin(*COLLECTIONS)
-    )
-    problem = (
-        F.when(~action.isin(*STATEMENTS, *DOCUMENT_WRITES, "find"), "unknown action")
-        .when(~known_target, "unknown target")
-        .when(~_criteria_fit(action, F.col("criteria")).eqNullSafe(True), "broken criteria")
-        .when(~_payload_fits(action, F.col("payload")).eqNullSafe(True), "broken payload")
-    )
-    return evaluate_once(commands, problem=problem)
+    commands = _select(log, actions, targets).dropDuplicates(["command_id"])
+    return _with_problem(spread(commands, log))
 
 
 def usable(commands: DataFrame) -> DataFrame:
@@ -66,11 +48,15 @@ def named_row_id() -> Column:
     return F.from_json("criteria", OBJECT)["id"].try_cast("bigint")
 
 
-def pending(commands: DataFrame, store: Store) -> DataFrame:
-    """The commands that no earlier commit to the store has dealt with, as a scratch table."""
-    if "seen_commands" in store:
-        commands = commands.join(store["seen_commands"], "command_id", "left_anti")
-    return stage(commands)
+def pending_commands(
+    log: DataFrame,
+    store: Store,
+    actions: Iterable[str] | None = None,
+    targets: Iterable[str] | None = None,
+) -> DataFrame:
+    """Like :func:`read_commands`, for the commands that the store has not seen, as a scratch table."""
+    commands = _unseen(_select(log, actions, targets).dropDuplicates(["command_id"]), store)
+    return stage(_with_problem(spread(commands, log)))
 
 
 def receipts(commands: DataFrame) -> dict[str, Append]:
@@ -81,6 +67,40 @@ def receipts(commands: DataFrame) -> dict[str, Append]:
     }
 
 
+def _select(
+    log: DataFrame, actions: Iterable[str] | None, targets: Iterable[str] | None
+) -> DataFrame:
+    if actions is not None:
+        log = log.where(F.col("action").isin(*actions))
+    if targets is not None:
+        log = log.where(F.col("target").isin(*targets))
+    return log
+
+
+def _unseen(commands: DataFrame, store: Store) -> DataFrame:
+    """The commands that no earlier commit to the store has dealt with."""
+    if "seen_commands" not in store:
+        return commands
+    # Ids rise with time, so this bound lets the scan skip the files of older commits.
+    oldest = commands.agg(F.min("command_id")).first()[0]
+    recent = store["seen_commands"].where(F.col("command_id") >= oldest)
+    return commands.join(recent, "command_id", "left_anti")
+
+
+def _with_problem(commands: DataFrame) -> DataFrame:
+    action, target = F.col("action"), F.col("target")
+    known_target = F.when(action.isin(*STATEMENTS), target.isin(*TABLES)).otherwise(
+        target.isin(*COLLECTIONS)
+    )
+    problem = (
+        F.when(~action.isin(*STATEMENTS, *DOCUMENT_WRITES, "find"), "unknown action")
+        .when(~known_target, "unknown target")
+        .when(~_criteria_fit(action, F.col("criteria")).eqNullSafe(True), "broken criteria")
+        .when(~_payload_fits(action, F.col("payload")).eqNullSafe(True), "broken payload")
+    )
+    return evaluate_once(commands, problem=problem)
+
+
 def _criteria_fit(action: Column, criteria: Column) -> Column:
     def fit(fields: Column) -> Column:
         names_row = (F.size(fields) == 1) & from_text(fields["id"], "bigint").isNotNull()

@@ -1,4 +1,4 @@
-"""Reading a database export that is sharded over JSON files.
+"""Reading and writing a database export that is sharded over JSON files.
 
 A file is a JSON array of entries. Those of type ``table`` carry a ``name`` and ``data``, an array
 of rows whose cells are strings or null. Rows are ordered by ``file_id`` and then by ``row_no``.
@@ -13,12 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.expressions import let
-from shopweave.functions.json_text import OBJECT, last_of_repeated_keys, parse_whole
-from shopweave.operators.frames import evaluate_once
+from shopweave.functions.json_text import (
+    OBJECT,
+    last_of_repeated_keys,
+    parse_whole,
+    to_compact_json,
+)
+from shopweave.functions.text_form import to_raw
+from shopweave.operators.frames import evaluate_once, spread, union_all
 from shopweave.operators.ordering import number_rows
 from shopweave.schema import TABLES
 from shopweave.sources.scratch import stage
-from shopweave.sources.tables import Source, open_tables
+from shopweave.sources.tables import Source, Tables, open_tables
 
 EXPORT_ORDER = ["file_id", "row_no"]
 
@@ -42,21 +48,22 @@ def open_export(spark: SparkSession, source: Source) -> DataFrame:
     """
     if isinstance(source, str) and source.endswith(".json"):
         return read_export_files(spark, source)
-    files = open_tables(spark, source)["export_files"]
-    # JSON compresses so well that a scan sized by bytes on disk can leave most cores idle.
-    cores = spark.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_id") if files.rdd.getNumPartitions() < cores else files
+    return spread(open_tables(spark, source)["export_files"])
 
 
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read export files whole, one row each, numbered in the order of their paths."""
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+    texts = spark.read.text(paths, wholetext=True)
+    bodies = texts.select(
+        F.input_file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("body"),
     )
-    numbered = number_rows(files, ["file_name"], "file_id")
-    return numbered.select("file_id", "file_name", "received_at", "body")
+    # The scan skips empty files, so the numbers come from the listing that Spark made for it.
+    listing = enumerate(sorted(texts.inputFiles()), 1)
+    numbers = spark.createDataFrame(listing, "file_id bigint, file_name string")
+    files = numbers.join(bodies, "file_name", "left").fillna({"body": ""})
+    return files.select("file_id", "file_name", "received_at", "body")
 
 
 def table_entries(files: DataFrame) -> DataFrame:
@@ -93,6 +100,32 @@ def split_tables(rows: DataFrame, names: Iterable[str] = TABLES) -> dict[str, Da
     }
 
 
+def render_export(tables: Tables, rows_per_file: int) -> DataFrame:
+    """Turn typed tables into the ``(file_id, body)`` files of an export, rows in id order."""
+    rows = union_all(
+        to_raw(tables[name].select(*table.columns)).select(
+            F.lit(name).alias("table_name"),
+            F.col("id").cast("bigint"),
+            to_compact_json(F.struct("*")).alias("row"),
+        )
+        for name, table in TABLES.items()
+    )
+
+    def joined(order: str, text: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], ",\n")
+
+    entry = F.format_string('{"type":"table","name":"%s","data":[%s]}', "table_name", joined("place", "row"))
+    return (
+        number_rows(rows, ["table_name", "id"], "place")
+        .withColumn("file_id", F.expr(f"(place - 1) DIV {int(rows_per_file)} + 1"))
+        .repartition("file_id")
+        .groupBy("file_id", "table_name")
+        .agg(entry.alias("entry"))
+        .groupBy("file_id")
+        .agg(F.format_string("[%s]", joined("table_name", "entry")).alias("body"))
+    )
+
+
 def _rows_or_placeholder(files: DataFrame) -> DataFrame:
     """Export rows, plus one with a null ``row_no`` for each file or entry that has none."""
     names = F.col("entries.name")

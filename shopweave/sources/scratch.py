@@ -63,3 +63,8 @@ def concurrently(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run different independent actions at once, and return their results in order."""
+    return list(concurrently(spark, lambda action: action(), actions).values())

@@ -118,13 +118,15 @@ class Store(Mapping[str, DataFrame]):
         return concurrently(self.spark, lambda name: self[name].count(), names)
 
     def _read(self, table: Entry) -> DataFrame:
-        reader = self.spark.read.format(table["format"]).schema(StructType.fromJson(table["schema"]))
-        rows = reader.load([f"{self.root}/{folder}" for folder in table["folders"]])
+        def load(folders: list[str]) -> DataFrame:
+            paths = [f"{self.root}/{folder}" for folder in folders]
+            return self.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]))
+
         if not table["keys"]:
-            return rows
-        if len(table["folders"]) > 1:
-            rows = last_per_key(rows, table["keys"], ["_version", "_present"])
-        return rows.where("_present").drop("_version", "_present")
+            return load(table["folders"])
+        base, *upserts = table["folders"]
+        rows = _overlay(load([base]), load(upserts), table["keys"]) if upserts else load([base])
+        return rows.drop("_version", "_present")
 
     def _write(self, name: str, change: Change, file_format: str) -> Entry:
         """Write a change to a new folder, and return the table's next entry in the manifest."""
@@ -156,9 +158,7 @@ class Store(Mapping[str, DataFrame]):
             return self[name].unionByName(change.rows) if name in self else change.rows
         if name not in self:
             return self._stamp(change.rows, present=True)
-        stored = self[name].withColumns({"_version": F.lit(0), "_present": F.lit(True)})
-        both = stored.unionByName(self._added_rows(change))
-        return last_per_key(both, change.keys, ["_version", "_present"]).where("_present")
+        return _overlay(self._stamp(self[name], present=True), self._added_rows(change), change.keys)
 
     def _stamp(self, rows: DataFrame, present: bool) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self.version + 1), "_present": F.lit(present)})
@@ -192,3 +192,11 @@ class Store(Mapping[str, DataFrame]):
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
+
+
+def _overlay(base: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Apply upserts to base rows, which need no shuffle while the upserts are few."""
+    key = F.struct(*keys)
+    untouched = base.join(upserts.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+    latest = last_per_key(upserts, keys, ["_version", "_present"])
+    return untouched.unionByName(latest.where("_present"))

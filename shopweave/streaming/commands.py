@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.clock import hour_of
-from shopweave.functions.text_form import to_raw
 from shopweave.operators.documents import (
+    as_documents,
     assignments,
     changed_document,
     document_writes,
-    from_nested,
     inserted_documents,
     merge_assignments,
     show_fields,
@@ -27,7 +26,7 @@ from shopweave.operators.ordering import ordered_groups
 from shopweave.operators.sales import keyed
 from shopweave.operators.updates import valid_assignments
 from shopweave.schema import LOW_STOCK, PRODUCTS
-from shopweave.sources.commands import pending, read_commands, receipts, usable, with_problem
+from shopweave.sources.commands import pending_commands, read_commands, receipts, usable
 from shopweave.sources.scratch import stage
 from shopweave.sources.store import Append, Change, Store, Upsert
 from shopweave.sources.tables import open_tables, stream_table
@@ -40,22 +39,20 @@ def stream_command_intake(
     """Land each command once, in ``commands`` or ``unusable_commands``, and count hourly traffic."""
     store = Store(spark, target)
     group = ["hour_start", "target", "action"]
+    counts = [F.sum(name).alias(name) for name in ("deliveries", "commands", "unusable")]
 
     def land(deliveries: DataFrame) -> dict[str, Change]:
-        commands = with_problem(deliveries.groupBy(*deliveries.columns).count())
-        seen = store.get("seen_commands", deliveries.limit(0)).selectExpr("command_id", "true AS seen")
-        commands = stage(commands.join(seen, "command_id", "left"))
-        is_new = F.isnull("seen")
-        traffic = commands.withColumn("hour_start", hour_of("issued_at")).groupBy(*group).agg(
-            F.sum("count").alias("deliveries"),
-            F.count_if(is_new).alias("commands"),
-            F.count_if(is_new & F.isnotnull("problem")).alias("unusable"),
+        new = pending_commands(deliveries, store)
+        tallies = union_all(
+            [
+                deliveries.selectExpr("*", "1 AS deliveries", "0 AS commands", "0 AS unusable"),
+                new.selectExpr("*", "1 AS commands", "int(problem IS NOT NULL) AS unusable"),
+            ]
         )
-        new = commands.where(is_new).drop("count", "seen")
+        traffic = tallies.withColumn("hour_start", hour_of("issued_at")).groupBy(*group).agg(*counts)
         return {"commands": Append(usable(new)), "traffic": Append(traffic), **receipts(new)}
 
     catch_up(stream_table(spark, source, "command_log", files_per_batch), store, land)
-    counts = [F.sum(name).alias(name) for name in ("deliveries", "commands", "unusable")]
     return store["traffic"].groupBy(*group).agg(*counts)
 
 
@@ -106,10 +103,10 @@ def stream_product_commands(
     An insert replaces any document with its id. The mirror starts as the source's product table.
     """
     store = Store(spark, target)
-    starting = from_nested("products", to_raw(nest_tables(PRODUCTS, open_tables(spark, source))))
+    starting = as_documents("products", nest_tables(PRODUCTS, open_tables(spark, source)))
 
     def mirror(deliveries: DataFrame) -> dict[str, Change]:
-        commands = pending(read_commands(deliveries, targets=["products"]), store)
+        commands = pending_commands(deliveries, store, targets=["products"])
         documents = inserted_documents(commands)
         if "events" not in store:
             documents = documents.unionByName(starting)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.clock import seconds_between
-from shopweave.operators.frames import join_summary, union_all
+from shopweave.operators.frames import join_summary, spread, union_all
 from shopweave.operators.nesting import nest_latest
 from shopweave.schema import ORDERS, Embed
 from shopweave.sources.export import load_export, split_tables
@@ -29,7 +29,7 @@ def stream_migrate_orders(
     store = Store(spark, target)
 
     def migrate(files: DataFrame) -> dict[str, Change]:
-        export = load_export(files, ORDERS.tables)
+        export = load_export(spread(files), ORDERS.tables)
         tables = split_tables(export.rows, ORDERS.tables)
         if "export_rows" in store:
             known = split_tables(with_history(store, "export_rows", export.rows), ORDERS.tables)

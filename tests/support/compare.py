@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from shopweave.sources.tables import SCHEMAS, file_name
 from shopweave.sql_checks import equivalent_sql, expand
+from tests.support import plain_documents, plain_export, plain_graphs, plain_statements
+from tests.support.shops import read_shop
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -47,10 +49,20 @@ def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
     return database.execute(expand(statement))
 
 
-def assert_matches_sql(frame: DataFrame, folder: str, job_name: str) -> None:
-    result = run_sql(folder, equivalent_sql()[job_name])
-    assert frame.columns == [column[0] for column in result.description]
-    assert_same_rows(frame, result.fetchall())
+def plain_version(job_name: str) -> Callable | None:
+    """The job written in plain Python, if there is such a version."""
+    modules = (plain_documents, plain_export, plain_graphs, plain_statements)
+    return next((getattr(module, job_name) for module in modules if hasattr(module, job_name)), None)
+
+
+def assert_correct(frame: DataFrame, folder: str, job_name: str) -> None:
+    """Compare a job's result on a data folder with its SQL, or else with its plain version."""
+    if statement := equivalent_sql().get(job_name):
+        result = run_sql(folder, statement)
+        assert frame.columns == [column[0] for column in result.description]
+        assert_same_rows(frame, result.fetchall())
+    else:
+        assert_same_rows(frame, plain_version(job_name)(read_shop(folder)))
 
 
 def executed_plan(frame: DataFrame) -> str:

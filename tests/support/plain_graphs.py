@@ -38,13 +38,13 @@ def frequent_baskets(shop):
     return extend([], everything)
 
 
-def product_copurchase_rank(shop):
+def product_copurchase_rank(shop, passes=20):
     weights = {row["id"]: Counter() for row in shop["product"]}
     for basket in baskets(shop):
         for product, other in permutations(basket & weights.keys(), 2):
             weights[product][other] += 1
     scores = {product: 1 / len(weights) for product in weights}
-    for _ in range(20):
+    for _ in range(passes):
         unplaced = sum(scores[product] for product, held in weights.items() if not held)
         received = {product: unplaced / len(weights) for product in weights}
         for product, held in weights.items():

@@ -54,8 +54,20 @@ def test_recommendations_are_as_useful_as_best_sellers_and_more_varied(spark, sa
     assert len(set().union(*lists.values())) >= 2 * len(set().union(*baseline.values()))
 
 
-def test_a_user_who_owns_most_of_the_catalog_gets_all_the_rest(spark, awkward):
-    assert min(map(len, recommendations(spark, awkward).values())) < 10
+def test_recommendations_are_complete_despite_odd_rows(spark, awkward):
+    assert recommendations(spark, awkward)
+
+
+def test_a_user_who_owns_most_of_the_catalog_gets_all_the_rest(spark, tmp_path):
+    shop = {
+        "orders": [row("orders", key, user_id=key) for key in (1, 2)],
+        "order_item": [
+            row("order_item", key, order_id=1 if key < 12 else 2, product_id=key)
+            for key in range(15)
+        ],
+    }
+    lists = recommendations(spark, write_shop(tmp_path, shop))
+    assert lists == {1: [12, 13, 14], 2: list(range(10))}
 
 
 def test_cancellation_risk_ranks_orders_and_is_calibrated(spark, sample):

@@ -1,0 +1,37 @@
+"""Embedding children and snapshots in their parents."""
+
+from __future__ import annotations
+
+import pytest
+
+from shopweave.operators.nesting import embed_lookup, embed_many, embed_one
+from tests.support.compare import rows_of
+
+
+@pytest.fixture
+def parents(spark):
+    rows = [("1", "10"), ("1", "10"), ("2", "gone"), (None, None)]
+    return spark.createDataFrame(rows, "id string, favourite string")
+
+
+@pytest.fixture
+def children(spark):
+    rows = [(3, "1", "1"), (1, "10", "1"), (2, "2", "1"), (4, "10", "orphan"), (5, "3", None)]
+    return spark.createDataFrame(rows, "_pos int, id string, parent_id string")
+
+
+def test_all_children_follow_input_order_and_lose_their_key(parents, children):
+    nested = embed_many(parents, children, "id", "parent_id", "all", ["_pos"])
+    in_order = [("10",), ("2",), ("1",)]
+    assert [row[-1] for row in rows_of(nested.orderBy("id"))] == [[], in_order, in_order, []]
+
+
+def test_the_last_child_is_kept_whole_and_a_missing_one_is_null(parents, children):
+    nested = embed_one(parents, children, "id", "parent_id", "last", ["_pos"])
+    assert [row[-1] for row in rows_of(nested.orderBy("id"))] == [None, ("1", "1"), ("1", "1"), None]
+
+
+def test_a_snapshot_replaces_the_foreign_key_with_the_last_row_it_names(parents, children):
+    nested = embed_lookup(parents, children, "id", "favourite", "snapshot", ["_pos"])
+    named = ("1", ("10", "orphan"))
+    assert rows_of(nested.orderBy("id")) == [(None, None), named, named, ("2", None)]
