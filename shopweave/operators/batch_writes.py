@@ -14,7 +14,7 @@ from shopweave.operators.documents import (
     merge_assignments,
     writes_by_id,
 )
-from shopweave.operators.frames import join_summary, union_all
+from shopweave.operators.frames import join_summary, union_all, with_key_in
 from shopweave.operators.ordering import ordered_groups
 from shopweave.sources.scratch import stage
 
@@ -69,8 +69,7 @@ def write_by_id(documents: DataFrame, writes: DataFrame) -> DataFrame:
     queue = ["collection", "id"]
     named = writes_by_id(writes)
     copies = documents.selectExpr(*DOCUMENT_KEY, "born AS command_id", "strings['id'] AS id")
-    copies = join_summary(copies, named.select(*queue).distinct(), queue, "left_semi")
-    events = stage(union_all([copies, named]))
+    events = stage(union_all([with_key_in(copies, named, queue), named]))
 
     is_copy = F.isnotnull("doc_no")
     is_delete = ~is_copy & F.isnull("changes")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from shopweave.operators.frames import join_summary
 from shopweave.sources.scratch import stage
 
+_PASSES_PER_HASH = 3
+
 
 def connected_components(members: DataFrame) -> DataFrame:
     """Label the nodes that ``(node, link)`` rows connect, as ``(node, component)``.
@@ -17,22 +19,24 @@ def connected_components(members: DataFrame) -> DataFrame:
     Nodes that share a link are connected, without ever listing them in pairs. A component is named
     by one of its nodes, and a node that shares no link is left out.
 
-    Each pass merges every node into its neighbour with the lowest hash. A fresh hash per pass
-    shrinks any graph by a constant share, so even a long chain takes few passes.
+    Each pass merges every node into its neighbour with the lowest hash. A fresh hash shrinks any
+    graph by a constant share, so even a long chain takes few passes. Keeping each hash for a few
+    passes lets small components and stars collapse outright.
     """
     merges = []
-    for seed in count():
+    for passes in count():
+        seed = F.lit(passes // _PASSES_PER_HASH)
         leaders = (
             members.groupBy("link")
             .agg(
-                F.min_by("node", F.xxhash64("node", F.lit(seed))).alias("leader"),
+                F.min_by("node", F.xxhash64("node", seed)).alias("leader"),
                 (F.min("node") < F.max("node")).alias("shared"),
             )
             .where("shared")
         )
         shared = stage(join_summary(members, leaders, ["link"]))
         merged = shared.groupBy("node").agg(
-            F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("component")
+            F.min_by("leader", F.xxhash64("leader", seed)).alias("component")
         )
         if shared.isEmpty():
             break

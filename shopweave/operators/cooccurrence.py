@@ -7,8 +7,10 @@ A *wide* one is never expanded item by item: items that lie in exactly the same
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,20 +60,36 @@ class Baskets:
 
 def top_partners(baskets: Baskets, count: int, at_least: int = 1) -> DataFrame:
     """Each ``item``'s best ``other`` items by baskets ``together``, with their ``rank``."""
-    pairs = baskets.narrow_pairs
-    if baskets.wide_members is not None:
-        cohorts = _Cohorts(baskets.wide_members)
-        counted = cohorts.with_shared(pairs).selectExpr(
-            "item", "other", "together + coalesce(shared, 0) AS together"
-        )
-        pairs = (
-            counted.union(cohorts.best_partners(count))
-            .where(F.col("together") >= at_least)
-            .groupBy("item", "other")
-            .agg(F.max("together").alias("together"))
-        )
-    frequent = pairs.where(F.col("together") >= at_least)
-    return top_per_key(frequent, ["item"], [F.desc("together"), "other"], count, "rank")
+    pairs = _pairs(baskets, at_least, lambda cohorts: cohorts.best_partners(count))
+    return top_per_key(pairs, ["item"], [F.desc("together"), "other"], count, "rank")
+
+
+def frequent_sets(baskets: Baskets, at_least: int) -> DataFrame:
+    """Every sorted set of two or more ``items`` that enough ``baskets`` contain.
+
+    A set is found under its rarest item, by FP-growth over the frequent pairs that this item forms
+    in each basket. Those are few even in a huge basket, which would overflow FP-growth's stack.
+    """
+    members = baskets.members
+    support = members.groupBy("item").count()
+    pairs = stage(
+        _pairs(baskets, at_least, lambda cohorts: cohorts.partners_sharing(at_least))
+        .join(support, "item")
+        .join(support.toDF("other", "other_count"), "other")
+        .where("count < other_count OR count = other_count AND item < other")
+        .select("item", "other")
+    )
+    transactions = stage(
+        members.join(pairs, "item")
+        .join(members.selectExpr("basket", "item AS other"), ["basket", "other"])
+        .groupBy("basket", "item")
+        .agg(F.collect_list(F.array("item", "other")).alias("items"))
+    )
+    # Half a basket less keeps floating-point error from raising the threshold by one.
+    share = min(1.0, (at_least - 0.5) / max(transactions.count(), 1))
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = FPGrowth(minSupport=share, numPartitions=partitions).fit(transactions).freqItemsets
+    return found.selectExpr("sort_array(array_distinct(flatten(items))) AS items", "freq AS baskets")
 
 
 def partner_counts(baskets: Baskets) -> DataFrame:
@@ -114,6 +132,24 @@ def page_rank(baskets: Baskets, items: DataFrame, passes: int, damping: float) -
     return items.join(scores.drop("ties"), "item", "left").fillna({"score": base})
 
 
+def _pairs(
+    baskets: Baskets, at_least: int, wide_partners: Callable[[_Cohorts], DataFrame]
+) -> DataFrame:
+    """Exact counts for the pairs met in narrow baskets and for those picked from wide ones."""
+    enough = F.col("together") >= at_least
+    if baskets.wide_members is None:
+        return baskets.narrow_pairs.where(enough)
+    cohorts = _Cohorts(baskets.wide_members)
+    return (
+        cohorts.with_shared(baskets.narrow_pairs)
+        .selectExpr("item", "other", "together + coalesce(shared, 0) AS together")
+        .union(wide_partners(cohorts).where("item <> other").select("item", "other", "shared"))
+        .where(enough)
+        .groupBy("item", "other")
+        .agg(F.max("together").alias("together"))
+    )
+
+
 class _Cohorts:
     """Each item's ``cohort``, and the wide baskets ``shared`` with each ``other_cohort``."""
 
@@ -145,8 +181,12 @@ class _Cohorts:
         leading = top_per_key(self.others, ["other_cohort"], ["other"], count + 1, "rank")
         offered = join_summary(self.overlaps, leading.drop("rank"), ["other_cohort"])
         best = top_per_key(offered, ["cohort"], [F.desc("shared"), "other"], count + 1, "rank")
-        met = join_summary(self.items, best, ["cohort"])
-        return met.where("item <> other").select("item", "other", "shared")
+        return join_summary(self.items, best, ["cohort"])
+
+    def partners_sharing(self, at_least: int) -> DataFrame:
+        """The pairs that reach a count on wide baskets alone."""
+        close = self.overlaps.where(F.col("shared") >= at_least)
+        return close.join(self.items, "cohort").join(self.others, "other_cohort")
 
     def reach(self) -> DataFrame:
         """Each item's number of ``partners`` through wide baskets."""

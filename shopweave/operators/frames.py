@@ -78,9 +78,19 @@ def join_summary(
 ) -> DataFrame:
     """Join rows to an aggregate over the same keys, leaving Spark free to split a hot key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an
-    aggregate that is already partitioned by the keys does not. Recomputing its keys hides that
-    partitioning. It costs nothing when the summary is small enough to be broadcast.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
+    later step relies on its partitioning. Recomputing the keys before and after the join hides any
+    partitioning by them. It costs nothing when the summary is small enough to be broadcast.
     """
-    recomputed = summary.withColumns({key: F.element_at(F.array(key), 1) for key in keys})
-    return rows.join(recomputed, list(keys), how)
+    recomputed = {key: F.expr(f"element_at(array({key}), 1)") for key in keys}
+    return rows.join(summary.withColumns(recomputed), list(keys), how).withColumns(recomputed)
+
+
+def with_key_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi join that stays balanced however often either side repeats a key."""
+    return join_summary(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def with_key_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An anti join that stays balanced however often either side repeats a key."""
+    return join_summary(rows, others.select(*keys).distinct(), keys, "left_anti")

@@ -25,7 +25,7 @@ from shopweave.functions.expressions import constant
 from shopweave.functions.json_text import OBJECT, last_of_repeated_keys
 from shopweave.functions.money import subtotal
 from shopweave.functions.text_form import to_text
-from shopweave.operators.frames import evaluate_once, join_summary, union_all
+from shopweave.operators.frames import evaluate_once, join_summary, union_all, with_key_in
 from shopweave.operators.integrity import row_ids, unique_key, with_generated_columns
 from shopweave.operators.ordering import number_rows, ordered_groups
 from shopweave.schema import FOREIGN_KEYS, PRICE, TABLES, ConstraintViolation, Table
@@ -157,9 +157,9 @@ def _statements(tables: Tables, rows: DataFrame) -> DataFrame:
         tables[table.name].select(_key(table, F.col).alias("key")) for table in _KEYED_TABLES
     )
     claims = _claims(rows)
-    taken = existing.join(claims, "key", "left_semi").distinct()
+    taken = with_key_in(existing, claims, ["key"])
     repeated = claims.groupBy("command_id", "key").count().where("count > 1")
-    clashing = union_all([join_summary(claims, taken, ["key"], "left_semi"), repeated])
+    clashing = union_all([with_key_in(claims, taken, ["key"]), repeated])
     statements = rows.groupBy("command_id", "target").agg(
         F.count("*").alias("row_count"),
         F.min_by("reason", F.when(F.isnotnull("reason"), F.col("row_no"))).alias("reason"),

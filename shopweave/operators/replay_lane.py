@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -23,21 +24,21 @@ class Lane:
         self.indexes: dict[tuple, dict[tuple, list[int]]] = {}
 
     def insert(self, event: dict) -> None:
-        document = {**event, "strings": dict(event["strings"]), "changes": {}, "deleted_by": None}
+        document = {**event, "changes": {}, "deleted_by": None}
         for fields, index in self.indexes.items():
             index[_values(document, fields)].append(len(self.documents))
         self.documents.append(document)
 
     def write(self, event: dict) -> None:
         for place in self._matches(event):
-            if event["changes"] is None:
-                self.documents[place]["deleted_by"] = event["command_id"]
-            else:
+            if "changes" in event:
                 self._update(place, event)
+            else:
+                self.documents[place]["deleted_by"] = event["command_id"]
 
     def _update(self, place: int, event: dict) -> None:
         document = self.documents[place]
-        moved = {name for name, value in event["strings"] if document["strings"].get(name) != value}
+        moved = {name for name, _ in event["strings"].items() - document["strings"].items()}
         document["strings"].update(event["strings"])
         document["changes"].update(event["changes"])
         for fields, index in self.indexes.items():
@@ -66,19 +67,19 @@ class Lane:
 
 
 def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold events sorted by lane and time into the fate of each document that they affect."""
+    """Fold JSON events, sorted by lane and time, into the fate of each document that they affect."""
     text, number = pa.string(), pa.int64()
     schema = pa.schema(
         {"kind": text, "slot": number, "deleted_by": number, "changes": pa.map_(text, text)}
     )
-    events = (event for batch in batches for event in batch.to_pylist())
+    events = (json.loads(text) for batch in batches for text in batch["event"].to_pylist())
     for _, lane_events in groupby(events, lambda event: event["lane"]):
         lane = Lane()
         for event in lane_events:
-            if event["terms"] is None:
-                lane.insert(event)
-            else:
+            if "terms" in event:
                 lane.write(event)
+            else:
+                lane.insert(event)
         affected = [doc for doc in lane.documents if doc["changes"] or doc["deleted_by"] is not None]
         yield from pa.Table.from_pylist(affected, schema).to_batches(max_chunksize=10_000)
 

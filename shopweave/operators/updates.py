@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from shopweave.functions.cells import first_problem, inspect_cells, normal_cells, row_cells
 from shopweave.functions.clock import clock_reading
 from shopweave.functions.json_text import OBJECT, last_of_repeated_keys
-from shopweave.operators.frames import evaluate_once, join_summary, union_all
+from shopweave.operators.frames import evaluate_once, union_all, with_key_in
 from shopweave.operators.ordering import ordered_groups
 from shopweave.schema import TABLES, Table
 from shopweave.sources.commands import named_row_id, usable
+from shopweave.sources.scratch import stage
 from shopweave.sources.tables import Tables
 
 _ROW = ["table_name", "id"]
@@ -76,18 +77,19 @@ def net_changes(tables: Tables, names: list[str], accepted: DataFrame) -> DataFr
     Each assigned value is compared with the one before it in its own column, so the statements on a
     row need not be stepped through, and those on a hot row are spread over many tasks.
     """
-    stored = union_all(
-        tables[name]
-        .join(accepted.where(F.col("table_name") == name), "id", "left_semi")
-        .select(F.lit(name).alias("table_name"), "id", row_cells(TABLES[name]).alias("cells"))
+    statement, cell = [*_ROW, "command_id", "issued_at"], [*_ROW, "name"]
+    each_cell = F.explode("cells").alias("name", "text")
+    assigned = accepted.select(*statement, each_cell)
+    named_rows = union_all(
+        with_key_in(tables[name].withColumn("table_name", F.lit(name)), accepted, _ROW)
+        .withColumn("cells", row_cells(TABLES[name]))
+        .select(*_ROW, each_cell)
         for name in names
     )
-    statement = [*_ROW, "command_id", "issued_at"]
-    assigned = accepted.select(*statement, F.explode("cells").alias("name", "text"))
-    # The struct tells an earlier assignment of null from no earlier assignment.
-    history = ordered_groups(assigned, [*_ROW, "name"], ["command_id"])
-    history = join_summary(history.previous("earlier", F.struct("text")).rows, stored, _ROW)
-    effective = history.where("NOT text <=> if(earlier IS NULL, cells[name], earlier.text)")
+    # A stored value has no command, and a null command_id sorts first.
+    values = union_all([stage(with_key_in(named_rows, assigned, cell)), assigned])
+    history = ordered_groups(values, cell, ["command_id"]).previous("earlier", F.struct("text"))
+    effective = history.rows.where("earlier IS NOT NULL AND NOT text <=> earlier.text")
 
     # Each effective statement also assigns ``updated_at`` once, so that column counts the changes.
     per_column = (

@@ -5,11 +5,16 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.operators.cooccurrence import Baskets, page_rank, partner_counts, top_partners
+from shopweave.operators.cooccurrence import (
+    Baskets,
+    frequent_sets,
+    page_rank,
+    partner_counts,
+    top_partners,
+)
 from shopweave.operators.frames import join_summary
 from shopweave.operators.sales import keyed, sold_lines
 from shopweave.sources.scratch import stage
@@ -35,27 +40,16 @@ def bought_together(
 def frequent_baskets(
     spark: SparkSession, source: Source, min_baskets: int = 5, min_share: float = 0.0005
 ) -> DataFrame:
-    """Find every set of two or more products that enough baskets contain, by FP-growth."""
-    members = stage(sold_lines(open_tables(spark, source)).select("order_id", "product_id").distinct())
-    total = members.select("order_id").distinct().count()
+    """Find every set of two or more products that both a number and a share of baskets contain."""
+    lines = stage(sold_lines(open_tables(spark, source)).select("order_id", "product_id"))
+    total = lines.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * total))
-
-    # Only frequent products are gathered, and the share bounds how many of those there can be.
-    frequent = members.groupBy("product_id").count().where(F.col("count") >= needed)
-    baskets = stage(
-        join_summary(members, frequent, ["product_id"], "left_semi")
-        .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
-        .where(F.size("items") > 1)
-    )
-    # Half a basket less keeps floating-point error from raising the threshold by one.
-    support = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    itemsets = FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
-    return itemsets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
+    popular = lines.groupBy("product_id").count().where(F.col("count") >= needed)
+    baskets = Baskets.of(join_summary(lines, popular, ["product_id"]), "order_id", "product_id")
+    return frequent_sets(baskets, needed).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
+        F.col("baskets").alias("basket_count"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shopweave.functions.clock import day_of
 from shopweave.operators import crud
 from shopweave.operators.deletes import delete_rows
-from shopweave.operators.frames import union_all
+from shopweave.operators.frames import union_all, with_key_not_in
 from shopweave.operators.inserts import insert_rows
 from shopweave.operators.integrity import row_ids
 from shopweave.operators.nesting import nest_tables
@@ -74,7 +74,7 @@ def bill_unbilled_orders(
     """Issue a bill for every confirmed, shipped or delivered order without one, and list them."""
     store, tables = open_for_update(spark, source, target)
     due = tables["orders"].where("status IN ('CONFIRMED', 'SHIPPED', 'DELIVERED')")
-    unbilled = keyed(due, "order_id", "total").join(tables["bill"], "order_id", "left_anti")
+    unbilled = with_key_not_in(keyed(due, "order_id", "total"), tables["bill"], ["order_id"])
     bills = unbilled.withColumn("reference", F.concat_ws("-", F.lit(series), "order_id"))
     store.commit({"bill": insert_rows(tables, "bill", bills, ["order_id"], now)})
     issued = store["bill"].join(unbilled, "order_id", "left_semi")
@@ -105,10 +105,11 @@ def purge_abandoned_carts(
     """
     store, tables = open_for_update(spark, source, target)
     horizon = tables["orders"].select(F.date_sub(F.max(day_of("order_date")), days)).scalar()
-    dependants = union_all(tables[name].select("order_id") for name in ("payment", "shipment", "bill"))
+    dependants = union_all(
+        tables[name].selectExpr("order_id AS id") for name in ("payment", "shipment", "bill")
+    )
     stale = tables["orders"].where((F.col("status") == "CART") & (day_of("order_date") < horizon))
-    abandoned = stale.join(dependants, F.col("id") == F.col("order_id"), "left_anti")
-    remaining = delete_rows(tables, "orders", abandoned)
+    remaining = delete_rows(tables, "orders", with_key_not_in(stale, dependants, ["id"]))
 
     changed = ["orders", "order_item"]
     before = row_ids(tables, changed)

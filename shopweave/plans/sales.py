@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopweave.functions.clock import day_of, month_of, seconds_between
 from shopweave.functions.money import MONEY_SUM, line_amount, money_or_zero, sum_money
 from shopweave.functions.text import loose_key
-from shopweave.operators.frames import join_summary, top_per_key
+from shopweave.operators.frames import join_summary, top_per_key, with_key_in
 from shopweave.operators.ordering import ordered_groups
 from shopweave.operators.sales import keyed, order_flags, product_totals, sales, sold_lines
 from shopweave.schema import LOW_STOCK
@@ -19,7 +19,7 @@ from shopweave.sources.tables import Source, open_tables
 def largest_sale_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Show the lines of the sale with the greatest total among those that have lines."""
     tables = open_tables(spark, source)
-    with_lines = sales(tables).join(tables["order_item"], "order_id", "left_semi")
+    with_lines = with_key_in(sales(tables), tables["order_item"], ["order_id"])
     largest = with_lines.orderBy(F.desc("total"), "order_id").limit(1)
     return (
         tables["order_item"]

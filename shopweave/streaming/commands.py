@@ -76,8 +76,7 @@ def stream_low_stock_alerts(
         if "stock_counts" in store:
             counts = counts.join(store["stock_counts"], "command_id", "left_anti")
         counts = stage(counts)
-        touched = counts.select("product_id").distinct()
-        history = join_summary(with_history(store, "stock_counts", counts), touched, ["product_id"])
+        history = with_history(store, "stock_counts", counts, "product_id")
         alerts = (
             ordered_groups(history, ["product_id"], ["command_id"])
             .previous("previous_stock", F.col("stock"))
@@ -86,10 +85,8 @@ def stream_low_stock_alerts(
             .where((F.col("previous_stock") >= threshold) & (F.col("stock") < threshold))
             .select("command_id", "product_id", "issued_at", "previous_stock", "stock")
         )
-        return {
-            "stock_counts": Append(counts),
-            "alerts": Upsert(alerts, ["command_id"], stored_rows_of(store, "alerts", touched)),
-        }
+        outdated = stored_rows_of(store, "alerts", counts, "product_id")
+        return {"stock_counts": Append(counts), "alerts": Upsert(alerts, ["command_id"], outdated)}
 
     catch_up(stream_table(spark, source, "command_log", files_per_batch), store, alert)
     return store["alerts"]
@@ -113,11 +110,10 @@ def stream_product_commands(
         stores = documents.selectExpr("strings['id'] AS id", "born AS command_id", "doc_no", "document")
         writes = writes_by_id(document_writes(commands)).drop("collection")
         events = stage(union_all([stores, writes])).dropna(subset="id")
-        touched = events.select("id").distinct()
-        history = join_summary(with_history(store, "events", events), touched, ["id"])
+        history = with_history(store, "events", events, "id")
         return {
             "events": Append(events),
-            "products": Upsert(_final_documents(history), ["id"], removed=touched),
+            "products": Upsert(_final_documents(history), ["id"], events.select("id").distinct()),
             **receipts(commands),
         }
 

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.clock import seconds_between
-from shopweave.operators.frames import join_summary, spread, union_all
+from shopweave.operators.frames import spread, union_all, with_key_in, with_key_not_in
 from shopweave.operators.nesting import nest_latest
+from shopweave.operators.sales import keyed
 from shopweave.schema import ORDERS, Embed
 from shopweave.sources.export import load_export, split_tables
 from shopweave.sources.scratch import stage
@@ -32,7 +33,7 @@ def stream_migrate_orders(
         export = load_export(spread(files), ORDERS.tables)
         tables = split_tables(export.rows, ORDERS.tables)
         if "export_rows" in store:
-            known = split_tables(with_history(store, "export_rows", export.rows), ORDERS.tables)
+            known = split_tables(export.rows.unionByName(store["export_rows"]), ORDERS.tables)
             tables = _rows_of_touched_orders(known, tables)
         return {
             "export_rows": Append(export.rows),
@@ -78,18 +79,16 @@ def stream_order_payment_match(
 
     def settle(batch: DataFrame) -> dict[str, Change]:
         arrivals = stage(batch)
-        touched = arrivals.select("order_id").distinct()
-        known = join_summary(with_history(store, "arrivals", arrivals), touched, ["order_id"])
+        known = with_history(store, "arrivals", arrivals, "order_id")
         placed = known.where(F.isnull("payment_id")).select("order_id", "order_date")
-        paid = known.dropna(subset="payment_id").selectExpr(
-            "order_id AS paid_order_id", "payment_id", "amount", "paid_at"
+        settled = (
+            placed.join(known.dropna(subset="payment_id").drop("order_date"), "order_id")
+            .withColumn("delay_seconds", seconds_between("order_date", "paid_at"))
+            .where(F.col("delay_seconds").between(0, within_hours * 3_600))
         )
-        delay = seconds_between("order_date", "paid_at")
-        settles = (F.col("order_id") == F.col("paid_order_id")) & delay.between(0, within_hours * 3_600)
-        matches = placed.join(paid, settles, "left").select(
-            "order_id", "payment_id", "amount", delay.alias("delay_seconds")
-        )
-        outdated = stored_rows_of(store, "matches", touched)
+        matches = union_all([settled, with_key_not_in(placed, settled, ["order_id"])])
+        matches = matches.select("order_id", "payment_id", "amount", "delay_seconds")
+        outdated = stored_rows_of(store, "matches", arrivals, "order_id")
         return {
             "arrivals": Append(arrivals),
             "matches": Upsert(matches, ["order_id", "payment_id"], outdated),
@@ -101,21 +100,13 @@ def stream_order_payment_match(
 
 def _rows_of_touched_orders(known: Tables, arrived: Tables) -> dict[str, DataFrame]:
     """Of all rows known so far, those of the orders that the arrived rows can have changed."""
-    moved = arrived["address"].selectExpr("id AS address_id").distinct()
-    touched = stage(
-        union_all(
-            [
-                arrived["orders"].select("id"),
-                join_summary(known["orders"], moved, ["address_id"], "left_semi").select("id"),
-                *(arrived[child].selectExpr("order_id AS id") for child in _ORDER_CHILDREN),
-            ]
-        ).distinct()
-    )
-    orders = known["orders"].join(touched, "id", "left_semi")
-    parents = touched.withColumnRenamed("id", "order_id")
-    addresses = orders.selectExpr("address_id AS id").distinct()
+    moved = with_key_in(known["orders"], keyed(arrived["address"], "address_id"), ["address_id"])
+    touched = [keyed(arrived["orders"], "order_id"), keyed(moved, "order_id")]
+    touched += [arrived[child].select("order_id") for child in _ORDER_CHILDREN]
+    touched = stage(union_all(touched).distinct())
+    orders = with_key_in(known["orders"], touched.toDF("id"), ["id"])
     return {
         "orders": orders,
-        "address": join_summary(known["address"], addresses, ["id"], "left_semi"),
-        **{child: known[child].join(parents, "order_id", "left_semi") for child in _ORDER_CHILDREN},
+        "address": with_key_in(known["address"], orders.selectExpr("address_id AS id"), ["id"]),
+        **{child: with_key_in(known[child], touched, ["order_id"]) for child in _ORDER_CHILDREN},
     }

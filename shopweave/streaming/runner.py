@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from shopweave.operators.frames import with_key_in
 from shopweave.sources.store import Change, Store
 
 BatchHandler = Callable[[DataFrame], Mapping[str, Change]]
@@ -32,11 +33,12 @@ def catch_up(stream: DataFrame, store: Store, handle: BatchHandler) -> None:
         store.commit(handle(store.spark.createDataFrame([], stream.schema)))
 
 
-def with_history(store: Store, name: str, arrived: DataFrame) -> DataFrame:
-    """Newly arrived rows together with those that earlier batches appended to a table."""
-    return arrived.unionByName(store[name]) if name in store else arrived
+def with_history(store: Store, name: str, arrived: DataFrame, key: str) -> DataFrame:
+    """Newly arrived rows, together with a stored table's rows for the same keys."""
+    earlier = stored_rows_of(store, name, arrived, key)
+    return arrived if earlier is None else arrived.unionByName(earlier)
 
 
-def stored_rows_of(store: Store, name: str, touched: DataFrame) -> DataFrame | None:
-    """The stored rows that belong to the touched keys, and which a recomputation replaces."""
-    return store[name].join(touched, touched.columns, "left_semi") if name in store else None
+def stored_rows_of(store: Store, name: str, arrived: DataFrame, key: str) -> DataFrame | None:
+    """A stored table's rows for the keys that have new arrivals; None before the first batch."""
+    return with_key_in(store[name], arrived, [key]) if name in store else None
