@@ -50,7 +50,8 @@ def normalize(text: Column, data_type: str) -> Column:
 def text_columns(table: Table, without: Container[str] = ()) -> list[Column]:
     """A typed table's declared columns, in order and in text form."""
     kept = [field for field in table.fields if field.name not in without]
-    return [to_text(F.col(field.name), field.type).alias(field.name) for field in kept]
+    casts = {"boolean": "string(int({0})) AS {0}"}
+    return [F.expr(casts.get(f.type, "string({0}) AS {0}").format(f.name)) for f in kept]
 
 
 def to_raw(rows: DataFrame) -> DataFrame:

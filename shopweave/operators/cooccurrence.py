@@ -18,6 +18,8 @@ from shopweave.operators.frames import join_summary, top_per_key, union_all
 from shopweave.sources.scratch import stage
 
 WIDE_BASKET = 1_000
+# Up to this many scores, at 16 bytes each, are sent to the pairs; beyond it, both are shuffled.
+MAX_BROADCAST_ITEMS = 2_000_000
 
 _PASSES_PER_PLAN = 5
 
@@ -117,6 +119,7 @@ def page_rank(baskets: Baskets, items: DataFrame, passes: int, damping: float) -
     scores = ties.withColumn("score", F.lit(base))
     for done in range(1, passes + 1):
         shares = scores.selectExpr("item AS other", "score / ties AS share")
+        shares = F.broadcast(shares) if total - isolated <= MAX_BROADCAST_ITEMS else shares
         flows = join_summary(baskets.narrow_pairs, shares, ["other"])
         flows = flows.selectExpr("item", "together * share AS flow")
         if baskets.wide_members is not None:

@@ -110,19 +110,19 @@ def document_writes(commands: DataFrame) -> DataFrame:
     has ``changes`` (as JSON) and ``strings`` (as criteria see them); for a delete both are null.
     No update can change an ``id``.
     """
-    is_update = F.col("action").isin(*DOCUMENT_UPDATES)
-    assigned = F.col("assigned")
-    return (
-        usable(commands.where(F.col("action").isin(*DOCUMENT_UPDATES, *DOCUMENT_DELETES)))
-        .withColumn("assigned", F.when(is_update, F.from_json("payload", OBJECT)["$set"]))
-        .select(
-            F.col("target").alias("collection"),
-            "command_id",
-            F.col("action").endswith("One").alias("single"),
-            F.explode(F.array_compact(F.array(criteria_terms(F.col("criteria"))))).alias("terms"),
-            drop_fields(object_fields(assigned), "id").alias("changes"),
-            drop_fields(string_fields(assigned), "id").alias("strings"),
-        )
+    action, assigned = F.col("action"), F.col("assigned")
+    writes = evaluate_once(
+        usable(commands.where(action.isin(*DOCUMENT_UPDATES, *DOCUMENT_DELETES))),
+        terms=criteria_terms(F.col("criteria")),
+        assigned=F.when(action.isin(*DOCUMENT_UPDATES), F.from_json("payload", OBJECT)["$set"]),
+    )
+    return writes.dropna(subset="terms").select(
+        F.col("target").alias("collection"),
+        "command_id",
+        action.endswith("One").alias("single"),
+        "terms",
+        drop_fields(object_fields(assigned), "id").alias("changes"),
+        drop_fields(string_fields(assigned), "id").alias("strings"),
     )
 
 
@@ -135,17 +135,17 @@ def writes_by_id(writes: DataFrame) -> DataFrame:
 def match(documents: DataFrame, criteria: DataFrame) -> DataFrame:
     """Pair documents with the criteria rows, keyed by collection and ``terms``, that they meet.
 
-    However many criteria there are, they search only a few combinations of fields. Each document
-    spells out its values once per combination, which turns the search into an equi-join.
+    However many criteria there are, they search only a few combinations of fields. A document
+    spells out its values for each combination that starts with one of its fields, which turns the
+    search into an equi-join. Empty criteria are filed under the empty name, which all documents try.
     """
-    searches = stage(criteria.selectExpr("collection", "terms.key AS fields").dropna().distinct())
-    held = F.transform(
-        "fields", lambda name: F.struct(name.alias("key"), F.col("strings")[name].alias("value"))
-    )
+    combinations = criteria.selectExpr("collection", "terms.key AS fields").dropna().distinct()
+    combinations = stage(combinations.withColumn("leading", F.expr("coalesce(get(fields, 0), '')")))
     return (
-        documents.join(searches, "collection")
-        .withColumn("terms", held)
-        .drop("fields", "strings")
+        documents.withColumn("leading", F.expr("explode(array_union(map_keys(strings), array('')))"))
+        .join(combinations, ["collection", "leading"])
+        .withColumn("terms", F.expr("transform(fields, key -> struct(key, strings[key] AS value))"))
+        .drop("leading", "fields", "strings")
         .join(criteria, CRITERIA_KEY)
     )
 

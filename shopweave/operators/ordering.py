@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopweave.functions.expressions import constant
 from shopweave.sources.scratch import stage
 
 # A group is hot if it has more rows than this many even shares of a task, and is not small.
@@ -26,11 +28,11 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], into: str) -> DataFram
         .withColumn("_piece", F.spark_partition_id())
         .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK))
     )
-    # The offsets have one row per shuffle partition, whatever the size of the data.
-    before = F.sum("count").over(Window.orderBy("_piece")) - F.col("count")
-    offsets = ranges.groupBy("_piece").count().select("_piece", before.alias("_before"))
-    number = F.col("_before") + F.col("_place") + 1
-    return ranges.join(F.broadcast(offsets), "_piece").select(*rows.columns, number.alias(into))
+    # There is one size per shuffle partition, however many rows there are.
+    sizes = dict(ranges.groupBy("_piece").count().collect())
+    starts = accumulate((sizes.get(piece, 0) for piece in range(max(sizes, default=0))), initial=1)
+    number = constant(list(starts), "array<bigint>")[F.col("_piece")] + F.col("_place")
+    return ranges.select(*rows.columns, number.alias(into))
 
 
 def assign_ids(rows: DataFrame, order_by: Sequence[str], existing: DataFrame | None = None) -> DataFrame:

@@ -33,13 +33,16 @@ _NEIGHBOUR_SMOOTHING = 10
 _TOKEN_SMOOTHING = 20
 _WEEKDAY_SMOOTHING = 2_000
 
-_NEIGHBOURS = 10
 _LEVEL_WEEKS = 12
 _PATTERN_WEEKS = 52
 
 
 def recommend_products(
-    spark: SparkSession, source: Source, cutoff: date = date(2025, 10, 1), count: int = 10
+    spark: SparkSession,
+    source: Source,
+    cutoff: date = date(2025, 10, 1),
+    count: int = 10,
+    neighbours: int = 10,
 ) -> DataFrame:
     """Suggest to each earlier buyer the products that buyers like them went on to buy.
 
@@ -53,8 +56,8 @@ def recommend_products(
     users = owned.select("basket", "size").distinct()
 
     vote = F.col("together") / (F.col("buyers") + _NEIGHBOUR_SMOOTHING)
-    neighbours = top_partners(purchases, _NEIGHBOURS, at_least=2).join(buyers, "item")
-    votes = join_summary(owned, neighbours.select("item", "other", vote.alias("vote")), ["item"])
+    nearest = top_partners(purchases, neighbours, at_least=2).join(buyers, "item")
+    votes = join_summary(owned, nearest.select("item", "other", vote.alias("vote")), ["item"])
 
     # A user who owns n products finds enough new ones among the n + count best sellers.
     chart = number_rows(buyers.withColumn("lead", -F.col("buyers")), ["lead", "item"], "place")
@@ -195,20 +198,18 @@ def forecast_category_demand(
     )
     dates = F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(days=1))))
     calendar = keyed(tables["category"], "category_id").withColumn("sale_date", dates)
-    daily = calendar.join(sold, ["category_id", "sale_date"], "left").fillna(0)
-
-    # The windows below run over categories times days, however many sales there are.
-    def units(weeks: int, *keys: Column | str) -> Column:
-        learned = F.col("sale_date").between(cutoff - timedelta(weeks=weeks), cutoff - timedelta(days=1))
-        counted = F.when(learned, F.greatest("actual_units", F.lit(0))).otherwise(0)
-        return F.sum(counted).over(Window.partitionBy(*keys))
-
-    weekday = F.dayofweek("sale_date")
-    shop_share = (units(_PATTERN_WEEKS, weekday) + 1) / (units(_PATTERN_WEEKS) + 7)
-    share = (units(_PATTERN_WEEKS, "category_id", weekday) + _WEEKDAY_SMOOTHING * shop_share) / (
-        units(_PATTERN_WEEKS, "category_id") + _WEEKDAY_SMOOTHING
-    )
-    weekly_level = units(_LEVEL_WEEKS, "category_id") / _LEVEL_WEEKS
+    daily = stage(calendar.join(sold, ["category_id", "sale_date"], "left").fillna(0))
+
+    def units(weeks: int) -> Column:
+        learned = F.datediff(F.lit(cutoff), "sale_date").between(1, 7 * weeks)
+        return F.sum(F.when(learned, F.greatest("actual_units", F.lit(0))).otherwise(0))
+
+    # These windows run over days and categories, however many sales there are.
+    weekday, pattern, per = F.dayofweek("sale_date"), units(_PATTERN_WEEKS), Window.partitionBy
+    shop_share = (pattern.over(per(weekday)) + 1) / (daily.agg(pattern).scalar() + 7)
+    on_weekday = pattern.over(per("category_id", weekday)) + _WEEKDAY_SMOOTHING * shop_share
+    share = on_weekday / (pattern.over(per("category_id")) + _WEEKDAY_SMOOTHING)
+    weekly_level = units(_LEVEL_WEEKS).over(per("category_id")) / _LEVEL_WEEKS
     forecast = daily.withColumn("forecast_units", weekly_level * share)
     return forecast.where(F.col("sale_date") >= cutoff)
 

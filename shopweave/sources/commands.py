@@ -20,6 +20,7 @@ DOCUMENT_INSERTS = ("insertOne", "insertMany")
 DOCUMENT_UPDATES = ("updateOne", "updateMany")
 DOCUMENT_DELETES = ("deleteOne", "deleteMany")
 DOCUMENT_WRITES = DOCUMENT_INSERTS + DOCUMENT_UPDATES + DOCUMENT_DELETES
+ACTIONS = (*STATEMENTS, *DOCUMENT_WRITES, "find")
 
 _PASSWORD_CELL = rf'("password"\s*:\s*"){STRING_CONTENT}'
 
@@ -70,8 +71,9 @@ def receipts(commands: DataFrame) -> dict[str, Append]:
 def _select(
     log: DataFrame, actions: Iterable[str] | None, targets: Iterable[str] | None
 ) -> DataFrame:
+    """Narrow the log down. Unknown actions stay in, so that they are set aside and not lost."""
     if actions is not None:
-        log = log.where(F.col("action").isin(*actions))
+        log = log.where(~F.col("action").isin(sorted(set(ACTIONS) - set(actions))))
     if targets is not None:
         log = log.where(F.col("target").isin(*targets))
     return log
@@ -93,7 +95,7 @@ def _with_problem(commands: DataFrame) -> DataFrame:
         target.isin(*COLLECTIONS)
     )
     problem = (
-        F.when(~action.isin(*STATEMENTS, *DOCUMENT_WRITES, "find"), "unknown action")
+        F.when(~action.isin(*ACTIONS), "unknown action")
         .when(~known_target, "unknown target")
         .when(~_criteria_fit(action, F.col("criteria")).eqNullSafe(True), "broken criteria")
         .when(~_payload_fits(action, F.col("payload")).eqNullSafe(True), "broken payload")
