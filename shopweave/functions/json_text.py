@@ -73,7 +73,7 @@ def string_fields(text: Column) -> Column:
 
 
 def skeleton(text: Column | str) -> Column:
-    """Compact JSON with the strings that its fields hold emptied, so that equal shapes are equal."""
+    """Compact JSON with the strings of its fields emptied, so that only its shape is left."""
     name_and_string = f'("{STRING_CONTENT}")(?:(:"){STRING_CONTENT}("))?'
     return F.regexp_replace(text, name_and_string, "$1$2$3")
 

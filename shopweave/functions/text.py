@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark's nearest built-in equivalent of ``loose_key``, for hand-written SQL.
+LOOSE_COLLATION = "UNICODE_CI_AI_RTRIM"
+
 # The Latin, Greek and Cyrillic blocks that hold letters with a built-in accent.
 _ACCENTED_BLOCKS = (range(0x00C0, 0x0500), range(0x1E00, 0x2000))
 

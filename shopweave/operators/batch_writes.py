@@ -24,13 +24,12 @@ def update_together(documents: DataFrame, updates: DataFrame) -> DataFrame:
 
     Where commands set the same field of a document, the latest wins. Commands with equal criteria
     are merged into one search, and changes are worked out once per combination of searches, so the
-    work does not grow with commands times matches. The outcome also counts each document's ``hits``.
+    work does not grow with commands times matches. The outcome also counts the ``hits``.
     """
     search = [*CRITERIA_KEY, "single"]
     updates = stage(updates)
-    searches = stage(
-        updates.groupBy(*search).agg(F.min("command_id").alias("search"), F.count("*").alias("hits"))
-    )
+    first_command, commands = F.min("command_id").alias("search"), F.count("*").alias("hits")
+    searches = stage(updates.groupBy(*search).agg(first_command, commands))
     # Every match of a bulk update is a group of its own; those of a single update compete.
     key = F.struct(*DOCUMENT_KEY)
     hit = stage(

@@ -18,10 +18,6 @@ from shopweave.operators.frames import join_summary, top_per_key, union_all
 from shopweave.sources.scratch import stage
 
 WIDE_BASKET = 1_000
-# Up to this many scores, at 16 bytes each, are sent to the pairs; beyond it, both are shuffled.
-MAX_BROADCAST_ITEMS = 2_000_000
-
-_PASSES_PER_PLAN = 5
 
 
 @dataclass(frozen=True)
@@ -91,7 +87,9 @@ def frequent_sets(baskets: Baskets, at_least: int) -> DataFrame:
     share = min(1.0, (at_least - 0.5) / max(transactions.count(), 1))
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = FPGrowth(minSupport=share, numPartitions=partitions).fit(transactions).freqItemsets
-    return found.selectExpr("sort_array(array_distinct(flatten(items))) AS items", "freq AS baskets")
+    return found.selectExpr(
+        "sort_array(array_distinct(flatten(items))) AS items", "freq AS baskets"
+    )
 
 
 def partner_counts(baskets: Baskets) -> DataFrame:
@@ -110,28 +108,30 @@ def page_rank(baskets: Baskets, items: DataFrame, passes: int, damping: float) -
     An item passes on a ``share`` of its score per tie. A wide basket pools its items' shares, and
     each takes out the pool less what it put in.
     """
-    ties = stage(baskets.members.where("size > 1").groupBy("item").agg(F.expr("sum(size - 1) AS ties")))
+    ties = stage(
+        baskets.members.where("size > 1").groupBy("item").agg(F.expr("sum(size - 1) AS ties"))
+    )
     total = max(items.count(), 1)
     isolated = total - ties.count()
 
     # All isolated items have one score, and it is also what every item gets for free.
     base = 1 / total
     scores = ties.withColumn("score", F.lit(base))
-    for done in range(1, passes + 1):
+    for _ in range(passes):
         shares = scores.selectExpr("item AS other", "score / ties AS share")
-        shares = F.broadcast(shares) if total - isolated <= MAX_BROADCAST_ITEMS else shares
-        flows = join_summary(baskets.narrow_pairs, shares, ["other"])
+        flows = baskets.narrow_pairs.join(shares, "other")
         flows = flows.selectExpr("item", "together * share AS flow")
         if baskets.wide_members is not None:
             poured = baskets.wide_members.join(shares, F.col("item") == F.col("other"))
             pools = poured.groupBy("basket").agg(F.sum("share").alias("pool"))
-            flows = flows.union(join_summary(poured, pools, ["basket"]).selectExpr("item", "pool - share"))
+            flows = flows.union(
+                join_summary(poured, pools, ["basket"]).selectExpr("item", "pool - share")
+            )
 
         base = (1 - damping + damping * isolated * base) / total
         score = (base + damping * F.sum("flow")).alias("score")
-        scores = union_all([flows, ties]).groupBy("item").agg(F.max("ties").alias("ties"), score)
-        if baskets.wide_members is not None or done % _PASSES_PER_PLAN == 0:
-            scores = stage(scores)
+        received = union_all([flows, ties]).groupBy("item")
+        scores = stage(received.agg(F.max("ties").alias("ties"), score))
     return items.join(scores.drop("ties"), "item", "left").fillna({"score": base})
 
 

@@ -21,14 +21,13 @@ REQUEST = ["target", "target_id", "command_id"]
 def covered_rows(tables: Tables, requests: DataFrame) -> DataFrame:
     """The ``(table_name, id)`` rows that each request would remove: its own and its cascade's."""
     named = requests.selectExpr(*REQUEST, "target AS table_name", "target_id AS id")
-    level = stage(row_ids(tables).join(named, ["table_name", "id"]))
-    levels, reached = [level], set(TABLES)
-    while cascades := [(t, key) for t, key in FOREIGN_KEYS if key.cascade and key.parent in reached]:
-        level = _referring(tables, cascades, level).selectExpr(
-            *REQUEST, "child_table AS table_name", "child_id AS id"
-        )
-        levels.append(level)
+    levels = [stage(row_ids(tables).join(named, ["table_name", "id"]))]
+    cascades = [(child, key) for child, key in FOREIGN_KEYS if key.cascade]
+    while cascades:
+        children = _referring(tables, cascades, levels[-1])
+        levels.append(children.selectExpr(*REQUEST, "child_table AS table_name", "child_id AS id"))
         reached = {child for child, _ in cascades}
+        cascades = [(child, key) for child, key in cascades if key.parent in reached]
     return union_all(levels)
 
 

@@ -58,8 +58,9 @@ def as_documents(name: str, rows: DataFrame) -> DataFrame:
     if "document" in rows.columns:
         return rows.withColumns({"born": no_command, "strings": string_fields(F.col("document"))})
     if "cells" in rows.columns:
+        order = EXPORT_ORDER if "file_id" in rows.columns else ["number", "id"]
         rows = rows.withColumn("number", F.col("id").try_cast("bigint"))
-        rows = number_rows(rows, EXPORT_ORDER if "file_id" in rows.columns else ["number", "id"], "place")
+        rows = number_rows(rows, order, "place")
         place, text, strings = F.col("place"), render_cells(COLLECTIONS[name]), F.col("cells")
     else:
         leaves = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
@@ -137,12 +138,13 @@ def match(documents: DataFrame, criteria: DataFrame) -> DataFrame:
 
     However many criteria there are, they search only a few combinations of fields. A document
     spells out its values for each combination that starts with one of its fields, which turns the
-    search into an equi-join. Empty criteria are filed under the empty name, which all documents try.
+    search into an equi-join. Empty criteria go under the empty name, which all documents try.
     """
     combinations = criteria.selectExpr("collection", "terms.key AS fields").dropna().distinct()
     combinations = stage(combinations.withColumn("leading", F.expr("coalesce(get(fields, 0), '')")))
+    names = F.array_union(F.map_keys("strings"), F.array(F.lit("")))
     return (
-        documents.withColumn("leading", F.expr("explode(array_union(map_keys(strings), array('')))"))
+        documents.withColumn("leading", F.explode(names))
         .join(combinations, ["collection", "leading"])
         .withColumn("terms", F.expr("transform(fields, key -> struct(key, strings[key] AS value))"))
         .drop("leading", "fields", "strings")

@@ -39,9 +39,9 @@ _PER_TABLE = "map<string,bigint>"
 
 def submitted_rows(commands: DataFrame) -> DataFrame:
     """The rows of the usable INSERT commands: ``command_id, issued_at, target, row_no, cells``."""
-    rows = usable(commands.where("action = 'INSERT'")).select(
-        "command_id", "issued_at", "target", F.posexplode(F.from_json("payload", f"array<{OBJECT}>"))
-    )
+    statements = usable(commands.where("action = 'INSERT'"))
+    each_row = F.posexplode(F.from_json("payload", f"array<{OBJECT}>"))
+    rows = statements.select("command_id", "issued_at", "target", each_row)
     cells = last_of_repeated_keys(F.col("col"))
     return rows.withColumns({"row_no": F.col("pos") + 1, "cells": cells}).drop("pos", "col")
 
@@ -62,12 +62,14 @@ def judge_inserts(tables: Tables, submitted: DataFrame) -> DataFrame:
     ordered = ordered_groups(verdicts, ["target"], ["command_id"]).running_sum("added", added)
     before = constant(last_ids, _PER_TABLE)[F.col("target")] + F.col("added") - added
     offsets = ordered.rows.select("command_id", "reason", before.alias("before"))
-    return (
-        rows.drop("reason", "key")
-        .join(offsets, "command_id")
-        .withColumn("id", F.col("before") + F.col("row_no"))
-        .withColumn("cells", F.expr("if(id IS NULL, NULL, map_concat(map('id', string(id)), cells))"))
-        .drop("before")
+    numbered = rows.drop("reason").join(offsets, "command_id")
+    return numbered.withColumn("id", F.col("before") + F.col("row_no")).selectExpr(
+        "command_id",
+        "row_no",
+        "target",
+        "id",
+        "if(id IS NULL, NULL, map_concat(map('id', string(id)), cells)) AS cells",
+        "reason",
     )
 
 
@@ -75,8 +77,8 @@ def extended_table(tables: Tables, name: str, judged: DataFrame) -> DataFrame:
     """A table with its accepted rows added and its generated columns filled."""
     table = TABLES[name]
     accepted = judged.where((F.col("target") == name) & F.isnull("reason"))
-    rows = tables[name].select(*table.columns).union(accepted.select(*typed_columns(table, "cells")))
-    return with_generated_columns(rows, table)
+    added = accepted.select(*typed_columns(table, "cells"))
+    return with_generated_columns(tables[name].select(*table.columns).union(added), table)
 
 
 def insert_rows(
@@ -102,7 +104,7 @@ def insert_rows(
 
 
 def _complete(submitted: DataFrame) -> DataFrame:
-    """Give each row its full, normal ``cells``, its unique ``key`` and any ``reason`` of its own."""
+    """Give each row its normal ``cells``, its unique ``key`` and any ``reason`` of its own."""
     target, cells, inspected = F.col("target"), F.col("cells"), F.col("inspected")
     rows = evaluate_once(submitted, filled=apply_defaults(target, cells, F.col("issued_at")))
     values = F.filter(inspect_cells(target, F.col("filled")), lambda cell: cell["name"] != "id")
@@ -140,12 +142,13 @@ def _last_ids(tables: Tables) -> dict[str, int]:
 
 def _unresolved_keys(tables: Tables, rows: DataFrame) -> DataFrame:
     """Per statement and parent table, the range of the foreign keys that name no existing row."""
+    parents = row_ids(tables, sorted({key.parent for _, key in FOREIGN_KEYS}))
     keys = F.filter(declarations()[F.col("target")], lambda field: field["parent"].isNotNull())
     return (
         rows.select("command_id", "cells", F.inline(keys))
         .selectExpr("command_id", "parent AS table_name", "try_cast(cells[name] AS bigint) AS id")
         .dropna()
-        .join(row_ids(tables, {key.parent for _, key in FOREIGN_KEYS}), ["table_name", "id"], "left_anti")
+        .join(parents, ["table_name", "id"], "left_anti")
         .groupBy("command_id", "table_name")
         .agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
     )
@@ -188,7 +191,8 @@ def _settle(
         verdicts = _reject(statements, unresolved.where(dangles(assumed)), "dangling foreign key")
         standing = claims.join(verdicts.where(F.isnull("reason")), "command_id", "left_semi")
         verdicts = stage(_reject(verdicts, _outrun(standing), "duplicate key"))
-        accepted = dict(verdicts.where(F.isnull("reason")).groupBy("target").sum("row_count").collect())
+        per_table = verdicts.where(F.isnull("reason")).groupBy("target").sum("row_count")
+        accepted = dict(per_table.collect())
         if unresolved.where(dangles(assumed) != dangles(accepted)).isEmpty():
             return verdicts
         assumed = accepted
@@ -202,7 +206,9 @@ def _outrun(claims: DataFrame) -> DataFrame:
     """
     losers = []
     while True:
-        contests = claims.groupBy("key").agg(F.min("command_id").alias("first"), F.count("*").alias("rivals"))
+        contests = claims.groupBy("key").agg(
+            F.min("command_id").alias("first"), F.count("*").alias("rivals")
+        )
         contested = stage(join_summary(claims, contests.where("rivals > 1"), ["key"]))
         waiting = contested.where("command_id > first")
         undecided = waiting.selectExpr("command_id AS first")

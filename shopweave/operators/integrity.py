@@ -69,7 +69,9 @@ def unique_key(table: Table, value: Callable[[str], Column] = F.col) -> list[Col
 def shared_keys(rows: DataFrame, table: Table) -> DataFrame:
     """Every row whose unique key is shared, with its group's ``first_id`` and ``copies``."""
     keyed = rows.select("id", *unique_key(table))
-    groups = keyed.groupBy(*table.unique).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    groups = keyed.groupBy(*table.unique).agg(
+        F.min("id").alias("first_id"), F.count("*").alias("copies")
+    )
     sharing = join_summary(keyed, groups.where("copies > 1"), table.unique)
     return sharing.select(F.lit(table.name).alias("table_name"), "id", "first_id", "copies")
 
@@ -105,7 +107,9 @@ def _judge(tables: Tables, table: Table, bad_parents: Mapping[str, DataFrame]) -
         "duplicate": [shared_keys(rows, table).where("id > first_id")] if table.unique else [],
         "orphan": [orphans(tables, table.name, key) for key in table.foreign_keys],
         "parent": [
-            rows.join(bad_parents[key.parent].selectExpr(f"id AS {key.name}"), key.name, "left_semi")
+            rows.join(
+                bad_parents[key.parent].selectExpr(f"id AS {key.name}"), key.name, "left_semi"
+            )
             for key in table.foreign_keys
         ],
     }

@@ -1,13 +1,8 @@
-"""Embedding related rows in their parent: the step from tables to documents.
-
-Children are reduced to one row per parent before they are joined, so embeddings never multiply each
-other, and all the embeddings on one key share a single shuffle of the parent. Children are always
-merged in and never broadcast, as they grow with their parents.
-"""
+"""From tables to the declared collections, and back."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,75 +11,16 @@ from pyspark.sql.types import ArrayType
 from shopweave.functions.expressions import constant
 from shopweave.functions.json_text import drop_fields, join_objects, to_compact_json
 from shopweave.functions.text_form import text_columns
-from shopweave.operators.frames import join_summary, last_per_key
+from shopweave.operators.embedding import embed_lookup, embed_many, embed_one
+from shopweave.operators.frames import last_per_key
 from shopweave.schema import TABLES, Collection, Embed, Embedding
 from shopweave.sources.export import EXPORT_ORDER
+from shopweave.sources.tables import Tables
 
-
-def collect_ordered(
-    rows: DataFrame, key: str, order_by: Sequence[str], into: str, value: Column | None = None
-) -> DataFrame:
-    """Gather each key's rows, without the key, into a sorted array. Null keys are left out.
-
-    The array is one value of one document, so it has to fit in a task. ``document_sizes`` finds
-    the parents for which it would not, without building them.
-    """
-    value = _whole_row(rows.drop(key)) if value is None else value
-    member = F.struct(_place(order_by).alias("place"), value.alias("value"))
-    members = rows.where(F.isnotnull(key)).select(key, member.alias("member"))
-    gathered = F.collect_list("member")
-    if "map<" in members.schema["member"].dataType.simpleString():
-        # Maps cannot be compared, so they take the slower sort that looks at the places alone.
-        ordered = F.array_sort(gathered, _compare_places)
-    else:
-        ordered = F.sort_array(gathered)
-    return members.groupBy(key).agg(ordered["value"].alias(into))
-
-
-def embed_many(
-    parent: DataFrame,
-    child: DataFrame,
-    key: str,
-    fk: str,
-    into: str,
-    order_by: Sequence[str],
-    value: Column | None = None,
-) -> DataFrame:
-    """Add each parent's children as an array, empty if it has none. Orphans are dropped."""
-    children = collect_ordered(child, fk, order_by, into, value).withColumnRenamed(fk, key)
-    joined = parent.join(children.hint("merge"), key, "left")
-    return joined.select(*parent.columns, F.coalesce(into, F.array()).alias(into))
-
-
-def embed_one(
-    parent: DataFrame,
-    child: DataFrame,
-    key: str,
-    fk: str,
-    into: str,
-    order_by: Sequence[str],
-    value: Column | None = None,
-) -> DataFrame:
-    """Add each parent's last child, whole, or null if it has none."""
-    last = _last_value(child, fk, order_by, into, value).withColumnRenamed(fk, key)
-    return parent.join(last.hint("merge"), key, "left").select(*parent.columns, into)
-
-
-def embed_lookup(
-    rows: DataFrame,
-    dimension: DataFrame,
-    key: str,
-    fk: str,
-    into: str,
-    order_by: Sequence[str],
-    value: Column | None = None,
-) -> DataFrame:
-    """Replace a foreign key by a snapshot of the last row that it names, or null if it dangles."""
-    last = _last_value(dimension, key, order_by, into, value).withColumnRenamed(key, fk)
-    return join_summary(rows, last, [fk], "left").drop(fk)
+_EMBEDDERS = {Embed.ALL: embed_many, Embed.LAST: embed_one, Embed.SNAPSHOT: embed_lookup}
 
 
-def nest_tables(collection: Collection, tables: Mapping[str, DataFrame]) -> DataFrame:
+def nest_tables(collection: Collection, tables: Tables) -> DataFrame:
     """Build a collection from typed tables: structs with text leaves, children in id order."""
 
     def embedded_row(embedding: Embedding) -> Column:
@@ -94,7 +30,7 @@ def nest_tables(collection: Collection, tables: Mapping[str, DataFrame]) -> Data
     return _nest(collection, tables, ["id"], embedded_row).select(*own, *collection.added_fields)
 
 
-def nest_export(collection: Collection, tables: Mapping[str, DataFrame]) -> DataFrame:
+def nest_export(collection: Collection, tables: Tables) -> DataFrame:
     """Build a collection from split export tables, with children in export order.
 
     Rows stay maps of cells, so that unknown and absent cells and their order all survive. The
@@ -110,7 +46,7 @@ def nest_export(collection: Collection, tables: Mapping[str, DataFrame]) -> Data
     return nested.select(*EXPORT_ORDER, "id", cells.alias("cells"), *added)
 
 
-def nest_latest(collection: Collection, tables: Mapping[str, DataFrame]) -> DataFrame:
+def nest_latest(collection: Collection, tables: Tables) -> DataFrame:
     """Like :func:`nest_export`, with one document per id: that of its last root row."""
     roots = last_per_key(tables[collection.root].dropna(subset="id"), ["id"], EXPORT_ORDER)
     return nest_export(collection, {**tables, collection.root: roots})
@@ -137,7 +73,9 @@ def structs_to_cells(collection: Collection, documents: DataFrame) -> DataFrame:
 
     added = collection.added_fields
     own = cells([name for name in documents.columns if name not in added], F.col)
-    return documents.select("id", own.alias("cells"), *(embedded(name).alias(name) for name in added))
+    return documents.select(
+        "id", own.alias("cells"), *(embedded(name).alias(name) for name in added)
+    )
 
 
 def document_schema(collection: Collection, typed: bool = True) -> str:
@@ -149,7 +87,7 @@ def document_schema(collection: Collection, typed: bool = True) -> str:
 
     def embedded(embedding: Embedding) -> str:
         row = f"struct<{members(embedding.table, embedding.dropped_keys)}>"
-        return f"{embedding.into} array<{row}>" if embedding.how is Embed.ALL else f"{embedding.into} {row}"
+        return f"{embedding.into} " + (f"array<{row}>" if embedding.how is Embed.ALL else row)
 
     own = members(collection.root, collection.replaced_keys)
     return ", ".join([own, *map(embedded, collection.embeddings)])
@@ -159,17 +97,18 @@ def unnest(collection: Collection, documents: DataFrame) -> dict[str, DataFrame]
     """Take documents made of structs apart into their tables' rows. Snapshots become keys again."""
     tables, keys = {}, {}
     for embedding in collection.embeddings:
+        into, table, key = embedding.into, embedding.table, embedding.key
         if embedding.how is Embed.SNAPSHOT:
-            keys[embedding.key] = F.col(embedding.into)["id"]
+            keys[key] = F.col(into)["id"]
         elif embedding.how is Embed.ALL:
-            tables[embedding.table] = documents.select(F.col("id").alias(embedding.key), F.inline(embedding.into))
+            tables[table] = documents.select(F.col("id").alias(key), F.inline(into))
         else:
-            tables[embedding.table] = documents.dropna(subset=embedding.into).select(f"{embedding.into}.*")
+            tables[table] = documents.dropna(subset=into).select(f"{into}.*")
     tables[collection.root] = documents.withColumns(keys)
     return {name: rows.select(*TABLES[name].columns) for name, rows in tables.items()}
 
 
-def document_sizes(collection: Collection, tables: Mapping[str, DataFrame]) -> DataFrame:
+def document_sizes(collection: Collection, tables: Tables) -> DataFrame:
     """The ``size_bytes`` that each ``id``'s document would have as compact JSON.
 
     The sizes of the parts are added up, so no document is built, however large it would be.
@@ -198,40 +137,21 @@ def document_sizes(collection: Collection, tables: Mapping[str, DataFrame]) -> D
     return sizes
 
 
-_EMBEDDERS = {Embed.ALL: embed_many, Embed.LAST: embed_one, Embed.SNAPSHOT: embed_lookup}
-
-
 def _nest(
     collection: Collection,
-    tables: Mapping[str, DataFrame],
+    tables: Tables,
     order_by: Sequence[str],
     value: Callable[[Embedding], Column],
 ) -> DataFrame:
     documents = tables[collection.root]
     for embedding in collection.embeddings:
         embed, related = _EMBEDDERS[embedding.how], tables[embedding.table]
+        if embedding.how is Embed.ALL:
+            # Orphans are dropped before they can be gathered; the same shuffle serves both steps.
+            parents = tables[collection.root].select("id").hint("merge").alias("parent")
+            is_child = F.col(embedding.key) == F.col("parent.id")
+            related = related.join(parents, is_child, "left_semi")
         documents = embed(
             documents, related, "id", embedding.key, embedding.into, order_by, value(embedding)
         )
     return documents
-
-
-def _whole_row(rows: DataFrame) -> Column:
-    """A struct of a frame's columns, except helpers such as ``_pos`` that start with ``_``."""
-    return F.struct(*(name for name in rows.columns if not name.startswith("_")))
-
-
-def _place(order_by: Sequence[str]) -> Column:
-    return F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
-
-
-def _compare_places(left: Column, right: Column) -> Column:
-    return (left["place"] > right["place"]).cast("int") - (left["place"] < right["place"]).cast("int")
-
-
-def _last_value(
-    rows: DataFrame, key: str, order_by: Sequence[str], into: str, value: Column | None
-) -> DataFrame:
-    value = _whole_row(rows) if value is None else value
-    values = rows.where(F.isnotnull(key)).select(key, _place(order_by).alias("_place"), value.alias(into))
-    return values.groupBy(key).agg(F.max_by(into, "_place").alias(into))

@@ -35,7 +35,9 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], into: str) -> DataFram
     return ranges.select(*rows.columns, number.alias(into))
 
 
-def assign_ids(rows: DataFrame, order_by: Sequence[str], existing: DataFrame | None = None) -> DataFrame:
+def assign_ids(
+    rows: DataFrame, order_by: Sequence[str], existing: DataFrame | None = None
+) -> DataFrame:
     """Give rows consecutive values of ``id``, continuing after the greatest in ``existing``."""
     numbered = number_rows(rows, order_by, "id")
     if existing is None:

@@ -67,7 +67,7 @@ class Lane:
 
 
 def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold JSON events, sorted by lane and time, into the fate of each document that they affect."""
+    """Fold JSON events, sorted by lane and time, into the fate of each affected document."""
     text, number = pa.string(), pa.int64()
     schema = pa.schema(
         {"kind": text, "slot": number, "deleted_by": number, "changes": pa.map_(text, text)}
@@ -80,7 +80,9 @@ def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lane.write(event)
             else:
                 lane.insert(event)
-        affected = [doc for doc in lane.documents if doc["changes"] or doc["deleted_by"] is not None]
+        affected = [
+            doc for doc in lane.documents if doc["changes"] or doc["deleted_by"] is not None
+        ]
         yield from pa.Table.from_pylist(affected, schema).to_batches(max_chunksize=10_000)
 
 

@@ -29,6 +29,13 @@ def sold_lines(tables: Tables, exclude: Sequence[str] = UNSOLD_STATUSES) -> Data
     return tables["order_item"].join(sales(tables, exclude), "order_id")
 
 
+def catalog(tables: Tables) -> DataFrame:
+    """The ``subcategory_id`` and ``category_id`` of each ``product_id`` for which both exist."""
+    shelves = keyed(tables["subcategory"], "subcategory_id", "category_id")
+    shelves = shelves.join(keyed(tables["category"], "category_id"), "category_id")
+    return keyed(tables["product"], "product_id", "subcategory_id").join(shelves, "subcategory_id")
+
+
 def product_totals(lines: DataFrame) -> DataFrame:
     """The ``units`` and ``revenue`` of the given lines per ``product_id``."""
     return lines.groupBy("product_id").agg(

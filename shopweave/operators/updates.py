@@ -23,7 +23,7 @@ _ROW = ["table_name", "id"]
 def touch_updated_at(
     before: DataFrame, after: DataFrame, now: datetime | None = None, key: str = "id"
 ) -> DataFrame:
-    """The rows of ``after``, with ``updated_at`` set to now on those that differ from ``before``."""
+    """The rows of ``after``, with ``updated_at`` set to now where they differ from ``before``."""
     values = F.struct(*(name for name in after.columns if name != "updated_at"))
     joined = after.join(before.select(key, values.alias("_before")), key, "left")
     changed = F.isnotnull("_before") & ~values.eqNullSafe(F.col("_before"))

@@ -36,7 +36,9 @@ def order_money_reconciliation(spark: SparkSession, source: Source) -> DataFrame
         .join(per_order("order_item", lines_total=line_amount()), "order_id", "left")
         .join(payments, "order_id", "left")
         .join(per_order("bill", billed=F.col("total")), "order_id", "left")
-        .withColumns({name: money_or_zero(name) for name in ("lines_total", "paid", "refunded", "billed")})
+        .withColumns(
+            {name: money_or_zero(name) for name in ("lines_total", "paid", "refunded", "billed")}
+        )
         .withColumn("balanced", F.expr("lines_total = total AND paid = total AND billed = total"))
     )
 
@@ -63,7 +65,9 @@ def order_status_conflicts(spark: SparkSession, source: Source) -> DataFrame:
         .join(shipments, "id", "left")
         .join(bills, "id", "left")
         .fillna(False)
-        .select(F.col("id").alias("order_id"), F.explode(found).alias("conflict"), "status", "total")
+        .select(
+            F.col("id").alias("order_id"), F.explode(found).alias("conflict"), "status", "total"
+        )
         .dropna(subset="conflict")
     )
 

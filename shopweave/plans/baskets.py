@@ -33,7 +33,9 @@ def bought_together(
         .join(support, "item")
         .transform(join_summary, support.selectExpr("item AS other", "own AS others"), ["other"])
         .withColumn("lift", F.col("together") * total / F.expr("double(own) * others"))
-        .selectExpr("item AS product_id", "rank AS pair_rank", "other AS other_id", "together", "lift")
+        .selectExpr(
+            "item AS product_id", "rank AS pair_rank", "other AS other_id", "together", "lift"
+        )
     )
 
 
@@ -58,7 +60,9 @@ def product_copurchase_rank(
 ) -> DataFrame:
     """Score how central each product is among those bought together, by weighted PageRank."""
     tables = open_tables(spark, source)
-    lines = sold_lines(tables).join(keyed(tables["product"], "product_id"), "product_id", "left_semi")
+    lines = sold_lines(tables).join(
+        keyed(tables["product"], "product_id"), "product_id", "left_semi"
+    )
     baskets = Baskets.of(lines, "order_id", "product_id").staged()
     return (
         page_rank(baskets, keyed(tables["product"], "item"), passes, damping)

@@ -45,7 +45,9 @@ def customer_cohorts(spark: SparkSession, source: Source) -> DataFrame:
 
     Sales are totalled per buyer and month first, so each window sees one row per month at most.
     """
-    monthly = sales(open_tables(spark, source)).groupBy("user_id", month_of("order_date").alias("month"))
+    monthly = sales(open_tables(spark, source)).groupBy(
+        "user_id", month_of("order_date").alias("month")
+    )
     months_since = F.months_between("month", "cohort_month").cast("int")
     return (
         monthly.agg(F.sum("total").alias("revenue"))
@@ -61,12 +63,16 @@ def linked_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Group the accounts that shared emails or addresses connect, through chains of any length."""
     tables = open_tables(spark, source)
     users = keyed(tables["users"], "node", "email")
-    addresses = tables["address"].withColumnRenamed("user_id", "node").join(users, "node", "left_semi")
+    addresses = (
+        tables["address"].withColumnRenamed("user_id", "node").join(users, "node", "left_semi")
+    )
     links = users.select("node", F.array(loose_key("email")).alias("link")).union(
         addresses.select("node", F.array(*map(loose_key, ("street", "number", "city"))))
     )
     components = stage(connected_components(stage(links)))
-    groups = components.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    groups = components.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("size")
+    )
     return users.join(join_summary(components, groups, ["component"]), "node", "left").selectExpr(
         "node AS user_id", "coalesce(first, node) AS group_id", "coalesce(size, 1) AS group_size"
     )

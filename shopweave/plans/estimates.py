@@ -24,7 +24,7 @@ _COUNTERS = 10_000
 
 
 def approx_buyers_per_brand(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each brand's distinct buyers per month, and over all time where the month is null."""
+    """Estimate each brand's distinct buyers per month, and over all time under a null month."""
     tables = open_tables(spark, source)
     monthly = (
         sold_lines(tables)
@@ -61,7 +61,9 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
             F.percentile_approx(cents, list(QUANTILES.values()), _RANK_ACCURACY).alias("cents"),
         )
     )
-    quantiles = [f"cast(cents[{i}] * 0.01 AS {MONEY}) AS {name}" for i, name in enumerate(QUANTILES)]
+    quantiles = [
+        f"cast(cents[{i}] * 0.01 AS {MONEY}) AS {name}" for i, name in enumerate(QUANTILES)
+    ]
     return per_city.selectExpr("city", "sale_count", *quantiles)
 
 

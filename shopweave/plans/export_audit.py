@@ -37,7 +37,7 @@ def export_manifest(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def export_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare an export's columns with the declared ones, counting filled, null and absent cells."""
+    """Compare an export's columns with the declared ones: filled, null and absent cells."""
     column = ["table_name", "column_name"]
     cells = export_rows(open_export(spark, source)).select(
         "table_name", "file_id", F.posexplode_outer("cells").alias("pos", "column_name", "cell")
@@ -96,22 +96,24 @@ def export_table_diff(spark: SparkSession, source: Source, export: str | None =
 
 def migration_row_balance(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every exported row as kept, orphaned or superseded by the migration."""
-    children = {
-        embedding.table: (collection.root, embedding)
+    children = [
+        (collection.root, embedding)
         for collection in COLLECTIONS.values()
         for embedding in collection.embeddings
         if embedding.how is not Embed.SNAPSHOT
-    }
+    ]
     table = F.col("table_name")
-    parent = constant({name: root for name, (root, _) in children.items()}, OBJECT)[table]
-    link = constant({name: embedding.key for name, (_, embedding) in children.items()}, OBJECT)[table]
-    keeps_one = table.isin([name for name, (_, child) in children.items() if child.how is Embed.LAST])
+    parent = constant({child.table: root for root, child in children}, OBJECT)[table]
+    link = constant({child.table: child.key for _, child in children}, OBJECT)[table]
+    keeps_one = table.isin([child.table for _, child in children if child.how is Embed.LAST])
 
     # Root rows are counted per id, and child rows per key to their parent.
     key = F.col("cells")[F.coalesce(link, F.lit("id"))].alias("key")
     rows = export_rows(open_export(spark, source)).where(table.isin(*TABLES))
     counts = stage(rows.groupBy("table_name", key).count().withColumn("parent", parent))
-    roots = counts.where(F.isnull("parent")).selectExpr("table_name AS parent", "key", "true AS found")
+    roots = counts.where(F.isnull("parent")).selectExpr(
+        "table_name AS parent", "key", "true AS found"
+    )
 
     count = F.col("count")
     totals = (
@@ -123,7 +125,9 @@ def migration_row_balance(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(F.when(F.col("found") & keeps_one, count - 1)).alias("superseded"),
         )
     )
-    every_table = constant_rows(spark, [{"table_name": name} for name in TABLES], "table_name string")
+    every_table = constant_rows(
+        spark, [{"table_name": name} for name in TABLES], "table_name string"
+    )
     return (
         every_table.join(totals, "table_name", "left")
         .fillna(0)

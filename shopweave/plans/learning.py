@@ -1,4 +1,4 @@
-"""Models learned from the shop's history. Each learns before a cutoff date and predicts after it."""
+"""Models of the shop's history. Those that predict learn only from before a cutoff date."""
 
 from __future__ import annotations
 
@@ -18,11 +18,11 @@ from shopweave.functions.text import loose_key
 from shopweave.operators.cooccurrence import Baskets, top_partners
 from shopweave.operators.frames import join_summary, spread, top_per_key, union_all
 from shopweave.operators.ordering import number_rows
-from shopweave.operators.sales import keyed, sales, sold_lines
+from shopweave.operators.sales import catalog, keyed, sales, sold_lines
 from shopweave.sources.scratch import new_folder, stage
 from shopweave.sources.tables import Source, open_tables
 
-# Categories are hashed into a fixed width, so a model's size is bounded and new values need no care.
+# Categories are hashed into a fixed width, which bounds a model's size and admits new values.
 _HASHED_FEATURES = 1 << 13
 # Ridge penalties, in rows: about this much evidence halves the pull of a rare value towards zero.
 _CANCELLATION_PENALTY = 8.0
@@ -61,7 +61,8 @@ def recommend_products(
 
     # A user who owns n products finds enough new ones among the n + count best sellers.
     chart = number_rows(buyers.withColumn("lead", -F.col("buyers")), ["lead", "item"], "place")
-    chart = chart.select("place", F.col("item").alias("other"), (F.col("buyers") / max(users.count(), 1)).alias("vote"))
+    popularity = F.col("buyers") / max(users.count(), 1)
+    chart = chart.select("place", F.col("item").alias("other"), popularity.alias("vote"))
     places = F.explode(F.sequence(F.lit(1), F.col("size") + count)).alias("place")
     fill = users.select("basket", places).join(chart, "place")
 
@@ -90,7 +91,8 @@ def predict_cancellation(
     )
     account_days = seconds_between("created_at", "order_date") / 86_400
     orders = stage(
-        keyed(tables["orders"], "order_id", "user_id", "address_id", "order_date", "status", "total")
+        tables["orders"]
+        .withColumnRenamed("id", "order_id")
         .where("status IN ('CANCELLED', 'DELIVERED')")
         .join(first_attempts, "order_id", "left")
         .join(keyed(tables["users"], "user_id", "created_at"), "user_id", "left")
@@ -128,7 +130,9 @@ def predict_cancellation(
     saved = new_folder(spark, "cancellation-model")
     model.save(saved)
     predicted = LogisticRegressionModel.load(saved).transform(hasher.transform(later))
-    return predicted.select("order_id", "cancelled", vector_to_array("probability")[1].alias("probability"))
+    return predicted.select(
+        "order_id", "cancelled", vector_to_array("probability")[1].alias("probability")
+    )
 
 
 def predict_delivery_hours(
@@ -159,7 +163,9 @@ def predict_delivery_hours(
     # A route's mean and count are all that least squares needs from its parcels.
     timed = parcels.where(_before("delivered_at", cutoff) & F.isnotnull("actual_hours"))
     routes = stage(
-        timed.groupBy(*facts).agg(F.avg(F.ln("actual_hours")).alias("label"), F.count("*").alias("count"))
+        timed.groupBy(*facts).agg(
+            F.avg(F.ln("actual_hours")).alias("label"), F.count("*").alias("count")
+        )
     )
     seen = routes.agg(F.sum("count")).first()[0]
 
@@ -187,12 +193,10 @@ def forecast_category_demand(
     """
     tables = open_tables(spark, source)
     start, end = cutoff - timedelta(weeks=_PATTERN_WEEKS), cutoff + timedelta(days=days)
-    shelves = keyed(tables["subcategory"], "subcategory_id", "category_id")
-    catalog = keyed(tables["product"], "product_id", "subcategory_id").join(shelves, "subcategory_id")
     sold = (
         sold_lines(tables)
         .where(~_before("order_date", start) & _before("order_date", end))
-        .join(catalog, "product_id")
+        .join(catalog(tables), "product_id")
         .groupBy("category_id", day_of("order_date").alias("sale_date"))
         .agg(F.sum("quantity").alias("actual_units"))
     )
@@ -225,15 +229,23 @@ def customer_segments(
     last_day = F.max(day_of("order_date"))
     buyers = stage(
         sold.groupBy("user_id")
-        .agg(last_day.alias("last_day"), F.count("*").alias("sale_count"), sum_money("total").alias("spent"))
+        .agg(
+            last_day.alias("last_day"),
+            F.count("*").alias("sale_count"),
+            sum_money("total").alias("spent"),
+        )
         .withColumn("recency_days", F.datediff(sold.select(last_day).scalar(), "last_day"))
         .select("user_id", "recency_days", "sale_count", "spent")
     )
     measures = [_log_size(F.col(name)) for name in buyers.columns[1:]]
-    moments = buyers.agg(*(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)).first()
+    moments = buyers.agg(
+        *(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)
+    ).first()
     if not any(spread for _, spread in moments):
         return buyers.withColumn("segment", F.lit(0))
-    scaled = [(measure - mean) / (spread or 1.0) for measure, (mean, spread) in zip(measures, moments)]
+    scaled = [
+        (measure - mean) / (spread or 1.0) for measure, (mean, spread) in zip(measures, moments)
+    ]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
@@ -256,10 +268,12 @@ def suggest_subcategory(
     products = spread(open_tables(spark, source)["product"])
     tokens = F.array_union(words, F.array_compact(traits)).alias("tokens")
     products = stage(products.select("id", "subcategory_id", "created_at", tokens))
-    known = products.where(_before("created_at", cutoff)).withColumnRenamed("subcategory_id", "label")
+    known = products.where(_before("created_at", cutoff))
+    known = known.selectExpr("subcategory_id AS label", "tokens")
     new = products.where(~_before("created_at", cutoff))
 
-    priors = stage(known.groupBy("label").agg((F.count("*") / max(known.count(), 1)).alias("prior")))
+    prior = F.count("*") / max(known.count(), 1)
+    priors = stage(known.groupBy("label").agg(prior.alias("prior")))
     # With counts smoothed towards the prior, a label never seen with a token gains nothing from it.
     # Exact decimals make a sum independent of row order, so equal products get equal suggestions.
     exact = "decimal(18,9)"
@@ -269,7 +283,9 @@ def suggest_subcategory(
         .groupBy("token", "label")
         .count()
         .join(priors, "label")
-        .select("token", "label", F.ln("prior").cast(exact).alias("bias"), evidence.alias("evidence"))
+        .select(
+            "token", "label", F.ln("prior").cast(exact).alias("bias"), evidence.alias("evidence")
+        )
     )
     best = (
         new.select("id", F.explode("tokens").alias("token"))

@@ -82,7 +82,9 @@ def upsert_products_from_export(
     store, tables = open_for_update(spark, source, target)
     rows = export_rows(open_export(spark, export or source)).where("table_name = 'product'")
     judged = stage(_judge_rows(rows))
-    valid = judged.where(F.isnull("verdict")).select(*typed_columns(product, "normal"), *EXPORT_ORDER)
+    valid = judged.where(F.isnull("verdict")).select(
+        *typed_columns(product, "normal"), *EXPORT_ORDER
+    )
     winners = last_per_key(valid, ["id"], ["updated_at", *EXPORT_ORDER])
 
     row = F.struct(*product.columns)
@@ -119,7 +121,9 @@ def export_tables(
     )
     store = Store(spark, target)
     store.commit({"export_files": files})
-    return store["export_files"].selectExpr("file_id", "file_name", "octet_length(body) AS size_bytes")
+    return store["export_files"].selectExpr(
+        "file_id", "file_name", "octet_length(body) AS size_bytes"
+    )
 
 
 def line_subtotals(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -142,7 +146,7 @@ def digest_user_emails(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _judge_rows(rows: DataFrame) -> DataFrame:
-    """Add to export rows their ``normal`` cells and ``id``, and a ``verdict`` if they are invalid."""
+    """Add to export rows their ``normal`` cells and ``id``, and a ``verdict`` if invalid."""
     rows = evaluate_once(rows, inspected=inspect_cells(F.col("table_name"), F.col("cells")))
     inspected = F.col("inspected")
     bad_columns = {
@@ -150,12 +154,13 @@ def _judge_rows(rows: DataFrame) -> DataFrame:
         "malformed": first_column_with(inspected, *MALFORMED),
         "check": first_column_with(inspected, CHECK),
     }
+    verdicts = [F.when(F.isnotnull(verdict), verdict) for verdict in bad_columns]
     return rows.withColumns({**bad_columns, "normal": normal_cells(inspected)}).select(
         "table_name",
         *EXPORT_ORDER,
         "cells",
         "normal",
         F.col("normal")["id"].try_cast("bigint").alias("id"),
-        F.coalesce(*(F.when(F.isnotnull(verdict), verdict) for verdict in bad_columns)).alias("verdict"),
+        F.coalesce(*verdicts).alias("verdict"),
         F.coalesce(*bad_columns).alias("bad_column"),
     )

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shopweave.functions.text import loose_key
 from shopweave.operators.frames import constant_rows, join_summary, top_per_key, union_all
+from shopweave.operators.integrity import row_ids
 from shopweave.operators.nesting import document_sizes
-from shopweave.schema import COLLECTIONS, FOREIGN_KEYS, TABLES, Table, generations
-from shopweave.sources.scratch import concurrently, stage
+from shopweave.operators.subsets import rows_of_users, with_parents
+from shopweave.schema import COLLECTIONS, FOREIGN_KEYS, TABLES
+from shopweave.sources.scratch import stage
 from shopweave.sources.store import Store
 from shopweave.sources.tables import Source, open_tables
 
@@ -129,34 +131,8 @@ def sample_customers_with_rows(
     to are added without their other children, so no key dangles that did not before.
     """
     tables = open_tables(spark, source)
-
-    def is_drawn(user_id: str) -> Column:
-        lot = F.pmod(F.xxhash64(user_id, F.lit(seed)), F.lit(_DRAW_RESOLUTION))
-        return lot < share * _DRAW_RESOLUTION
-
-    owned = {"users": tables["users"].where(is_drawn("id"))}
-    for child, key in FOREIGN_KEYS:
-        if key.parent in ("users", "orders"):
-            owners = owned[key.parent].selectExpr(f"id AS {key.name}")
-            rows = tables[child].where(is_drawn(key.name)) if key.parent == "users" else tables[child]
-            owned[child] = rows.join(owners, key.name, "left_semi")
-
-    sample: dict[str, DataFrame] = {}
-
-    def complete(table: Table) -> DataFrame:
-        named = [
-            sample[child].selectExpr(f"{key.name} AS id")
-            for child, key in FOREIGN_KEYS
-            if key.parent == table.name
-        ]
-        if not named:
-            return stage(owned[table.name].select(*tables[table.name].columns))
-        if table.name in owned:
-            named.append(owned[table.name].select("id"))
-        return stage(tables[table.name].join(union_all(named).distinct(), "id", "left_semi"))
-
-    for generation in reversed(generations()):
-        sample |= {table.name: rows for table, rows in concurrently(spark, complete, generation).items()}
+    lot = F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(_DRAW_RESOLUTION))
+    is_drawn = lot < share * _DRAW_RESOLUTION
+    sample = with_parents(tables, rows_of_users(tables, tables["users"].where(is_drawn)))
     Store(spark, target).commit(sample)
-    listed = union_all(rows.selectExpr(f"'{name}' AS table_name", "id") for name, rows in sample.items())
-    return listed.withColumn("drawn", (F.col("table_name") == "users") & is_drawn("id"))
+    return row_ids(sample).withColumn("drawn", (F.col("table_name") == "users") & is_drawn)

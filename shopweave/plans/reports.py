@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.money import subtotal, sum_money
-from shopweave.functions.text import label_rank, loosely_equal
+from shopweave.functions.text import LOOSE_COLLATION, label_rank, loosely_equal
 from shopweave.operators.frames import constant_rows, total_by_spelling
+from shopweave.operators.integrity import with_generated_columns
 from shopweave.operators.sales import keyed, rank_brands, sold_lines
-from shopweave.schema import LOW_STOCK, ROLES, UNSOLD_STATUSES
+from shopweave.schema import LOW_STOCK, ROLES, TABLES, UNSOLD_STATUSES
 from shopweave.sources.store import Store
 from shopweave.sources.tables import Source, open_tables
 
@@ -175,3 +176,15 @@ def run_all_reports(
     )
     summary = [{"report": name, "row_count": n} for name, n in store.counts(published).items()]
     return constant_rows(spark, summary, "report string, row_count bigint")
+
+
+def query_tables(spark: SparkSession, source: Source, sql: str) -> DataFrame:
+    """Answer a Spark SQL query over the ten tables, which it registers as temporary views.
+
+    As in the database, free text compares loosely and order lines have their ``subtotal``.
+    """
+    tables = open_tables(spark, source)
+    for name, table in TABLES.items():
+        texts = {f.name: F.collate(f.name, LOOSE_COLLATION) for f in table.fields if f.length}
+        with_generated_columns(tables[name], table).withColumns(texts).createOrReplaceTempView(name)
+    return spark.sql(sql)

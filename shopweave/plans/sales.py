@@ -10,7 +10,7 @@ from shopweave.functions.money import MONEY_SUM, line_amount, money_or_zero, sum
 from shopweave.functions.text import loose_key
 from shopweave.operators.frames import join_summary, top_per_key, with_key_in
 from shopweave.operators.ordering import ordered_groups
-from shopweave.operators.sales import keyed, order_flags, product_totals, sales, sold_lines
+from shopweave.operators.sales import catalog, keyed, order_flags, product_totals, sales, sold_lines
 from shopweave.schema import LOW_STOCK
 from shopweave.sources.scratch import stage
 from shopweave.sources.tables import Source, open_tables
@@ -63,15 +63,11 @@ def price_paid_drift(spark: SparkSession, source: Source) -> DataFrame:
 def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Total monthly sales per subcategory, with subtotals per category, per month and overall."""
     tables = open_tables(spark, source)
-    shelves = keyed(tables["subcategory"], "subcategory_id", "category_id").join(
-        keyed(tables["category"], "category_id"), "category_id"
-    )
-    catalog = keyed(tables["product"], "product_id", "subcategory_id").join(shelves, "subcategory_id")
     level = F.lit(["subcategory", "category", "month", "all"])[F.bit_count(F.grouping_id())]
     group = ["order_month", "category_id", "subcategory_id"]
     return (
         sold_lines(tables)
-        .join(catalog, "product_id")
+        .join(catalog(tables), "product_id")
         .withColumn("order_month", month_of("order_date"))
         .rollup(*group)
         .agg(
@@ -144,7 +140,10 @@ def carrier_delivery_times(spark: SparkSession, source: Source) -> DataFrame:
     histogram = stage(
         open_tables(spark, source)["shipment"]
         .groupBy("shipping_method", duration.alias("seconds"))
-        .agg(F.count("*").alias("parcels"), F.count_if(F.col("status") == "RETURNED").alias("returned"))
+        .agg(
+            F.count("*").alias("parcels"),
+            F.count_if(F.col("status") == "RETURNED").alias("returned"),
+        )
         .withColumn("key", loose_key("shipping_method"))
     )
     carriers = histogram.groupBy("key").agg(
@@ -153,7 +152,8 @@ def carrier_delivery_times(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("returned").alias("returned"),
         F.expr("sum(if(seconds IS NULL, 0, parcels))").alias("timed"),
     )
-    ordered = ordered_groups(histogram.dropna(subset="seconds"), ["key"], ["seconds", "shipping_method"])
+    timed = histogram.dropna(subset="seconds")
+    ordered = ordered_groups(timed, ["key"], ["seconds", "shipping_method"])
     reached = ordered.running_sum("reached", F.col("parcels")).rows
 
     def percentile(percent: int) -> Column:

@@ -24,7 +24,13 @@ from shopweave.operators.updates import (
     valid_assignments,
 )
 from shopweave.schema import TABLES
-from shopweave.sources.commands import named_row_id, pending_commands, read_commands, receipts, usable
+from shopweave.sources.commands import (
+    named_row_id,
+    pending_commands,
+    read_commands,
+    receipts,
+    usable,
+)
 from shopweave.sources.scratch import stage
 from shopweave.sources.store import Append, Store
 from shopweave.sources.tables import Source, open_for_update, open_tables
@@ -97,7 +103,11 @@ def product_price_history(
         .following("valid_to", F.col("issued_at"))
     )
     history = versions.rows.selectExpr(
-        "id AS product_id", "int(version) AS version", "price", "issued_at AS valid_from", "valid_to"
+        "id AS product_id",
+        "int(version) AS version",
+        "price",
+        "issued_at AS valid_from",
+        "valid_to",
     )
     store = Store(spark, target)
     store.commit({"price_history": history})

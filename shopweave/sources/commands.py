@@ -55,7 +55,7 @@ def pending_commands(
     actions: Iterable[str] | None = None,
     targets: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Like :func:`read_commands`, for the commands that the store has not seen, as a scratch table."""
+    """Like :func:`read_commands`, for those that the store has not seen, as a scratch table."""
     commands = _unseen(_select(log, actions, targets).dropDuplicates(["command_id"]), store)
     return stage(_with_problem(spread(commands, log)))
 

@@ -114,7 +114,9 @@ def render_export(tables: Tables, rows_per_file: int) -> DataFrame:
     def joined(order: str, text: str) -> Column:
         return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], ",\n")
 
-    entry = F.format_string('{"type":"table","name":"%s","data":[%s]}', "table_name", joined("place", "row"))
+    entry = F.format_string(
+        '{"type":"table","name":"%s","data":[%s]}', "table_name", joined("place", "row")
+    )
     return (
         number_rows(rows, ["table_name", "id"], "place")
         .withColumn("file_id", F.expr(f"(place - 1) DIV {int(rows_per_file)} + 1"))

@@ -118,9 +118,11 @@ class Store(Mapping[str, DataFrame]):
         return concurrently(self.spark, lambda name: self[name].count(), names)
 
     def _read(self, table: Entry) -> DataFrame:
+        schema = StructType.fromJson(table["schema"])
+
         def load(folders: list[str]) -> DataFrame:
             paths = [f"{self.root}/{folder}" for folder in folders]
-            return self.spark.read.load(paths, table["format"], StructType.fromJson(table["schema"]))
+            return self.spark.read.load(paths, table["format"], schema)
 
         if not table["keys"]:
             return load(table["folders"])
@@ -134,7 +136,7 @@ class Store(Mapping[str, DataFrame]):
         extends = not isinstance(change, DataFrame) and 0 < len(earlier) < MAX_FOLDERS
         rows = self._added_rows(change) if extends else self._whole_table(name, change)
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.format(file_format).option("ignoreNullFields", False).save(f"{self.root}/{folder}")
+        rows.write.save(f"{self.root}/{folder}", file_format, ignoreNullFields=False)
         return {
             "format": file_format,
             "schema": rows.schema.jsonValue(),
@@ -158,7 +160,8 @@ class Store(Mapping[str, DataFrame]):
             return self[name].unionByName(change.rows) if name in self else change.rows
         if name not in self:
             return self._stamp(change.rows, present=True)
-        return _overlay(self._stamp(self[name], present=True), self._added_rows(change), change.keys)
+        stored = self._stamp(self[name], present=True)
+        return _overlay(stored, self._added_rows(change), change.keys)
 
     def _stamp(self, rows: DataFrame, present: bool) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self.version + 1), "_present": F.lit(present)})

@@ -52,7 +52,9 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return Store(spark, source) or DataFolder(spark, source)
 
 
-def open_for_update(spark: SparkSession, source: Source, target: str | None) -> tuple[Store, Tables]:
+def open_for_update(
+    spark: SparkSession, source: Source, target: str | None
+) -> tuple[Store, Tables]:
     """The target store, and the latest tables: the target's if it has them, else the source's."""
     store = Store(spark, target)
     return store, ChainMap(store, open_tables(spark, source))

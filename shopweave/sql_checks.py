@@ -11,7 +11,9 @@ _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 def equivalent_sql() -> dict[str, str]:
     """The statement for each job that has one, over views named like the Parquet files."""
-    return {path.stem: expand(path.read_text("utf-8")) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    return {
+        path.stem: expand(path.read_text("utf-8")) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))
+    }
 
 
 def expand(statement: str) -> str:

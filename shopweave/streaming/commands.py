@@ -36,7 +36,7 @@ from shopweave.streaming.runner import catch_up, stored_rows_of, with_history
 def stream_command_intake(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Land each command once, in ``commands`` or ``unusable_commands``, and count hourly traffic."""
+    """Land each command once, in ``commands`` or ``unusable_commands``, and count by hour."""
     store = Store(spark, target)
     group = ["hour_start", "target", "action"]
     counts = [F.sum(name).alias(name) for name in ("deliveries", "commands", "unusable")]
@@ -49,7 +49,8 @@ def stream_command_intake(
                 new.selectExpr("*", "1 AS commands", "int(problem IS NOT NULL) AS unusable"),
             ]
         )
-        traffic = tallies.withColumn("hour_start", hour_of("issued_at")).groupBy(*group).agg(*counts)
+        hourly = tallies.withColumn("hour_start", hour_of("issued_at"))
+        traffic = hourly.groupBy(*group).agg(*counts)
         return {"commands": Append(usable(new)), "traffic": Append(traffic), **receipts(new)}
 
     catch_up(stream_table(spark, source, "command_log", files_per_batch), store, land)
@@ -72,7 +73,8 @@ def stream_low_stock_alerts(
 
     def alert(deliveries: DataFrame) -> dict[str, Change]:
         commands = read_commands(deliveries, ["UPDATE"], ["product"])
-        counts = valid_assignments(commands, "product", "stock").withColumnRenamed("id", "product_id")
+        counts = valid_assignments(commands, "product", "stock")
+        counts = counts.withColumnRenamed("id", "product_id")
         if "stock_counts" in store:
             counts = counts.join(store["stock_counts"], "command_id", "left_anti")
         counts = stage(counts)
@@ -107,7 +109,9 @@ def stream_product_commands(
         documents = inserted_documents(commands)
         if "events" not in store:
             documents = documents.unionByName(starting)
-        stores = documents.selectExpr("strings['id'] AS id", "born AS command_id", "doc_no", "document")
+        stores = documents.selectExpr(
+            "strings['id'] AS id", "born AS command_id", "doc_no", "document"
+        )
         writes = writes_by_id(document_writes(commands)).drop("collection")
         events = stage(union_all([stores, writes])).dropna(subset="id")
         history = with_history(store, "events", events, "id")
@@ -124,7 +128,9 @@ def stream_product_commands(
 
 def _final_documents(events: DataFrame) -> DataFrame:
     """Each id's document: its last insert, unless deleted since, with the updates after that."""
-    resets = events.where(F.isnull("changes")).selectExpr("id", "command_id AS since", "doc_no", "document")
+    resets = events.where(F.isnull("changes")).selectExpr(
+        "id", "command_id AS since", "doc_no", "document"
+    )
     alive = last_per_key(resets, ["id"], ["since", "doc_no"]).dropna(subset="document")
     updates = join_summary(events.dropna(subset="changes"), alive.select("id", "since"), ["id"])
     updates = updates.where("since IS NULL OR command_id > since")

@@ -105,7 +105,9 @@ class _Generator(random.Random):
         return self.random() < probability
 
     def ids(self, table: str) -> list[int]:
-        return [*range(1, SIZES[table]), LARGE_ID if table in ("orders", "bill") else SIZES[table] + 1]
+        return [
+            *range(1, SIZES[table]), LARGE_ID if table in ("orders", "bill") else SIZES[table] + 1
+        ]
 
     def some_id(self, table: str) -> int:
         """Mostly an existing id, often a hot one, sometimes one that only an insert can create."""
@@ -132,10 +134,14 @@ class _Generator(random.Random):
             return self.chance(0.6)
         if field.type == "int":
             return self.choice([-1, 0, 2**31 - 1, *[1, 2, 24, 25, 40] * 4])
-        return Decimal(self.choice(["-3.10", "0.00", "99999999.99", *["0.01", "5.00", "19.99"] * 6]))
+        return Decimal(
+            self.choice(["-3.10", "0.00", "99999999.99", *["0.01", "5.00", "19.99"] * 6])
+        )
 
     def row(self, table: str, row_id: int) -> dict:
-        return {"id": row_id} | {field.name: self.value(field) for field in TABLES[table].fields[1:]}
+        return {"id": row_id} | {
+            field.name: self.value(field) for field in TABLES[table].fields[1:]
+        }
 
     def cells(self, table: str) -> dict:
         return text_row(self.row(table, self.some_id(table)))
@@ -147,7 +153,9 @@ class _Generator(random.Random):
             if self.chance(0.2):
                 del cells[name]
             elif self.chance(0.2):
-                cells = {self.choice(["extra", "Name", "items", "a.b"]): self.choice(WORDS), **cells}
+                cells = {
+                    self.choice(["extra", "Name", "items", "a.b"]): self.choice(WORDS), **cells
+                }
             else:
                 cells[name] = self.choice(BAD_CELLS)
         return cells
@@ -159,7 +167,11 @@ class _Generator(random.Random):
                 for _ in range(self.randrange(7))
             ]
             data = [self.spoil(cells, 0.35) for cells in rows] + [{}] * self.chance(0.05)
-            return {"type": "table", "name": name, **self.choice([{"data": data}] * 9 + [{"data": None}, {}])}
+            return {
+                "type": "table",
+                "name": name,
+                **self.choice([{"data": data}] * 9 + [{"data": None}, {}]),
+            }
 
         others = [
             {"type": "header", "data": 5},
@@ -177,10 +189,14 @@ class _Generator(random.Random):
         ]
         good = '{"type":"table","name":"users","data":[{"id":"1"}]}'
         bodies += [bodies[0], bodies[1][:-9], bodies[2] + " x", bodies[3] + "," + bodies[3]]
-        bodies += ["", "[]", "null", good, f"[{good},3]", f"[{good},null]", f"[{good}]".replace('"', "'")]
+        bodies += [
+            "", "[]", "null", good, f"[{good},3]", f"[{good},null]", f"[{good}]".replace('"', "'")
+        ]
         bodies += [
             f'[{good},{{"type":"table","name":"orders","data":{data}}}]'
-            for data in ('[3,{"id":"1"}]', "[null]", '{"id":"1"}', '[{"id":"1","total":"2","id":"2"}]')
+            for data in (
+                '[3,{"id":"1"}]', "[null]", '{"id":"1"}', '[{"id":"1","total":"2","id":"2"}]'
+            )
         ]
         self.shuffle(bodies)
         return [export_file(3 * number, body) for number, body in enumerate(bodies, 1)]
@@ -208,7 +224,9 @@ class _Generator(random.Random):
         fields = [field for field in searchable if field in cells]
         if self.chance(0.08):
             futile = [{"id": int(cells["id"])}, {"items": "[]"}, {"updated_at": []}, {"ID": "1"}]
-            return self.choice([*futile, {"updated_at": "[]"}, {"color": "7"}, *[{}] * (action != "deleteMany")])
+            return self.choice(
+                [*futile, {"updated_at": "[]"}, {"color": "7"}, *[{}] * (action != "deleteMany")]
+            )
         if self.chance(0.5 if action.endswith("One") else 0.1):
             return {"id": cells["id"]}
         count = 2 if action == "deleteMany" else self.choice([1, 1, 2])
@@ -217,25 +235,44 @@ class _Generator(random.Random):
     def document_command(self) -> tuple:
         name = self.choice([*COLLECTIONS, "orders", "orders", "products", "products"])
         action = self.choice(
-            ["insertOne", "insertMany", "find", "updateMany", "deleteMany", *["deleteOne", "updateOne"] * 3]
+            [
+                "insertOne",
+                "insertMany",
+                "find",
+                "updateMany",
+                "deleteMany",
+                *["deleteOne", "updateOne"] * 3,
+            ]
         )
         if action == "insertOne":
             return name, action, None, self.document(name)
         if action == "insertMany":
             return name, action, None, [self.document(name) for _ in range(self.randrange(5))]
-        changes = dict(self.sample(list(self.cells(COLLECTIONS[name].root).items()), self.randrange(4)))
+        changes = dict(
+            self.sample(list(self.cells(COLLECTIONS[name].root).items()), self.randrange(4))
+        )
         while self.chance(0.3):
-            changes[self.choice(["color", "updated_at", "items", "payment", 'q"🌿'])] = self.loose_value()
+            changes[
+                self.choice(["color", "updated_at", "items", "payment", 'q"🌿'])
+            ] = self.loose_value()
         payload = {"$set": changes} if action.startswith("update") else None
         return name, action, self.criteria(name, action), payload
 
     def statement(self) -> tuple:
         action = self.choice(["INSERT", "INSERT", "UPDATE", "UPDATE", "DELETE"])
-        name = self.choice([*TABLES, *["product"] * 14, "users", "orders"] if action == "UPDATE" else list(TABLES))
+        name = self.choice(
+            [*TABLES, *["product"] * 14, "users", "orders"] if action == "UPDATE" else list(TABLES)
+        )
         if action == "INSERT":
-            optional = [f.name for f in TABLES[name].fields if f.default or f.nullable or f.name == "id"]
+            optional = [
+                f.name for f in TABLES[name].fields if f.default or f.nullable or f.name == "id"
+            ]
             rows = [
-                {key: cell for key, cell in self.cells(name).items() if key not in optional or self.chance(0.4)}
+                {
+                    key: cell
+                    for key, cell in self.cells(name).items()
+                    if key not in optional or self.chance(0.4)
+                }
                 for _ in range(self.choice([0, 1, 1, 2, 2, 3]))
             ]
             return name, action, None, [self.spoil(cells, 0.1) for cells in rows]
@@ -244,19 +281,27 @@ class _Generator(random.Random):
             return name, action, criteria, None
         cells = self.cells(name)
         favoured = [key for key in ("price", "stock") if key in cells and self.chance(0.7)]
-        changes = {key: cells[key] for key in favoured + self.sample(list(cells), self.randrange(3))}
+        changes = {
+            key: cells[key] for key in favoured + self.sample(list(cells), self.randrange(3))
+        }
         return name, action, criteria, self.spoil(changes, 0.15)
 
     def log(self) -> list[dict]:
         log = []
         for number in range(1, 901):
-            entry = command(7 * number, *(self.statement() if self.chance(0.5) else self.document_command()))
+            entry = command(
+                7 * number, *(self.statement() if self.chance(0.5) else self.document_command())
+            )
             entry["issued_at"] = self.choice(TIMES) + timedelta(seconds=self.randrange(7_200))
             if self.chance(0.1):
                 part = self.choice(["criteria", "payload"])
                 text = entry[part] or "{}"
-                entry[part] = self.choice([None, text[:-1], text + "}", "[3]", "[null]", '{"$set":3}', '"x"'])
+                entry[part] = self.choice(
+                    [None, text[:-1], text + "}", "[3]", "[null]", '{"$set":3}', '"x"']
+                )
             if self.chance(0.03):
-                entry.update(self.choice([{"action": "insert"}, {"target": "wishlist"}, {"target": "bill"}]))
+                entry.update(
+                    self.choice([{"action": "insert"}, {"target": "wishlist"}, {"target": "bill"}])
+                )
             log += [entry] * self.choice([1] * 9 + [2, 3])
         return log

@@ -32,7 +32,9 @@ def assert_same_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 
     found, wanted = rows_of(frame), list(expected)
     found_bag, wanted_bag = Counter(map(exact, found)), Counter(map(exact, wanted))
-    unexpected, missing = sorted(found_bag - wanted_bag, key=repr), sorted(wanted_bag - found_bag, key=repr)
+    unexpected, missing = sorted(found_bag - wanted_bag, key=repr), sorted(
+        wanted_bag - found_bag, key=repr
+    )
     assert not unexpected and not missing, (
         f"{len(unexpected)} unexpected rows, such as {unexpected[:2]}\n"
         f"{len(missing)} missing rows, such as {missing[:2]}"
@@ -52,7 +54,9 @@ def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
 def plain_version(job_name: str) -> Callable | None:
     """The job written in plain Python, if there is such a version."""
     modules = (plain_documents, plain_export, plain_graphs, plain_statements)
-    return next((getattr(module, job_name) for module in modules if hasattr(module, job_name)), None)
+    return next(
+        (getattr(module, job_name) for module in modules if hasattr(module, job_name)), None
+    )
 
 
 def assert_correct(frame: DataFrame, folder: str, job_name: str) -> None:

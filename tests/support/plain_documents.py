@@ -12,7 +12,9 @@ from tests.support.plain_values import compact, parse_json, shown, typed
 
 INSERTS = ["insertOne", "insertMany"]
 WRITES = [*INSERTS, "updateOne", "updateMany", "deleteOne", "deleteMany"]
-COUNTED = {"subcategory_count": "subcategories", "address_count": "addresses", "item_count": "items"}
+COUNTED = {
+    "subcategory_count": "subcategories", "address_count": "addresses", "item_count": "items"
+}
 
 
 def _matching(stored: dict, criteria: dict):
@@ -102,12 +104,16 @@ def crud_products(shop):
 
 
 def crud_orders(shop):
-    return _crud(shop, "orders", "user_id status total item_count payment_status created_at updated_at")
+    return _crud(
+        shop, "orders", "user_id status total item_count payment_status created_at updated_at"
+    )
 
 
 def _update_batch(shop, name, action, shown_fields):
     stored, hits = _stored(shop)[name], Counter()
-    decided = [(command, _hit(stored, command)) for command in usable_commands(shop, name, [action])]
+    decided = [
+        (command, _hit(stored, command)) for command in usable_commands(shop, name, [action])
+    ]
     for command, keys in decided:
         hits.update(keys)
         for key in keys:
@@ -120,7 +126,9 @@ def update_first_match(shop):
 
 
 def update_many_products(shop):
-    return _update_batch(shop, "products", "updateMany", "price stock brand active color updated_at")
+    return _update_batch(
+        shop, "products", "updateMany", "price stock brand active color updated_at"
+    )
 
 
 def delete_first_match(shop):
@@ -134,14 +142,18 @@ def delete_many_orders(shop):
     stored = _stored(shop)["orders"]
     for command in usable_commands(shop, "orders", ["deleteMany"]):
         _execute(stored, command)
-    return [(key[1], *_show(order, "user_id status total item_count")) for key, order in stored.items()]
+    return [
+        (key[1], *_show(order, "user_id status total item_count")) for key, order in stored.items()
+    ]
 
 
 def find_documents(shop):
     stored = _stored(shop)
     texts = {entry["command_id"]: entry["criteria"] for entry in shop["command_log"]}
     finds = usable_commands(shop, actions=["find"])
-    for (name, text), requests in Counter((c["target"], texts[c["command_id"]]) for c in finds).items():
+    for (name, text), requests in Counter(
+        (c["target"], texts[c["command_id"]]) for c in finds
+    ).items():
         found = list(_matching(stored[name], parse_json(text)))
         yield from ((name, text, key[1], requests, compact(stored[name][key])) for key in found)
         if not found:
@@ -183,7 +195,9 @@ def read_order_collection(shop):
 
 
 def stream_product_commands(shop):
-    mirror = {document["id"]: (document, None) for document in starting_collections(shop)["products"]}
+    mirror = {
+        document["id"]: (document, None) for document in starting_collections(shop)["products"]
+    }
     for command in usable_commands(shop, "products", [*INSERTS, "updateOne", "deleteOne"]):
         if command["action"] in INSERTS:
             for document in _payload_documents(command):
@@ -193,4 +207,6 @@ def stream_product_commands(shop):
             document, _ = mirror.pop(key)
             if command["action"] == "updateOne":
                 mirror[key] = document | _changes(command), command["command_id"]
-    return [(*_show(document, "id name price stock brand"), last) for document, last in mirror.values()]
+    return [
+        (*_show(document, "id name price stock brand"), last) for document, last in mirror.values()
+    ]

@@ -33,7 +33,9 @@ def table_entries(body: str) -> list[dict] | None:
 def export_rows(shop) -> dict[str, list[tuple[int, int, dict]]]:
     rows = defaultdict(list)
     for file in sorted(shop["export_files"], key=lambda file: file["file_id"]):
-        data = {entry["name"]: entry.get("data") or [] for entry in table_entries(file["body"]) or []}
+        data = {
+            entry["name"]: entry.get("data") or [] for entry in table_entries(file["body"]) or []
+        }
         for name, held in data.items():
             rows[name] += [(file["file_id"], no, as_cells(row)) for no, row in enumerate(held, 1)]
     return rows
@@ -69,7 +71,9 @@ def nest(tables: dict[str, list[dict]]) -> dict[str, list[dict]]:
         return add(rows, field, lambda row: [None, *found[row.get(own_key)]][-1])
 
     orders = add_last(tables["orders"], "shipping_address", "address", "id", "address_id")
-    orders = add_all([without(row, "address_id") for row in orders], "items", "order_item", "order_id")
+    orders = add_all(
+        [without(row, "address_id") for row in orders], "items", "order_item", "order_id"
+    )
     for child in LAST_CHILDREN:
         orders = add_last(orders, child, child, "order_id", "id")
     return {
@@ -109,7 +113,9 @@ def stream_migrate_orders(shop):
     files = {cells.get("id"): file_id for file_id, _, cells in export_rows(shop)["orders"]}
     for key, order in latest(exported_collections(shop)["orders"]).items():
         own = order.get("status"), order.get("total"), len(order["items"])
-        yield key, files[key], *own, (order["shipping_address"] or {}).get("city"), *_child_ids(order)
+        yield key, files[key], *own, (
+            order["shipping_address"] or {}
+        ).get("city"), *_child_ids(order)
 
 
 def upsert_order_snapshots(shop):
@@ -178,14 +184,18 @@ def export_table_diff(shop):
         if key not in stored:
             yield *key, "new", None
             continue
-        differing = [column for column, cell in versions[-1][2].items() if cell != stored[key][column]]
+        differing = [
+            column for column, cell in versions[-1][2].items() if cell != stored[key][column]
+        ]
         yield *key, "changed" if differing else "same", ",".join(differing) or None
 
 
 def check_primary_keys(shop):
     for key, copies in _rows_by_id(shop).items():
         if len(copies) > 1:
-            yield *key, len(copies), len({compact(values) for *_, values in copies}), *copies[-1][:2]
+            yield *key, len(copies), len(
+                {compact(values) for *_, values in copies}
+            ), *copies[-1][:2]
 
 
 def migration_row_balance(shop):
@@ -206,7 +216,9 @@ def check_required_cells(shop):
     for table, file_id, row_no, cells in declared_rows(shop):
         for field in table.fields:
             if fault(field, cells.get(field.name)) == "missing":
-                yield table.name, file_id, row_no, field.name, cells.get("id"), field.name not in cells
+                yield table.name, file_id, row_no, field.name, cells.get(
+                    "id"
+                ), field.name not in cells
 
 
 def check_cell_types(shop):
@@ -247,7 +259,9 @@ def load_export_typed(shop):
 def upsert_products_from_export(shop):
     product = TABLES["product"]
     valid = [cells for *_, cells in export_rows(shop)["product"] if not _refusal(product, cells)]
-    candidates = sorted((_typed_row(product, cells) for cells in valid), key=lambda row: row["updated_at"])
+    candidates = sorted(
+        (_typed_row(product, cells) for cells in valid), key=lambda row: row["updated_at"]
+    )
     merged = {row["id"]: (row, "kept") for row in shop["product"]}
     for key, winner in latest(candidates).items():
         if key not in merged:

@@ -23,7 +23,9 @@ ID = TABLES["users"].field("id")
 
 def _is_usable(target, action, criteria, payload) -> bool:
     searches = isinstance(criteria, dict)
-    names_row = searches and list(criteria) == ["id"] and typed(ID, shown(criteria["id"])) is not None
+    names_row = (
+        searches and list(criteria) == ["id"] and typed(ID, shown(criteria["id"])) is not None
+    )
     is_object = isinstance(payload, dict)
     sets = is_object and list(payload) == ["$set"] and isinstance(payload["$set"], dict)
     complete = {
@@ -82,13 +84,17 @@ def load_insert_statements(shop):
             rows = [_new_row(table, as_cells(cells), now, ids) for cells in command["payload"]]
             claimed = keys(table, filter(None, rows))
             if None in rows or len(set(claimed) - taken) < len(claimed):
-                yield from ((command["command_id"], no + 1, name, None, None) for no in range(len(rows)))
+                yield from (
+                    (command["command_id"], no + 1, name, None, None) for no in range(len(rows))
+                )
                 continue
             taken.update(claimed)
             for row_no, row in enumerate(rows, 1):
                 last_id += 1
                 ids[name].add(last_id)
-                yield command["command_id"], row_no, name, last_id, compact(text_row({"id": last_id, **row}))
+                yield command["command_id"], row_no, name, last_id, compact(
+                    text_row({"id": last_id, **row})
+                )
 
 
 def apply_update_statements(shop):
@@ -97,7 +103,9 @@ def apply_update_statements(shop):
         rows, changes = {row["id"]: dict(row) for row in shop[name]}, Counter()
         for command in usable_commands(shop, name, ["UPDATE"]):
             cells, row = as_cells(command["payload"]), rows.get(int(command["criteria"]["id"]))
-            if row and all(key in fields and not fault(fields[key], cell) for key, cell in cells.items()):
+            if row and all(
+                key in fields and not fault(fields[key], cell) for key, cell in cells.items()
+            ):
                 values = {key: typed(fields[key], cell) for key, cell in cells.items()}
                 if row | values != row:
                     row.update(values, updated_at=command["issued_at"])
@@ -146,7 +154,9 @@ def _judged_deletes(shop):
 
 
 def delete_blockers(shop):
-    return {(*covered[0], *row) for _, covered, blockers in _judged_deletes(shop) for row in blockers}
+    return {
+        (*covered[0], *row) for _, covered, blockers in _judged_deletes(shop) for row in blockers
+    }
 
 
 def delete_cascade(shop):

@@ -21,7 +21,9 @@ def test_options_are_typed_from_the_jobs_parameters():
 
 def test_a_result_is_saved_or_shown(spark, awkward, tmp_path, capsys):
     cli.main(["low_stock", awkward, "--threshold", "3", "--save", str(tmp_path / "out")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), rows_of(low_stock(spark, awkward, 3)))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "out")), rows_of(low_stock(spark, awkward, 3))
+    )
     cli.main(["payment_methods", awkward])
     assert "metodo_pago" in capsys.readouterr().out
 

@@ -44,7 +44,13 @@ def test_find_is_exact_and_type_strict(people, criteria, ids):
 def test_update_one_changes_one_copy_of_the_smallest_numeric_id(people):
     assert_same_rows(
         crud.update_one(people, {"name": "Peña"}, {"name": "Roca", "seen": True}),
-        [("10", "Peña", None), ("2", "Roca", "1"), ("2", "Peña", None), ("3", "pena", None), ("4", None, None)],
+        [
+            ("10", "Peña", None),
+            ("2", "Roca", "1"),
+            ("2", "Peña", None),
+            ("3", "pena", None),
+            ("4", None, None),
+        ],
     )
 
 
@@ -55,19 +61,25 @@ def test_update_many_decides_its_matches_before_it_assigns(people):
 
 def test_deletes_spare_other_copies_and_null_fields(people):
     others = [("3", "pena"), ("4", None)]
-    assert_same_rows(crud.delete_one(people, {"name": "Peña"}), [("10", "Peña"), ("2", "Peña"), *others])
+    assert_same_rows(
+        crud.delete_one(people, {"name": "Peña"}), [("10", "Peña"), ("2", "Peña"), *others]
+    )
     assert_same_rows(crud.delete_one(people, {"name": "nobody"}), rows_of(people))
     assert rows_of(crud.delete_many(people, {"name": "Peña"})) == others
     assert crud.delete_many(people, {}).isEmpty()
 
 
 def test_writes_widen_the_schema_at_any_depth(orders):
-    added = {"id": "2", "items": [{"note": "gift"}], "updated_at": [], "payment": {"method": "cash"}}
+    added = {
+        "id": "2", "items": [{"note": "gift"}], "updated_at": [], "payment": {"method": "cash"}
+    }
     assert rows_of(crud.insert_one(orders, added)) == [
         ("1", [("7", None)], "2025-01-01 00:00:00", None),
         ("2", [(None, "gift")], "[]", ("cash",)),
     ]
-    assert rows_of(crud.update_many(orders, {"id": "1"}, added)) == [("2", [(None, "gift")], "[]", ("cash",))]
+    assert rows_of(crud.update_many(orders, {"id": "1"}, added)) == [
+        ("2", [(None, "gift")], "[]", ("cash",))
+    ]
 
 
 def test_typed_collections_take_typed_and_text_values(spark):
@@ -81,7 +93,9 @@ def test_typed_collections_take_typed_and_text_values(spark):
 
 def test_insert_update_and_delete_return_a_stored_collection_to_its_start(spark, awkward, tmp_path):
     def run(action, criteria=None, payload=None):
-        result = run_document_command(spark, awkward, "categories", action, criteria, payload, str(tmp_path))
+        result = run_document_command(
+            spark, awkward, "categories", action, criteria, payload, str(tmp_path)
+        )
         return rows_of(result.orderBy("id"))
 
     start = run("find", {})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from shopweave.operators.nesting import embed_lookup, embed_many, embed_one
+from shopweave.operators.embedding import embed_lookup, embed_many, embed_one
 from tests.support.compare import rows_of
 
 
@@ -28,7 +28,9 @@ def test_all_children_follow_input_order_and_lose_their_key(parents, children):
 
 def test_the_last_child_is_kept_whole_and_a_missing_one_is_null(parents, children):
     nested = embed_one(parents, children, "id", "parent_id", "last", ["_pos"])
-    assert [row[-1] for row in rows_of(nested.orderBy("id"))] == [None, ("1", "1"), ("1", "1"), None]
+    assert [row[-1] for row in rows_of(nested.orderBy("id"))] == [
+        None, ("1", "1"), ("1", "1"), None
+    ]
 
 
 def test_a_snapshot_replaces_the_foreign_key_with_the_last_row_it_names(parents, children):

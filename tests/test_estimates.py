@@ -46,7 +46,9 @@ def test_order_value_quantiles(spark, folder):
     )
     totals = dict(exact.fetchall())
     found = rows_of(estimates.approx_order_value_quantiles(spark, folder))
-    assert {city: count for city, count, *_ in found} == {city: len(held) for city, held in totals.items()}
+    assert {city: count for city, count, *_ in found} == {
+        city: len(held) for city, held in totals.items()
+    }
     for city, count, *values in found:
         for quantile, value in zip(estimates.QUANTILES.values(), values):
             first, last = bisect_left(totals[city], value) + 1, bisect_right(totals[city], value)
@@ -55,10 +57,14 @@ def test_order_value_quantiles(spark, folder):
 
 
 def test_best_sellers(spark, folder):
-    exact = dict(run_sql(folder, "SELECT product_id, count(*) FROM shop_order_item GROUP BY 1").fetchall())
+    exact = dict(
+        run_sql(folder, "SELECT product_id, count(*) FROM shop_order_item GROUP BY 1").fetchall()
+    )
     lines = sum(exact.values())
     found = rows_of(estimates.approx_best_sellers(spark, folder))
-    assert {key for key, count in exact.items() if count >= 0.005 * lines} <= {key for key, *_ in found}
+    assert {key for key, count in exact.items() if count >= 0.005 * lines} <= {
+        key for key, *_ in found
+    }
     for product, estimate, total in found:
         assert total == lines and exact[product] >= 0.004 * lines
         assert abs(estimate - exact[product]) <= 0.001 * lines
@@ -87,12 +93,16 @@ def test_sample_holds_the_drawn_users_rows_and_what_they_refer_to(
     wanted = {name: set() for name in TABLES} | {"users": set(drawn)}
     for child, key in FOREIGN_KEYS:
         if key.name in ("user_id", "order_id"):
-            wanted[child] = {row["id"] for row in shop[child] if row[key.name] in wanted[key.parent]}
+            wanted[child] = {
+                row["id"] for row in shop[child] if row[key.name] in wanted[key.parent]
+            }
     for child, key in FOREIGN_KEYS * len(TABLES):
         wanted[key.parent] |= {row[key.name] for row in shop[child] if row["id"] in wanted[child]}
     kept = {name: [row for row in shop[name] if row["id"] in wanted[name]] for name in TABLES}
 
     listed = [(name, row["id"]) for name, rows in kept.items() for row in rows]
-    assert_same_rows(result, [(name, key, name == "users" and key in drawn) for name, key in listed])
+    assert_same_rows(
+        result, [(name, key, name == "users" and key in drawn) for name, key in listed]
+    )
     for name, table in Store(spark, str(tmp_path)).items():
         assert_same_rows(table, [tuple(row.values()) for row in kept[name]])

@@ -67,7 +67,9 @@ def test_text_form_round_trip_at_any_depth(spark):
 
 
 def test_badly_formed_leaves_become_null(spark):
-    raw = spark.createDataFrame([("[]", "true", " 1", "1.005")], "a string, b string, c string, d string")
+    raw = spark.createDataFrame(
+        [("[]", "true", " 1", "1.005")], "a string, b string, c string, d string"
+    )
     typed = to_typed(raw, "a timestamp_ntz, b boolean, c int, d decimal(10,2)")
     assert rows_of(typed) == [(None, None, None, None)]
 
@@ -75,14 +77,18 @@ def test_badly_formed_leaves_become_null(spark):
 def test_only_one_complete_value_parses(spark):
     # The damaged texts are made up for this test.
     damaged = ['{"a":"1"', '{"a":"1"} x', '{"a":"1"},{}', "{'a':'1'}", '[{"a":"1"}]', "null", ""]
-    parsed = apply(spark, lambda text: json_text.parse_whole(text, json_text.OBJECT), [' {"a":1}\n', *damaged])
+    parsed = apply(
+        spark, lambda text: json_text.parse_whole(text, json_text.OBJECT), [' {"a":1}\n', *damaged]
+    )
     assert parsed == [{"a": "1"}] + [None] * len(damaged)
 
 
 def test_opening_and_closing_an_object_loses_nothing(spark):
     objects = random_objects()
     texts = [json.dumps(value, indent=1) for value in objects]
-    closed = apply(spark, lambda text: json_text.render_object(json_text.object_fields(text)), texts)
+    closed = apply(
+        spark, lambda text: json_text.render_object(json_text.object_fields(text)), texts
+    )
     assert closed == [compact(value) for value in objects]
     assert apply(spark, json_text.string_fields, texts) == [
         {name: held if isinstance(held, str) else None for name, held in value.items()}
@@ -93,11 +99,15 @@ def test_opening_and_closing_an_object_loses_nothing(spark):
 def test_a_skeleton_keeps_everything_but_the_strings_of_fields(spark):
     def emptied(value):
         if isinstance(value, dict):
-            return {name: "" if isinstance(held, str) else emptied(held) for name, held in value.items()}
+            return {
+                name: "" if isinstance(held, str) else emptied(held) for name, held in value.items()
+            }
         return list(map(emptied, value)) if isinstance(value, list) else value
 
     objects = random_objects()
-    assert apply(spark, json_text.skeleton, map(compact, objects)) == list(map(compact, emptied(objects)))
+    assert apply(spark, json_text.skeleton, map(compact, objects)) == list(
+        map(compact, emptied(objects))
+    )
 
 
 def test_a_repeated_field_keeps_its_first_place_and_last_value(spark):

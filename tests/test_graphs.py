@@ -40,7 +40,9 @@ def mixed() -> dict:
 @pytest.fixture(scope="module")
 def partly_wide(spark, mixed) -> Baskets:
     lines = [(line["order_id"], line["product_id"]) for line in mixed["order_item"]]
-    return Baskets.of(spark.createDataFrame(lines * 2, "sale bigint, sku bigint"), "sale", "sku", wide=5)
+    return Baskets.of(
+        spark.createDataFrame(lines * 2, "sale bigint, sku bigint"), "sale", "sku", wide=5
+    )
 
 
 def test_a_long_chain_and_a_crowd_are_each_one_component(spark):
@@ -55,7 +57,9 @@ def test_a_long_chain_and_a_crowd_are_each_one_component(spark):
 
 @pytest.mark.parametrize("at_least", [1, 3])
 def test_top_partners_are_exact_with_wide_baskets(mixed, partly_wide, at_least):
-    counts = Counter(pair for basket in plain_graphs.baskets(mixed) for pair in permutations(basket, 2))
+    counts = Counter(
+        pair for basket in plain_graphs.baskets(mixed) for pair in permutations(basket, 2)
+    )
     expected, ranks = [], Counter()
     for (item, other), together in sorted(counts.items(), key=lambda entry: (-entry[1], entry[0])):
         ranks[item] += 1

@@ -86,7 +86,9 @@ def test_cancellation_risk_ignores_the_outcomes_it_predicts(spark, awkward, tmp_
     for order in later:
         order["status"] = opposite.get(order["status"], order["status"])
     before = rows_of(learning.predict_cancellation(spark, awkward))
-    assert {key for key, *_ in before} == {order["id"] for order in later if order["status"] in opposite}
+    assert {key for key, *_ in before} == {
+        order["id"] for order in later if order["status"] in opposite
+    }
     flipped = learning.predict_cancellation(spark, write_shop(tmp_path, shop))
     assert_same_rows(flipped, [(key, not cancelled, risk) for key, cancelled, risk in before])
 

@@ -37,7 +37,9 @@ def test_tables_exported_to_files_migrate_to_their_own_documents(spark, awkward,
     folders = Store(spark, str(tmp_path / "json"))
     for name, documents in starting_collections(read_shop(awkward)).items():
         assert json_lines(folders, name) == sorted(map(compact, documents))
-    assert_correct(migration.verify_migration(spark, awkward, folders.root), awkward, "verify_migration")
+    assert_correct(
+        migration.verify_migration(spark, awkward, folders.root), awkward, "verify_migration"
+    )
 
 
 def test_every_export_file_is_accounted_for_in_name_order(spark, tmp_path):
@@ -126,7 +128,9 @@ def test_the_clean_tables_break_no_rule_and_no_row_is_lost(spark, sample, tmp_pa
 
 
 def test_nulls_long_texts_and_repeated_ids_are_violations(spark, tmp_path):
-    categories = [row("category", 1, name=None), row("category", 2), row("category", 2, name="ñ" * 101)]
+    categories = [
+        row("category", 1, name=None), row("category", 2), row("category", 2, name="ñ" * 101)
+    ]
     assert_same_rows(
         integrity.check_all_rules(spark, write_shop(tmp_path, {"category": categories})),
         [

@@ -24,8 +24,13 @@ def split_every_group(split_any_hot_group, monkeypatch):
 
 def test_a_hot_group_is_split_and_scanned_exactly(spark, split_any_hot_group):
     pick = random.Random(0).choice
-    rows = [(pick([None, None, "hot", "hot", pick("abc")]), at, pick([None, -3, at])) for at in range(400)]
-    groups = ordering.ordered_groups(spark.createDataFrame(rows, "key string, at int, v int"), ["key"], ["at"])
+    rows = [
+        (pick([None, None, "hot", "hot", pick("abc")]), at, pick([None, -3, at]))
+        for at in range(400)
+    ]
+    groups = ordering.ordered_groups(
+        spark.createDataFrame(rows, "key string, at int, v int"), ["key"], ["at"]
+    )
     assert groups.split
     assert groups.frame.groupBy("_piece").count().agg(F.max("count")).first()[0] < 60
 
@@ -38,7 +43,12 @@ def test_a_hot_group_is_split_and_scanned_exactly(spark, split_any_hot_group):
         return key, at, value, total, max(so_far, default=None), before[-1], after[0]
 
     v = F.col("v")
-    scanned = groups.running_sum("sum", v).running_max("max", v).previous("before", v).following("after", v)
+    scanned = (
+        groups.running_sum("sum", v)
+        .running_max("max", v)
+        .previous("before", v)
+        .following("after", v)
+    )
     assert_same_rows(scanned.rows, [expected(*row) for row in rows])
 
 

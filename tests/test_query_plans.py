@@ -39,10 +39,11 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample, large_tables)
     assert "EqualNullSafe(brand,x)" in plan
 
 
-def test_order_documents_shuffle_each_table_once_and_the_orders_twice(spark, sample, large_tables):
+def test_order_documents_shuffle_each_child_table_once(spark, sample, large_tables):
     plan = executed_plan(nest_tables(ORDERS, open_tables(spark, sample)))
     shuffle_keys = sorted(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
-    assert shuffle_keys == ["address_id"] * 2 + ["id"] * 2 + ["order_id"] * 4
+    # By id go the addresses, the orders, and the bare order ids that keep orphans out.
+    assert shuffle_keys == ["address_id"] * 2 + ["id"] * 3 + ["order_id"] * 4
 
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, large_tables):
@@ -51,13 +52,19 @@ def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, large_tables):
     assert "skew=true" in executed_plan(joined.agg(F.sum(F.col("id") - F.col("first"))))
 
 
-@pytest.mark.parametrize("job", [sales.top_products_per_subcategory, customers.customer_purchase_history])
+@pytest.mark.parametrize(
+    "job", [sales.top_products_per_subcategory, customers.customer_purchase_history]
+)
 def test_top_rows_are_cut_before_the_shuffle(spark, sample, large_tables, job):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(job(spark, sample)))
 
 
 @pytest.mark.parametrize(
-    "job", [export_audit.check_cell_types, export_audit.check_primary_keys, export_audit.export_schema_drift]
+    "job", [
+        export_audit.check_cell_types,
+        export_audit.check_primary_keys,
+        export_audit.export_schema_drift,
+    ]
 )
 def test_export_audits_parse_each_file_once_and_stay_in_the_jvm(spark, sample, job):
     plan = executed_plan(job(spark, sample))

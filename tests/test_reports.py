@@ -38,8 +38,12 @@ def test_a_category_can_be_asked_for_in_any_spelling(spark, sample):
 
 
 def test_reports_take_data_frames_and_the_threshold_is_strict(spark):
-    products = spark.createDataFrame([("a", None, 9), ("b", "x", 10)], "name string, brand string, stock int")
-    assert rows_of(reports.low_stock(spark, {"product": products}, threshold=10)) == [("a", None, 9)]
+    products = spark.createDataFrame(
+        [("a", None, 9), ("b", "x", 10)], "name string, brand string, stock int"
+    )
+    assert rows_of(
+        reports.low_stock(spark, {"product": products}, threshold=10)
+    ) == [("a", None, 9)]
 
 
 def test_a_run_replaces_all_ten_published_reports(spark, awkward, tmp_path):
@@ -49,3 +53,14 @@ def test_a_run_replaces_all_ten_published_reports(spark, awkward, tmp_path):
     assert len(store) == 10 and dict(rows_of(summary)) == store.counts(store)
     for name, report in store.items():
         assert_correct(report, awkward, name)
+
+
+def test_hand_written_sql_compares_text_loosely_and_sees_subtotals(spark, sample):
+    def ask(sql):
+        return rows_of(reports.query_tables(spark, sample, sql))
+
+    assert ask("SELECT name FROM category WHERE name = 'electronica '") == [("ELECTRÓNICA",)]
+    per_city = ask("SELECT count(*) FROM address WHERE is_default GROUP BY city")
+    assert_same_rows(reports.customers_by_city(spark, sample).select("total_clientes"), per_city)
+    subtotals = ask("SELECT subtotal FROM order_item WHERE order_id = 1")
+    assert_same_rows(reports.order_detail(spark, sample).select("total_item"), subtotals)

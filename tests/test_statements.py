@@ -36,10 +36,15 @@ def test_rejected_statements_free_their_keys_and_children_can_name_new_parents(s
         return command(number, "category", "INSERT", payload=[{"name": name} for name in names])
 
     log = [
-        command(1, "product", "INSERT", payload=[{"subcategory_id": "1", "name": "p", "price": "1"}]),
+        command(
+            1, "product", "INSERT", payload=[{"subcategory_id": "1", "name": "p", "price": "1"}]
+        ),
         command(2, "subcategory", "INSERT", payload=[{"category_id": "7", "name": "s"}]),
         command(3, "subcategory", "INSERT", payload=[{"category_id": "6", "name": "s"}]),
-        *(categories(number, names) for number, names in enumerate(["ab", "Bc", "cd", "dé", "ef"], 4)),
+        *(
+            categories(number, names)
+            for number, names in enumerate(["ab", "Bc", "cd", "dé", "ef"], 4)
+        ),
     ]
     result = statements.load_insert_statements(spark, write_shop(tmp_path, {"command_log": log}))
     first_ids = rows_of(result.where("row_no = 1").orderBy("command_id").select("id"))
@@ -47,12 +52,18 @@ def test_rejected_statements_free_their_keys_and_children_can_name_new_parents(s
 
 
 def test_loading_again_inserts_nothing_and_no_clear_password_is_stored(spark, tmp_path):
-    user = {"email": "ana@shop.example", "password": "clear-text", "name": "Ana", "last_name": "Río"}
+    user = {
+        "email": "ana@shop.example", "password": "clear-text", "name": "Ana", "last_name": "Río"
+    }
     log = [command(number, "users", "INSERT", payload=[user]) for number in (1, 1, 2)]
     log.append(command(3, "users", "INSERT", payload='[{"password": "clear-text'))
     source, target = write_shop(tmp_path / "shop", {"command_log": log}), str(tmp_path / "target")
     for _ in range(2):
-        assert_correct(statements.load_insert_statements(spark, source, target), source, "load_insert_statements")
+        assert_correct(
+            statements.load_insert_statements(spark, source, target),
+            source,
+            "load_insert_statements",
+        )
     store = Store(spark, target)
     assert store.counts(["users", "unusable_commands"]) == {"users": 1, "unusable_commands": 1}
     assert rows_of(store["rejected_statements"]) == [(2, "users", "duplicate key")]
@@ -60,7 +71,9 @@ def test_loading_again_inserts_nothing_and_no_clear_password_is_stored(spark, tm
 
 
 def test_insert_rows_fills_ids_defaults_and_subtotals(spark, tables):
-    lines = spark.createDataFrame([(2, 2, "3.5"), (1, 2, "2")], "order_id int, product_id int, unit_price string")
+    lines = spark.createDataFrame(
+        [(2, 2, "3.5"), (1, 2, "2")], "order_id int, product_id int, unit_price string"
+    )
     extended = insert_rows(tables, "order_item", lines, ["order_id"])
     assert rows_of(extended.where("id > 5").orderBy("id")) == [
         (6, 1, 2, 1, Decimal("2.00"), Decimal("2.00")),
@@ -86,7 +99,9 @@ def test_deleting_an_unpaid_cart_takes_its_lines(tables):
     assert rows_of(remaining["order_item"].select("id")) == [(1,)]
 
 
-@pytest.mark.parametrize(("table", "blocker"), [("orders", "payment|shipment|bill"), ("category", "product")])
+@pytest.mark.parametrize(
+    ("table", "blocker"), [("orders", "payment|shipment|bill"), ("category", "product")]
+)
 def test_a_restricting_key_refuses_a_delete_even_through_a_cascade(tables, table, blocker):
     with pytest.raises(ConstraintViolation, match=blocker):
         delete_rows(tables, table, tables[table])
