@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shopweave.functions.money import subtotal, sum_money
 from shopweave.functions.text import LOOSE_COLLATION, label_rank, loosely_equal
-from shopweave.operators.frames import constant_rows, total_by_spelling
+from shopweave.operators.frames import total_by_spelling, union_all
 from shopweave.operators.integrity import with_generated_columns
 from shopweave.operators.sales import keyed, rank_brands, sold_lines
 from shopweave.schema import LOW_STOCK, ROLES, TABLES, UNSOLD_STATUSES
@@ -174,8 +174,9 @@ def run_all_reports(
             "staff_directory": staff_directory(spark, tables),
         }
     )
-    summary = [{"report": name, "row_count": n} for name, n in store.counts(published).items()]
-    return constant_rows(spark, summary, "report string, row_count bigint")
+    return union_all(
+        store[name].selectExpr(f"'{name}' AS report", "count(*) AS row_count") for name in published
+    )
 
 
 def query_tables(spark: SparkSession, source: Source, sql: str) -> DataFrame:

@@ -83,6 +83,7 @@ _ACTIVE = Field("active", "boolean", default="1")
 _CREATED_AT = Field("created_at", TIME, default=NOW)
 _UPDATED_AT = Field("updated_at", TIME, default=NOW)
 
+# The declared tables with their columns, limits, defaults and keys, parents before children.
 _PARENTS_FIRST = (
     _table(
         "users",

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative and streaming jobs run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression dominates the planning of wide schemas.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Documents are mostly distinct texts, for which Parquet should give up its dictionary early.
+PARQUET_OPTIONS = {"parquet.dictionary.page.size": 128 * 1024}
+
 _CONCURRENT_JOBS = 12
 
 
@@ -48,7 +51,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     file_system, location = hadoop_path(spark, folder)
     file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopweave.operators.frames import last_per_key
-from shopweave.sources.scratch import concurrently, hadoop_path, new_folder
+from shopweave.sources.scratch import PARQUET_OPTIONS, concurrently, hadoop_path, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +136,8 @@ class Store(Mapping[str, DataFrame]):
         extends = not isinstance(change, DataFrame) and 0 < len(earlier) < MAX_FOLDERS
         rows = self._added_rows(change) if extends else self._whole_table(name, change)
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        rows.write.save(f"{self.root}/{folder}", file_format, ignoreNullFields=False)
+        writer = rows.write.options(ignoreNullFields=False, **PARQUET_OPTIONS)
+        writer.save(f"{self.root}/{folder}", file_format)
         return {
             "format": file_format,
             "schema": rows.schema.jsonValue(),
