@@ -176,8 +176,8 @@ def _settle(
     """Add the reasons that depend on which other statements are accepted.
 
     Accepted rows have consecutive ids, so their number per table tells whether a foreign key names
-    one of them. It is first taken as zero and then corrected. Each correction settles one more
-    generation of tables, and none is needed unless a statement refers to a new row.
+    one of them. It is first estimated and then corrected. Each correction settles one more
+    generation of tables, and none is needed unless the error concerns a foreign key.
     """
 
     def dangles(accepted: dict[str, int]) -> Column:
@@ -186,13 +186,15 @@ def _settle(
         too_low = F.col("lowest") <= constant(last_ids, _PER_TABLE)[parent]
         return too_low | (F.col("highest") > constant(new_ids, _PER_TABLE)[parent])
 
-    assumed: dict[str, int] = {}
+    def accepted_rows(verdicts: DataFrame) -> dict[str, int]:
+        return dict(verdicts.where(F.isnull("reason")).groupBy("target").sum("row_count").collect())
+
+    assumed = accepted_rows(statements)
     while True:
         verdicts = _reject(statements, unresolved.where(dangles(assumed)), "dangling foreign key")
         standing = claims.join(verdicts.where(F.isnull("reason")), "command_id", "left_semi")
         verdicts = stage(_reject(verdicts, _outrun(standing), "duplicate key"))
-        per_table = verdicts.where(F.isnull("reason")).groupBy("target").sum("row_count")
-        accepted = dict(per_table.collect())
+        accepted = accepted_rows(verdicts)
         if unresolved.where(dangles(assumed) != dangles(accepted)).isEmpty():
             return verdicts
         assumed = accepted

@@ -159,23 +159,22 @@ def run_all_reports(
     They replace the previous set together: if one fails, the run fails and the old set stays.
     """
     tables = open_tables(spark, source)
+    reports = {
+        "category_inventory": category_inventory(spark, tables, category),
+        "low_stock": low_stock(spark, tables, threshold),
+        "customers_by_city": customers_by_city(spark, tables),
+        "undelivered_shipments": undelivered_shipments(spark, tables),
+        "order_detail": order_detail(spark, tables, order_id),
+        "brand_revenue": brand_revenue(spark, tables),
+        "payment_methods": payment_methods(spark, tables),
+        "open_carts": open_carts(spark, tables),
+        "invoice_audit": invoice_audit(spark, tables),
+        "staff_directory": staff_directory(spark, tables),
+    }
     store = Store(spark, target)
-    published = store.commit(
-        {
-            "category_inventory": category_inventory(spark, tables, category),
-            "low_stock": low_stock(spark, tables, threshold),
-            "customers_by_city": customers_by_city(spark, tables),
-            "undelivered_shipments": undelivered_shipments(spark, tables),
-            "order_detail": order_detail(spark, tables, order_id),
-            "brand_revenue": brand_revenue(spark, tables),
-            "payment_methods": payment_methods(spark, tables),
-            "open_carts": open_carts(spark, tables),
-            "invoice_audit": invoice_audit(spark, tables),
-            "staff_directory": staff_directory(spark, tables),
-        }
-    )
+    store.commit(reports)
     return union_all(
-        store[name].selectExpr(f"'{name}' AS report", "count(*) AS row_count") for name in published
+        store[name].selectExpr(f"'{name}' AS report", "count(*) AS row_count") for name in reports
     )
 
 

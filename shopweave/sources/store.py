@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -85,33 +85,23 @@ class Store(Mapping[str, DataFrame]):
     def commit(
         self,
         changes: Mapping[str, Change],
-        *,
         file_format: str = "parquet",
-        keep_if_empty: Container[str] = (),
         progress: Mapping[str, Any] | None = None,
-    ) -> list[str]:
-        """Publish all the changes or none, and return the names of the tables that changed.
-
-        A bare DataFrame replaces its table, unless it has no rows and the table is named in
-        ``keep_if_empty``.
-        """
-
-        def write(name: str) -> Entry | None:
-            table = self._write(name, changes[name], file_format)
-            return None if name in keep_if_empty and self._read(table).isEmpty() else table
-
-        written = concurrently(self.spark, write, changes)
-        tables = {name: table for name, table in written.items() if table}
-        if tables or progress:
-            self._publish(
-                {
-                    "version": self.version + 1,
-                    "tables": {**self._manifest["tables"], **tables},
-                    "progress": {**self.progress, **(progress or {})},
-                }
-            )
-            log.info("Version %d of %s changes %s", self.version, self.root, ", ".join(tables))
-        return list(tables)
+    ) -> None:
+        """Publish all the changes or none. A bare DataFrame replaces its table."""
+        if not changes and not progress:
+            return
+        tables = concurrently(
+            self.spark, lambda name: self._write(name, changes[name], file_format), changes
+        )
+        self._publish(
+            {
+                "version": self.version + 1,
+                "tables": {**self._manifest["tables"], **tables},
+                "progress": {**self.progress, **(progress or {})},
+            }
+        )
+        log.info("Version %d of %s changes %s", self.version, self.root, ", ".join(changes))
 
     def counts(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows in each of the named tables."""
