@@ -18,6 +18,8 @@ from shopweave.operators.frames import join_summary, union_all, with_key_in
 from shopweave.operators.ordering import ordered_groups
 from shopweave.sources.scratch import stage
 
+_SEARCH = [*CRITERIA_KEY, "single"]
+
 
 def update_together(documents: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply updates whose matches are all decided before anything changes.
@@ -26,20 +28,14 @@ def update_together(documents: DataFrame, updates: DataFrame) -> DataFrame:
     are merged into one search, and changes are worked out once per combination of searches, so the
     work does not grow with commands times matches. The outcome also counts the ``hits``.
     """
-    search = [*CRITERIA_KEY, "single"]
     updates = stage(updates)
-    first_command, commands = F.min("command_id").alias("search"), F.count("*").alias("hits")
-    searches = stage(updates.groupBy(*search).agg(first_command, commands))
-    # Every match of a bulk update is a group of its own; those of a single update compete.
-    key = F.struct(*DOCUMENT_KEY)
+    searches = _searches(updates)
     hit = stage(
-        match(documents.select(*DOCUMENT_KEY, "strings"), searches)
-        .groupBy("search", "hits", F.when(~F.col("single"), key))
-        .agg(F.min(key).alias("key"))
+        _hits(documents, searches)
         .groupBy("key")
         .agg(F.sort_array(F.collect_list("search")).alias("searches"), F.sum("hits").alias("hits"))
     )
-    assigned = assignments(updates, search).join(searches, search)
+    assigned = assignments(updates, _SEARCH).join(searches, _SEARCH)
     combinations = hit.select("searches").distinct().withColumn("search", F.explode("searches"))
     changes = merge_assignments(combinations.join(assigned, "search"), ["searches"])
     return join_summary(hit, changes, ["searches"], "left").selectExpr(
@@ -48,13 +44,12 @@ def update_together(documents: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def delete_together(documents: DataFrame, deletes: DataFrame) -> DataFrame:
-    """Remove every document that any of the bulk deletes matches."""
-    searches = stage(deletes.groupBy(*CRITERIA_KEY).agg(F.min("command_id").alias("command_id")))
+    """Apply deletes whose matches are all decided before anything is removed."""
     return (
-        match(documents.select(*DOCUMENT_KEY, "strings"), searches)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.min("command_id").alias("deleted_by"))
-        .withColumn("changes", F.lit(None).cast(OBJECT))
+        _hits(documents, _searches(deletes))
+        .groupBy("key")
+        .agg(F.min("search").alias("deleted_by"))
+        .select("key.*", "deleted_by", F.lit(None).cast(OBJECT).alias("changes"))
     )
 
 
@@ -92,3 +87,20 @@ def write_by_id(documents: DataFrame, writes: DataFrame) -> DataFrame:
     )
     changes = merge_assignments(assignments(aimed, per_copy), per_copy)
     return fates.join(changes, per_copy, "left").select(*DOCUMENT_KEY, "deleted_by", "changes")
+
+
+def _searches(writes: DataFrame) -> DataFrame:
+    """Merge writes with equal criteria into a ``search``, named after the first of them."""
+    first_command, commands = F.min("command_id").alias("search"), F.count("*").alias("hits")
+    return stage(writes.groupBy(*_SEARCH).agg(first_command, commands))
+
+
+def _hits(documents: DataFrame, searches: DataFrame) -> DataFrame:
+    """The ``key`` of each document that a search hits."""
+    key = F.struct(*DOCUMENT_KEY)
+    # Every match of a bulk write is a group of its own; those of a single write compete.
+    return (
+        match(documents.select(*DOCUMENT_KEY, "strings"), searches)
+        .groupBy("search", "hits", F.when(~F.col("single"), key))
+        .agg(F.min(key).alias("key"))
+    )

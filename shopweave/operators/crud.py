@@ -137,8 +137,10 @@ def _literal(value: Any, data_type: T.DataType) -> Column:
         return F.struct(*(_literal(value.get(f.name), f.dataType).alias(f.name) for f in data_type))
     if isinstance(data_type, T.ArrayType) and isinstance(value, list):
         return F.array(*(_literal(held, data_type.elementType) for held in value)).cast(data_type)
-    if value is None or not isinstance(data_type, T.AtomicType):
+    if value is None:
         return F.lit(None).cast(data_type)
+    if not isinstance(data_type, T.AtomicType):
+        raise TypeError(f"A field of type {data_type.simpleString()} cannot hold {value!r}")
     if isinstance(value, Mapping | list):
         value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
     text = to_text(_scalar(value), "boolean" if isinstance(value, bool) else "string")

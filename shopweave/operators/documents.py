@@ -52,6 +52,11 @@ _SUMMARIES = {
 }
 
 
+def is_schemaless(rows: DataFrame) -> bool:
+    """Whether a collection is held as JSON text or maps of cells, rather than as nested structs."""
+    return not {"document", "cells"}.isdisjoint(rows.columns)
+
+
 def as_documents(name: str, rows: DataFrame) -> DataFrame:
     """The documents of a collection held as JSON text, as maps of cells or as nested structs."""
     no_command = F.lit(None).cast("bigint")

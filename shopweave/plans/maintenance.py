@@ -1,4 +1,4 @@
-"""One-off changes, made with a single statement or command rather than from the log.
+"""Upkeep of the tables, each job amounting to a single INSERT, UPDATE or DELETE.
 
 Each job starts from the target's version of a table if there is one, and else from the source's.
 """
@@ -6,8 +6,6 @@ Each job starts from the target's version of a table if there is one, and else f
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,52 +16,11 @@ from shopweave.operators.deletes import delete_rows
 from shopweave.operators.frames import union_all, with_key_not_in
 from shopweave.operators.inserts import insert_rows
 from shopweave.operators.integrity import row_ids
-from shopweave.operators.nesting import nest_tables
 from shopweave.operators.sales import keyed
 from shopweave.operators.updates import touch_updated_at
-from shopweave.schema import COLLECTIONS
 from shopweave.sources.tables import Source, open_for_update
 
 
-def run_document_command(
-    spark: SparkSession,
-    source: Source,
-    collection: str,
-    action: str = "find",
-    criteria: dict[str, Any] | None = None,
-    payload: dict[str, Any] | list[dict[str, Any]] | None = None,
-    target: str | None = None,
-) -> DataFrame:
-    """Run one command, written as in the log, on a collection of nested rows.
-
-    A find returns its matches. A write stores the collection's next version and returns that.
-    """
-    store, tables = open_for_update(spark, source, target)
-    stored = collection in store
-    documents = store[collection] if stored else nest_tables(COLLECTIONS[collection], tables)
-    if criteria is None and not action.startswith("insert"):
-        raise ValueError(f"{action} needs criteria; {{}} matches every document")
-    match action:
-        case "find":
-            return crud.find(documents, criteria)
-        case "insertOne":
-            documents = crud.insert_one(documents, payload)
-        case "insertMany":
-            documents = reduce(crud.insert_one, payload, documents)
-        case "updateOne":
-            documents = crud.update_one(documents, criteria, payload["$set"])
-        case "updateMany":
-            documents = crud.update_many(documents, criteria, payload["$set"])
-        case "deleteOne":
-            documents = crud.delete_one(documents, criteria)
-        case "deleteMany":
-            documents = crud.delete_many(documents, criteria)
-        case _:
-            raise ValueError(f"Unknown action: {action}")
-    store.commit({collection: documents})
-    return store[collection]
-
-
 def bill_unbilled_orders(
     spark: SparkSession,
     source: Source,

@@ -8,8 +8,10 @@ from decimal import Decimal
 import pytest
 
 from shopweave.operators import crud
-from shopweave.plans.maintenance import run_document_command
+from shopweave.plans.migration import migrate_export
+from shopweave.plans.single_command import run_document_command
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.shops import export_file, write_shop
 
 
 @pytest.fixture
@@ -82,6 +84,11 @@ def test_writes_widen_the_schema_at_any_depth(orders):
     ]
 
 
+def test_a_value_that_a_nested_field_cannot_hold_is_refused(orders):
+    with pytest.raises(TypeError, match="cannot hold"):
+        crud.update_many(orders, {}, {"items": "none"})
+
+
 def test_typed_collections_take_typed_and_text_values(spark):
     schema = "id bigint, price decimal(10,2), updated_at timestamp_ntz"
     products = spark.createDataFrame([(1, Decimal(5), datetime(2025, 3, 9, 2, 30))], schema)
@@ -106,3 +113,21 @@ def test_insert_update_and_delete_return_a_stored_collection_to_its_start(spark,
     assert run("deleteMany", {"id": "78"}) == start
     with pytest.raises(ValueError, match="needs criteria"):
         run("deleteMany")
+
+
+def test_single_commands_work_on_a_migrated_export(spark, tmp_path):
+    files = [export_file(1, product=[{"id": "9", "brand": "x"}, {"id": "1", "brand": "x"}])]
+    source, target = write_shop(tmp_path / "shop", {"export_files": files}), str(tmp_path / "to")
+    migrate_export(spark, source, target=target)
+
+    def run(action, criteria=None, payload=None):
+        result = run_document_command(spark, source, "products", action, criteria, payload, target)
+        return [entry.document for entry in result.orderBy("origin", "doc_no").collect()]
+
+    assert run("find", {"id": "1"}) == ['{"id":"1","brand":"x"}']
+    run("insertOne", payload={"id": "0", "brand": "x", "created_at": []})
+    run("deleteOne", {"brand": "x"})
+    assert run("updateOne", {"brand": "x"}, {"$set": {"updated_at": []}}) == [
+        '{"id":"1","brand":"x","updated_at":[]}',
+        '{"id":"0","brand":"x","created_at":[]}',
+    ]
