@@ -211,7 +211,7 @@ class _Generator(random.Random):
         for embedding in collection.embeddings:
             rows = [self.spoil(self.cells(embedding.table), 0.3) for _ in range(self.randrange(3))]
             if embedding.into in ("subcategories", "addresses", "items"):
-                document[embedding.into] = rows
+                document[embedding.into] = [3, None, "{}"] * self.chance(0.15) + rows
             elif rows:
                 document[embedding.into] = rows[0]
         if self.chance(0.3):
