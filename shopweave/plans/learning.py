@@ -32,7 +32,9 @@ _HOURS_WITHOUT_HISTORY = 72.0
 _NEIGHBOUR_SMOOTHING = 10
 _TOKEN_SMOOTHING = 20
 _WEEKDAY_SMOOTHING = 2_000
-
+# A vote for a product is divided by its number of buyers to this power.
+_POPULARITY_DISCOUNT = 0.3
+# The weeks of history behind a forecast's level and behind its weekday pattern.
 _LEVEL_WEEKS = 12
 _PATTERN_WEEKS = 52
 
@@ -47,7 +49,8 @@ def recommend_products(
     """Suggest to each earlier buyer the products that buyers like them went on to buy.
 
     Each product owned votes for its nearest neighbours with the share of its buyers who also own
-    them. The best sellers compete with their share of all buyers, so every list is filled.
+    them. The best sellers compete with their share of all buyers, so every list is filled. Votes
+    for popular products are discounted, or everyone would be shown the same few.
     """
     history = sold_lines(open_tables(spark, source)).where(_before("order_date", cutoff))
     purchases = Baskets.of(history, "user_id", "product_id")
@@ -55,13 +58,19 @@ def recommend_products(
     buyers = stage(owned.groupBy("item").agg(F.count("*").alias("buyers")))
     users = owned.select("basket", "size").distinct()
 
-    vote = F.col("together") / (F.col("buyers") + _NEIGHBOUR_SMOOTHING)
-    nearest = top_partners(purchases, neighbours, at_least=2).join(buyers, "item")
-    votes = join_summary(owned, nearest.select("item", "other", vote.alias("vote")), ["item"])
+    discount = F.pow("buyers", -_POPULARITY_DISCOUNT)
+    vote = F.col("discount") * F.col("together") / (F.col("buyers") + _NEIGHBOUR_SMOOTHING)
+    nearest = (
+        top_partners(purchases, neighbours, at_least=2)
+        .join(buyers, "item")
+        .join(buyers.select(F.col("item").alias("other"), discount.alias("discount")), "other")
+        .select("item", "other", vote.alias("vote"))
+    )
+    votes = owned.join(stage(nearest), "item")
 
     # A user who owns n products finds enough new ones among the n + count best sellers.
     chart = number_rows(buyers.withColumn("lead", -F.col("buyers")), ["lead", "item"], "place")
-    popularity = F.col("buyers") / max(users.count(), 1)
+    popularity = discount * F.col("buyers") / max(users.count(), 1)
     chart = chart.select("place", F.col("item").alias("other"), popularity.alias("vote"))
     places = F.explode(F.sequence(F.lit(1), F.col("size") + count)).alias("place")
     fill = users.select("basket", places).join(chart, "place")
