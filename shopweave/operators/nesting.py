@@ -11,7 +11,12 @@ from pyspark.sql.types import ArrayType
 from shopweave.functions.expressions import constant
 from shopweave.functions.json_text import drop_fields, join_objects, to_compact_json
 from shopweave.functions.text_form import text_columns
-from shopweave.operators.embedding import embed_lookup, embed_many, embed_one
+from shopweave.operators.embedding import (
+    embed_lookup,
+    embed_many,
+    embed_one,
+    without_largest_orphans,
+)
 from shopweave.operators.frames import last_per_key
 from shopweave.schema import TABLES, Collection, Embed, Embedding
 from shopweave.sources.export import EXPORT_ORDER
@@ -147,10 +152,7 @@ def _nest(
     for embedding in collection.embeddings:
         embed, related = _EMBEDDERS[embedding.how], tables[embedding.table]
         if embedding.how is Embed.ALL:
-            # Orphans are dropped before they can be gathered; the same shuffle serves both steps.
-            parents = tables[collection.root].select("id").hint("merge").alias("parent")
-            is_child = F.col(embedding.key) == F.col("parent.id")
-            related = related.join(parents, is_child, "left_semi")
+            related = without_largest_orphans(related, tables[collection.root], "id", embedding.key)
         documents = embed(
             documents, related, "id", embedding.key, embedding.into, order_by, value(embedding)
         )

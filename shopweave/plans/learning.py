@@ -16,7 +16,7 @@ from shopweave.functions.clock import day_of, seconds_between
 from shopweave.functions.money import sum_money
 from shopweave.functions.text import loose_key
 from shopweave.operators.cooccurrence import Baskets, top_partners
-from shopweave.operators.frames import join_summary, spread, top_per_key, union_all
+from shopweave.operators.frames import spread, top_per_key, union_all
 from shopweave.operators.ordering import number_rows
 from shopweave.operators.sales import catalog, keyed, sales, sold_lines
 from shopweave.sources.scratch import new_folder, stage

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from shopweave.operators.embedding import embed_lookup, embed_many, embed_one
+from shopweave.operators.embedding import (
+    collect_pages,
+    embed_lookup,
+    embed_many,
+    embed_one,
+    without_largest_orphans,
+)
 from tests.support.compare import rows_of
 
 
@@ -37,3 +43,21 @@ def test_a_snapshot_replaces_the_foreign_key_with_the_last_row_it_names(parents,
     nested = embed_lookup(parents, children, "id", "favourite", "snapshot", ["_pos"])
     named = ("1", ("10", "orphan"))
     assert rows_of(nested.orderBy("id")) == [(None, None), named, named, ("2", None)]
+
+
+def test_pages_hold_all_children_in_order(children):
+    pages = collect_pages(children, "parent_id", ["_pos"], "page", page_size=2)
+    assert sorted(rows_of(pages)) == [
+        ("1", 1, [("10",), ("2",)]),
+        ("1", 2, [("1",)]),
+        ("orphan", 1, [("10",)]),
+    ]
+
+
+def test_a_crowd_of_orphans_goes_early_and_no_real_child_does(spark):
+    lines = spark.range(300).selectExpr(
+        "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN 1 ELSE id END AS fk"
+    )
+    kept = without_largest_orphans(lines, spark.range(100), "id", "fk")
+    assert kept.where("fk = -1").isEmpty()
+    assert kept.where("fk < 100").count() == lines.where("fk BETWEEN 0 AND 99").count()

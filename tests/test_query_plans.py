@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,11 +40,13 @@ def test_filters_and_column_choices_reach_the_scans(spark, sample, large_tables)
     assert "EqualNullSafe(brand,x)" in plan
 
 
-def test_order_documents_shuffle_each_child_table_once(spark, sample, large_tables):
+def test_order_documents_shuffle_each_child_table_once(spark, sample, large_tables, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
     plan = executed_plan(nest_tables(ORDERS, open_tables(spark, sample)))
-    shuffle_keys = sorted(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
-    # By id go the addresses, the orders, and the bare order ids that keep orphans out.
-    assert shuffle_keys == ["address_id"] * 2 + ["id"] * 3 + ["order_id"] * 4
+    shuffle_keys = Counter(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
+    # Besides the four child tables, two columns of bare keys are shuffled to find orphans.
+    assert shuffle_keys == {"address_id": 2, "id": 2, "order_id": 4 + 2}
+    assert re.search(r"Exchange .*\n.*partial_collect_list", plan)
 
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, large_tables):
