@@ -11,8 +11,9 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,12 +34,16 @@ _OPTION_TYPES = {
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of the ``plans`` and ``streaming`` modules that takes a source."""
-    modules = [
+    """The jobs of the ``plans`` and ``streaming`` modules."""
+    return jobs_in(
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function of these modules that takes a session and a source."""
     return {
         name: function
         for module in modules
@@ -70,9 +75,9 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     """Run the job that the arguments name, and save its result or show the first rows."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shopweave").setLevel(logging.INFO)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -19,16 +21,23 @@ PARQUET_OPTIONS = {"parquet.dictionary.page.size": 128 * 1024}
 
 _CONCURRENT_JOBS = 12
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_staged_in_scope: ContextVar[list[DataFrame]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder in ``spark.checkpoint.dir``.
+
+    Only a local session, whose executors are its own threads, may leave it unset. It then gets a
+    folder in its ``spark.local.dir``, which Spark clears when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shopweave-"))
+    context.setCheckpointDir(f"{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -44,17 +53,52 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute a frame once, into a scratch table that is removed when the application ends.
+    """Compute a frame once, into a scratch table.
 
     Besides cutting the lineage, a written table tells the planner its true size, so Spark
-    broadcasts it only while it is small, and later steps read only the columns they need.
+    broadcasts it only while it is small, and later steps read only the columns they need. The table
+    lasts until it is released, its ``scratch_scope`` ends, or the application does.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     file_system, location = hadoop_path(spark, folder)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[staged] = folder
+    _staged_in_scope.get([]).append(staged)
+    return staged
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the tables behind frames that ``stage`` returned. Other frames are left alone."""
+    for frame in frames:
+        if folder := _folder_of.pop(frame, None):
+            file_system, location = hadoop_path(frame.sparkSession, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release every table that is staged inside the block when the block ends.
+
+    The block is given a function that stages a result which is to outlive it.
+    """
+    outer, inner = _staged_in_scope.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        staged = rows if rows in inner else stage(rows)
+        inner.remove(staged)
+        outer.append(staged)
+        return staged
+
+    token = _staged_in_scope.set(inner)
+    try:
+        yield keep
+    finally:
+        _staged_in_scope.reset(token)
+        release(*inner)
 
 
 def concurrently(
@@ -63,7 +107,8 @@ def concurrently(
     """Submit an independent Spark action per item, so that small ones share the cluster."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in futures.items()}
 
