@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from shopweave.llm.words import WORD_PATTERN, chunk_slices
+from shopweave.llm.words import WORD_PATTERN, chunk_slices, return_free_memory
 from shopweave.operators.frames import top_per_key
 from shopweave.sources.scratch import scratch_scope
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def word_count(text: Column | str) -> Column:
@@ -52,9 +53,11 @@ def text_function(kernel: Callable[..., pa.Array], result: pa.DataType) -> Calla
     """A column function that hands ``kernel`` its arguments in chunks, sized by the first one."""
 
     def apply(*columns: pa.Array) -> pa.Array:
+        return_free_memory()
         parts = chunk_slices(columns[0])
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 
+    _prefer_small_batches(SparkSession.active())
     function = F.arrow_udf(apply, from_arrow_type(result))
     return lambda text, *others: function(text.cast("string"), *others)
 
@@ -80,6 +83,7 @@ def map_batches(
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_free_memory()
         for part in kernel(batches, *options):
             if isinstance(part, list):
                 yield pa.RecordBatch.from_pylist(part, schema=fields)
@@ -88,6 +92,7 @@ def map_batches(
                 nulls = {field.name: pa.nulls(length, field.type) for field in fields}
                 yield pa.record_batch(nulls | part, schema=fields)
 
+    _prefer_small_batches(rows.sparkSession)
     apply.__name__ = kernel.__name__
     return rows.mapInArrow(apply, from_arrow_schema(fields))
 
@@ -105,3 +110,12 @@ def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
             yield keep
     finally:
         spark.conf.set(_DROP_SHUFFLES, before)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Send texts to workers 7 MB at a time, unless the session has a limit of its own.
+
+    The setting stays, as it is read when a frame runs. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "7m")

@@ -34,7 +34,16 @@ def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of batches with a ``text`` column, in chunks of about ``size`` bytes."""
-    return (batch[part] for batch in batches for part in chunk_slices(batch["text"], size))
+    for batch in batches:
+        for part in chunk_slices(batch["text"], size):
+            yield batch[part]
+        return_free_memory()
+
+
+def return_free_memory() -> None:
+    """Hand freed memory back, as a worker lives on and would hold the peaks of all its tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def decoded(texts: pa.Array) -> list[str]:
