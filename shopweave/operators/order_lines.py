@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopweave.functions.json_text import string_fields
 from shopweave.functions.text_form import from_text
+from shopweave.operators.frames import evaluate_once
 from shopweave.schema import MONEY, PRICE, TIME
 
 # Values that must be strings to count are read as variants, which remember their JSON type.
@@ -13,7 +15,7 @@ ORDER_DOCUMENT = """
     id variant, user_id variant, order_date variant, total variant,
     shipping_address struct<city string>,
     payment struct<method string>,
-    items array<variant>
+    items array<string>
 """
 
 
@@ -22,11 +24,9 @@ def order_lines(orders: DataFrame) -> DataFrame:
 
     No document is dropped: one without items gives item number 0, and a bad value gives null.
     """
-
-    def in_item(name: str) -> Column:
-        return F.try_variant_get("item", f"$.{name}", "variant")
-
-    return orders.select("*", F.posexplode_outer("document.items").alias("pos", "item")).select(
+    items = orders.select("*", F.posexplode_outer("document.items").alias("pos", "item"))
+    cells = F.col("cells")
+    return evaluate_once(items, cells=string_fields(F.col("item"))).select(
         *orders.drop("document").columns,
         F.coalesce(F.col("pos") + 1, F.lit(0)).alias("item_no"),
         _typed(F.col("document.id"), "bigint").alias("order_id"),
@@ -35,9 +35,9 @@ def order_lines(orders: DataFrame) -> DataFrame:
         _typed(F.col("document.total"), MONEY).alias("total"),
         F.col("document.shipping_address.city").alias("city"),
         F.col("document.payment.method").alias("payment_method"),
-        _typed(in_item("product_id"), "bigint").alias("product_id"),
-        _typed(in_item("quantity"), "int").alias("quantity"),
-        _typed(in_item("unit_price"), PRICE).alias("unit_price"),
+        from_text(cells["product_id"], "bigint").alias("product_id"),
+        from_text(cells["quantity"], "int").alias("quantity"),
+        from_text(cells["unit_price"], PRICE).alias("unit_price"),
     )
 
 
