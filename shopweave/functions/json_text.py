@@ -7,6 +7,8 @@ from field name to text.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ _STRICT = {
 }
 # What lies between the quotes of a JSON string.
 STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# A character that Unicode reserves for internal use marks a number that travels as a string.
+_NUMBER_MARK = "\ufdd0"
 
 
 def parse_whole(text: Column, data_type: str) -> Column:
@@ -47,21 +51,40 @@ def to_compact_json(value: Column | str) -> Column:
 
 def array_elements(text: Column) -> Column:
     """Split a JSON array of objects into the compact text of each."""
-    return F.transform(F.from_json(text, "array<string>"), _unescape_surrogates)
+    elements = F.from_json(_quote_numbers(text), "array<string>")
+    return F.transform(elements, lambda element: _unquote_numbers(_unescape_surrogates(element)))
 
 
 def object_fields(text: Column) -> Column:
     """Open a JSON object as an ordered map from field name to the value's compact JSON."""
 
     def as_json(value: Column, marked: Column) -> Column:
-        return F.when(~marked.startswith('"'), _unescape_surrogates(value)).otherwise(_quote(value))
+        nested = F.when(~marked.startswith('"'), _unescape_surrogates(value))
+        return _unquote_numbers(nested.otherwise(_quote(value)))
+
+    def opened(quoted: Column) -> Column:
+        marked = F.map_values(_marked(quoted))
+        return let(
+            last_of_repeated_keys(F.from_json(quoted, OBJECT)),
+            lambda plain: F.map_from_arrays(
+                F.map_keys(plain), F.zip_with(F.map_values(plain), marked, as_json)
+            ),
+        )
+
+    return let(_quote_numbers(text), opened)
 
-    return let(
-        last_of_repeated_keys(F.from_json(text, OBJECT)),
-        lambda plain: F.map_from_arrays(
-            F.map_keys(plain), F.zip_with(F.map_values(plain), F.map_values(_marked(text)), as_json)
-        ),
-    )
+
+def read_fields(text: Column, schema: str) -> Column:
+    """Parse some fields of a JSON object. Those read as strings go through :func:`exact_field`."""
+    return F.from_json(_quote_numbers(text), schema)
+
+
+def exact_field(value: Column, text: Column, path: list[str]) -> Column:
+    """A ``value`` that was read at ``path``: a string unchanged, all else as its compact JSON."""
+    exact = reduce(lambda held, name: object_fields(held)[name], path, text)
+    repaired = let(exact, lambda held: F.when(~held.startswith('"'), held))
+    doubtful = value.contains(_NUMBER_MARK) | value.contains(r"\uD")
+    return F.coalesce(F.when(doubtful, repaired), value)
 
 
 def string_fields(text: Column) -> Column:
@@ -157,6 +180,16 @@ def _quote(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
+def _quote_numbers(text: Column) -> Column:
+    """Turn fractions into marked strings, as ``from_json`` would pass them through a double."""
+    before = rf'(?:"{STRING_CONTENT}"|[^"0-9-]++|-?[0-9]++(?![.eE]))*+'
+    return F.regexp_replace(text, rf"\G({before})(-?[0-9][0-9.eE+-]*+)", f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unquote_numbers(text: Column) -> Column:
+    return F.regexp_replace(text, f'"{_NUMBER_MARK}([0-9.eE+-]+)"', "$1")
+
+
 def _marked(text: Column) -> Column:
     """Parse an object after starting each string with a quote, as no other value can start."""
     marked = F.regexp_replace(text, f'"({STRING_CONTENT}")', r'"\\"$1')

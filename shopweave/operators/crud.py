@@ -15,12 +15,13 @@ from decimal import Decimal
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopweave.functions.clock import clock_reading
 from shopweave.functions.text_form import from_text, to_text
+from shopweave.schema import ConstraintViolation
 from shopweave.sources.scratch import stage
 
 Fields = Mapping[str, Any]
@@ -144,4 +145,9 @@ def _literal(value: Any, data_type: T.DataType) -> Column:
     if isinstance(value, Mapping | list):
         value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
     text = to_text(_scalar(value), "boolean" if isinstance(value, bool) else "string")
-    return from_text(text, data_type.simpleString())
+    typed = from_text(text, data_type.simpleString())
+    no_time = value == "[]" and isinstance(data_type, T.TimestampNTZType)
+    if not isinstance(data_type, T.StringType) and not no_time:
+        if SparkSession.active().range(1, numPartitions=1).where(typed.isNotNull()).isEmpty():
+            raise ConstraintViolation(f"{value!r} is not a valid {data_type.simpleString()}")
+    return typed

@@ -23,10 +23,11 @@ from pyspark.sql.types import StringType
 
 from shopweave.functions.expressions import constant, let
 from shopweave.functions.json_text import (
-    OBJECT,
     array_elements,
     drop_fields,
+    exact_field,
     object_fields,
+    read_fields,
     render_object,
     set_fields,
     string_fields,
@@ -120,7 +121,7 @@ def document_writes(commands: DataFrame) -> DataFrame:
     writes = evaluate_once(
         usable(commands.where(action.isin(*DOCUMENT_UPDATES, *DOCUMENT_DELETES))),
         terms=criteria_terms(F.col("criteria")),
-        assigned=F.when(action.isin(*DOCUMENT_UPDATES), F.from_json("payload", OBJECT)["$set"]),
+        assigned=F.when(action.isin(*DOCUMENT_UPDATES), object_fields(F.col("payload"))["$set"]),
     )
     return writes.dropna(subset="terms").select(
         F.col("target").alias("collection"),
@@ -206,6 +207,12 @@ def show_fields(documents: DataFrame, names: Sequence[str]) -> DataFrame:
     A string is unchanged, a null or absent field is null, and anything else is its compact JSON.
     """
     read = [_SUMMARIES.get(name, (f"{name} string", f"_fields.{name}")) for name in names]
-    fields = F.from_json("document", ", ".join(declared for declared, _ in read))
-    shown = {name: F.expr(value) for name, (_, value) in zip(names, read)}
+    document = F.col("document")
+    fields = read_fields(document, ", ".join(declared for declared, _ in read))
+    shown = {
+        name: exact_field(F.expr(value), document, value.split(".")[1:])
+        if value.startswith("_fields")
+        else F.expr(value)
+        for name, (_, value) in zip(names, read)
+    }
     return evaluate_once(documents, _fields=fields).withColumns(shown).drop("document", "_fields")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,30 +60,17 @@ def run_document_command(
         rows = store[collection]
     else:
         rows = nest_tables(COLLECTIONS[collection], open_tables(spark, source))
-    if is_schemaless(rows):
-        result = _on_documents(as_documents(collection, rows), action, command)
-        result = result.select(*DOCUMENT_KEY, "document")
-    else:
-        result = _on_nested_rows(rows, action, criteria, payload)
+    if action == "find" and not is_schemaless(rows):
+        # On nested rows the criteria reach the scan.
+        rows = crud.find(rows, criteria)
+    documents = _on_documents(as_documents(collection, rows), action, command)
+    result = documents.select(*DOCUMENT_KEY, "document")
     if action == "find":
         return result
     store.commit({collection: result})
     return store[collection]
 
 
-def _on_nested_rows(rows: DataFrame, action: str, criteria: Any, payload: Any) -> DataFrame:
-    operations = {
-        "find": lambda: crud.find(rows, criteria),
-        "insertOne": lambda: crud.insert_one(rows, payload),
-        "insertMany": lambda: reduce(crud.insert_one, payload, rows),
-        "updateOne": lambda: crud.update_one(rows, criteria, payload["$set"]),
-        "updateMany": lambda: crud.update_many(rows, criteria, payload["$set"]),
-        "deleteOne": lambda: crud.delete_one(rows, criteria),
-        "deleteMany": lambda: crud.delete_many(rows, criteria),
-    }
-    return operations[action]()
-
-
 def _on_documents(documents: DataFrame, action: str, command: DataFrame) -> DataFrame:
     if action == "find":
         search = command.select(F.col("target"), criteria_terms(F.col("criteria")))

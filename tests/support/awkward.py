@@ -202,7 +202,7 @@ class _Generator(random.Random):
         return [export_file(3 * number, body) for number, body in enumerate(bodies, 1)]
 
     def loose_value(self):
-        nested = {"z": self.choice(WORDS[:8]), "a": [1, None, {"b": "é"}], "status": "ODD"}
+        nested = {"z": self.choice(WORDS), "a": [1, 12345678.9, None, {"b": "é"}], "status": "ODD"}
         return self.choice([*WORDS, None, [], 7, False, nested, [nested, {"k": None}]])
 
     def document(self, name: str) -> dict:

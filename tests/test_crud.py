@@ -10,6 +10,7 @@ import pytest
 from shopweave.operators import crud
 from shopweave.plans.migration import migrate_export
 from shopweave.plans.single_command import run_document_command
+from shopweave.schema import ConstraintViolation
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.shops import export_file, write_shop
 
@@ -96,6 +97,8 @@ def test_typed_collections_take_typed_and_text_values(spark):
     criteria = {"id": 1, "updated_at": datetime(2025, 3, 9, 2, 30)}
     updated = crud.update_one(products, criteria, {"price": "4.50", "updated_at": []})
     assert rows_of(updated) == [(1, Decimal("4.50"), None)]
+    with pytest.raises(ConstraintViolation, match="12,50"):
+        crud.update_many(products, {}, {"price": "12,50"})
 
 
 def test_insert_update_and_delete_return_a_stored_collection_to_its_start(spark, awkward, tmp_path):
@@ -103,12 +106,13 @@ def test_insert_update_and_delete_return_a_stored_collection_to_its_start(spark,
         result = run_document_command(
             spark, awkward, "categories", action, criteria, payload, str(tmp_path)
         )
-        return rows_of(result.orderBy("id"))
+        return rows_of(result.orderBy("doc_no").select("document"))
 
     start = run("find", {})
     run("insertMany", payload=[{"id": "77", "name": "Old", "subcategories": []}, {"id": "78"}])
-    run("updateOne", {"id": "77"}, {"$set": {"name": "New"}})
-    assert run("find", {"name": "New"}) == [("77", "New", None, None, None, [])]
+    run("updateOne", {"id": "77"}, {"$set": {"name": "New", "id": "5", "rank": 3}})
+    renamed = '{"id":"77","name":"New","subcategories":[],"rank":3}'
+    assert run("find", {"name": "New"}) == [(renamed,)]
     run("deleteOne", {"id": "77"})
     assert run("deleteMany", {"id": "78"}) == start
     with pytest.raises(ValueError, match="needs criteria"):
