@@ -7,6 +7,8 @@ again, after a stop or with a longer log, applies no statement twice.
 
 from __future__ import annotations
 
+from collections import ChainMap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from shopweave.sources.commands import (
     receipts,
     usable,
 )
+from shopweave.sources.runs import next_run
 from shopweave.sources.scratch import stage
 from shopweave.sources.store import Append, Store
 from shopweave.sources.tables import Source, open_for_update, open_tables
@@ -67,22 +70,25 @@ def apply_update_statements(
 ) -> DataFrame:
     """Apply UPDATE statements to users, products and orders, and list every row afterwards.
 
-    ``changes`` counts this run's statements that changed the row; only those move ``updated_at``.
+    ``changes`` counts the statements that changed the row; only those move ``updated_at``.
     A statement that sets an invalid cell or a column it may not goes to ``rejected_statements``.
     """
-    store, tables = open_for_update(spark, source, target)
-    commands = pending_commands(tables["command_log"], store, ["UPDATE"], UPDATABLE_TABLES)
-    statements = stage(judge_updates(update_statements(commands)))
+    store, latest = open_for_update(spark, source, target)
+    run = next_run(latest["command_log"], store, ["UPDATE"], UPDATABLE_TABLES)
+    tables = ChainMap(run.stored, open_tables(spark, source))
+    statements = stage(judge_updates(update_statements(run.commands)))
     net = stage(net_changes(tables, UPDATABLE_TABLES, statements.where(F.isnull("reason"))))
     updated = {name: updated_table(tables[name], TABLES[name], net) for name in UPDATABLE_TABLES}
     rejected = statements.selectExpr("command_id", "table_name AS target", "reason").dropna()
-    store.commit({**updated, "rejected_statements": Append(rejected), **receipts(commands)})
+    counts = Append(net.drop("final"))
+    run.commit({**updated, "rejected_statements": Append(rejected), "row_changes": counts})
+    changes = store["row_changes"].groupBy("table_name", "id").agg(F.expr("sum(changes) changes"))
 
     def listed(name: str) -> DataFrame:
         stored = to_compact_json(F.struct(*text_columns(TABLES[name]))).alias("stored")
         return store[name].select(F.lit(name).alias("table_name"), "id", "updated_at", stored)
 
-    rows = union_all(map(listed, UPDATABLE_TABLES)).join(net, ["table_name", "id"], "left")
+    rows = union_all(map(listed, UPDATABLE_TABLES)).join(changes, ["table_name", "id"], "left")
     return rows.select("table_name", "id", "changes", "updated_at", "stored").fillna({"changes": 0})
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from shopweave.functions.text_form import from_text
 from shopweave.operators.frames import evaluate_once, spread
 from shopweave.schema import COLLECTIONS, TABLES
 from shopweave.sources.scratch import stage
-from shopweave.sources.store import Append, Store
+from shopweave.sources.store import Append
 
 STATEMENTS = ("INSERT", "UPDATE", "DELETE")
 DOCUMENT_INSERTS = ("insertOne", "insertMany")
@@ -51,7 +51,7 @@ def named_row_id() -> Column:
 
 def pending_commands(
     log: DataFrame,
-    store: Store,
+    store: Mapping[str, DataFrame],
     actions: Iterable[str] | None = None,
     targets: Iterable[str] | None = None,
 ) -> DataFrame:
@@ -79,7 +79,7 @@ def _select(
     return log
 
 
-def _unseen(commands: DataFrame, store: Store) -> DataFrame:
+def _unseen(commands: DataFrame, store: Mapping[str, DataFrame]) -> DataFrame:
     """The commands that no earlier commit to the store has dealt with."""
     if "seen_commands" not in store:
         return commands

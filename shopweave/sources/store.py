@@ -12,6 +12,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass
 from typing import Any
 
@@ -49,12 +50,17 @@ Entry = dict[str, Any]
 
 
 class Store(Mapping[str, DataFrame]):
-    """The current version of the tables under ``root``, by name."""
+    """The current version of the tables under ``root``, by name.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    A new store can name the ``source`` folder that holds the tables it does not have itself.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, source: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "store")
         self._manifest = self._read_manifest()
+        if source and not self.version and source.rstrip("/") != self.root:
+            self._manifest["progress"]["source"] = source
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(self._manifest["tables"][name])
@@ -78,6 +84,12 @@ class Store(Mapping[str, DataFrame]):
         """What earlier commits recorded about the input they cover."""
         return self._manifest["progress"]
 
+    def previous(self) -> Store:
+        """The store as it was before its last commit, for reading."""
+        earlier = copy(self)
+        earlier._manifest = self._read_manifest(self.version - 1)
+        return earlier
+
     def folders(self, name: str) -> list[str]:
         """The folders that hold a table's current files."""
         return [f"{self.root}/{folder}" for folder in self._manifest["tables"][name]["folders"]]
@@ -157,11 +169,11 @@ class Store(Mapping[str, DataFrame]):
     def _stamp(self, rows: DataFrame, present: bool) -> DataFrame:
         return rows.withColumns({"_version": F.lit(self.version + 1), "_present": F.lit(present)})
 
-    def _read_manifest(self) -> dict[str, Any]:
+    def _read_manifest(self, latest: int | None = None) -> dict[str, Any]:
         file_system, folder = hadoop_path(self.spark, f"{self.root}/_versions")
         # Versions are numbered from 1 without gaps, so the latest is at most the number of files.
         files = len(file_system.listStatus(folder)) if file_system.exists(folder) else 0
-        for version in range(files, 0, -1):
+        for version in range(files if latest is None else latest, 0, -1):
             _, location = hadoop_path(self.spark, self._manifest_path(version))
             if file_system.exists(location):
                 stream = file_system.open(location)

@@ -49,14 +49,17 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     """Open a data folder or the store that another job wrote; DataFrames by name pass through."""
     if isinstance(source, Mapping):
         return source
-    return Store(spark, source) or DataFolder(spark, source)
+    store = Store(spark, source)
+    if "source" in store.progress:
+        return ChainMap(store, open_tables(spark, store.progress["source"]))
+    return store or DataFolder(spark, source)
 
 
 def open_for_update(
     spark: SparkSession, source: Source, target: str | None
 ) -> tuple[Store, Tables]:
     """The target store, and the latest tables: the target's if it has them, else the source's."""
-    store = Store(spark, target)
+    store = Store(spark, target, source if isinstance(source, str) else None)
     return store, ChainMap(store, open_tables(spark, source))
 
 
