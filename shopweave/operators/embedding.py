@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from shopweave.operators.frames import join_summary
 from shopweave.operators.ordering import ordered_groups
 
-# The largest groups of orphans, up to this many, are dropped before children are gathered.
-_ORPHAN_GROUPS = 16
-
 
 def collect_ordered(
     rows: DataFrame, key: str, order_by: Sequence[str], into: str, value: Column | None = None
@@ -58,18 +55,6 @@ def collect_pages(
     return pages.select("_page.*", into)
 
 
-def without_largest_orphans(child: DataFrame, parent: DataFrame, key: str, fk: str) -> DataFrame:
-    """Drop the commonest dangling keys, so that a placeholder such as 0 is never gathered.
-
-    This takes a pass over the keys alone, where a semi join would shuffle whole rows. All other
-    orphans drop out when the children are joined to their parents.
-    """
-    counts = child.where(F.isnotnull(fk)).groupBy(fk).count()
-    dangling = counts.join(parent.select(F.col(key).alias(fk)), fk, "left_anti")
-    largest = dangling.orderBy(F.desc("count"), fk).limit(_ORPHAN_GROUPS)
-    return child.where(~F.array_contains(largest.agg(F.collect_list(fk)).scalar(), F.col(fk)))
-
-
 def embed_many(
     parent: DataFrame,
     child: DataFrame,
@@ -78,8 +63,15 @@ def embed_many(
     into: str,
     order_by: Sequence[str],
     value: Column | None = None,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each parent's children as an array, empty if it has none. Orphans are dropped."""
+    """Add each parent's children as an array, empty if it has none.
+
+    Orphans are dropped before anything is gathered, by a join whose shuffle the gathering reuses.
+    ``keys`` may name a cheaper frame that has the parents' keys.
+    """
+    parents = (parent if keys is None else keys).select(F.col(key).alias(fk))
+    child = child.join(parents.hint("merge"), fk, "left_semi")
     children = collect_ordered(child, fk, order_by, into, value).withColumnRenamed(fk, key)
     joined = parent.join(children.hint("merge"), key, "left")
     return joined.select(*parent.columns, F.coalesce(into, F.array()).alias(into))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,7 @@ from pyspark.sql.types import ArrayType
 from shopweave.functions.expressions import constant
 from shopweave.functions.json_text import drop_fields, join_objects, to_compact_json
 from shopweave.functions.text_form import text_columns
-from shopweave.operators.embedding import (
-    embed_lookup,
-    embed_many,
-    embed_one,
-    without_largest_orphans,
-)
+from shopweave.operators.embedding import embed_lookup, embed_many, embed_one
 from shopweave.operators.frames import last_per_key
 from shopweave.schema import TABLES, Collection, Embed, Embedding
 from shopweave.sources.export import EXPORT_ORDER
@@ -152,7 +148,7 @@ def _nest(
     for embedding in collection.embeddings:
         embed, related = _EMBEDDERS[embedding.how], tables[embedding.table]
         if embedding.how is Embed.ALL:
-            related = without_largest_orphans(related, tables[collection.root], "id", embedding.key)
+            embed = partial(embed, keys=tables[collection.root])
         documents = embed(
             documents, related, "id", embedding.key, embedding.into, order_by, value(embedding)
         )

@@ -62,7 +62,9 @@ def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     # The scan skips empty files, so the numbers come from the listing that Spark made for it.
     listing = enumerate(sorted(texts.inputFiles()), 1)
     numbers = spark.createDataFrame(listing, "file_id bigint, file_name string")
-    files = numbers.join(bodies, "file_name", "left").fillna({"body": ""})
+    # The numbers are no larger than that listing, and go to the bodies, which are never shuffled.
+    empty = numbers.join(bodies.select("file_name"), "file_name", "left_anti")
+    files = union_all([bodies.join(F.broadcast(numbers), "file_name"), empty]).fillna({"body": ""})
     return files.select("file_id", "file_name", "received_at", "body")
 
 

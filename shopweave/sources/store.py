@@ -140,6 +140,8 @@ class Store(Mapping[str, DataFrame]):
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.options(ignoreNullFields=False, **PARQUET_OPTIONS)
         writer.save(f"{self.root}/{folder}", file_format)
+        if file_format == "text":
+            _name_as_json(self.spark, f"{self.root}/{folder}")
         return {
             "format": file_format,
             "schema": rows.schema.jsonValue(),
@@ -200,6 +202,14 @@ class Store(Mapping[str, DataFrame]):
         return f"{self.root}/_versions/{version:010d}.json"
 
 
+def _name_as_json(spark: SparkSession, folder: str) -> None:
+    """Text tables hold rendered JSON lines, which other tools find by their ending."""
+    file_system, pattern = hadoop_path(spark, f"{folder}/part-*.txt")
+    for status in file_system.globStatus(pattern):
+        renamed = status.getPath().toString().removesuffix("txt") + "json"
+        file_system.rename(status.getPath(), hadoop_path(spark, renamed)[1])
+
+
 def _overlay(base: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Apply upserts to base rows, which need no shuffle while the upserts are few."""
     key = F.struct(*keys)

@@ -3,14 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopweave.operators.embedding import (
-    collect_pages,
-    embed_lookup,
-    embed_many,
-    embed_one,
-    without_largest_orphans,
-)
+from shopweave.operators.embedding import collect_pages, embed_lookup, embed_many, embed_one
 from tests.support.compare import rows_of
 
 
@@ -54,10 +49,8 @@ def test_pages_hold_all_children_in_order(children):
     ]
 
 
-def test_a_crowd_of_orphans_goes_early_and_no_real_child_does(spark):
-    lines = spark.range(300).selectExpr(
-        "CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN 1 ELSE id END AS fk"
-    )
-    kept = without_largest_orphans(lines, spark.range(100), "id", "fk")
-    assert kept.where("fk = -1").isEmpty()
-    assert kept.where("fk < 100").count() == lines.where("fk BETWEEN 0 AND 99").count()
+def test_no_orphan_is_gathered_however_many_keys_dangle(spark):
+    lines = spark.range(1100).selectExpr("id", "id % 110 AS fk")
+    value = F.expr("if(fk < 10, id, raise_error('an orphan was gathered'))")
+    nested = embed_many(spark.range(10), lines, "id", "fk", "lines", ["id"], value)
+    assert [len(own) for _, own in rows_of(nested)] == [10] * 10

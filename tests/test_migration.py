@@ -22,7 +22,7 @@ from tests.support.shops import command, export_file, read_shop, row, write_shop
 
 
 def json_lines(store: Store, name: str) -> list[str]:
-    files = Path(store.folders(name)[0]).glob("part-*")
+    files = Path(store.folders(name)[0]).glob("part-*.json")
     return sorted(line for path in files for line in path.read_text("utf-8").split("\n") if line)
 
 
@@ -53,7 +53,8 @@ def test_every_export_file_is_accounted_for_in_name_order(spark, tmp_path):
     )
 
 
-def test_a_second_migration_replaces_only_the_collections_it_has(spark, tmp_path):
+def test_a_second_migration_replaces_only_the_collections_it_has(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "shopweave")
     json_folder, target = str(tmp_path / "json"), str(tmp_path / "target")
     first = [export_file(1, users=[{"id": "1"}, {"id": "2"}], product=[{"id": "5"}])]
     second = [export_file(1, users=[{"id": "3", "name": None}]), export_file(2, "[")]
@@ -69,6 +70,7 @@ def test_a_second_migration_replaces_only_the_collections_it_has(spark, tmp_path
         "products": ['{"id":"5"}'],
     }
     assert store.counts(store) == {"users": 1, "products": 1, "unreadable_files": 1}
+    assert str({"categories": 0, "users": 2, "orders": 0, "products": 1}) in caplog.text
 
 
 def test_commands_apply_to_migrated_documents_in_export_order(spark, tmp_path):
@@ -139,3 +141,24 @@ def test_nulls_long_texts_and_repeated_ids_are_violations(spark, tmp_path):
             ("category", "primary_key", 2, None),
         ],
     )
+
+
+def test_each_kind_of_damage_moves_its_own_count(spark, tmp_path):
+    # The damage is made up for this test.
+    source = write_shop(tmp_path / "shop", {name: [row(name, 1)] for name in TABLES})
+    documents = starting_collections(read_shop(source))
+    documents = json.loads(json.dumps({name: list(each) for name, each in documents.items()}))
+    documents["products"] *= 2
+    documents["users"][0]["name"] = "changed"
+    documents["orders"][0]["items"] = []
+    documents["orders"][0]["shipping_address"]["city"] = "elsewhere"
+    folders = Store(spark, str(tmp_path / "json"))
+    texts = {name: [(compact(one),) for one in each] for name, each in documents.items()}
+    folders.commit({name: spark.createDataFrame(rows) for name, rows in texts.items()}, "text")
+    found = rows_of(migration.verify_migration(spark, source, folders.root))
+    assert {name: counts for name, *counts in found if counts != [1, 0, 0, 0]} == {
+        "product": [1, 0, 0, 1],
+        "users": [0, 1, 0, 0],
+        "order_item": [0, 0, 1, 0],
+        "address": [0, 1, 0, 0],
+    }

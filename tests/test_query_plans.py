@@ -44,9 +44,9 @@ def test_order_documents_shuffle_each_child_table_once(spark, sample, large_tabl
     settings({"spark.sql.adaptive.enabled": "false"})
     plan = executed_plan(nest_tables(ORDERS, open_tables(spark, sample)))
     shuffle_keys = Counter(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
-    # Besides the four child tables, two columns of bare keys are shuffled to find orphans.
-    assert shuffle_keys == {"address_id": 2, "id": 2, "order_id": 4 + 2}
-    assert re.search(r"Exchange .*\n.*partial_collect_list", plan)
+    # Besides the four child tables, the bare ids of the orders are shuffled to find orphans.
+    assert shuffle_keys == {"address_id": 2, "id": 2, "order_id": 4 + 1}
+    assert re.search(r"partial_collect_list.*\n(.*Project.*\n)?.*LeftSemi", plan)
 
 
 def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark, large_tables):
