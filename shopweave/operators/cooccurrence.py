@@ -8,14 +8,14 @@ A *wide* one is never expanded item by item: items that lie in exactly the same
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.operators.frames import join_summary, top_per_key, union_all
-from shopweave.sources.scratch import stage
+from shopweave.sources.scratch import release, stage
 
 WIDE_BASKET = 1_000
 
@@ -50,11 +50,6 @@ class Baskets:
         )
         return cls(members, None if wide_members.isEmpty() else wide_members, narrow_pairs)
 
-    def staged(self) -> Baskets:
-        """Compute the narrow counts once, laid out so that sums per ``item`` barely shuffle."""
-        pairs = self.narrow_pairs.hint("rebalance", "item").sortWithinPartitions("item")
-        return replace(self, narrow_pairs=stage(pairs))
-
 
 def top_partners(baskets: Baskets, count: int, at_least: int = 1) -> DataFrame:
     """Each ``item``'s best ``other`` items by baskets ``together``, with their ``rank``."""
@@ -105,12 +100,11 @@ def partner_counts(baskets: Baskets) -> DataFrame:
 def page_rank(baskets: Baskets, items: DataFrame, passes: int, damping: float) -> DataFrame:
     """The PageRank ``score`` of every ``item``, two items being tied by the baskets they share.
 
-    An item passes on a ``share`` of its score per tie. A wide basket pools its items' shares, and
-    each takes out the pool less what it put in.
+    An item passes on a ``share`` of its score per tie. Every basket pools its items' shares, and
+    each takes out the pool less what it put in, so a pass is linear and touches no pair.
     """
-    ties = stage(
-        baskets.members.where("size > 1").groupBy("item").agg(F.expr("sum(size - 1) AS ties"))
-    )
+    members = baskets.members.where("size > 1")
+    ties = stage(members.groupBy("item").agg(F.expr("sum(size - 1) AS ties")))
     total = max(items.count(), 1)
     isolated = total - ties.count()
 
@@ -118,20 +112,15 @@ def page_rank(baskets: Baskets, items: DataFrame, passes: int, damping: float) -
     base = 1 / total
     scores = ties.withColumn("score", F.lit(base))
     for _ in range(passes):
-        shares = scores.selectExpr("item AS other", "score / ties AS share")
-        flows = baskets.narrow_pairs.join(shares, "other")
-        flows = flows.selectExpr("item", "together * share AS flow")
-        if baskets.wide_members is not None:
-            poured = baskets.wide_members.join(shares, F.col("item") == F.col("other"))
-            pools = poured.groupBy("basket").agg(F.sum("share").alias("pool"))
-            flows = flows.union(
-                join_summary(poured, pools, ["basket"]).selectExpr("item", "pool - share")
-            )
+        poured = members.join(scores.selectExpr("item", "score / ties AS share"), "item")
+        pools = poured.groupBy("basket").agg(F.sum("share").alias("pool"))
+        flows = join_summary(poured, pools, ["basket"]).selectExpr("item", "pool - share AS flow")
 
         base = (1 - damping + damping * isolated * base) / total
         score = (base + damping * F.sum("flow")).alias("score")
         received = union_all([flows, ties]).groupBy("item")
-        scores = stage(received.agg(F.max("ties").alias("ties"), score))
+        earlier, scores = scores, stage(received.agg(F.max("ties").alias("ties"), score))
+        release(earlier)
     return items.join(scores.drop("ties"), "item", "left").fillna({"score": base})
 
 

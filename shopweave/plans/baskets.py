@@ -63,7 +63,7 @@ def product_copurchase_rank(
     lines = sold_lines(tables).join(
         keyed(tables["product"], "product_id"), "product_id", "left_semi"
     )
-    baskets = Baskets.of(lines, "order_id", "product_id").staged()
+    baskets = Baskets.of(lines, "order_id", "product_id")
     return (
         page_rank(baskets, keyed(tables["product"], "item"), passes, damping)
         .join(partner_counts(baskets), "item", "left")

@@ -34,9 +34,9 @@ _TOKEN_SMOOTHING = 20
 _WEEKDAY_SMOOTHING = 2_000
 # A vote for a product is divided by its number of buyers to this power.
 _POPULARITY_DISCOUNT = 0.3
-# The weeks of history behind a forecast's level and behind its weekday pattern.
-_LEVEL_WEEKS = 12
-_PATTERN_WEEKS = 52
+# The age in weeks at which a day counts half, for a forecast's level and for its weekday pattern.
+_LEVEL_HALF_LIFE = 4
+_PATTERN_HALF_LIFE = 52
 
 
 def recommend_products(
@@ -198,13 +198,15 @@ def forecast_category_demand(
     """Forecast each category's daily units from the cutoff on, beside what it really sold.
 
     The forecast is the category's recent weekly level, spread over the week by its own weekday
-    pattern. A category with few sales borrows the pattern of the whole shop.
+    pattern. A category with few sales borrows the pattern of the whole shop. Every earlier day
+    counts, the less the older it is.
     """
     tables = open_tables(spark, source)
-    start, end = cutoff - timedelta(weeks=_PATTERN_WEEKS), cutoff + timedelta(days=days)
+    first_sale = sales(tables).agg(F.min(day_of("order_date"))).first()[0] or cutoff
+    start, end = min(first_sale, cutoff - timedelta(weeks=1)), cutoff + timedelta(days=days)
     sold = (
         sold_lines(tables)
-        .where(~_before("order_date", start) & _before("order_date", end))
+        .where(_before("order_date", end))
         .join(catalog(tables), "product_id")
         .groupBy("category_id", day_of("order_date").alias("sale_date"))
         .agg(F.sum("quantity").alias("actual_units"))
@@ -213,16 +215,20 @@ def forecast_category_demand(
     calendar = keyed(tables["category"], "category_id").withColumn("sale_date", dates)
     daily = stage(calendar.join(sold, ["category_id", "sale_date"], "left").fillna(0))
 
-    def units(weeks: int) -> Column:
-        learned = F.datediff(F.lit(cutoff), "sale_date").between(1, 7 * weeks)
-        return F.sum(F.when(learned, F.greatest("actual_units", F.lit(0))).otherwise(0))
+    def weight(half_life: int) -> Column:
+        weeks = F.floor((F.datediff(F.lit(cutoff), "sale_date") - 1) / 7)
+        return F.when(weeks >= 0, F.pow(0.5, weeks / half_life)).otherwise(0)
+
+    def units(half_life: int) -> Column:
+        return F.sum(weight(half_life) * F.greatest("actual_units", F.lit(0)))
 
     # These windows run over days and categories, however many sales there are.
-    weekday, pattern, per = F.dayofweek("sale_date"), units(_PATTERN_WEEKS), Window.partitionBy
+    weekday, pattern, per = F.dayofweek("sale_date"), units(_PATTERN_HALF_LIFE), Window.partitionBy
     shop_share = (pattern.over(per(weekday)) + 1) / (daily.agg(pattern).scalar() + 7)
     on_weekday = pattern.over(per("category_id", weekday)) + _WEEKDAY_SMOOTHING * shop_share
     share = on_weekday / (pattern.over(per("category_id")) + _WEEKDAY_SMOOTHING)
-    weekly_level = units(_LEVEL_WEEKS).over(per("category_id")) / _LEVEL_WEEKS
+    weeks_counted = F.sum(weight(_LEVEL_HALF_LIFE)).over(per("category_id")) / 7
+    weekly_level = units(_LEVEL_HALF_LIFE).over(per("category_id")) / weeks_counted
     forecast = daily.withColumn("forecast_units", weekly_level * share)
     return forecast.where(F.col("sale_date") >= cutoff)
 

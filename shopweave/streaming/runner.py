@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from shopweave.operators.frames import with_key_in
+from shopweave.sources.scratch import scratch_scope
 from shopweave.sources.store import Change, Store
 
 BatchHandler = Callable[[DataFrame], Mapping[str, Change]]
@@ -19,6 +20,7 @@ def catch_up(stream: DataFrame, store: Store, handle: BatchHandler) -> None:
     is committed together with its changes, so the second delivery is recognized.
     """
 
+    @scratch_scope()
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.progress.get("batch_id", -1):
             store.commit(handle(batch), progress={"batch_id": batch_id})
