@@ -11,7 +11,8 @@ The index follows Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity
 4. A set's overlap with a group's union bounds its overlap with each member. Only if the bound
    reaches the threshold is the group opened, and the true overlaps are counted.
 
-Poor groups cost time but never a link.
+Poor groups cost time but never a link. What is joined to the texts or the tokens grows with the
+corpus, so it is merged in at every size and never broadcast.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
     texts = one_row_per_id(id_and_text(docs).dropna(subset="doc_id"))
     with workspace(docs.sparkSession) as keep:
         private = stage(count_private_shingles(texts, shingle_words))
-        counted = texts.join(private, "doc_id", "left")
+        counted = texts.join(private.hint("merge"), "doc_id", "left")
         sets = stage(map_batches(counted, _sets, _SETS, shingle_words, least))
         distinct = (
             sets.dropna(subset="digest")
@@ -100,7 +101,7 @@ def drop_near_duplicates(
     """
     docs = one_row_per_id(docs)
     copies = jaccard_join(docs, threshold, shingle_words).where("doc_id != component_id")
-    return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
+    return docs.join(copies.hint("merge"), docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int, least: Fraction) -> Iterator[dict]:
@@ -133,7 +134,7 @@ def _by_anchor(sets: DataFrame, least: Fraction) -> DataFrame:
     typical = F.shiftright(F.expr("shared[int(size(shared) / 2)]"), SHINGLE_BITS)
     anchors = F.filter("shared", lambda token: F.shiftright(token, SHINGLE_BITS) == typical)
     return (
-        join_summary(postings, classes, ["token"])
+        join_summary(postings, classes.hint("merge"), ["token"])
         .groupBy("doc_id", "size", "copies")
         .agg(F.sort_array(F.collect_list(ranked)).alias("shared"))
         .where(_reaches(F.size("shared").cast("bigint"), F.col("size"), least))
