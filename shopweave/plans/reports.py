@@ -146,20 +146,15 @@ def staff_directory(
     return staff.select("name", "last_name", "email", "role").orderBy(label_rank("role", ROLES))
 
 
-def run_all_reports(
+def ten_reports(
     spark: SparkSession,
-    source: Source,
-    target: str | None = None,
+    tables: Source,
     category: str = DEFAULT_CATEGORY,
     threshold: int = LOW_STOCK,
     order_id: int = 1,
-) -> DataFrame:
-    """Publish the ten reports as tables and return their row counts.
-
-    They replace the previous set together: if one fails, the run fails and the old set stays.
-    """
-    tables = open_tables(spark, source)
-    reports = {
+) -> dict[str, DataFrame]:
+    """The ten business reports by name."""
+    return {
         "category_inventory": category_inventory(spark, tables, category),
         "low_stock": low_stock(spark, tables, threshold),
         "customers_by_city": customers_by_city(spark, tables),
@@ -171,6 +166,21 @@ def run_all_reports(
         "invoice_audit": invoice_audit(spark, tables),
         "staff_directory": staff_directory(spark, tables),
     }
+
+
+def run_all_reports(
+    spark: SparkSession,
+    source: Source,
+    target: str | None = None,
+    category: str = DEFAULT_CATEGORY,
+    threshold: int = LOW_STOCK,
+    order_id: int = 1,
+) -> DataFrame:
+    """Publish the ten reports as tables and return their row counts.
+
+    They replace the previous set together: if one fails, the run fails and the old set stays.
+    """
+    reports = ten_reports(spark, open_tables(spark, source), category, threshold, order_id)
     store = Store(spark, target)
     store.commit(reports)
     return union_all(
