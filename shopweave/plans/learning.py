@@ -8,6 +8,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,9 +16,8 @@ from pyspark.sql import functions as F
 from shopweave.functions.clock import day_of, seconds_between
 from shopweave.functions.money import sum_money
 from shopweave.functions.text import loose_key
-from shopweave.operators.cooccurrence import Baskets, top_partners
-from shopweave.operators.frames import spread, top_per_key, union_all
-from shopweave.operators.ordering import number_rows
+from shopweave.operators.frames import join_summary, spread, top_per_key, union_all
+from shopweave.operators.ordering import ordered_groups
 from shopweave.operators.sales import catalog, keyed, sales, sold_lines
 from shopweave.sources.scratch import new_folder, stage
 from shopweave.sources.tables import Source, open_tables
@@ -29,11 +29,14 @@ _CANCELLATION_PENALTY = 8.0
 _DELIVERY_PENALTY = 0.5
 _HOURS_WITHOUT_HISTORY = 72.0
 # Pseudo-counts that discount what is seen in only a few rows.
-_NEIGHBOUR_SMOOTHING = 10
+_TASTE_SMOOTHING = 20
 _TOKEN_SMOOTHING = 20
 _WEEKDAY_SMOOTHING = 2_000
-# A vote for a product is divided by its number of buyers to this power.
+# A product's score is divided by its number of buyers to this power.
 _POPULARITY_DISCOUNT = 0.3
+_ALS_PASSES = 5
+# Tastes are numbered from 1; this one stands for the chart of all buyers.
+_ANY_TASTE = 0
 # The age in weeks at which a day counts half, for a forecast's level and for its weekday pattern.
 _LEVEL_HALF_LIFE = 4
 _PATTERN_HALF_LIFE = 52
@@ -44,46 +47,55 @@ def recommend_products(
     source: Source,
     cutoff: date = date(2025, 10, 1),
     count: int = 10,
-    neighbours: int = 10,
+    tastes: int = 24,
 ) -> DataFrame:
-    """Suggest to each earlier buyer the products that buyers like them went on to buy.
+    """Suggest to each earlier buyer the products that buyers of the same taste own.
 
-    Each product owned votes for its nearest neighbours with the share of its buyers who also own
-    them. The best sellers compete with their share of all buyers, so every list is filled. Votes
-    for popular products are discounted, or everyone would be shown the same few.
+    Implicit ALS factors all purchases into ``tastes``, and a buyer belongs to their strongest one.
+    A product scores its share of that taste's buyers, smoothed towards its share of all buyers.
+    Popular products are discounted, or everyone would be shown the same few.
+
+    Each list is the exact top of these scores, without scoring all pairs: a user who owns n
+    products finds it among the first n + count of their taste's chart and of the overall chart.
     """
     history = sold_lines(open_tables(spark, source)).where(_before("order_date", cutoff))
-    purchases = Baskets.of(history, "user_id", "product_id")
-    owned = purchases.members
-    buyers = stage(owned.groupBy("item").agg(F.count("*").alias("buyers")))
-    users = owned.select("basket", "size").distinct()
-
+    owned = stage(history.select("user_id", "product_id").distinct())
+    users = stage(_with_taste(owned, tastes))
     discount = F.pow("buyers", -_POPULARITY_DISCOUNT)
-    vote = F.col("discount") * F.col("together") / (F.col("buyers") + _NEIGHBOUR_SMOOTHING)
-    nearest = (
-        top_partners(purchases, neighbours, at_least=2)
-        .join(buyers, "item")
-        .join(buyers.select(F.col("item").alias("other"), discount.alias("discount")), "other")
-        .select("item", "other", vote.alias("vote"))
+    prior = F.col("buyers") * _TASTE_SMOOTHING / max(users.count(), 1)
+    buyers = stage(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    fans = owned.join(users, "user_id").groupBy("taste", "product_id").agg(F.expr("count(*) fans"))
+    overall = buyers.withColumns({"taste": F.lit(_ANY_TASTE), "fans": F.lit(0)})
+    entries = union_all([fans.join(buyers, "product_id"), overall]).select(
+        "taste", "product_id", (-discount * (F.col("fans") + prior)).alias("lag")
     )
-    votes = owned.join(stage(nearest), "item")
-
-    # A user who owns n products finds enough new ones among the n + count best sellers.
-    chart = number_rows(buyers.withColumn("lead", -F.col("buyers")), ["lead", "item"], "place")
-    popularity = discount * F.col("buyers") / max(users.count(), 1)
-    chart = chart.select("place", F.col("item").alias("other"), popularity.alias("vote"))
-    places = F.explode(F.sequence(F.lit(1), F.col("size") + count)).alias("place")
-    fill = users.select("basket", places).join(chart, "place")
+    charts = ordered_groups(stage(entries), ["taste"], ["lag", "product_id"]).numbered("place").rows
 
-    vetoes = owned.selectExpr("basket", "item AS other", "double('-inf') AS vote")
     scored = (
-        union_all(frame.select("basket", "other", "vote") for frame in (votes, fill, vetoes))
-        .groupBy("basket", "other")
-        .agg(F.round(F.sum("vote"), 12).alias("score"))
-        .where("score >= 0")
+        users.withColumn("taste", F.explode(F.array("taste", F.lit(_ANY_TASTE))))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products") + count)))
+        .transform(join_summary, charts, ["taste", "place"])
+        .join(owned, ["user_id", "product_id"], "left_anti")
+        .groupBy("user_id", "product_id")
+        .agg(F.max(-F.col("lag") / (F.col("peers") + _TASTE_SMOOTHING)).alias("score"))
     )
-    best = top_per_key(scored, ["basket"], [F.desc("score"), "other"], count, "rec_rank")
-    return best.selectExpr("basket AS user_id", "rec_rank", "other AS product_id", "score")
+    best = top_per_key(scored, ["user_id"], [F.desc("score"), "product_id"], count, "rec_rank")
+    return best.select("user_id", "rec_rank", "product_id", "score")
+
+
+def _with_taste(owned: DataFrame, tastes: int) -> DataFrame:
+    """Each buyer's number of ``products``, their ``taste`` and the ``peers`` who share it."""
+    users = owned.groupBy("user_id").agg(F.count("*").alias("products"))
+    if owned.isEmpty():
+        return users.withColumns({"taste": F.lit(0), "peers": F.lit(0)})
+    # ALS takes 32-bit ids. Ids that hash alike only share their factors.
+    ratings = owned.selectExpr("hash(user_id) user", "hash(product_id) item", "float(1) rating")
+    blocks = owned.sparkSession.sparkContext.defaultParallelism
+    learner = ALS(rank=tastes, maxIter=_ALS_PASSES, implicitPrefs=True, nonnegative=True, seed=0)
+    factors = learner.setNumBlocks(blocks).fit(ratings).userFactors
+    strongest = factors.selectExpr("id", "array_position(features, array_max(features)) AS taste")
+    users = stage(users.join(strongest, F.hash("user_id") == F.col("id")).drop("id"))
+    return join_summary(users, users.groupBy("taste").agg(F.count("*").alias("peers")), ["taste"])
 
 
 def predict_cancellation(
