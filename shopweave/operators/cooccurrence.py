@@ -18,6 +18,7 @@ from shopweave.operators.frames import join_summary, top_per_key, union_all
 from shopweave.sources.scratch import release, stage
 
 WIDE_BASKET = 1_000
+COHORTS_PER_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -142,6 +143,28 @@ def _pairs(
     )
 
 
+def _overlaps(present: DataFrame) -> DataFrame:
+    """Count the baskets that two cohorts share, with each basket cut into blocks for many tasks.
+
+    Cohorts meet whole blocks, which are opened only in the task that counts for the cohort.
+    """
+    partitions = int(present.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = present.groupBy("basket").agg(F.ceil(F.count("*") / COHORTS_PER_BLOCK).alias("blocks"))
+    present = join_summary(present, sizes, ["basket"])
+    blocks = present.groupBy("basket", F.pmod(F.xxhash64("cohort"), "blocks").alias("block")).agg(
+        F.collect_list("cohort").alias("others")
+    )
+    return (
+        present.selectExpr("basket", "cohort", "explode(sequence(0, blocks - 1)) AS block")
+        .repartition(partitions, "basket", "block")
+        .join(blocks, ["basket", "block"])
+        .repartition(partitions, "cohort")
+        .select("cohort", F.explode("others").alias("other_cohort"))
+        .groupBy("cohort", "other_cohort")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
 class _Cohorts:
     """Each item's ``cohort``, and the wide baskets ``shared`` with each ``other_cohort``."""
 
@@ -151,11 +174,7 @@ class _Cohorts:
         self.items = stage(wide_members.groupBy("item").agg(F.array(*halves).alias("cohort")))
         self.others = self.items.selectExpr("item AS other", "cohort AS other_cohort")
         present = wide_members.join(self.items, "item").select("basket", "cohort").distinct()
-        self.overlaps = stage(
-            present.join(present.withColumnRenamed("cohort", "other_cohort"), "basket")
-            .groupBy("cohort", "other_cohort")
-            .agg(F.count("*").alias("shared"))
-        )
+        self.overlaps = _overlaps(stage(present))
 
     def with_shared(self, pairs: DataFrame) -> DataFrame:
         """Add to pairs the number of wide baskets that they share, null if none."""
