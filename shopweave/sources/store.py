@@ -28,6 +28,16 @@ log = logging.getLogger(__name__)
 # A table that appends and upserts have spread over this many folders is rewritten into one.
 MAX_FOLDERS = 64
 
+# Columns that only serve a table's layout: its partition, and those that get a Bloom filter.
+PART = "_part"
+_FILTERED = ("_by_id", "_by_user_id")
+_WRITE_OPTIONS = {
+    **PARQUET_OPTIONS,
+    **{f"parquet.bloom.filter.enabled#{name}": True for name in _FILTERED},
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "ignoreNullFields": False,
+}
+
 
 @dataclass(frozen=True)
 class Append:
@@ -63,7 +73,7 @@ class Store(Mapping[str, DataFrame]):
             self._manifest["progress"]["source"] = source
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self._manifest["tables"][name])
+        return self.scan(name).drop(PART, *_FILTERED)
 
     def __contains__(self, name: object) -> bool:
         return name in self._manifest["tables"]
@@ -119,12 +129,16 @@ class Store(Mapping[str, DataFrame]):
         """The number of rows in each of the named tables."""
         return concurrently(self.spark, lambda name: self[name].count(), names)
 
-    def _read(self, table: Entry) -> DataFrame:
+    def scan(self, name: str) -> DataFrame:
+        """A table with the columns of its layout, for filters that are to reach the files."""
+        table = self._manifest["tables"][name]
         schema = StructType.fromJson(table["schema"])
 
         def load(folders: list[str]) -> DataFrame:
             paths = [f"{self.root}/{folder}" for folder in folders]
-            return self.spark.read.load(paths, table["format"], schema)
+            # The option lets each folder have partitions of its own.
+            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+            return reader.load(paths, table["format"], schema)
 
         if not table["keys"]:
             return load(table["folders"])
@@ -138,7 +152,7 @@ class Store(Mapping[str, DataFrame]):
         extends = not isinstance(change, DataFrame) and 0 < len(earlier) < MAX_FOLDERS
         rows = self._added_rows(change) if extends else self._whole_table(name, change)
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.options(ignoreNullFields=False, **PARQUET_OPTIONS)
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*{PART} & set(rows.columns))
         writer.save(f"{self.root}/{folder}", file_format)
         if file_format == "text":
             _name_as_json(self.spark, f"{self.root}/{folder}")
@@ -162,7 +176,7 @@ class Store(Mapping[str, DataFrame]):
         if isinstance(change, DataFrame):
             return change
         if isinstance(change, Append):
-            return self[name].unionByName(change.rows) if name in self else change.rows
+            return self.scan(name).unionByName(change.rows) if name in self else change.rows
         if name not in self:
             return self._stamp(change.rows, present=True)
         stored = self._stamp(self[name], present=True)

@@ -27,10 +27,11 @@ from shopweave.operators.sales import keyed
 from shopweave.operators.updates import valid_assignments
 from shopweave.schema import LOW_STOCK, PRODUCTS
 from shopweave.sources.commands import pending_commands, read_commands, receipts, usable
+from shopweave.sources.layout import key_range
 from shopweave.sources.scratch import stage
 from shopweave.sources.store import Append, Change, Store, Upsert
 from shopweave.sources.tables import open_tables, stream_table
-from shopweave.streaming.runner import catch_up, stored_rows_of, with_history
+from shopweave.streaming.runner import History, catch_up
 
 
 def stream_command_intake(
@@ -70,15 +71,14 @@ def stream_low_stock_alerts(
     """
     store = Store(spark, target)
     opening = keyed(open_tables(spark, source)["product"], "product_id", "stock AS opening_stock")
+    past = History(store, "stock_counts", key_range(F.col("product_id")))
 
     def alert(deliveries: DataFrame) -> dict[str, Change]:
         commands = read_commands(deliveries, ["UPDATE"], ["product"])
         counts = valid_assignments(commands, "product", "stock")
-        counts = counts.withColumnRenamed("id", "product_id")
-        if "stock_counts" in store:
-            counts = counts.join(store["stock_counts"], "command_id", "left_anti")
-        counts = stage(counts)
-        history = with_history(store, "stock_counts", counts, "product_id")
+        counts = stage(counts.withColumnRenamed("id", "product_id"))
+        counts = counts.join(past.near(counts), "command_id", "left_anti")
+        history = stage(past.including(counts, "product_id"))
         alerts = (
             ordered_groups(history, ["product_id"], ["command_id"])
             .previous("previous_stock", F.col("stock"))
@@ -87,8 +87,8 @@ def stream_low_stock_alerts(
             .where((F.col("previous_stock") >= threshold) & (F.col("stock") < threshold))
             .select("command_id", "product_id", "issued_at", "previous_stock", "stock")
         )
-        outdated = stored_rows_of(store, "alerts", counts, "product_id")
-        return {"stock_counts": Append(counts), "alerts": Upsert(alerts, ["command_id"], outdated)}
+        outdated = history.where(F.col("stock") < threshold)
+        return {**past.extended(counts), "alerts": Upsert(alerts, ["command_id"], outdated)}
 
     catch_up(stream_table(spark, source, "command_log", files_per_batch), store, alert)
     return store["alerts"]
@@ -103,6 +103,7 @@ def stream_product_commands(
     """
     store = Store(spark, target)
     starting = as_documents("products", nest_tables(PRODUCTS, open_tables(spark, source)))
+    past = History(store, "events", key_range(F.col("id")))
 
     def mirror(deliveries: DataFrame) -> dict[str, Change]:
         commands = pending_commands(deliveries, store, targets=["products"])
@@ -114,9 +115,9 @@ def stream_product_commands(
         )
         writes = writes_by_id(document_writes(commands)).drop("collection")
         events = stage(union_all([stores, writes])).dropna(subset="id")
-        history = with_history(store, "events", events, "id")
+        history = past.including(events, "id")
         return {
-            "events": Append(events),
+            **past.extended(events),
             "products": Upsert(_final_documents(history), ["id"], events.select("id").distinct()),
             **receipts(commands),
         }

@@ -6,7 +6,7 @@ late rows. Each batch recomputes only the orders that it touches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.clock import seconds_between
@@ -15,10 +15,11 @@ from shopweave.operators.nesting import nest_latest
 from shopweave.operators.sales import keyed
 from shopweave.schema import ORDERS, Embed
 from shopweave.sources.export import load_export, split_tables
+from shopweave.sources.layout import key_range
 from shopweave.sources.scratch import stage
-from shopweave.sources.store import Append, Change, Store, Upsert
-from shopweave.sources.tables import Tables, stream_table
-from shopweave.streaming.runner import catch_up, stored_rows_of, with_history
+from shopweave.sources.store import PART, Append, Change, Store, Upsert
+from shopweave.sources.tables import stream_table
+from shopweave.streaming.runner import History, catch_up, in_parts
 
 _ORDER_CHILDREN = [part.table for part in ORDERS.embeddings if part.how is not Embed.SNAPSHOT]
 
@@ -28,15 +29,17 @@ def stream_migrate_orders(
 ) -> DataFrame:
     """Keep the nested orders collection current as export files arrive, and summarize it."""
     store = Store(spark, target)
+    table, cells = F.col("table_name"), F.col("cells")
+    key = F.when(table.isin(_ORDER_CHILDREN), cells["order_id"]).otherwise(cells["id"])
+    past = History(store, "export_rows", _part(table, key))
 
     def migrate(files: DataFrame) -> dict[str, Change]:
         export = load_export(spread(files), ORDERS.tables)
         tables = split_tables(export.rows, ORDERS.tables)
         if "export_rows" in store:
-            known = split_tables(export.rows.unionByName(store["export_rows"]), ORDERS.tables)
-            tables = _rows_of_touched_orders(known, tables)
+            tables = _rows_of_touched_orders(past, export.rows)
         return {
-            "export_rows": Append(export.rows),
+            **past.extended(export.rows),
             "unreadable_files": Append(export.unreadable_files),
             "orders": Upsert(nest_latest(ORDERS, tables), ["id"]),
         }
@@ -76,10 +79,11 @@ def stream_order_payment_match(
             payments.selectExpr("order_id", "id AS payment_id", "amount", "paid_at"),
         ]
     )
+    past = History(store, "arrivals", key_range(F.col("order_id")))
 
     def settle(batch: DataFrame) -> dict[str, Change]:
         arrivals = stage(batch)
-        known = with_history(store, "arrivals", arrivals, "order_id")
+        known = past.including(arrivals, "order_id")
         placed = known.where(F.isnull("payment_id")).select("order_id", "order_date")
         settled = (
             placed.join(known.dropna(subset="payment_id").drop("order_date"), "order_id")
@@ -88,25 +92,40 @@ def stream_order_payment_match(
         )
         matches = union_all([settled, with_key_not_in(placed, settled, ["order_id"])])
         matches = matches.select("order_id", "payment_id", "amount", "delay_seconds")
-        outdated = stored_rows_of(store, "matches", arrivals, "order_id")
         return {
-            "arrivals": Append(arrivals),
-            "matches": Upsert(matches, ["order_id", "payment_id"], outdated),
+            **past.extended(arrivals),
+            "matches": Upsert(matches, ["order_id", "payment_id"], removed=known),
         }
 
     catch_up(both, store, settle)
     return store["matches"]
 
 
-def _rows_of_touched_orders(known: Tables, arrived: Tables) -> dict[str, DataFrame]:
+def _part(table: Column, key: Column) -> Column:
+    return F.concat_ws("-", table, key_range(key))
+
+
+def _rows_of_touched_orders(past: History, rows: DataFrame) -> dict[str, DataFrame]:
     """Of all rows known so far, those of the orders that the arrived rows can have changed."""
-    moved = with_key_in(known["orders"], keyed(arrived["address"], "address_id"), ["address_id"])
+
+    def known(table: str, parts: Column) -> DataFrame:
+        return split_tables(rows.unionByName(past.where(parts, rows)), [table])[table]
+
+    def matching(table: str, keys: DataFrame) -> DataFrame:
+        [key] = keys.columns
+        parts = in_parts(keys, _part(F.lit(table), F.col(key)))
+        return with_key_in(known(table, parts), keys, [key])
+
+    arrived = split_tables(rows, ORDERS.tables)
+    # An address can belong to an order of any age.
+    all_orders = known("orders", F.col(PART).startswith("orders-"))
+    moved = with_key_in(all_orders, keyed(arrived["address"], "address_id"), ["address_id"])
     touched = [keyed(arrived["orders"], "order_id"), keyed(moved, "order_id")]
     touched += [arrived[child].select("order_id") for child in _ORDER_CHILDREN]
     touched = stage(union_all(touched).distinct())
-    orders = with_key_in(known["orders"], touched.toDF("id"), ["id"])
+    orders = stage(matching("orders", touched.toDF("id")))
     return {
         "orders": orders,
-        "address": with_key_in(known["address"], orders.selectExpr("address_id AS id"), ["id"]),
-        **{child: with_key_in(known[child], touched, ["order_id"]) for child in _ORDER_CHILDREN},
+        "address": matching("address", orders.selectExpr("address_id AS id")),
+        **{child: matching(child, touched) for child in _ORDER_CHILDREN},
     }

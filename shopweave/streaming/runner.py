@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shopweave.operators.frames import with_key_in
+from shopweave.sources.layout import appended, partitioned
 from shopweave.sources.scratch import scratch_scope
-from shopweave.sources.store import Change, Store
+from shopweave.sources.store import PART, Change, Store
 
 BatchHandler = Callable[[DataFrame], Mapping[str, Change]]
 
@@ -35,12 +39,39 @@ def catch_up(stream: DataFrame, store: Store, handle: BatchHandler) -> None:
         store.commit(handle(store.spark.createDataFrame([], stream.schema)))
 
 
-def with_history(store: Store, name: str, arrived: DataFrame, key: str) -> DataFrame:
-    """Newly arrived rows, together with a stored table's rows for the same keys."""
-    earlier = stored_rows_of(store, name, arrived, key)
-    return arrived if earlier is None else arrived.unionByName(earlier)
+@dataclass(frozen=True)
+class History:
+    """A stream's table of past arrivals, partitioned by the expression ``part``.
+
+    Parts must be bounded in number, as those of ``key_range`` are. A batch reads only the parts
+    that its own keys fall into.
+    """
+
+    store: Store
+    name: str
+    part: Column
+
+    def extended(self, arrived: DataFrame) -> dict[str, Change]:
+        """The change that adds a batch's arrivals."""
+        lay_out = partial(partitioned, part=self.part)
+        return {self.name: appended(self.store, self.name, arrived, lay_out)}
+
+    def where(self, condition: Column, like: DataFrame) -> DataFrame:
+        """The stored rows whose ``PART`` meets a condition, with the columns of ``like``."""
+        if self.name not in self.store:
+            return like.limit(0)
+        rows = self.store.scan(self.name)
+        return (rows.where(condition) if PART in rows.columns else rows).select(*like.columns)
+
+    def near(self, arrived: DataFrame) -> DataFrame:
+        """The stored rows of the parts that the arrivals fall into."""
+        return self.where(in_parts(arrived, self.part), arrived)
+
+    def including(self, arrived: DataFrame, key: str) -> DataFrame:
+        """The arrivals, together with the stored rows for the same keys."""
+        return arrived.unionByName(with_key_in(self.near(arrived), arrived, [key]))
 
 
-def stored_rows_of(store: Store, name: str, arrived: DataFrame, key: str) -> DataFrame | None:
-    """A stored table's rows for the keys that have new arrivals; None before the first batch."""
-    return with_key_in(store[name], arrived, [key]) if name in store else None
+def in_parts(rows: DataFrame, part: Column) -> Column:
+    """The partition filter for the parts that the rows fall into."""
+    return F.col(PART).isin([found for [found] in rows.select(part).distinct().collect()])

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from shopweave.cli import all_jobs
+from shopweave.sources.layout import key_range
 from shopweave.sources.store import Store
 from shopweave.sources.tables import file_name
 from shopweave.streaming.commands import stream_command_intake
+from shopweave.streaming.runner import History
 from shopweave.streaming.totals import stream_payment_methods
-from tests.support.compare import assert_correct, rows_of
+from tests.support.compare import assert_correct, executed_plan, rows_of
 from tests.support.plain_statements import usable_commands
 from tests.support.shops import deliver, read_shop, write_shop
 
@@ -62,3 +67,16 @@ def test_a_stream_without_files_has_an_empty_result(spark, tmp_path):
     (tmp_path / file_name("payment")).mkdir()
     result = stream_payment_methods(spark, str(tmp_path))
     assert result.isEmpty() and result.columns == ["pay_date", "method", "payments", "amount"]
+
+
+def test_a_batch_reads_only_the_history_near_its_keys(spark):
+    store = Store(spark)
+    past = History(store, "events", key_range(F.col("id")))
+    store.commit({"events": spark.range(20_000)})
+    for _ in range(2):
+        store.commit(past.extended(spark.range(19_990, 20_000)))
+
+    arrived = spark.range(19_999, 20_001)
+    assert sorted(rows_of(past.including(arrived, "id"))) == [(19_999,)] * 4 + [(20_000,)]
+    assert re.search(r"PartitionFilters: \[[^]]*_part", executed_plan(past.near(arrived)))
+    assert past.near(arrived).count() < store["events"].count() / 5 == 20_020 / 5
