@@ -1,90 +1,69 @@
-"""The step of ``replay`` that runs inside a task: one lane's events, folded in order."""
+"""The step of ``replay`` that runs inside a task: documents pass by the writes of their lane.
+
+A single write goes to the earliest stored document that matches it at the time, so no document's
+fate depends on a later one. Documents can therefore stream through in storage order, each taking
+the writes that the earlier ones left. None of them is kept.
+"""
 
 from __future__ import annotations
 
-import heapq
-import json
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from math import inf
 
 import pyarrow as pa
 
-FATES = "kind string, slot bigint, deleted_by bigint, changes map<string,string>"
-
-
-class Lane:
-    """The documents of one lane, in storage order, with an index per searched set of fields.
-
-    An index maps values to a heap of places. Stale entries are skipped when they surface.
-    """
-
-    def __init__(self) -> None:
-        self.documents: list[dict] = []
-        self.indexes: dict[tuple, dict[tuple, list[int]]] = {}
-
-    def insert(self, event: dict) -> None:
-        document = {**event, "changes": {}, "deleted_by": None}
-        for fields, index in self.indexes.items():
-            index[_values(document, fields)].append(len(self.documents))
-        self.documents.append(document)
+FATES = pa.schema(
+    {
+        "kind": pa.string(),
+        "slot": pa.int64(),
+        "deleted_by": pa.int64(),
+        "changes": pa.map_(pa.string(), pa.string()),
+    }
+)
 
-    def write(self, event: dict) -> None:
-        for place in self._matches(event):
-            if "changes" in event:
-                self._update(place, event)
-            else:
-                self.documents[place]["deleted_by"] = event["command_id"]
-
-    def _update(self, place: int, event: dict) -> None:
-        document = self.documents[place]
-        moved = {name for name, _ in event["strings"].items() - document["strings"].items()}
-        document["strings"].update(event["strings"])
-        document["changes"].update(event["changes"])
-        for fields, index in self.indexes.items():
-            if not moved.isdisjoint(fields):
-                heapq.heappush(index[_values(document, fields)], place)
-
-    def _matches(self, event: dict) -> list[int]:
-        fields = tuple(term["key"] for term in event["terms"])
-        wanted = (event["collection"], *(term["value"] for term in event["terms"]))
-        if fields not in self.indexes:
-            self.indexes[fields] = defaultdict(list)
-            for place, document in enumerate(self.documents):
-                self.indexes[fields][_values(document, fields)].append(place)
-
-        def holds(place: int) -> bool:
-            document = self.documents[place]
-            return document["deleted_by"] is None and _values(document, fields) == wanted
-
-        heap = self.indexes[fields].get(wanted, [])
-        if not event["single"]:
-            heap[:] = sorted(filter(holds, set(heap)))
-            return list(heap)
-        while heap and not holds(heap[0]):
-            heapq.heappop(heap)
-        return heap[:1]
+# The open writes, latest first, by the fields that they search and the values that they want.
+Queues = dict[tuple, dict[tuple, list[dict]]]
 
 
 def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Fold JSON events, sorted by lane and time, into the fate of each affected document."""
-    text, number = pa.string(), pa.int64()
-    schema = pa.schema(
-        {"kind": text, "slot": number, "deleted_by": number, "changes": pa.map_(text, text)}
-    )
-    events = (json.loads(text) for batch in batches for text in batch["event"].to_pylist())
-    for _, lane_events in groupby(events, lambda event: event["lane"]):
-        lane = Lane()
-        for event in lane_events:
-            if "terms" in event:
-                lane.write(event)
-            else:
-                lane.insert(event)
-        affected = [
-            doc for doc in lane.documents if doc["changes"] or doc["deleted_by"] is not None
-        ]
-        yield from pa.Table.from_pylist(affected, schema).to_batches(max_chunksize=10_000)
-
-
-def _values(document: dict, fields: tuple) -> tuple:
-    return (document["collection"], *map(document["strings"].get, fields))
+    """Give the fate of each affected document. A lane's writes, latest first, precede them."""
+    lane, queues = None, {}
+    for batch in batches:
+        fates = []
+        for event in batch.to_pylist():
+            if event["lane"] != lane:
+                lane, queues = event["lane"], defaultdict(dict)
+            if event["terms"] is not None:
+                wanted = {term["key"]: term["value"] for term in event["terms"]}
+                values = (event["collection"], *wanted.values())
+                queues[tuple(wanted)].setdefault(values, []).append(event)
+            elif fate := _fate(event, queues):
+                fates.append({"kind": event["kind"], "slot": event["slot"], **fate})
+        yield pa.RecordBatch.from_pylist(fates, FATES)
+
+
+def _fate(document: dict, queues: Queues) -> dict:
+    strings, changes = dict(document["strings"]), {}
+    now = -inf if document["born"] is None else document["born"]
+    while write := _take_next(queues, document["collection"], strings, now):
+        now = write["command_id"]
+        if write["changes"] is None:
+            return {"deleted_by": now}
+        strings.update(write["strings"])
+        changes.update(write["changes"])
+    return changes and {"changes": changes}
+
+
+def _take_next(queues: Queues, collection: str, strings: dict, now: float) -> dict | None:
+    """The first write after ``now`` that these values match. A single write is used up."""
+    offers = []
+    for fields, by_values in queues.items():
+        queue = by_values.get((collection, *map(strings.get, fields)), ())
+        if later := bisect_left(queue, -now, key=lambda write: -write["command_id"]):
+            offers.append((queue[later - 1]["command_id"], later - 1, queue))
+    if not offers:
+        return None
+    _, place, queue = min(offers)
+    return queue.pop(place) if queue[place]["single"] else queue[place]

@@ -24,6 +24,7 @@ from shopweave.operators.frames import constant_rows, union_all
 from shopweave.operators.nesting import nest_tables
 from shopweave.schema import COLLECTIONS
 from shopweave.sources.commands import DOCUMENT_INSERTS, DOCUMENT_UPDATES, read_commands
+from shopweave.sources.layout import candidates, for_lookups
 from shopweave.sources.scratch import stage
 from shopweave.sources.store import Store
 from shopweave.sources.tables import SCHEMAS, Source, open_tables
@@ -57,7 +58,7 @@ def run_document_command(
 
     store = Store(spark, target)
     if collection in store:
-        rows = store[collection]
+        rows = candidates(store, collection, criteria) if action == "find" else store[collection]
     else:
         rows = nest_tables(COLLECTIONS[collection], open_tables(spark, source))
     if action == "find" and not is_schemaless(rows):
@@ -67,7 +68,7 @@ def run_document_command(
     result = documents.select(*DOCUMENT_KEY, "document")
     if action == "find":
         return result
-    store.commit({collection: result})
+    store.commit({collection: for_lookups(collection, result)})
     return store[collection]
 
 
