@@ -89,10 +89,21 @@ def exact_field(value: Column, text: Column, path: list[str]) -> Column:
 
 def string_fields(text: Column) -> Column:
     """Open a JSON object as a map from field name to string, null for any other kind of value."""
-    return F.transform_values(
-        F.transform_keys(_marked(text), lambda name, _: _unmark(name)),
-        lambda _, value: F.when(value.startswith('"'), _unmark(value)),
-    )
+    return _strings_of(_marked(text))
+
+
+def element_strings(text: Column, name: str) -> Column:
+    """The :func:`string_fields` of each element of the array that an object holds under ``name``.
+
+    An element that is no object gives null. If the field is no array, there are no elements.
+    """
+
+    def opened(element: Column) -> Column:
+        fields = F.from_json(F.when(element.startswith("{"), element), OBJECT)
+        return _strings_of(last_of_repeated_keys(fields))
+
+    array = let(_marked(text)[f'"{name}'], lambda held: F.when(held.startswith("["), held))
+    return F.coalesce(F.transform(F.from_json(array, "array<string>"), opened), F.array())
 
 
 def skeleton(text: Column | str) -> Column:
@@ -196,6 +207,13 @@ def _marked(text: Column) -> Column:
     return last_of_repeated_keys(F.from_json(marked, OBJECT))
 
 
+def _strings_of(marked: Column) -> Column:
+    return F.transform_values(
+        F.transform_keys(marked, lambda name, _: _unmark(name)),
+        lambda _, value: F.when(value.startswith('"'), _unmark(value)),
+    )
+
+
 def _unmark(text: Column) -> Column:
     return F.substr(text, F.lit(2))
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from itertools import islice
 
-from shopweave.schema import TABLES
+from shopweave.schema import COLLECTIONS, TABLES
 from tests.support.plain_export import starting_collections
 from tests.support.plain_statements import usable_commands
-from tests.support.plain_values import compact, parse_json, shown, typed
+from tests.support.plain_values import compact, fault, loose, parse_json, shown, typed
 
 INSERTS = ["insertOne", "insertMany"]
 WRITES = [*INSERTS, "updateOne", "updateMany", "deleteOne", "deleteMany"]
@@ -210,3 +211,61 @@ def stream_product_commands(shop):
     return [
         (*_show(document, "id name price stock brand"), last) for document, last in mirror.values()
     ]
+
+
+def lookup_stored_documents(shop):
+    lookups = [
+        ("order", "orders", "id", "1"),
+        ("user_orders", "orders", "user_id", "3"),
+        ("user", "users", "id", "4"),
+    ]
+    for name, origin, doc_no, text in replay_document_log(shop):
+        for lookup, collection, field, value in lookups:
+            if name == collection and json.loads(text).get(field) == value:
+                yield lookup, origin, doc_no, text
+
+
+def audit_document_store(shop):
+    audited = {
+        "category": "id name",
+        "users": "id email role",
+        "product": "id subcategory_id price stock",
+        "orders": "id user_id status total",
+        "order_item": "product_id quantity unit_price",
+    }
+
+    def elements(document, name):
+        return document[name] if isinstance(document.get(name), list) else []
+
+    def string(holder, name):
+        return value if isinstance(value := _inside(holder, name), str) else None
+
+    cells, ids = [], set()
+    for *key, text in replay_document_log(shop):
+        document, root = json.loads(text), COLLECTIONS[key[0]].root
+        ids.add((root, string(document, "id")))
+        if root == "category":
+            ids |= {("subcategory", string(s, "id")) for s in elements(document, "subcategories")}
+        items = elements(document, "items") if root == "orders" else []
+        for item_no, holder in enumerate([document, *items]):
+            table = TABLES["order_item" if item_no else root]
+            for name in audited[table.name].split():
+                value = string(holder, name)
+                unique = (root, name, value if name == "id" else loose(value))
+                cells.append(((*key, item_no, name), table.field(name), value, unique))
+
+    sharers = Counter(unique for *_, unique in cells)
+    for place, field, value, unique in cells:
+        if fault(field, value):
+            yield *place, "invalid"
+        if value is not None and field.name in ("id", "email", "name") and sharers[unique] > 1:
+            yield *place, "duplicate"
+        if value is not None and field.parent and (field.parent, value) not in ids:
+            yield *place, "dangling"
+
+
+def publish_collection_folders(shop):
+    for name, documents in starting_collections(shop).items():
+        for doc_no, document in enumerate(sorted(documents, key=lambda doc: int(doc["id"])), 1):
+            text = json.dumps([document], indent=2, ensure_ascii=False)
+            yield name, int(document["id"]), doc_no, text[len("[\n  ") : -len("\n]")]
