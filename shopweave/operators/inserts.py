@@ -49,7 +49,9 @@ def submitted_rows(commands: DataFrame) -> DataFrame:
 def judge_inserts(tables: Tables, submitted: DataFrame) -> DataFrame:
     """Decide every submitted row: its new ``id`` and ``cells``, or the ``reason`` for rejection."""
     spark = submitted.sparkSession
-    rows, last_ids = together(spark, lambda: stage(_complete(submitted)), lambda: _last_ids(tables))
+    rows, last_ids = together(
+        spark, lambda: stage(complete_rows(submitted)), lambda: _last_ids(tables)
+    )
     statements, unresolved = together(
         spark,
         lambda: stage(_statements(tables, rows)),
@@ -103,11 +105,16 @@ def insert_rows(
     return extended_table(tables, table, judged)
 
 
-def _complete(submitted: DataFrame) -> DataFrame:
-    """Give each row its normal ``cells``, its unique ``key`` and any ``reason`` of its own."""
+def complete_rows(submitted: DataFrame, own_ids: bool = False) -> DataFrame:
+    """Give each row its normal ``cells``, its unique ``key`` and any ``reason`` of its own.
+
+    The ``id`` cell is required if rows bring their ``own_ids``, and ignored otherwise.
+    """
     target, cells, inspected = F.col("target"), F.col("cells"), F.col("inspected")
     rows = evaluate_once(submitted, filled=apply_defaults(target, cells, F.col("issued_at")))
-    values = F.filter(inspect_cells(target, F.col("filled")), lambda cell: cell["name"] != "id")
+    values = inspect_cells(target, F.col("filled"))
+    if not own_ids:
+        values = F.filter(values, lambda cell: cell["name"] != "id")
     rows = evaluate_once(rows, inspected=values).withColumn("cells", normal_cells(inspected))
 
     amount = subtotal(cells["quantity"].try_cast("int"), cells["unit_price"].try_cast(PRICE))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopweave.functions.cells import first_problem, inspect_cells, normal_cells, row_cells
 from shopweave.functions.clock import clock_reading
 from shopweave.functions.json_text import OBJECT, last_of_repeated_keys
+from shopweave.functions.text import digest
 from shopweave.operators.frames import evaluate_once, union_all, with_key_in
 from shopweave.operators.ordering import ordered_groups
 from shopweave.schema import TABLES, Table
@@ -17,7 +18,9 @@ from shopweave.sources.commands import named_row_id, usable
 from shopweave.sources.scratch import stage
 from shopweave.sources.tables import Tables
 
-_ROW = ["table_name", "id"]
+ROW = ["table_name", "id"]
+
+_HASHED = [field.name for table in TABLES.values() for field in table.fields if field.hashed]
 
 
 def touch_updated_at(
@@ -31,16 +34,19 @@ def touch_updated_at(
     return joined.withColumn("updated_at", stamp).select(*after.columns)
 
 
-def update_statements(commands: DataFrame) -> DataFrame:
+def update_statements(commands: DataFrame, clear_passwords: bool = False) -> DataFrame:
     """The usable UPDATE commands, each with the row it names and the cells that it ``sets``.
 
     ``sets`` holds the inspected cells of declared columns, and ``names`` all the columns named.
+    If the commands hold ``clear_passwords``, those are replaced by their digests.
     """
-    statements = evaluate_once(
-        usable(commands.where("action = 'UPDATE'")),
-        id=named_row_id(),
-        cells=last_of_repeated_keys(F.from_json("payload", OBJECT)),
-    )
+    cells = last_of_repeated_keys(F.from_json("payload", OBJECT))
+    if clear_passwords:
+        cells = F.transform_values(
+            cells, lambda name, cell: F.when(name.isin(_HASHED), digest(cell)).otherwise(cell)
+        )
+    updates = usable(commands.where("action = 'UPDATE'"))
+    statements = evaluate_once(updates, id=named_row_id(), cells=cells)
     inspected = inspect_cells(F.col("target"), F.col("cells"))
     named = F.filter(inspected, lambda cell: F.map_contains_key("cells", cell["name"]))
     return evaluate_once(statements, sets=named).selectExpr(
@@ -63,7 +69,7 @@ def judge_updates(statements: DataFrame) -> DataFrame:
     settable = F.array_except("sets.name", F.lit(["id", "updated_at"]))
     forbidden = F.concat(F.get(F.array_except("names", settable), 0), F.lit(": cannot be set"))
     return statements.select(
-        *_ROW,
+        *ROW,
         "command_id",
         "issued_at",
         normal_cells(F.col("sets")).alias("cells"),
@@ -74,16 +80,17 @@ def judge_updates(statements: DataFrame) -> DataFrame:
 def net_changes(tables: Tables, names: list[str], accepted: DataFrame) -> DataFrame:
     """Per changed row, the number of statements that made ``changes`` and the ``final`` cells.
 
-    Each assigned value is compared with the one before it in its own column, so the statements on a
-    row need not be stepped through, and those on a hot row are spread over many tasks.
+    ``command_id`` is the last of them. Each assigned value is compared with the one before it in
+    its own column, so the statements on a row need not be stepped through, and those on a hot row
+    are spread over many tasks.
     """
-    statement, cell = [*_ROW, "command_id", "issued_at"], [*_ROW, "name"]
+    statement, cell = [*ROW, "command_id", "issued_at"], [*ROW, "name"]
     each_cell = F.explode("cells").alias("name", "text")
     assigned = accepted.select(*statement, each_cell)
     named_rows = union_all(
-        with_key_in(tables[name].withColumn("table_name", F.lit(name)), accepted, _ROW)
+        with_key_in(tables[name].withColumn("table_name", F.lit(name)), accepted, ROW)
         .withColumn("cells", row_cells(TABLES[name]))
-        .select(*_ROW, each_cell)
+        .select(*ROW, each_cell)
         for name in names
     )
     # A stored value has no command, and a null command_id sorts first.
@@ -92,16 +99,18 @@ def net_changes(tables: Tables, names: list[str], accepted: DataFrame) -> DataFr
     effective = history.rows.where("earlier IS NOT NULL AND NOT text <=> earlier.text")
 
     # Each effective statement also assigns ``updated_at`` once, so that column counts the changes.
+    last = F.max("command_id").alias("command_id")
     per_column = (
         effective.selectExpr(
             *statement, "stack(2, name, text, 'updated_at', string(issued_at)) AS (name, text)"
         )
         .distinct()
-        .groupBy(*_ROW, "name")
-        .agg(F.max_by("text", "command_id").alias("text"), F.count("*").alias("changes"))
+        .groupBy(*ROW, "name")
+        .agg(F.max_by("text", "command_id").alias("text"), F.count("*").alias("changes"), last)
     )
-    return per_column.groupBy(*_ROW).agg(
+    return per_column.groupBy(*ROW).agg(
         F.max("changes").alias("changes"),
+        last,
         F.map_from_entries(F.collect_list(F.struct("name", "text"))).alias("final"),
     )
 

@@ -80,7 +80,7 @@ def apply_update_statements(
     net = stage(net_changes(tables, UPDATABLE_TABLES, statements.where(F.isnull("reason"))))
     updated = {name: updated_table(tables[name], TABLES[name], net) for name in UPDATABLE_TABLES}
     rejected = statements.selectExpr("command_id", "table_name AS target", "reason").dropna()
-    counts = Append(net.drop("final"))
+    counts = Append(net.drop("final", "command_id"))
     run.commit({**updated, "rejected_statements": Append(rejected), "row_changes": counts})
     changes = store["row_changes"].groupBy("table_name", "id").agg(F.expr("sum(changes) changes"))
 

@@ -13,13 +13,15 @@ from shopweave.sources.store import Store
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
+_LOG = (
+    "command_id bigint, issued_at timestamp_ntz, target string, action string, "
+    "criteria string, payload string"
+)
 SCHEMAS = {
     **{name: table.ddl for name, table in TABLES.items()},
     "export_files": "file_id bigint, file_name string, received_at timestamp_ntz, body string",
-    "command_log": (
-        "command_id bigint, issued_at timestamp_ntz, target string, action string, "
-        "criteria string, payload string"
-    ),
+    "command_log": _LOG,
+    "statement_log": _LOG,
 }
 
 

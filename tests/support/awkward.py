@@ -99,6 +99,7 @@ class _Generator(random.Random):
         shop["command_log"] = self.log()
         for rows in shop.values():
             self.shuffle(rows)
+        shop["statement_log"] = self.statement_log()
         return shop
 
     def chance(self, probability: float) -> bool:
@@ -305,3 +306,17 @@ class _Generator(random.Random):
                 )
             log += [entry] * self.choice([1] * 9 + [2, 3])
         return log
+
+    def statement_log(self) -> list[dict]:
+        log = []
+        for number in range(1, 501):
+            name, action, criteria, payload = self.statement()
+            if action == "INSERT":
+                fresh = range(SIZES[name] - 1, SIZES[name] + 6)
+                payload = [{"id": str(self.choice(fresh))} | cells for cells in payload]
+            entry = command(3 * number, name, action, criteria, payload)
+            if self.chance(0.04):
+                entry |= self.choice([{"target": "wishlist"}, {"criteria": "{", "payload": "[{"}])
+            log += [entry] * self.choice([1] * 9 + [2])
+        self.shuffle(log)
+        return log

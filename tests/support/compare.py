@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from shopweave.sources.tables import SCHEMAS, file_name
 from shopweave.sql_checks import equivalent_sql, expand
-from tests.support import plain_documents, plain_export, plain_graphs, plain_statements
+from tests.support import plain_documents, plain_export, plain_graphs, plain_log, plain_statements
 from tests.support.shops import read_shop
 
 
@@ -53,7 +53,7 @@ def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyConnection:
 
 def plain_version(job_name: str) -> Callable | None:
     """The job written in plain Python, if there is such a version."""
-    modules = (plain_documents, plain_export, plain_graphs, plain_statements)
+    modules = (plain_documents, plain_export, plain_graphs, plain_log, plain_statements)
     return next(
         (getattr(module, job_name) for module in modules if hasattr(module, job_name)), None
     )
