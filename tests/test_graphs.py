@@ -75,6 +75,23 @@ def test_neighbours_and_page_rank_are_exact_with_wide_baskets(spark, mixed, part
     assert_same_rows(result.select("item", "partners", "score"), expected)
 
 
+def test_overlapping_wide_baskets_are_counted_exactly_across_blocks(spark):
+    generator = random.Random(5)
+    baskets = [generator.sample(range(600), 300) for _ in range(14)]
+    lines = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    wide = Baskets.of(spark.createDataFrame(lines, "sale bigint, sku bigint"), "sale", "sku", 100)
+    partners = defaultdict(Counter)
+    for basket in baskets:
+        for item, other in permutations(basket, 2):
+            partners[item][other] += 1
+    best = [
+        (item, *min(counts.items(), key=lambda entry: (-entry[1], entry[0])), 1)
+        for item, counts in partners.items()
+    ]
+    assert_same_rows(top_partners(wide, 1), best)
+    assert_same_rows(partner_counts(wide), [(item, len(seen)) for item, seen in partners.items()])
+
+
 def test_a_bundle_needs_five_baskets_and_brings_its_subsets(spark, tmp_path):
     shop = shop_with([[2, 10, 30, 30]] * 4 + [[5, 6]] * 3 + [list(range(PRODUCTS))])
     assert_same_rows(
