@@ -3,7 +3,8 @@
 The index follows Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity Search" (2021).
 
 1. Tokens that one document alone holds can match nothing and stay out of the matrix, as do the
-   documents that consist too much of them. Equal sets are reduced to one.
+   documents that consist too much of them. Equal sets are reduced to one, and so are *twins*:
+   sets of one size that differ only in such tokens, like the stamped copies of a template.
 2. Sets with the same *anchor*, the smallest hash among their tokens of typical frequency, are
    likely to be similar. They are cut into groups of bounded size, each with its token union.
 3. The matrix is stored sparsely, by token. Looking up each group's rarest tokens in it finds every
@@ -72,10 +73,17 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
                 F.first("tokens").alias("tokens"),
             )
         )
-        groups = stage(map_batches(_by_anchor(distinct, least), build_groups, GROUPS, least))
+        profiles = stage(_profiles(distinct, least))
+        stand_ins = profiles.groupBy("profile", "size").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.sum("copies").alias("copies"),
+            F.first("shared").alias("shared"),
+        )
+        groups = stage(map_batches(_by_anchor(stand_ins), build_groups, GROUPS, least))
         links = stage(map_batches(_group_pairs(groups, least), open_groups, LINKS, least))
 
-        linked = distinct.join(_components(groups, links), "doc_id", "left").select(
+        per_set = _pass_to_twins(profiles, stand_ins.join(_components(groups, links), "doc_id"))
+        linked = distinct.join(per_set, "doc_id", "left").select(
             "digest",
             F.coalesce("component_id", "doc_id").alias("component_id"),
             (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
@@ -121,8 +129,11 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int, least: Fraction) -> Ite
         }
 
 
-def _by_anchor(sets: DataFrame, least: Fraction) -> DataFrame:
-    """Each set's shared tokens, rarest first, with similar sets side by side in even ranges."""
+def _profiles(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Each set's ``shared`` tokens, rarest first, and the 128-bit ``profile`` of it and its twins.
+
+    Two twins overlap in exactly their shared tokens, which decides whether ``twins_link``.
+    """
     postings = sets.select("doc_id", "size", "copies", F.explode("tokens").alias("token"))
     classes = (
         postings.groupBy("token")
@@ -131,18 +142,25 @@ def _by_anchor(sets: DataFrame, least: Fraction) -> DataFrame:
         .select("token", F.floor(F.log2("count")).alias("frequency"))
     )
     ranked = F.shiftleft("frequency", SHINGLE_BITS) + F.col("token")
-    typical = F.shiftright(F.expr("shared[int(size(shared) / 2)]"), SHINGLE_BITS)
-    anchors = F.filter("shared", lambda token: F.shiftright(token, SHINGLE_BITS) == typical)
+    overlap = F.size("shared").cast("bigint")
+    halves = (F.xxhash64(F.lit(half), "size", "shared") for half in range(2))
     return (
         join_summary(postings, classes.hint("merge"), ["token"])
         .groupBy("doc_id", "size", "copies")
         .agg(F.sort_array(F.collect_list(ranked)).alias("shared"))
-        .where(_reaches(F.size("shared").cast("bigint"), F.col("size"), least))
-        .withColumn("anchor", anchors[0])
-        .orderBy("anchor", "size", "doc_id")
+        .where(_reaches(overlap, F.col("size"), least))
+        .withColumn("profile", F.array(*halves))
+        .withColumn("twins_link", _reaches(overlap, 2 * F.col("size") - overlap, least))
     )
 
 
+def _by_anchor(sets: DataFrame) -> DataFrame:
+    """Put similar sets side by side, in even ranges."""
+    typical = F.shiftright(F.expr("shared[int(size(shared) / 2)]"), SHINGLE_BITS)
+    anchors = F.filter("shared", lambda token: F.shiftright(token, SHINGLE_BITS) == typical)
+    return sets.drop("profile").withColumn("anchor", anchors[0]).orderBy("anchor", "size", "doc_id")
+
+
 def _group_pairs(groups: DataFrame, least: Fraction) -> DataFrame:
     """The contents of groups that share a probe token and have sets of compatible sizes."""
     matrix = groups.select(
@@ -186,6 +204,17 @@ def _components(groups: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _pass_to_twins(profiles: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """``(doc_id, n_links, component_id)`` for the sets that are linked with another set.
+
+    Twins have the same partners. If they have none and do not link themselves, each stays alone.
+    """
+    found = stand_ins.selectExpr("profile", "component_id", "n_links", "copies AS all_copies")
+    n_links = F.expr("n_links + if(twins_link, all_copies - copies, 0)").alias("n_links")
+    sets = join_summary(profiles, found, ["profile"]).select("doc_id", n_links, "component_id")
+    return sets.where("n_links > 0")
+
+
 def _reaches(
     part: Column | np.ndarray, whole: Column | np.ndarray, least: Fraction
 ) -> Column | np.ndarray:

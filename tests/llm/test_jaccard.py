@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from shopweave.llm import token_groups
+from shopweave.llm import jaccard, token_groups
 from shopweave.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -83,3 +83,25 @@ def test_an_empty_table_has_no_classes(spark):
 def test_a_threshold_that_would_link_everything_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         jaccard_join(documents(spark, []), 0)
+
+
+def test_stamped_copies_of_a_template_enter_the_matrix_once(spark, monkeypatch):
+    draw = random.Random(21)
+    close, bridged, apart = (" ".join(some_words(draw, 44)) for _ in range(3))
+    stamped = [
+        " ".join([template, *(f"stamp-{family}-{copy}-{word}" for word in range(length))])
+        for family, (template, length) in enumerate([(close, 2), (bridged, 10), (apart, 10)])
+        for copy in range(300)
+    ]
+    rows = list(enumerate([*stamped, *stamped[::100], bridged]))
+    members, group_pairs = [], jaccard._group_pairs
+
+    def counting(groups, least):
+        members.extend(len(group.doc_id) for group in groups.select("doc_id").collect())
+        return group_pairs(groups, least)
+
+    monkeypatch.setattr(jaccard, "_group_pairs", counting)
+    found = jaccard_join(documents(spark, rows)).collect()
+    assert sorted(map(tuple, found)) == compare_all_pairs(rows, 75, 5)
+    assert len({row.component_id for row in found}) == 2 + 300
+    assert sum(members) == 4
