@@ -20,6 +20,7 @@ FATES = pa.schema(
         "slot": pa.int64(),
         "deleted_by": pa.int64(),
         "changes": pa.map_(pa.string(), pa.string()),
+        "used": pa.list_(pa.int64()),
     }
 )
 
@@ -45,15 +46,18 @@ def run_lanes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fate(document: dict, queues: Queues) -> dict:
-    strings, changes = dict(document["strings"]), {}
+    """What the open writes do to a document, and the single ones that it has ``used`` up."""
+    strings, changes, used = dict(document["strings"]), {}, []
     now = -inf if document["born"] is None else document["born"]
     while write := _take_next(queues, document["collection"], strings, now):
         now = write["command_id"]
+        if write["single"]:
+            used.append(now)
         if write["changes"] is None:
-            return {"deleted_by": now}
+            return {"deleted_by": now, "used": used}
         strings.update(write["strings"])
         changes.update(write["changes"])
-    return changes and {"changes": changes}
+    return {"changes": changes or None, "used": used} if changes or used else {}
 
 
 def _take_next(queues: Queues, collection: str, strings: dict, now: float) -> dict | None:
