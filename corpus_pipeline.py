@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Its
 result is written as Parquet and read again, so no stage is computed twice.
+
+Every stage reads texts whole, however long, and makes an empty table of an empty one. All but the
+last pass further columns through, whatever their names.
 """
 
 from __future__ import annotations
@@ -25,28 +28,46 @@ from shopweave.sources.scratch import release, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, trained on the folder's labels, rejects."""
+    """Drop the documents that a classifier, trained on the folder's labels, rejects.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. A null text is
+    scored as an empty one, and a score at the threshold stays. Without usable labels, all rows do.
+    """
     return drop_low_quality(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Of rows that share an id, one with the greatest text stays. Null and blank texts duplicate
+    nothing, and neither do rows without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in the texts, and bring their lengths up to date."""
+    """Mask the credentials in the texts, and bring their lengths up to date.
+
+    Every row stays, repeated or not. A null text stays null and has a null length.
+    """
     masked = redact_secrets(docs, starter_secret_model(docs))
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source's documents until it has its share of the standard mix."""
+    """Thin out or repeat each source's documents until it has its share of the standard mix.
+
+    A document that is taken twice gives two equal rows. Null is a source like any other, and a null
+    text has no words. Rows of one source with the same id, or with none, are taken equally often.
+    """
     return mix_documents(docs, standard_mix(document_sizes(docs)), MIX_BUDGET)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 1,024 ids."""
+    """Tokenize the documents and pack them into sequences of 1,024 ids.
+
+    Every row is packed, also one that repeats or has no id. A null or empty text is the end id.
+    """
     return pack_documents(docs, default_tokenizer())
 
 

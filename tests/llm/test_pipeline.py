@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -8,7 +9,13 @@ import pytest
 import corpus_pipeline
 from shopweave.llm import jobs
 from shopweave.sources.scratch import stage
-from tests.llm.corpus import documents, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    assert_clashing_columns_kept,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.llm.test_jaccard import compare_all_pairs
 
 
@@ -56,6 +63,28 @@ def test_empty_and_odd_corpora_run_through(spark, tmp_path, rows):
     assert {piece.doc_id for row in packed for piece in row.pieces} == {row[0] for row in rows}
 
 
+@pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
+def test_each_stage_gives_odd_rows_their_stated_result(spark, tmp_path, name, apply):
+    text, long_text = (prose(random.Random(words), words) for words in (80, 30_000))
+    rows = [(1, None), (2, ""), (3, text), (3, text), (4, text), (None, text), (5, long_text)]
+    docs = with_clashing_columns(documents(spark, rows))
+    docs.selectExpr("doc_id", "int(NULL) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    result = apply(spark, docs, str(tmp_path)).collect()
+
+    if name == "packing":
+        starts = Counter(piece.doc_id for row in result for piece in row.pieces if not piece.start)
+        assert starts == Counter(doc_id for doc_id, _ in rows)
+        return
+    assert_clashing_columns_kept(result)
+    given, kept = Counter(rows), Counter((row.doc_id, row.text) for row in result)
+    if name == "source_mix":
+        assert {kept[row] / times for row, times in given.items()} <= {1, 2}
+    elif name == "near_duplicates":
+        assert kept == given - Counter([(3, text), (4, text)])
+    else:
+        assert kept == given
+
+
 def test_the_models_are_right_on_held_out_documents(spark, sample):
     def accuracy(predictions, table, right):
         rows = predictions.where("held_out").join(jobs.read_table(spark, sample, table), "doc_id")
