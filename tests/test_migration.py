@@ -98,6 +98,12 @@ def test_published_orders_stay_nested_and_match_their_json_folder(spark, awkward
     assert dict(stored.dtypes)["items"].startswith("array<struct<")
 
 
+def test_brands_from_documents_come_by_falling_revenue(spark, awkward):
+    ranking = migration.brand_revenue_from_documents(spark, awkward)
+    revenues = [brand.total_ventas_cop for brand in ranking.collect()]
+    assert len(set(revenues)) > 1 and revenues == sorted(revenues, reverse=True)
+
+
 def test_merging_an_export_twice_changes_nothing_more(spark, awkward, tmp_path):
     target, versions = str(tmp_path), []
     for _ in range(2):
