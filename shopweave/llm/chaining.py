@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips, in either text, against 1 for a matched word.
 GAP_COST = 0.1
 
+# Keeps rounding from deciding on a passage of exactly the least identity.
+_SLACK = 1e-9
+
 
 class Match(NamedTuple):
     """``length`` equal words, from ``start`` in a text and from ``source_start`` in its source."""
@@ -58,6 +62,9 @@ def collinear_chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Ma
     predecessor in one lookup. Chains are cut at gaps of more than ``max_gap`` words.
     """
     matches = sorted(matches)
+    if len(matches) == 1:
+        yield matches
+        return
     source_ends = sorted({match.source_end for match in matches})
     unfinished = sorted(range(len(matches)), key=lambda index: -matches[index].end)
     finished = PrefixMaxima(len(source_ends))
@@ -84,8 +91,29 @@ def collinear_chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Ma
             yield chain[::-1]
 
 
+def intact_runs(width: int, min_words: int, min_identity: float) -> int:
+    """The fewest runs of ``width`` words that the edits of a passage can leave intact.
+
+    An edit breaks at most ``width`` runs. A passage of twice the least length has a half that is as
+    alike as the whole, so longer ones need no trying.
+    """
+    lengths = range(min_words, 2 * min_words)
+    left = (size + 1 - width * (int(size * (1 - min_identity) + _SLACK) + 1) for size in lengths)
+    return max(min(left), 0)
+
+
+def shared_neighbours(words: list[int], source: list[int]) -> int:
+    """How many of a text's runs of two words occur anywhere in its source."""
+    return sum(map(set(pairwise(source)).__contains__, pairwise(words)))
+
+
 def align_chain(
-    words: list[int], source: list[int], chain: list[Match], min_words: int, min_identity: float
+    words: list[int],
+    source: list[int],
+    chain: list[Match],
+    min_words: int,
+    min_identity: float,
+    seed_width: int,
 ) -> Iterator[tuple[Match, Match, float]]:
     """The passages along a chain, each as its first and last match and its identity.
 
@@ -94,12 +122,10 @@ def align_chain(
     """
     chain = [_widened(words, source, match, min_words) for match in chain]
     passages = []
-    if 2 * sum(match.length for match in chain) >= min_words:
-        for stretch in _best_stretches(_alignment(words, source, chain), min_identity):
-            if stretch[-1].end - stretch[0].start >= min_words:
-                equal = sum(match.length for match in stretch)
-                edits = sum(map(Match.gap_after, stretch[1:], stretch))
-                passages.append((stretch[0], stretch[-1], equal / (equal + edits)))
+    for stretch in _passages(_alignment(words, source, chain), min_words, min_identity, seed_width):
+        equal = sum(match.length for match in stretch)
+        edits = sum(map(Match.gap_after, stretch[1:], stretch))
+        passages.append((stretch[0], stretch[-1], equal / (equal + edits)))
     yield from passages
     for match in chain:
         if match.length >= min_words and not any(
@@ -177,7 +203,52 @@ def _alignment(words: list[int], source: list[int], chain: list[Match]) -> list[
     return aligned + between(end, source_end, end + flank, source_end + flank)
 
 
-def _best_stretches(aligned: list[Match], min_identity: float) -> list[list[Match]]:
+def _passages(
+    aligned: list[Match], min_words: int, min_identity: float, seed_width: int
+) -> Iterator[list[Match]]:
+    """The best stretches of an alignment that are long and alike enough.
+
+    Edits that lie close together cut a passage into stretches that are too short. Any of these
+    that matches a seed's worth of words grows into the best-scoring passage around it. A passage
+    then takes in its frayed ends, as far as half of their words match and its identity allows.
+    """
+    lows, highs, leads = [], [], []
+    for index, match in enumerate(aligned):
+        edits = match.gap_after(aligned[index - 1])
+        leads.append(match.length + (leads[-1] - edits if index else 0))
+        lows.append(highs[-1] - min_identity * edits if index else 0)
+        highs.append(lows[-1] + (1 - min_identity) * match.length)
+    ends = [match.end for match in aligned]
+    starts = [match.start for match in aligned]
+    indexes = range(len(aligned))
+    lowest = list(accumulate(indexes, lambda best, index: min(best, index, key=lows.__getitem__)))
+    highest = accumulate(indexes[::-1], lambda best, index: max(best, index, key=highs.__getitem__))
+    highest = list(highest)[::-1]
+
+    reached = -1
+    for first, last in _best_stretches(aligned, min_identity):
+        if last <= reached:
+            continue
+        if ends[last] - starts[first] < min_words:
+            if sum(match.length for match in aligned[first : last + 1]) < seed_width:
+                continue
+            far = bisect_right(starts, ends[last] - min_words)
+            options = []
+            for left in [*lowest[max(far - 1, 0) : far], *range(far, first + 1)]:
+                right = max(last, bisect_left(ends, starts[left] + min_words))
+                if right < len(aligned):
+                    options.append((highs[highest[right]] - lows[left], left, highest[right]))
+            score, first, last = max(options, default=(-1, 0, 0))
+            if score < -_SLACK:
+                continue
+        rights = (right for right in indexes[last:] if highs[right] - lows[first] >= -_SLACK)
+        reached = last = max(rights, key=lambda right: (leads[right], right))
+        lefts = (left for left in indexes[: first + 1] if highs[last] - lows[left] >= -_SLACK)
+        first = min(lefts, key=lambda left: leads[left] - aligned[left].length)
+        yield aligned[first : last + 1]
+
+
+def _best_stretches(aligned: list[Match], min_identity: float) -> list[tuple[int, int]]:
     """All maximal-scoring stretches (Ruzzo and Tompa, 1999), where ``min_identity`` scores zero."""
     stretches: list[tuple[float, float, int, int]] = []
     high = 0.0
@@ -192,4 +263,4 @@ def _best_stretches(aligned: list[Match], min_identity: float) -> list[list[Matc
                 low, first = earlier_low, earlier_first
                 del stretches[index:]
         stretches.append((low, high, first, last))
-    return [aligned[first : last + 1] for _, _, first, last in stretches]
+    return [(first, last) for _, _, first, last in stretches]

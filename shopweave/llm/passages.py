@@ -1,7 +1,7 @@
 """Substring deduplication: passages that repeat an earlier document, verbatim or nearly.
 
-1. **Seed.** Every document offers its minimizers: of any few consecutive k-mers of words, the one
-   with the smallest hash. Equal passages choose equal seeds, and these cover them without gaps.
+1. **Seed.** Every document offers all its k-mers of words. They are so short that the edits which
+   ``min_identity`` allows cannot break every one of a passage: four words at identity 0.8.
 2. **Join.** Each seed is joined with its first occurrence in the corpus, which gives one *anchor*
    per repeat, however many documents share the seed.
 3. **Chain.** The anchors between a document and each source are chained in order, with gap costs.
@@ -17,17 +17,23 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopweave.llm.chaining import Match, align_chain, collinear_chains
+from shopweave.llm.chaining import (
+    Match,
+    align_chain,
+    collinear_chains,
+    intact_runs,
+    shared_neighbours,
+)
 from shopweave.llm.frames import (
     annotate,
     id_and_text,
@@ -72,20 +78,29 @@ _CUT = pa.schema({"text": pa.string(), "n_words": _LONG, "removed_words": _LONG}
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a passage, and the length of the seeds that find it."""
+    """What counts as a passage, and the greatest length of the seeds that find it."""
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 8
 
     def __post_init__(self) -> None:
-        if not (0 < self.seeded_words <= self.min_words and 0 < self.min_identity <= 1):
+        if not (0 < 2 * self.seed_words - 1 <= self.min_words and 0 < self.min_identity <= 1):
             raise ValueError("A passage must span two seeds, and min_identity lie in (0, 1]")
 
+    @cached_property
+    def seed_width(self) -> int:
+        """The longest seeds of which every passage shares one with its source."""
+        return max(filter(self.shared_seeds, range(1, self.seed_words + 1)), default=1)
+
     @property
-    def seeded_words(self) -> int:
-        """The length of the stretches that each choose one seed."""
-        return 2 * self.seed_words - 1
+    def margin(self) -> int:
+        """How far to look beyond a chain. A longer passage always holds a shorter one."""
+        return 2 * self.min_words
+
+    def shared_seeds(self, width: int) -> int:
+        """The fewest seeds of this width that a passage shares with its source."""
+        return intact_runs(width, self.min_words, self.min_identity)
 
 
 def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -179,25 +194,19 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return reached.where(F.col("end") > F.col("reached")).drop("reached")
 
 
-def _minimizers(words: Words, spans: Spans, matching: Matching) -> tuple[np.ndarray, ...]:
-    """The stretches of the texts that are long enough, each one's choice, and which are seeds.
+def _seed_places(words: Words, spans: Spans, matching: Matching) -> tuple[np.ndarray, np.ndarray]:
+    """The places and hashes of the seeds of the texts that are long enough.
 
-    A k-mer that merely repeats a few words says nothing about position, and is never a seed.
+    Where a text merely repeats a few words, only the first turn says anything about position.
     """
-    width = matching.seed_words
-    stretches = words.windows(matching.seeded_words)
-    stretches = stretches[words.counts[words.owners[stretches]] >= matching.min_words]
-    is_seed = np.zeros(len(words), bool)
-    if not len(stretches):
-        return stretches, stretches, is_seed
-    hashes = spans.hashes(np.arange(len(words) - width + 1), width)
-    choices = stretches + sliding_window_view(hashes, width).argmin(axis=1)[stretches]
-    is_seed[choices] = True
-    places = np.flatnonzero(is_seed)
-    for period in range(1, width // 2 + 1):
-        rest = width - period
-        is_seed[places[spans.hashes(places, rest) == spans.hashes(places + period, rest)]] = False
-    return stretches, choices, is_seed
+    places = words.windows(matching.seed_width)
+    places = places[words.counts[words.owners[places]] >= matching.min_words]
+    hashes = spans.hashes(places, matching.seed_width)
+    is_seed = np.ones(len(places), bool)
+    for period in range(1, matching.seed_width // 2 + 1):
+        apart = places[period:] - places[:-period] != period
+        is_seed[period:] &= apart | (hashes[period:] != hashes[:-period])
+    return places[is_seed], hashes[is_seed]
 
 
 def _seed_rows(chunk: pa.RecordBatch, words: Words, places: np.ndarray, hashes: np.ndarray) -> dict:
@@ -212,9 +221,7 @@ def _seed_rows(chunk: pa.RecordBatch, words: Words, places: np.ndarray, hashes:
 def _seeds(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        spans = Spans(words.hashes())
-        places = np.flatnonzero(_minimizers(words, spans, matching)[2])
-        yield _seed_rows(chunk, words, places, spans.hashes(places, matching.seed_words))
+        yield _seed_rows(chunk, words, *_seed_places(words, Spans(words.hashes()), matching))
 
 
 def _flatten(lists: pa.ListArray, *fields: str) -> list[np.ndarray]:
@@ -241,44 +248,46 @@ def _matches(chunk: pa.RecordBatch, width: int) -> np.ndarray:
 
 
 def _leads(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict | list[dict]]:
-    """The chains that are worth aligning, and the full-length seeds of unexplained windows."""
-    width = matching.min_words
+    """The chains that may lie in a passage, and the full-length seeds of unexplained windows."""
+    width, margin = matching.min_words, matching.margin
+    needed = matching.shared_seeds(matching.seed_width)
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         hashes = words.hashes()
         spans = Spans(hashes)
-        windows = _familiar_windows(chunk, words, spans, matching)
+        familiar = bounds_of(_is_familiar(chunk, words, spans, matching))
+        windows, inside = words.windows(width), width - matching.seed_width + 1
+        windows = windows[familiar[windows + inside] - familiar[windows] == inside]
 
-        matches = _matches(chunk, matching.seed_words)
+        matches = _matches(chunk, matching.seed_width)
         starts = words.firsts[matches[:, 0]] + matches[:, 2]
         ends = starts + matches[:, 4]
         explained = covered(starts, np.maximum(starts, ends - width + 1), len(words))
         unexplained = windows[~explained[windows]]
         yield _seed_rows(chunk, words, unexplained, spans.hashes(unexplained, width))
 
-        familiar = bounds_of(covered(windows, windows + width, len(words)))
-        flagged = np.column_stack([matches, familiar[ends] > familiar[starts]]).tolist()
         ids, chains = chunk["doc_id"].to_pylist(), []
-        for (row, source), group in groupby(flagged, itemgetter(0, 1)):
-            is_familiar = {Match(*match[2:5]): match[5] for match in group}
-            own = hashes[words.firsts[row] :][: words.counts[row]]
-            for chain in collinear_chains(list(is_familiar), width):
-                seeded = sum(match.length for match in chain)
-                if 2 * seeded >= width or any(map(is_familiar.get, chain)):
-                    chains.append(_chain_row(ids[row], source, own, chain, width))
+        for (row, source), group in groupby(matches.tolist(), itemgetter(0, 1)):
+            own, before = hashes[words.firsts[row] :], familiar[words.firsts[row] :]
+            own = own[: words.counts[row]]
+            for chain in collinear_chains([Match(*match[2:]) for match in group], width):
+                start, end = max(chain[0].start - margin, 0), min(chain[-1].end + margin, len(own))
+                # The seeds that a passage shares are all familiar, wherever they first occur.
+                if before[end] - before[start] >= needed:
+                    chains.append(_chain_row(ids[row], source, own, chain, margin))
         yield chains
 
 
-def _familiar_windows(
+def _is_familiar(
     chunk: pa.RecordBatch, words: Words, spans: Spans, matching: Matching
 ) -> np.ndarray:
-    """The windows of a passage's length in which no stretch chooses a seed new to the corpus."""
-    stretches, choices, is_new = _minimizers(words, spans, matching)
+    """Mark the words that begin a k-mer which is not new to the corpus."""
+    is_familiar = np.zeros(len(words), bool)
+    is_familiar[words.windows(matching.seed_width)] = True
+    is_familiar[_seed_places(words, spans, matching)[0]] = False
     rows, starts = _flatten(chunk["anchors"], "start")
-    is_new[words.firsts[rows] + starts] = False
-    news = bounds_of(np.bincount(stretches[is_new[choices]], minlength=len(words)))
-    windows = words.windows(matching.min_words)
-    return windows[news[windows + matching.min_words - matching.seeded_words + 1] == news[windows]]
+    is_familiar[words.firsts[rows] + starts] = True
+    return is_familiar
 
 
 def _chain_row(doc_id: int, source: int, own: np.ndarray, chain: list[Match], margin: int) -> dict:
@@ -303,12 +312,16 @@ def _sources(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[list[dict]]:
+    needed = matching.shared_seeds(2)
+    limits = matching.min_words, matching.min_identity, matching.seed_width
+
     def passages(row: dict) -> Iterator[dict]:
         words = np.frombuffer(row["words"], "<u4").tolist()
         source = np.frombuffer(row["source_words"], "<u4").tolist()
         chain = [Match(*match) for match in row["matches"]]
-        found = align_chain(words, source, chain, matching.min_words, matching.min_identity)
-        for first, last, identity in found:
+        if shared_neighbours(words, source) < needed:
+            return
+        for first, last, identity in align_chain(words, source, chain, *limits):
             yield row | {
                 "start": row["start"] + first.start,
                 "end": row["start"] + last.end,
