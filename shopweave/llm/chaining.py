@@ -117,10 +117,9 @@ def align_chain(
 ) -> Iterator[tuple[Match, Match, float]]:
     """The passages along a chain, each as its first and last match and its identity.
 
-    Identity is matched words over matched words plus edits. A verbatim stretch of ``min_words``
-    around any match is always inside some passage.
+    Identity is matched words over matched words plus edits. A match of ``min_words`` is always
+    inside some passage.
     """
-    chain = [_widened(words, source, match, min_words) for match in chain]
     passages = []
     for stretch in _passages(_alignment(words, source, chain), min_words, min_identity, seed_width):
         equal = sum(match.length for match in stretch)
@@ -172,7 +171,8 @@ def equal_words(words: list[int], source: list[int]) -> list[tuple[int, int]]:
     return pairs[::-1]
 
 
-def _widened(words: list[int], source: list[int], match: Match, reach: int) -> Match:
+def widened(words: list[int], source: list[int], match: Match, reach: int) -> Match:
+    """A match with up to ``reach`` equal words on either side."""
     shift = match.source_start - match.start
     start, lowest = match.start, max(0, -shift, match.start - reach)
     end, highest = match.end, min(len(words), len(source) - shift, match.end + reach)

@@ -11,20 +11,26 @@
 The seeds of a passage may first occur in different documents, none of which holds all of it. So
 wherever a document has nothing new to offer and no single source explains that, every window of the
 full passage length goes through the join as well. No verbatim repeat is missed.
+
+Edits break those windows, but not *pairs* of seeds that lie within a passage length of each other.
+A pair that no source tried so far holds, and that is not cut already, is joined with all its
+earlier holders, equal texts counting once. These are chained and aligned like the first sources.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby
+from functools import cached_property, partial
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopweave.llm.chaining import (
@@ -33,7 +39,9 @@ from shopweave.llm.chaining import (
     collinear_chains,
     intact_runs,
     shared_neighbours,
+    widened,
 )
+from shopweave.llm.first_seeds import first_anchors
 from shopweave.llm.frames import (
     annotate,
     id_and_text,
@@ -42,14 +50,29 @@ from shopweave.llm.frames import (
     unused_name,
     workspace,
 )
-from shopweave.llm.words import Spans, Words, bounds_of, chunks, covered
-from shopweave.operators.frames import join_summary
+from shopweave.llm.words import (
+    CHUNK_BYTES,
+    Spans,
+    Words,
+    bounds_of,
+    chunks,
+    covered,
+    ranges,
+    scramble,
+)
+from shopweave.operators.frames import join_summary, union_all, with_key_in
 from shopweave.sources.scratch import release, stage
 
 _INT, _LONG = pa.int32(), pa.int64()
 _WORD_BYTES = 4
+_CHAINS_PER_BATCH = 5000
+
+# The largest joins take a share of their keys at a time, so that less lies on disk at once.
+_PASSES = 3
 
+_ANCHOR = "start", "source_doc_id", "source_start"
 _SEEDS = pa.schema({"doc_id": _LONG, "start": _INT, "seed": _LONG})
+_REPEATS = pa.unify_schemas([_SEEDS, pa.schema({"source_doc_id": _LONG, "source_start": _INT})])
 _CHAINS = pa.schema(
     {
         "doc_id": _LONG,
@@ -73,6 +96,8 @@ _PASSAGES = pa.schema(
         "identity": pa.float64(),
     }
 )
+_TRIALS = _PASSAGES.append(pa.field("held", pa.list_(pa.list_(_INT))))
+_PAIRS = pa.schema({"doc_id": _LONG, "start": _INT, "distance": _INT, "pair": _LONG})
 _CUT = pa.schema({"text": pa.string(), "n_words": _LONG, "removed_words": _LONG})
 
 
@@ -98,6 +123,11 @@ class Matching:
         """How far to look beyond a chain. A longer passage always holds a shorter one."""
         return 2 * self.min_words
 
+    @property
+    def drift(self) -> float:
+        """How far the edits within a ``margin`` can shift one seed against another."""
+        return self.margin * (1 - self.min_identity)
+
     def shared_seeds(self, width: int) -> int:
         """The fewest seeds of this width that a passage shares with its source."""
         return intact_runs(width, self.min_words, self.min_identity)
@@ -116,23 +146,21 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     """
     texts = one_row_per_id(id_and_text(docs).dropna())
     with workspace(docs.sparkSession) as keep:
-        seeds = stage(map_batches(texts, _seeds, _SEEDS, matching))
-        anchors = stage(_anchors(seeds))
-        release(seeds)
+        anchors = first_anchors(texts, partial(_seeds, matching=matching))
 
-        anchored = texts.join(anchors, "doc_id", "left")
+        # Anchors and pairs are far larger in memory than their files, so they are never broadcast.
+        anchored = texts.join(anchors.hint("merge"), "doc_id", "left")
         leads = stage(map_batches(anchored, _leads, pa.unify_schemas([_CHAINS, _SEEDS]), matching))
-        first, count = F.col("source_start"), F.col("source_end") - F.col("source_start")
-        excerpt = F.substring("source_words", _WORD_BYTES * first + 1, _WORD_BYTES * count)
-        chains = (
-            leads.select(*_CHAINS.names)
-            .join(map_batches(texts, _sources, _SOURCES), "source_doc_id")
-            .withColumn("source_words", excerpt)
-        )
         windows = _anchors(leads.select(*_SEEDS.names).dropna(subset="seed"))
-        aligned = map_batches(chains, _aligned, _PASSAGES, matching)
-        verbatim = map_batches(windows, _verbatim, _PASSAGES, matching)
-        return keep(_outermost(aligned.union(verbatim)))
+        verbatim = stage(map_batches(windows, _verbatim, _TRIALS, matching))
+        trials = _trials(texts, leads.select(*_CHAINS.names), matching).union(verbatim)
+        release(leads)
+
+        paired = texts.join(_pair_anchors(texts, anchors, trials, matching).hint("merge"), "doc_id")
+        release(anchors)
+        chains = stage(map_batches(paired, _pair_leads, _CHAINS, matching))
+        trials = trials.union(_trials(texts, chains, matching))
+        return keep(_outermost(trials.where("held IS NULL").drop("held")))
 
 
 def remove_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -187,6 +215,72 @@ def _anchors(seeds: DataFrame) -> DataFrame:
     )
 
 
+def _trials(texts: DataFrame, chains: DataFrame, matching: Matching) -> DataFrame:
+    """The passages along the chains, and per chain the ranges of words that its source ``held``."""
+    first, count = F.col("source_start"), F.col("source_end") - F.col("source_start")
+    excerpt = F.substring("source_words", _WORD_BYTES * first + 1, _WORD_BYTES * count)
+    parts = []
+    for own, wanted in zip(_shares(texts, "doc_id"), _shares(chains, "source_doc_id")):
+        met = wanted.join(map_batches(own, _sources, _SOURCES).hint("merge"), "source_doc_id")
+        met = met.withColumn("source_words", excerpt)
+        parts.append(stage(map_batches(met, _aligned, _TRIALS, matching)))
+    return union_all(parts)
+
+
+def _shares(rows: DataFrame, key: str) -> list[DataFrame]:
+    """The rows of each pass. Equal keys are in the same one."""
+    share = F.pmod(F.xxhash64(key), F.lit(_PASSES))
+    return [rows.where(share == number) for number in range(_PASSES)]
+
+
+def _pair_anchors(
+    texts: DataFrame, anchors: DataFrame, trials: DataFrame, matching: Matching
+) -> DataFrame:
+    """Per document, anchors into every earlier text that holds one of its unexplained pairs."""
+    cut = F.when(F.isnull("held"), F.array("start", "end"))
+    tried = trials.groupBy("doc_id").agg(
+        F.collect_list("held").alias("held"), F.collect_list(cut).alias("cut")
+    )
+    fields = pa.unify_schemas([_PAIRS, _SEEDS])
+    tried = anchors.join(tried.hint("merge"), "doc_id")
+    wanted = stage(map_batches(tried, _gathered, fields, _open_pairs, matching))
+
+    # A seed's first occurrence has no anchor, but is a holder too.
+    repeats = map_batches(anchors, _repeats, _REPEATS)
+    repeats = stage(with_key_in(repeats, wanted.dropna(subset="seed"), ["seed"]).drop("seed"))
+    firsts = repeats.select(*_ANCHOR[1:]).distinct()
+    holdings = repeats.union(firsts.select(*firsts.columns, "*"))
+    originals = texts.groupBy(F.md5("text")).agg(F.min("doc_id").alias("doc_id"))
+    holders = stage(
+        holdings.join(originals, "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct(*_ANCHOR)).alias("anchors"))
+    )
+    offered = map_batches(holders, _gathered, _PAIRS, _held_pairs, matching)
+    offered = offered.toDF("source_doc_id", "source_start", "source_distance", "pair")
+
+    def anchor(start: Column, source_start: Column) -> Column:
+        return F.struct(start.alias("start"), "source_doc_id", source_start.alias("source_start"))
+
+    start, source_start = F.col("start"), F.col("source_start")
+    distance, source_distance = F.col("distance"), F.col("source_distance")
+    both = anchor(start, source_start), anchor(start + distance, source_start + source_distance)
+    parts = [
+        stage(
+            own.join(others.hint("merge"), "pair")
+            .where(F.col("source_doc_id") < F.col("doc_id"))
+            .where(F.abs(distance - source_distance) <= matching.drift)
+            .select("doc_id", F.inline(F.array(*both)))
+            .distinct()
+        )
+        for own, others in zip(_shares(wanted, "pair"), _shares(offered, "pair"))
+    ]
+    gathered = F.collect_list(F.struct(*_ANCHOR)).alias("anchors")
+    found = stage(union_all(parts).distinct().groupBy("doc_id").agg(gathered))
+    release(wanted, repeats, holders, *parts)
+    return found
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     order = "start", F.desc("end"), F.desc("identity"), "source_doc_id", "source_start"
     before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -266,18 +360,136 @@ def _leads(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[di
         unexplained = windows[~explained[windows]]
         yield _seed_rows(chunk, words, unexplained, spans.hashes(unexplained, width))
 
-        ids, chains = chunk["doc_id"].to_pylist(), []
-        for (row, source), group in groupby(matches.tolist(), itemgetter(0, 1)):
-            own, before = hashes[words.firsts[row] :], familiar[words.firsts[row] :]
-            own = own[: words.counts[row]]
-            for chain in collinear_chains([Match(*match[2:]) for match in group], width):
-                start, end = max(chain[0].start - margin, 0), min(chain[-1].end + margin, len(own))
-                # The seeds that a passage shares are all familiar, wherever they first occur.
-                if before[end] - before[start] >= needed:
-                    chains.append(_chain_row(ids[row], source, own, chain, margin))
+        chains = []
+        for first, own, chain, row in _chains(chunk, words, hashes, matches, matching):
+            start, end = max(chain[0].start - margin, 0), min(chain[-1].end + margin, len(own))
+            # The seeds that a passage shares are all familiar, wherever they first occur.
+            if familiar[first + end] - familiar[first + start] >= needed:
+                chains.append(_chain_row(*row, own, chain, margin))
         yield chains
 
 
+def _chains(
+    chunk: pa.RecordBatch, words: Words, hashes: np.ndarray, matches: np.ndarray, matching: Matching
+) -> Iterator[tuple[int, np.ndarray, list[Match], tuple[int, int]]]:
+    """Per chain: its document's first word and words, the chain, and the ids of both documents."""
+    ids, firsts, counts = chunk["doc_id"].to_pylist(), words.firsts.tolist(), words.counts.tolist()
+    for (row, source), group in groupby(matches.tolist(), itemgetter(0, 1)):
+        own = hashes[firsts[row] : firsts[row] + counts[row]]
+        for chain in collinear_chains([Match(*match[2:]) for match in group], matching.min_words):
+            yield firsts[row], own, chain, (ids[row], source)
+
+
+def _pair_leads(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[list[dict]]:
+    for chunk in chunks(batches):
+        words, matches = Words(chunk["text"]), _matches(chunk, matching.seed_width)
+        chains = _chains(chunk, words, words.hashes(), matches, matching)
+        rows = (_chain_row(*row, own, chain, matching.margin) for _, own, chain, row in chains)
+        while part := list(islice(rows, _CHAINS_PER_BATCH)):
+            yield part
+
+
+def _seed_names(source: np.ndarray, source_start: np.ndarray) -> np.ndarray:
+    """A hash of where each seed first occurs, which tells seeds apart as well as their words do."""
+    return scramble(scramble(source.view(np.uint64)) + source_start.view(np.uint64) + np.uint64(1))
+
+
+def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        rows, start, *first = _flatten(batch["anchors"], *_ANCHOR)
+        named = {"doc_id": batch["doc_id"].take(rows), "seed": _seed_names(*first).view(np.int64)}
+        yield named | dict(zip(_ANCHOR, [start, *first]))
+
+
+def _sorted_anchors(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Each document's id and its anchors by ``start``, with a row for each of their fields."""
+    rows, *fields = _flatten(batch["anchors"], *_ANCHOR)
+    anchors = np.stack(fields)[:, np.lexsort((fields[0], rows))]
+    cuts = np.searchsorted(rows, np.arange(1, len(batch)))
+    return zip(batch["doc_id"].to_pylist(), np.split(anchors, cuts, axis=1))
+
+
+def _scattered_pairs(anchors: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of anchors within ``reach``, unless their seeds first occur as such a pair."""
+    start, source, source_start = anchors
+    following = np.arange(1, len(start) + 1)
+    counts = np.searchsorted(start, start + reach, "right") - following
+    left, right = np.repeat(following - 1, counts), ranges(following, counts)
+    step = source_start[right] - source_start[left]
+    scattered = (source[left] != source[right]) | (step <= 0) | (step > reach)
+    return left[scattered], right[scattered]
+
+
+def _pair_rows(doc_id: int, anchors: np.ndarray, left: np.ndarray, right: np.ndarray) -> dict:
+    start, names = anchors[0], _seed_names(*anchors[1:])
+    return {
+        "doc_id": np.full(len(left), doc_id),
+        "start": start[left],
+        "distance": start[right] - start[left],
+        "pair": (scramble(names[left]) + names[right]).view(np.int64),
+    }
+
+
+def _gathered(
+    batches: Iterator[pa.RecordBatch], kernel: Callable[..., Iterator[dict]], matching: Matching
+) -> Iterator[dict]:
+    """Run a kernel that yields a few rows per document, and join those with the same columns."""
+    waiting, size = defaultdict(list), 0
+
+    def joined() -> Iterator[dict]:
+        while waiting:
+            names, parts = waiting.popitem()
+            yield {name: np.concatenate([part[name] for part in parts]) for name in names}
+
+    for part in kernel(batches, matching):
+        waiting[tuple(part)].append(part)
+        size += sum(values.nbytes for values in part.values())
+        if size > CHUNK_BYTES:
+            size = 0
+            yield from joined()
+    yield from joined()
+
+
+def _open_pairs(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
+    """The pairs that are neither cut nor held by one source that was tried, and their seeds."""
+    reach, width = matching.min_words, matching.seed_width
+
+    def within(starts: list[int], start: int, end: int) -> slice:
+        return slice(bisect_left(starts, start), bisect_right(starts, end - width))
+
+    for batch in batches:
+        for row, (doc_id, anchors) in enumerate(_sorted_anchors(batch)):
+            starts = anchors[0].tolist()
+            # Each seed has a bit for every source that holds it.
+            holders, is_cut = np.zeros(len(starts), object), np.zeros(len(starts), bool)
+            for number, held in enumerate(batch["held"][row].as_py()):
+                for words in held:
+                    holders[within(starts, *words)] |= 1 << number
+            for words in batch["cut"][row].as_py():
+                is_cut[within(starts, *words)] = True
+            # A seed that was never tried has too few others around it to lie in a passage.
+            is_tried = holders.astype(bool)
+            uncut = anchors[0, is_tried & ~is_cut]
+            before = np.searchsorted(uncut, anchors[0] - reach)
+            near = is_tried & (before < np.searchsorted(uncut, anchors[0] + reach, "right"))
+            anchors, holders, is_cut = anchors[:, near], holders[near], is_cut[near]
+
+            left, right = _scattered_pairs(anchors, reach)
+            is_open = ~(is_cut[left] & is_cut[right]) & (holders[left] & holders[right] == 0)
+            if is_open.any():
+                left, right = left[is_open], right[is_open]
+                yield _pair_rows(doc_id, anchors, left, right)
+                yield {"seed": _seed_names(*anchors[1:, np.union1d(left, right)]).view(np.int64)}
+
+
+def _held_pairs(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
+    for batch in batches:
+        for doc_id, anchors in _sorted_anchors(batch):
+            left, right = _scattered_pairs(anchors, matching.min_words)
+            if len(left):
+                yield _pair_rows(doc_id, anchors, left, right)
+
+
 def _is_familiar(
     chunk: pa.RecordBatch, words: Words, spans: Spans, matching: Matching
 ) -> np.ndarray:
@@ -318,7 +530,9 @@ def _aligned(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[
     def passages(row: dict) -> Iterator[dict]:
         words = np.frombuffer(row["words"], "<u4").tolist()
         source = np.frombuffer(row["source_words"], "<u4").tolist()
-        chain = [Match(*match) for match in row["matches"]]
+        chain = [widened(words, source, Match(*match), matching.margin) for match in row["matches"]]
+        held = [[row["start"] + match.start, row["start"] + match.end] for match in chain]
+        yield {"doc_id": row["doc_id"], "held": held}
         if shared_neighbours(words, source) < needed:
             return
         for first, last, identity in align_chain(words, source, chain, *limits):
