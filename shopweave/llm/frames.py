@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -97,6 +97,19 @@ def map_batches(
     return rows.mapInArrow(apply, from_arrow_schema(fields))
 
 
+def map_groups(
+    rows: DataFrame, keys: Sequence[str], kernel: Callable[..., dict], fields: pa.Schema, *options
+) -> DataFrame:
+    """Run ``kernel(table, *options)``, which gives columns by name, on groups of bounded size."""
+
+    def apply(group):
+        return_free_memory()
+        return pa.table(kernel(group, *options), schema=fields)
+
+    apply.__name__ = kernel.__name__
+    return rows.groupBy(*keys).applyInArrow(apply, from_arrow_schema(fields))
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A ``scratch_scope`` in which each action also drops its shuffle files when it ends.
