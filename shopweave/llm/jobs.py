@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from shopweave.llm.fingerprints import fingerprint_documents, to_hex
 from shopweave.llm.html_text import extract_text
+from shopweave.llm.infilling import fill_in_middle, restored_text
 from shopweave.llm.jaccard import jaccard_join
 from shopweave.llm.language import identify_languages, learn_profiles
+from shopweave.llm.language_model import score_texts, train_language_model
+from shopweave.llm.manifest import build_manifest, verify_documents
 from shopweave.llm.mixing import cycled_weights, document_sizes, plan_mix, with_repeats
 from shopweave.llm.packing import pack_documents, sequence_pieces
 from shopweave.llm.passages import Matching, remove_passages
@@ -134,5 +137,39 @@ def packed_pieces(
     )
 
 
+def language_model_scores(spark: SparkSession, source: str, order: int = 3) -> DataFrame:
+    """Score every document with an n-gram model, holding a fifth of them out of the learning."""
+    docs = read_table(spark, source, "documents").withColumn("held_out", _in_fold(1, 5))
+    model = train_language_model(docs.where("NOT held_out"), order)
+    return score_texts(docs, model, ["doc_id", "held_out"])
+
+
+def infilling_examples(spark: SparkSession, source: str, seed: int = 1) -> DataFrame:
+    """Move the middle of most documents to their end, for a model to learn filling gaps."""
+    docs = read_table(spark, source, "documents").select("doc_id", "text")
+    return fill_in_middle(docs, seed=seed).drop("text")
+
+
+def infilling_checksums(spark: SparkSession, source: str, seed: int = 1) -> DataFrame:
+    """List the infilling examples with checksums of each output and of the text it restores."""
+    output = F.col("output")
+    checksums = {
+        "output_sha256": F.sha2(output, 256),
+        "restored_sha256": F.sha2(restored_text(output, F.col("form")), 256),
+    }
+    return infilling_examples(spark, source, seed).withColumns(checksums).drop("output")
+
+
+def dataset_manifest(spark: SparkSession, source: str, fanout: int = 3) -> DataFrame:
+    """Commit to all documents with one Merkle root, and give each the proof that it belongs."""
+    return build_manifest(read_table(spark, source, "documents"), fanout)
+
+
+def verify_dataset(spark: SparkSession, source: str, manifest: str) -> DataFrame:
+    """Tell which documents of a saved manifest the corpus still holds unchanged."""
+    checked = verify_documents(read_table(spark, source, "documents"), spark.read.parquet(manifest))
+    return checked.select("doc_id", "source", "root", "folded_root", "verified")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
