@@ -46,12 +46,17 @@ def assign_ids(
     return numbered.withColumn("id", F.col("id") + last_id)
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> OrderedGroups:
+def ordered_groups(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], at_most: int | None = None
+) -> OrderedGroups:
     """Prepare rows for running values per group. ``order_by`` must be unique within a group.
 
     If some group is far larger than a task's fair share, the rows are cut into ranges of even size,
-    so that the group spans many tasks. Finding out takes a pass over the keys.
+    so that the group spans many tasks. Finding out takes a pass over the keys, which is saved if
+    the caller knows that a group has ``at_most`` too few rows for that.
     """
+    if at_most is not None and at_most <= SMALLEST_HOT_GROUP:
+        return OrderedGroups(rows, keys, order_by, split=False)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
     if not total or largest <= max(SMALLEST_HOT_GROUP, HOT_SHARES * total / partitions):
