@@ -2,24 +2,33 @@
 
 Deletes with equal criteria form a *queue*, whose n-th command takes the n-th match that is not
 *lost* to another queue. At first nothing counts as lost. Each pass ranks the matches of all queues
-and gives every document to the earliest command that claims it, until no claim changes.
-
-A document's fate depends only on the documents before it, so the passes end at the sequential
-result. It takes a pass per step of the longest chain of queues displacing each other. No group is
+and gives every document to the earliest command that claims it, until no claim changes. No group is
 gathered: the matches of unselective criteria are ranked over many tasks.
+
+A command depends only on earlier ones, so all that precede the first changed claim of their
+component are settled. If a few passes do not settle everything, those commands leave the worklist
+with their documents, and so do the next few of each component, as ``worklists`` describes.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopweave.functions.json_text import OBJECT
+from shopweave.operators import worklists
 from shopweave.operators.documents import CRITERIA_KEY, DOCUMENT_KEY, match
-from shopweave.operators.frames import join_summary
+from shopweave.operators.frames import join_summary, top_per_key, union_all, with_key_in
 from shopweave.operators.ordering import ordered_groups
 from shopweave.sources.scratch import release, stage
 
+log = logging.getLogger(__name__)
+
+_WON = "claimed AND NOT lost"
+_CHANGED = "claimed AND lost != assumed"
+
 
 def delete_in_sequence(documents: DataFrame, deletes: DataFrame) -> DataFrame:
     """The outcome of single deletes that each remove their first remaining match."""
@@ -27,36 +36,92 @@ def delete_in_sequence(documents: DataFrame, deletes: DataFrame) -> DataFrame:
     queues = deletes.groupBy(*CRITERIA_KEY).agg(
         F.min("command_id").alias("queue"), F.count("*").alias("length")
     )
-    turns = ordered_groups(deletes, CRITERIA_KEY, ["command_id"]).numbered("turn").rows
-    turns = stage(join_summary(turns, queues, CRITERIA_KEY).select("queue", "turn", "command_id"))
+    commands = join_summary(deletes, queues, CRITERIA_KEY).select("queue", "command_id")
     placed = documents.select("collection", F.struct(*DOCUMENT_KEY).alias("place"), "strings")
-    matches = stage(match(placed, queues).selectExpr("place", "queue", "length", "false AS lost"))
+    matches = match(placed, queues).selectExpr("place", "queue", "length", "false AS lost")
+
+    settled = []
     while True:
-        earlier, matches = matches, stage(_contest(matches, turns))
+        matches, is_stable = _ranked(matches, commands)
+        if is_stable:
+            break
+        taken, commands, matches = _shortened(matches, commands)
+        settled += taken
+    return union_all([*settled, matches.where(_WON).select("place", "command_id")]).selectExpr(
+        "place.*", "command_id AS deleted_by", f"cast(NULL AS {OBJECT}) AS changes"
+    )
+
+
+def _ranked(matches: DataFrame, commands: DataFrame) -> tuple[DataFrame, bool]:
+    """The matches after a few passes, and whether their claims have stopped changing."""
+    turns = stage(ordered_groups(commands, ["queue"], ["command_id"]).numbered("turn").rows)
+    matches = stage(matches)
+    size = matches.count()
+    log.info("The passes over competing deletes read %d matches", size)
+    for _ in range(worklists.PLAIN_PASSES):
+        earlier, matches = matches, stage(_contest(matches, turns, size))
         release(earlier)
-        if matches.where("claimed AND lost != assumed").isEmpty():
-            return matches.where("claimed AND NOT lost").selectExpr(
-                "place.*", "command_id AS deleted_by", f"cast(NULL AS {OBJECT}) AS changes"
-            )
+        if is_stable := matches.where(_CHANGED).isEmpty():
+            break
+    release(turns)
+    return matches, is_stable
 
 
-def _contest(matches: DataFrame, turns: DataFrame) -> DataFrame:
+def _contest(matches: DataFrame, turns: DataFrame, size: int) -> DataFrame:
     """Find the command whose turn each match is, and whether an earlier one claims the document.
 
     Matches beyond a queue's end are tried with its last command, without claiming anything. A queue
     thereby learns in one pass of any number of documents that it has to skip.
     """
-    lost = F.col("lost").cast("int")
-    ranked = ordered_groups(matches, ["queue"], ["place"]).running_sum("won", 1 - lost).rows
-    claims = ranked.selectExpr(
-        "place",
-        "queue",
-        "length",
-        "lost AS assumed",
-        "won + int(lost) <= length AS claimed",
-        "least(won + int(lost), length) AS turn",
+    ranked = ordered_groups(matches.drop("command_id"), ["queue"], ["place"], at_most=size)
+    claims = ranked.running_sum("won", 1 - F.col("lost").cast("int")).rows.withColumns(
+        {
+            "assumed": F.col("lost"),
+            "claimed": F.expr("won + int(lost) <= length"),
+            "turn": F.expr("least(won + int(lost), length)"),
+        }
     )
     # A document matches at most one queue per combination of searched fields.
     earliest = F.expr("min(if(claimed, command_id, NULL))").over(Window.partitionBy("place"))
     beaten = (earliest < F.col("command_id")).eqNullSafe(True)
     return join_summary(claims, turns, ["queue", "turn"]).withColumn("lost", beaten)
+
+
+def _shortened(
+    matches: DataFrame, commands: DataFrame
+) -> tuple[list[DataFrame], DataFrame, DataFrame]:
+    """The ``place`` that each settled ``command_id`` takes, and the commands and matches left."""
+    matches = worklists.with_components(matches, "queue", "place")
+    doubts = matches.where(_CHANGED).groupBy("component").agg(F.min("command_id").alias("doubt"))
+    judged = join_summary(matches, doubts, ["component"], "left")
+    certain = judged.where(f"{_WON} AND (doubt IS NULL OR command_id < doubt)")
+    certain = stage(certain.select("place", "command_id"))
+
+    queues = judged.select("queue", "component", "doubt").distinct()
+    commands = stage(join_summary(commands, queues, ["queue"]).where("command_id >= doubt"))
+    left = matches.select("place", "queue", "component", "lost").join(certain, "place", "left_anti")
+    folded = stage(_folded(worklists.heads(commands), left))
+
+    commands = commands.join(folded, "command_id", "left_anti").select("queue", "command_id")
+    lengths = commands.groupBy("queue").agg(F.count("*").alias("length"))
+    left = join_summary(left.join(folded, "place", "left_anti"), lengths, ["queue"])
+    return [certain, folded.dropna()], commands, left
+
+
+def _folded(head: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ``place``, or null, that each of a component's earliest commands takes.
+
+    So many commands cannot get past as many matches, so the later matches are not needed.
+    """
+    reachable = with_key_in(matches, head, ["queue"])
+    first = top_per_key(reachable, ["queue"], ["place"], worklists.HEAD, "rank")
+    offers = first.groupBy("queue").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    ordered = F.sort_array(F.collect_list(F.struct("command_id", "places"))).alias("head")
+    taken = F.aggregate(
+        "head",
+        F.array().cast(f"array<{matches.schema['place'].dataType.simpleString()}>"),
+        lambda gone, turn: F.array_append(gone, F.get(F.array_except(turn["places"], gone), 0)),
+    )
+    pairs = F.arrays_zip(F.col("head.command_id"), taken.alias("place"))
+    rows = head.join(offers, "queue", "left").groupBy("component").agg(ordered)
+    return rows.select(F.inline(pairs))

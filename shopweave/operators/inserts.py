@@ -25,8 +25,9 @@ from shopweave.functions.expressions import constant
 from shopweave.functions.json_text import OBJECT, last_of_repeated_keys
 from shopweave.functions.money import subtotal
 from shopweave.functions.text_form import to_text
-from shopweave.operators.frames import evaluate_once, join_summary, union_all, with_key_in
+from shopweave.operators.frames import evaluate_once, union_all, with_key_in
 from shopweave.operators.integrity import row_ids, unique_key, with_generated_columns
+from shopweave.operators.key_conflicts import outrun_statements
 from shopweave.operators.ordering import number_rows, ordered_groups
 from shopweave.schema import FOREIGN_KEYS, PRICE, TABLES, ConstraintViolation, Table
 from shopweave.sources.commands import usable
@@ -200,33 +201,13 @@ def _settle(
     while True:
         verdicts = _reject(statements, unresolved.where(dangles(assumed)), "dangling foreign key")
         standing = claims.join(verdicts.where(F.isnull("reason")), "command_id", "left_semi")
-        verdicts = stage(_reject(verdicts, _outrun(standing), "duplicate key"))
+        verdicts = stage(_reject(verdicts, outrun_statements(standing), "duplicate key"))
         accepted = accepted_rows(verdicts)
         if unresolved.where(dangles(assumed) != dangles(accepted)).isEmpty():
             return verdicts
         assumed = accepted
 
 
-def _outrun(claims: DataFrame) -> DataFrame:
-    """The statements that lose a key to an earlier statement that is itself accepted.
-
-    Each pass accepts the statements that are first for all their keys and rejects those that they
-    beat, which frees the losers' other keys for later statements.
-    """
-    losers = []
-    while True:
-        contests = claims.groupBy("key").agg(
-            F.min("command_id").alias("first"), F.count("*").alias("rivals")
-        )
-        contested = stage(join_summary(claims, contests.where("rivals > 1"), ["key"]))
-        waiting = contested.where("command_id > first")
-        undecided = waiting.selectExpr("command_id AS first")
-        losers.append(waiting.join(undecided, "first", "left_anti").select("command_id"))
-        if contested.isEmpty():
-            return union_all(losers)
-        claims = contested.join(losers[-1], "command_id", "left_anti").select("command_id", "key")
-
-
 def _reject(statements: DataFrame, offenders: DataFrame, reason: str) -> DataFrame:
     """Give the offenders' statements a reason, unless they have one already."""
     marks = offenders.select("command_id").distinct().withColumn("offence", F.lit(reason))
