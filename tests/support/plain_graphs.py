@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import permutations
 
-from tests.support.plain_values import loose
+from shopweave.schema import TABLES
+from tests.support.plain_values import compact, loose, text_row
 
 
 def sales(shop) -> dict[int, dict]:
@@ -67,3 +69,22 @@ def linked_accounts(shop):
         merged = groups[user] | groups[first_holders.setdefault(link, user)]
         groups.update(dict.fromkeys(merged, merged))
     return [(user, min(group), len(group)) for user, group in groups.items()]
+
+
+def merge_duplicate_rows(shop):
+    survivors = {}
+    for name in ("users", "address", "category", "subcategory", "product", "orders", "order_item"):
+        table, first = TABLES[name], {}
+        for original in sorted(shop[name], key=lambda row: row["id"]):
+            row = dict(original)
+            for key in table.foreign_keys:
+                row[key.name] = survivors.get((key.parent, row[key.name]), row[key.name])
+            if row != original and "updated_at" in row:
+                row["updated_at"] = datetime(2026, 1, 1)
+            unique = tuple(loose(row[column]) for column in table.unique or ["id"])
+            survivor = survivors[name, row["id"]] = first.setdefault(unique, row["id"])
+            if survivor != row["id"]:
+                yield name, row["id"], survivor, "merged", None
+            else:
+                action = "kept" if row == original else "repointed"
+                yield name, survivor, survivor, action, compact(text_row(row))
