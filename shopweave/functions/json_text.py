@@ -55,6 +55,11 @@ def array_elements(text: Column) -> Column:
     return F.transform(elements, lambda element: _unquote_numbers(_unescape_surrogates(element)))
 
 
+def compacted(text: Column) -> Column:
+    """The compact JSON of an object in any layout."""
+    return F.get(array_elements(F.concat(F.lit("["), text, F.lit("]"))), 0)
+
+
 def object_fields(text: Column) -> Column:
     """Open a JSON object as an ordered map from field name to the value's compact JSON."""
 
@@ -79,7 +84,7 @@ def read_fields(text: Column, schema: str) -> Column:
     return F.from_json(_quote_numbers(text), schema)
 
 
-def exact_field(value: Column, text: Column, path: list[str]) -> Column:
+def exact_field(value: Column, text: Column, path: list[str | Column]) -> Column:
     """A ``value`` that was read at ``path``: a string unchanged, all else as its compact JSON."""
     exact = reduce(lambda held, name: object_fields(held)[name], path, text)
     repaired = let(exact, lambda held: F.when(~held.startswith('"'), held))
@@ -87,6 +92,12 @@ def exact_field(value: Column, text: Column, path: list[str]) -> Column:
     return F.coalesce(F.when(doubtful, repaired), value)
 
 
+def text_cells(text: Column) -> Column:
+    """Open a JSON object as an ordered map of its :func:`exact_field` values."""
+    fields = last_of_repeated_keys(read_fields(text, OBJECT))
+    return F.transform_values(fields, lambda name, value: exact_field(value, text, [name]))
+
+
 def string_fields(text: Column) -> Column:
     """Open a JSON object as a map from field name to string, null for any other kind of value."""
     return _strings_of(_marked(text))

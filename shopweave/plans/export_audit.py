@@ -11,7 +11,7 @@ from shopweave.functions.json_text import OBJECT
 from shopweave.functions.text_form import from_text
 from shopweave.operators.frames import constant_rows, last_per_key, union_all
 from shopweave.schema import COLLECTIONS, TABLES, Embed
-from shopweave.sources.export import EXPORT_ORDER, export_rows, open_export, table_entries
+from shopweave.sources.export import EXPORT_ORDER, open_export, read_export_rows, table_entries
 from shopweave.sources.scratch import stage
 from shopweave.sources.tables import Source, open_tables
 
@@ -39,7 +39,7 @@ def export_manifest(spark: SparkSession, source: Source) -> DataFrame:
 def export_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Compare an export's columns with the declared ones: filled, null and absent cells."""
     column = ["table_name", "column_name"]
-    cells = export_rows(open_export(spark, source)).select(
+    cells = read_export_rows(spark, source).select(
         "table_name", "file_id", F.posexplode_outer("cells").alias("pos", "column_name", "cell")
     )
     # Counting each row at its first cell yields the tables' sizes from the same pass.
@@ -74,7 +74,7 @@ def export_table_diff(spark: SparkSession, source: Source, export: str | None =
     An export may be partial, so stored rows that it lacks are not deletions.
     """
     tables = open_tables(spark, source)
-    identified = _identified_rows(open_export(spark, export or source))
+    identified = _identified_rows(read_export_rows(spark, export or source))
     latest = stage(last_per_key(identified, _ROW, EXPORT_ORDER))
     stored = union_all(
         tables[name].select(F.lit(name).alias("table_name"), "id", row_cells(table).alias("stored"))
@@ -109,7 +109,7 @@ def migration_row_balance(spark: SparkSession, source: Source) -> DataFrame:
 
     # Root rows are counted per id, and child rows per key to their parent.
     key = F.col("cells")[F.coalesce(link, F.lit("id"))].alias("key")
-    rows = export_rows(open_export(spark, source)).where(table.isin(*TABLES))
+    rows = read_export_rows(spark, source).where(table.isin(*TABLES))
     counts = stage(rows.groupBy("table_name", key).count().withColumn("parent", parent))
     roots = counts.where(F.isnull("parent")).selectExpr(
         "table_name AS parent", "key", "true AS found"
@@ -144,7 +144,7 @@ def check_required_cells(spark: SparkSession, source: Source) -> DataFrame:
         lambda field: ~field["nullable"] & cells[field["name"]].isNull(),
     )
     return (
-        export_rows(open_export(spark, source))
+        read_export_rows(spark, source)
         .withColumn("column_name", F.explode(missing["name"]))
         .selectExpr(
             *_LOCATION,
@@ -159,7 +159,7 @@ def check_cell_types(spark: SparkSession, source: Source) -> DataFrame:
     """Find the exported cells that are too long, out of range or not of their column's type."""
     inspected = inspect_cells(F.col("table_name"), F.col("cells"))
     return (
-        export_rows(open_export(spark, source))
+        read_export_rows(spark, source)
         .select(*_LOCATION, F.inline(inspected))
         .where(F.col("problem").isin(*MALFORMED))
         .selectExpr(*_LOCATION, "name AS column_name", "problem", "cell")
@@ -170,7 +170,7 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find the ids that an export repeats, telling plain copies from conflicting versions."""
     content = F.transform(_value_columns(), lambda name: F.col("cells")[name])
     versions = (
-        _identified_rows(open_export(spark, source))
+        _identified_rows(read_export_rows(spark, source))
         .groupBy(*_ROW, content.alias("content"))
         .agg(F.count("*").alias("copies"), F.max(F.struct(*EXPORT_ORDER)).alias("last"))
     )
@@ -186,9 +186,9 @@ def check_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _identified_rows(files: DataFrame) -> DataFrame:
+def _identified_rows(rows: DataFrame) -> DataFrame:
     """The export rows of declared tables that have a well-formed id, with that id as a number."""
-    rows = export_rows(files).where(F.col("table_name").isin(*TABLES))
+    rows = rows.where(F.col("table_name").isin(*TABLES))
     return rows.withColumn("id", from_text(F.col("cells")["id"], "bigint")).dropna(subset="id")
 
 

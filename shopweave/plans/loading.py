@@ -21,13 +21,7 @@ from shopweave.operators.frames import evaluate_once, join_summary, last_per_key
 from shopweave.operators.integrity import with_generated_columns
 from shopweave.operators.ordering import assign_ids
 from shopweave.schema import TABLES
-from shopweave.sources.export import (
-    EXPORT_ORDER,
-    export_rows,
-    load_export,
-    open_export,
-    render_export,
-)
+from shopweave.sources.export import EXPORT_ORDER, read_export, read_export_rows, render_export
 from shopweave.sources.scratch import stage
 from shopweave.sources.store import Store
 from shopweave.sources.tables import Source, open_for_update, open_tables
@@ -42,7 +36,7 @@ def load_export_typed(spark: SparkSession, source: Source, target: str | None =
     id. Refused rows go unchanged to ``quarantine``, and bad files to ``unreadable_files``. The
     target can then serve as the source of any report.
     """
-    export = load_export(open_export(spark, source))
+    export = read_export(spark, source)
     judged = stage(_judge_rows(export.rows))
     place = F.struct(*EXPORT_ORDER)
     repeats = (
@@ -80,7 +74,7 @@ def upsert_products_from_export(
     """
     product = TABLES["product"]
     store, tables = open_for_update(spark, source, target)
-    rows = export_rows(open_export(spark, export or source)).where("table_name = 'product'")
+    rows = read_export_rows(spark, export or source).where("table_name = 'product'")
     judged = stage(_judge_rows(rows))
     valid = judged.where(F.isnull("verdict")).select(
         *typed_columns(product, "normal"), *EXPORT_ORDER

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from shopweave.functions.clock import day_of
 from shopweave.operators import crud
 from shopweave.operators.deletes import delete_rows
-from shopweave.operators.frames import union_all, with_key_not_in
+from shopweave.operators.frames import constant_rows, union_all, with_key_not_in
 from shopweave.operators.inserts import insert_rows
 from shopweave.operators.integrity import row_ids
 from shopweave.operators.sales import keyed
 from shopweave.operators.updates import touch_updated_at
+from shopweave.sources.store import PART, PARTITIONS, Store
 from shopweave.sources.tables import Source, open_for_update
 
 
@@ -72,3 +73,17 @@ def purge_abandoned_carts(
     before = row_ids(tables, changed)
     store.commit({name: remaining[name] for name in changed})
     return before.join(row_ids(store, changed), before.columns, "left_anti")
+
+
+def compact_store(spark: SparkSession, source: str) -> DataFrame:
+    """Rewrite each table of a store that appends have spread over several folders into one."""
+    store = Store(spark, source)
+    folders = {name: store.folders(name) for name in store}
+    appended = [name for name, own in folders.items() if own[1:] and f"/{PART}=" not in own[0]]
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *(name for name in PARTITIONS if name in rows.columns))
+
+    store.commit({name: gathered(store.scan(name)) for name in appended})
+    report = [{"table_name": name, "folders_before": len(folders[name])} for name in appended]
+    return constant_rows(spark, report, "table_name string, folders_before int")

@@ -21,6 +21,7 @@ from shopweave.operators.statement_verdicts import judge_statements
 from shopweave.operators.updates import ROW
 from shopweave.schema import COLLECTIONS, ORDERS, TABLES, Collection, Embed
 from shopweave.sources.commands import STATEMENTS
+from shopweave.sources.layout import key_range
 from shopweave.sources.runs import next_run
 from shopweave.sources.scratch import concurrently, scratch_scope, stage, together
 from shopweave.sources.store import Append, Store, Upsert
@@ -131,7 +132,8 @@ def _merge_documents(store: Store, start: Tables, replayed: Store) -> None:
 
     def merged(rows: DataFrame) -> Upsert:
         gone = rows.where(F.isnull("new")).selectExpr("string(id) AS id")
-        return Upsert(rows.dropna(subset="new").select("new.*"), ["id"], gone)
+        current = rows.dropna(subset="new").select("new.*")
+        return Upsert(current, ["id"], key_range(F.col("id")), gone)
 
     compared = concurrently(store.spark, compare, COLLECTIONS)
     changes = {"document_changes": union_all(r.drop("new") for r in compared.values()).dropna()}

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +21,18 @@ from shopweave.functions.json_text import (
     to_compact_json,
 )
 from shopweave.functions.text_form import to_raw
-from shopweave.operators.frames import evaluate_once, spread, union_all
+from shopweave.operators.frames import (
+    evaluate_once,
+    join_summary,
+    last_per_key,
+    spread,
+    union_all,
+    with_key_not_in,
+)
 from shopweave.operators.ordering import number_rows
 from shopweave.schema import TABLES
-from shopweave.sources.scratch import stage
+from shopweave.sources.json_arrays import broken_files, entries_and_rows, split_at_braces
+from shopweave.sources.scratch import scratch_scope, stage
 from shopweave.sources.tables import Source, Tables, open_tables
 
 EXPORT_ORDER = ["file_id", "row_no"]
@@ -40,31 +49,83 @@ class Export:
     unreadable_files: DataFrame
 
 
+def read_export(spark: SparkSession, source: Source, tables: Iterable[str] = TABLES) -> Export:
+    """Parse the named tables of an export, from its files or from a table that holds those."""
+    if _names_files(source):
+        return scan_export(spark, source, tables)
+    return load_export(open_export(spark, source), tables)
+
+
+def read_export_rows(spark: SparkSession, source: Source) -> DataFrame:
+    """The rows of all readable files, unknown tables included, for a job that reads them once."""
+    if _names_files(source):
+        return scan_export(spark, source, tables=None).rows
+    rows = _rows_or_placeholder(open_export(spark, source))
+    return rows.where(F.isnotnull("row_no")).drop("readable")
+
+
+def scan_export(
+    spark: SparkSession, paths: str | list[str], tables: Iterable[str] | None = TABLES
+) -> Export:
+    """Parse export files of any size and layout, each in many tasks, keeping the named tables.
+
+    Only the entries, without their rows, decide which table a run of rows belongs to and whether a
+    later entry replaces it. A file with any flaw gives no rows at all.
+    """
+    with scratch_scope() as keep:
+        entries, rows = entries_and_rows(split_at_braces(spark, paths))
+        as_array = F.concat(F.lit("["), "body", F.lit("]"))
+        entries = stage(entries.withColumn("tables", _parse_body(as_array)))
+        flawed = [
+            broken_files(entries),
+            entries.where("body IS NOT NULL AND tables IS NULL"),
+            rows.where(F.isnull("cells")),
+        ]
+        flawed = union_all(found.select("file_path") for found in flawed)
+        readable = with_key_not_in(entries.where("element = 1"), flawed, ["file_path"])
+        files = _numbered_files(spark, paths).withColumn("file_path", F.col("file_name"))
+        files = stage(files.join(readable.select("file_path", "sound"), "file_path", "left"))
+
+        named = entries.select("file_path", "element", F.inline("tables"))
+        runs = (
+            last_per_key(named, ["file_path", "name"], ["element"])
+            .where(F.lit(True) if tables is None else F.col("name").isin(*tables))
+            .join(files.where("sound"), "file_path")
+            .withColumns({key: F.get("data", 0)[key].cast("bigint") for key in ("run", "before")})
+        )
+        placed = join_summary(rows, stage(runs), ["file_path", "run"]).select(
+            F.col("name").alias("table_name"),
+            "file_id",
+            (F.col("position") - F.col("before")).alias("row_no"),
+            last_of_repeated_keys(F.col("cells")).alias("cells"),
+        )
+        return Export(
+            rows=keep(placed.sortWithinPartitions("table_name")),
+            unreadable_files=keep(files.where(F.isnull("sound")).select("file_id", "file_name")),
+        )
+
+
 def open_export(spark: SparkSession, source: Source) -> DataFrame:
     """The files of an export as ``(file_id, file_name, received_at, body)``.
 
     A source that ends in ``.json``, such as ``dump/*.json``, names the files themselves. Any other
     source must hold them in its ``export_files`` table.
     """
-    if isinstance(source, str) and source.endswith(".json"):
+    if _names_files(source):
         return read_export_files(spark, source)
     return spread(open_tables(spark, source)["export_files"])
 
 
 def read_export_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read export files whole, one row each, numbered in the order of their paths."""
-    texts = spark.read.text(paths, wholetext=True)
-    bodies = texts.select(
+    bodies = spark.read.text(paths, wholetext=True).select(
         F.input_file_name().alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("body"),
     )
-    # The scan skips empty files, so the numbers come from the listing that Spark made for it.
-    listing = enumerate(sorted(texts.inputFiles()), 1)
-    numbers = spark.createDataFrame(listing, "file_id bigint, file_name string")
-    # The numbers are no larger than that listing, and go to the bodies, which are never shuffled.
+    numbers = _numbered_files(spark, paths)
     empty = numbers.join(bodies.select("file_name"), "file_name", "left_anti")
-    files = union_all([bodies.join(F.broadcast(numbers), "file_name"), empty]).fillna({"body": ""})
+    files = union_all([bodies.join(numbers, "file_name"), empty]).fillna({"body": ""})
     return files.select("file_id", "file_name", "received_at", "body")
 
 
@@ -73,11 +134,6 @@ def table_entries(files: DataFrame) -> DataFrame:
     return evaluate_once(files, entries=_parse_body(F.col("body"))).select("file_id", "entries")
 
 
-def export_rows(files: DataFrame) -> DataFrame:
-    """The rows of all readable files, unknown tables included, for a job that reads them once."""
-    return _rows_or_placeholder(files).where(F.isnotnull("row_no")).drop("readable")
-
-
 def load_export(files: DataFrame, tables: Iterable[str] = TABLES) -> Export:
     """Parse an export into a scratch table, for a job that reads the named tables repeatedly."""
     wanted = F.col("table_name").isin(*tables) & F.isnotnull("row_no")
@@ -130,6 +186,17 @@ def render_export(tables: Tables, rows_per_file: int) -> DataFrame:
     )
 
 
+def _names_files(source: Source) -> bool:
+    return isinstance(source, str) and source.endswith(".json")
+
+
+def _numbered_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Scans skip empty files, so the numbers come from the listing that Spark makes for a scan."""
+    listing = sorted(spark.read.text(paths).inputFiles())
+    names = {"file_id": pa.array(range(1, len(listing) + 1)), "file_name": pa.array(listing)}
+    return stage(spark.createDataFrame(pa.table(names), "file_id bigint, file_name string"))
+
+
 def _rows_or_placeholder(files: DataFrame) -> DataFrame:
     """Export rows, plus one with a null ``row_no`` for each file or entry that has none."""
     names = F.col("entries.name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from typing import Any
 
@@ -9,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.operators.frames import evaluate_once
-from shopweave.sources.store import PART, Append, Change, Store
+from shopweave.sources.store import PART, PARTITIONS, Append, Change, Store
 
-# The fields by which documents are fetched. The first one chooses the partition.
+# The fields by which documents are fetched. Each has a level of hash partitions.
 LOOKUP_FIELDS = {"orders": ("user_id", "id"), "users": ("id",)}
 
-_HASH_PARTS = 16
+DOCUMENTS_PER_FILE = 250_000
+_FEWEST_PARTS = 8
 _FIRST_RANGES = 4096
 _RANGES_PER_DOUBLING = 4
 
@@ -40,26 +42,33 @@ def appended(
     return Append(added)
 
 
-def for_lookups(name: str, documents: DataFrame) -> DataFrame:
-    """A collection of JSON texts with its lookup fields beside them, partitioned and sorted."""
+def for_lookups(name: str, documents: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """A collection of JSON texts with its lookup fields beside them, partitioned and sorted.
+
+    Each level has more partitions the more documents there are. ``like`` may name a frame with
+    about as many rows that is cheaper to count.
+    """
     if not (fields := LOOKUP_FIELDS.get(name)):
         return documents
+    files = (documents if like is None else like).count() / DOCUMENTS_PER_FILE
+    parts = F.lit(max(_FEWEST_PARTS, math.ceil(files ** (1 / len(fields)))))
     parsed = F.from_json("document", ", ".join(f"{field} string" for field in fields))
     keys = {f"_by_{field}": F.col("_fields")[field] for field in fields}
+    levels = {level: _hash_part(F.col(key), parts) for level, key in zip(PARTITIONS, keys)}
     keyed = evaluate_once(documents, _fields=parsed).withColumns(keys).drop("_fields")
-    return partitioned(keyed, _hash_part(F.col(f"_by_{fields[0]}")), *keys)
+    return keyed.withColumns(levels).hint("rebalance", *levels).sortWithinPartitions(*levels, *keys)
 
 
 def candidates(store: Store, name: str, criteria: Mapping[str, Any]) -> DataFrame:
     """The stored documents that their lookup fields do not rule out. All matches are among them."""
-    rows, fields = store.scan(name), LOOKUP_FIELDS.get(name, ())
-    for field, value in criteria.items():
-        if isinstance(value, str) and f"_by_{field}" in rows.columns:
-            rows = rows.where(F.col(f"_by_{field}") == value)
-            if field == fields[0]:
-                rows = rows.where(F.col(PART) == _hash_part(F.lit(value)))
+    rows = store.scan(name)
+    for level, field in zip(PARTITIONS, LOOKUP_FIELDS.get(name, ())):
+        if isinstance(value := criteria.get(field), str) and f"_by_{field}" in rows.columns:
+            own = _hash_part(F.lit(value), F.substring_index(level, "of", -1).cast("int"))
+            rows = rows.where((F.col(level) == own) & (F.col(f"_by_{field}") == value))
     return rows.select(*store[name].columns)
 
 
-def _hash_part(value: Column) -> Column:
-    return F.pmod(F.xxhash64(value), F.lit(_HASH_PARTS))
+def _hash_part(value: Column, parts: Column) -> Column:
+    """A partition such as ``3of8``. Folders of different sizes can thus be searched together."""
+    return F.concat_ws("of", F.pmod(F.xxhash64(value), parts), parts)

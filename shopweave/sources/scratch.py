@@ -13,6 +13,8 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shopweave.sources.files import hadoop_path
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -46,14 +48,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shopweave/{purpose}-{uuid.uuid4().hex}"
 
 
-def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    """The Hadoop file system that holds a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute a frame once, into a scratch table.
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
+    """Compute a frame once, into a scratch table with the session's or the given compression.
 
     Besides cutting the lineage, a written table tells the planner its true size, so Spark
     broadcasts it only while it is small, and later steps read only the columns they need. The table
@@ -61,7 +57,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
-    rows.write.options(**PARQUET_OPTIONS).parquet(folder)
+    rows.write.options(**PARQUET_OPTIONS).parquet(folder, compression=compression)
     file_system, location = hadoop_path(spark, folder)
     file_system.deleteOnExit(location)
     staged = spark.read.schema(rows.schema).parquet(folder)

@@ -3,7 +3,8 @@
 Spark's overwrite mode deletes before it writes and cannot replace a table that the job is reading.
 Here each write goes to a new folder, ``<root>/<table>/<version>``, and becomes visible when a small
 manifest naming the current folders is renamed into ``<root>/_versions``. Nothing is ever deleted.
-A store takes one writer at a time and any number of readers.
+A table is always just the plain files in its folders. A store takes one writer at a time and any
+number of readers.
 """
 
 from __future__ import annotations
@@ -16,20 +17,27 @@ from copy import copy
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopweave.operators.frames import last_per_key
-from shopweave.sources.scratch import PARQUET_OPTIONS, concurrently, hadoop_path, new_folder
+from shopweave.operators.frames import union_all
+from shopweave.operators.nested_form import nested_form
+from shopweave.schema import COLLECTIONS
+from shopweave.sources.catalog import create_database, replace_table
+from shopweave.sources.files import hadoop_path, read_text, write_text
+from shopweave.sources.scratch import (
+    PARQUET_OPTIONS,
+    concurrently,
+    new_folder,
+    scratch_scope,
+    stage,
+)
 
 log = logging.getLogger(__name__)
 
-# A table that appends and upserts have spread over this many folders is rewritten into one.
-MAX_FOLDERS = 64
-
-# Columns that only serve a table's layout: its partition, and those that get a Bloom filter.
-PART = "_part"
+# Columns that only serve a table's layout: its partitions, and those that get a Bloom filter.
+PART, SUBPART = PARTITIONS = ("_part", "_subpart")
 _FILTERED = ("_by_id", "_by_user_id")
 _WRITE_OPTIONS = {
     **PARQUET_OPTIONS,
@@ -48,10 +56,15 @@ class Append:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Delete the keys in ``removed``, then store ``rows`` in place of those with the same keys."""
+    """Delete the keys in ``removed``, then store ``rows`` in place of those with the same keys.
+
+    The table has a folder per value of ``part``, and only the folders with such keys are rewritten.
+    A part must follow from the keys, be a whole number, and have a bounded number of values.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
+    part: Column
     removed: DataFrame | None = None
 
 
@@ -73,7 +86,7 @@ class Store(Mapping[str, DataFrame]):
             self._manifest["progress"]["source"] = source
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.scan(name).drop(PART, *_FILTERED)
+        return self.scan(name).drop(*PARTITIONS, *_FILTERED)
 
     def __contains__(self, name: object) -> bool:
         return name in self._manifest["tables"]
@@ -124,6 +137,15 @@ class Store(Mapping[str, DataFrame]):
             }
         )
         log.info("Version %d of %s changes %s", self.version, self.root, ", ".join(changes))
+        self._refresh_names()
+
+    def serve(self, database: str) -> None:
+        """Show the collections as ``<database>.<collection>``, now and after every commit."""
+        create_database(self.spark, database, f"{self.root}/_named")
+        if self.progress.get("database") == database:
+            self._refresh_names()
+        else:
+            self.commit({}, progress={"database": database})
 
     def counts(self, names: Iterable[str]) -> dict[str, int]:
         """The number of rows in each of the named tables."""
@@ -131,85 +153,89 @@ class Store(Mapping[str, DataFrame]):
 
     def scan(self, name: str) -> DataFrame:
         """A table with the columns of its layout, for filters that are to reach the files."""
-        table = self._manifest["tables"][name]
-        schema = StructType.fromJson(table["schema"])
-
-        def load(folders: list[str]) -> DataFrame:
-            paths = [f"{self.root}/{folder}" for folder in folders]
-            # The option lets each folder have partitions of its own.
-            reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
-            return reader.load(paths, table["format"], schema)
+        return self._load(name, self._manifest["tables"][name]["folders"])
 
-        if not table["keys"]:
-            return load(table["folders"])
-        base, *upserts = table["folders"]
-        rows = _overlay(load([base]), load(upserts), table["keys"]) if upserts else load([base])
-        return rows.drop("_version", "_present")
+    def _load(self, name: str, folders: Iterable[str]) -> DataFrame:
+        table = self._manifest["tables"][name]
+        # The option lets each folder have partitions of its own.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        return reader.load(paths, table["format"], StructType.fromJson(table["schema"]))
 
     def _write(self, name: str, change: Change, file_format: str) -> Entry:
         """Write a change to a new folder, and return the table's next entry in the manifest."""
         earlier = self._manifest["tables"][name]["folders"] if name in self else []
-        extends = not isinstance(change, DataFrame) and 0 < len(earlier) < MAX_FOLDERS
-        rows = self._added_rows(change) if extends else self._whole_table(name, change)
+        if isinstance(change, Upsert):
+            return self._upsert(name, change, earlier, file_format)
+        if isinstance(change, Append):
+            entry = self._save(name, change.rows, file_format)
+            return entry | {"folders": earlier + entry["folders"]}
+        return self._save(name, change, file_format)
+
+    @scratch_scope()
+    def _upsert(self, name: str, change: Upsert, earlier: list[str], file_format: str) -> Entry:
+        rows, key = stage(change.rows), F.struct(*change.keys)
+        untouched = []
+        if earlier:
+            named = [rows] if change.removed is None else [rows, change.removed]
+            keys = stage(union_all(frame.select(*change.keys) for frame in named).distinct())
+            touched = {f"{PART}={part}" for [part] in keys.select(change.part).distinct().collect()}
+            # A folder that is not one part may hold any key.
+            untouched = [
+                folder
+                for folder in earlier
+                if (last := folder.rpartition("/")[2]).startswith(PART) and last not in touched
+            ]
+            stored = self._load(name, set(earlier) - set(untouched)).select(*rows.columns)
+            kept = stored.join(keys.select(key.alias("_key")), key == F.col("_key"), "left_anti")
+            rows = kept.unionByName(rows)
+
+        parted = rows.withColumn(PART, change.part).hint("rebalance", PART)
+        [folder] = self._save(name, parted, file_format)["folders"]
+        file_system, location = hadoop_path(self.spark, f"{self.root}/{folder}")
+        found = sorted(status.getPath().getName() for status in file_system.listStatus(location))
+        folders = untouched + [f"{folder}/{part}" for part in found if part.startswith(PART)]
+        return {"format": file_format, "schema": rows.schema.jsonValue(), "folders": folders}
+
+    def _save(self, name: str, rows: DataFrame, file_format: str) -> Entry:
         folder = f"{name}/v{self.version + 1}-{uuid.uuid4().hex[:12]}"
-        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*{PART} & set(rows.columns))
+        partitions = [column for column in PARTITIONS if column in rows.columns]
+        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy(*partitions)
         writer.save(f"{self.root}/{folder}", file_format)
         if file_format == "text":
             _name_as_json(self.spark, f"{self.root}/{folder}")
-        return {
-            "format": file_format,
-            "schema": rows.schema.jsonValue(),
-            "keys": list(change.keys) if isinstance(change, Upsert) else [],
-            "folders": [*earlier, folder] if extends else [folder],
-        }
-
-    def _added_rows(self, change: Append | Upsert) -> DataFrame:
-        if isinstance(change, Append):
-            return change.rows
-        rows = self._stamp(change.rows, present=True)
-        if change.removed is None:
-            return rows
-        tombstones = self._stamp(change.removed.select(*change.keys), present=False)
-        return rows.unionByName(tombstones, allowMissingColumns=True)
-
-    def _whole_table(self, name: str, change: Change) -> DataFrame:
-        if isinstance(change, DataFrame):
-            return change
-        if isinstance(change, Append):
-            return self.scan(name).unionByName(change.rows) if name in self else change.rows
-        if name not in self:
-            return self._stamp(change.rows, present=True)
-        stored = self._stamp(self[name], present=True)
-        return _overlay(stored, self._added_rows(change), change.keys)
+        return {"format": file_format, "schema": rows.schema.jsonValue(), "folders": [folder]}
+
+    def _refresh_names(self) -> None:
+        """Bring the catalog up to date, also with commits whose job stopped before it could."""
 
-    def _stamp(self, rows: DataFrame, present: bool) -> DataFrame:
-        return rows.withColumns({"_version": F.lit(self.version + 1), "_present": F.lit(present)})
+        def show(name: str) -> None:
+            folders = self.folders(name)
+            located = (hadoop_path(self.spark, folder) for folder in folders)
+            size = sum(system.getContentSummary(path).getLength() for system, path in located)
+            version = uuid.uuid5(uuid.NAMESPACE_URL, " ".join(folders))
+            rows = nested_form(COLLECTIONS[name], self[name])
+            replace_table(rows, database, name, f"{self.root}/_named", version, size)
+
+        if database := self.progress.get("database"):
+            create_database(self.spark, database, f"{self.root}/_named")
+            concurrently(self.spark, show, [name for name in COLLECTIONS if name in self])
 
     def _read_manifest(self, latest: int | None = None) -> dict[str, Any]:
         file_system, folder = hadoop_path(self.spark, f"{self.root}/_versions")
         # Versions are numbered from 1 without gaps, so the latest is at most the number of files.
         files = len(file_system.listStatus(folder)) if file_system.exists(folder) else 0
         for version in range(files if latest is None else latest, 0, -1):
-            _, location = hadoop_path(self.spark, self._manifest_path(version))
-            if file_system.exists(location):
-                stream = file_system.open(location)
-                try:
-                    return json.loads(bytes(stream.readAllBytes()))
-                finally:
-                    stream.close()
+            if text := read_text(self.spark, self._manifest_path(version)):
+                return json.loads(text)
         return {"version": 0, "tables": {}, "progress": {}}
 
     def _publish(self, manifest: dict[str, Any]) -> None:
-        path = self._manifest_path(manifest["version"])
-        file_system, final = hadoop_path(self.spark, path)
-        _, draft = hadoop_path(self.spark, f"{path}.{uuid.uuid4().hex}.draft")
-        stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(manifest).encode())
-        finally:
-            stream.close()
-        if file_system.exists(final) or not file_system.rename(draft, final):
-            raise RuntimeError(f"Another job wrote to {self.root} first; run this one again")
+            write_text(self.spark, self._manifest_path(manifest["version"]), json.dumps(manifest))
+        except OSError as error:
+            message = f"Another job wrote to {self.root} first; run this one again"
+            raise RuntimeError(message) from error
         self._manifest = manifest
 
     def _manifest_path(self, version: int) -> str:
@@ -222,11 +248,3 @@ def _name_as_json(spark: SparkSession, folder: str) -> None:
     for status in file_system.globStatus(pattern):
         renamed = status.getPath().toString().removesuffix("txt") + "json"
         file_system.rename(status.getPath(), hadoop_path(spark, renamed)[1])
-
-
-def _overlay(base: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply upserts to base rows, which need no shuffle while the upserts are few."""
-    key = F.struct(*keys)
-    untouched = base.join(upserts.select(key.alias("_key")), key == F.col("_key"), "left_anti")
-    latest = last_per_key(upserts, keys, ["_version", "_present"])
-    return untouched.unionByName(latest.where("_present"))

@@ -88,7 +88,8 @@ def stream_low_stock_alerts(
             .select("command_id", "product_id", "issued_at", "previous_stock", "stock")
         )
         outdated = history.where(F.col("stock") < threshold)
-        return {**past.extended(counts), "alerts": Upsert(alerts, ["command_id"], outdated)}
+        renewed = Upsert(alerts, ["command_id"], key_range(F.col("command_id")), outdated)
+        return {**past.extended(counts), "alerts": renewed}
 
     catch_up(stream_table(spark, source, "command_log", files_per_batch), store, alert)
     return store["alerts"]
@@ -118,7 +119,7 @@ def stream_product_commands(
         history = past.including(events, "id")
         return {
             **past.extended(events),
-            "products": Upsert(_final_documents(history), ["id"], events.select("id").distinct()),
+            "products": Upsert(_final_documents(history), ["id"], past.part, removed=events),
             **receipts(commands),
         }
 

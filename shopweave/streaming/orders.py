@@ -17,7 +17,7 @@ from shopweave.schema import ORDERS, Embed
 from shopweave.sources.export import load_export, split_tables
 from shopweave.sources.layout import key_range
 from shopweave.sources.scratch import stage
-from shopweave.sources.store import PART, Append, Change, Store, Upsert
+from shopweave.sources.store import Append, Change, Store, Upsert
 from shopweave.sources.tables import stream_table
 from shopweave.streaming.runner import History, catch_up, in_parts
 
@@ -32,16 +32,23 @@ def stream_migrate_orders(
     table, cells = F.col("table_name"), F.col("cells")
     key = F.when(table.isin(_ORDER_CHILDREN), cells["order_id"]).otherwise(cells["id"])
     past = History(store, "export_rows", _part(table, key))
+    # An address can belong to an order of any age, which this table finds without a search.
+    uses = History(store, "orders_by_address", key_range(F.col("address_id")))
 
     def migrate(files: DataFrame) -> dict[str, Change]:
         export = load_export(spread(files), ORDERS.tables)
         tables = split_tables(export.rows, ORDERS.tables)
+        new_uses = keyed(tables["orders"], "order_id", "address_id").dropna()
         if "export_rows" in store:
-            tables = _rows_of_touched_orders(past, export.rows)
+            addresses = keyed(tables["address"], "address_id")
+            nearby = uses.where(in_parts(addresses, uses.part), new_uses)
+            moved = with_key_in(nearby, addresses, ["address_id"])
+            tables = _rows_of_touched_orders(past, export.rows, moved)
         return {
             **past.extended(export.rows),
+            **uses.extended(new_uses),
             "unreadable_files": Append(export.unreadable_files),
-            "orders": Upsert(nest_latest(ORDERS, tables), ["id"]),
+            "orders": Upsert(nest_latest(ORDERS, tables), ["id"], key_range(F.col("id"))),
         }
 
     catch_up(stream_table(spark, source, "export_files", files_per_batch), store, migrate)
@@ -94,7 +101,7 @@ def stream_order_payment_match(
         matches = matches.select("order_id", "payment_id", "amount", "delay_seconds")
         return {
             **past.extended(arrivals),
-            "matches": Upsert(matches, ["order_id", "payment_id"], removed=known),
+            "matches": Upsert(matches, ["order_id", "payment_id"], past.part, removed=known),
         }
 
     catch_up(both, store, settle)
@@ -105,8 +112,10 @@ def _part(table: Column, key: Column) -> Column:
     return F.concat_ws("-", table, key_range(key))
 
 
-def _rows_of_touched_orders(past: History, rows: DataFrame) -> dict[str, DataFrame]:
-    """Of all rows known so far, those of the orders that the arrived rows can have changed."""
+def _rows_of_touched_orders(
+    past: History, rows: DataFrame, moved: DataFrame
+) -> dict[str, DataFrame]:
+    """Of all rows known so far, those of the ``moved`` orders and of the arrived rows' orders."""
 
     def known(table: str, parts: Column) -> DataFrame:
         return split_tables(rows.unionByName(past.where(parts, rows)), [table])[table]
@@ -117,10 +126,7 @@ def _rows_of_touched_orders(past: History, rows: DataFrame) -> dict[str, DataFra
         return with_key_in(known(table, parts), keys, [key])
 
     arrived = split_tables(rows, ORDERS.tables)
-    # An address can belong to an order of any age.
-    all_orders = known("orders", F.col(PART).startswith("orders-"))
-    moved = with_key_in(all_orders, keyed(arrived["address"], "address_id"), ["address_id"])
-    touched = [keyed(arrived["orders"], "order_id"), keyed(moved, "order_id")]
+    touched = [keyed(arrived["orders"], "order_id"), moved.select("order_id")]
     touched += [arrived[child].select("order_id") for child in _ORDER_CHILDREN]
     touched = stage(union_all(touched).distinct())
     orders = stage(matching("orders", touched.toDF("id")))

@@ -1,8 +1,8 @@
-"""Running totals. Each batch stores only the totals that it changed."""
+"""Running totals. Each batch rewrites only the years in which it changed some."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopweave.functions.clock import day_of, month_of
@@ -30,8 +30,8 @@ def stream_payment_methods(
             sum_money("amount").alias("amount"),
         )
     )
-    store = Store(spark, target)
-    catch_up(totals, store, lambda changed: {"takings": Upsert(changed, ["pay_date", "key"])})
+    store, keys = Store(spark, target), ["pay_date", "key"]
+    catch_up(totals, store, lambda changed: {"takings": Upsert(changed, keys, _year("pay_date"))})
     return store["takings"].drop("key")
 
 
@@ -63,7 +63,11 @@ def stream_brand_revenue(
             F.sum("units").alias("units"),
             sum_money("revenue").alias("revenue"),
         )
-        return {"revenue": Upsert(totals, group)}
+        return {"revenue": Upsert(totals, group, _year("order_month"))}
 
     catch_up(stream_table(spark, source, "order_item", files_per_batch), store, add)
     return store["revenue"].drop("key")
+
+
+def _year(day: str) -> Column:
+    return F.coalesce(F.year(day), F.lit(0))

@@ -73,3 +73,10 @@ def executed_plan(frame: DataFrame) -> str:
     """The plan that a frame ends up with once it has run."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def files_opened(frame: DataFrame) -> int:
+    """How many files the tasks of a frame's only scan are given."""
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    tasks = scan.inputRDD().partitions()
+    return len({file.urlEncodedPath() for task in tasks for file in task.files()})

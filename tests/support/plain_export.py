@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from shopweave.schema import TABLES
+from shopweave.schema import COLLECTIONS, TABLES
 from tests.support.plain_values import (
     Malformed,
     as_cells,
@@ -269,3 +269,29 @@ def upsert_products_from_export(shop):
         elif winner["updated_at"] > merged[key][0]["updated_at"]:
             merged[key] = winner, "updated"
     return [(*row.values(), action) for row, action in merged.values()]
+
+
+def _declared(value, table, without, embedded=()):
+    """An object's declared fields, and the number of its other non-null cells."""
+    if isinstance(value, list):
+        found = [_declared(one, table, without) for one in value]
+        return [one for one, _ in found], sum(extra for _, extra in found)
+    if value is None:
+        return None, 0
+    fields = {name: value.get(name) for name in TABLES[table].columns if name not in without}
+    extra = 0
+    for part in embedded:
+        fields[part.into], inside = _declared(value[part.into], part.table, part.dropped_keys)
+        extra += inside
+    return fields, extra + sum(value[name] is not None for name in value.keys() - fields.keys())
+
+
+def serve_collections_by_name(shop):
+    served = {}
+    for load_no, loaded in enumerate([starting_collections(shop), exported_collections(shop)], 1):
+        served |= {name: documents for name, documents in loaded.items() if documents}
+        for name, documents in served.items():
+            kind = COLLECTIONS[name]
+            for document in documents:
+                fields, extra = _declared(document, kind.root, kind.replaced_keys, kind.embeddings)
+                yield load_no, name, fields["id"], compact(fields), extra

@@ -13,11 +13,12 @@ from shopweave.sources.layout import key_range
 from shopweave.sources.store import Store
 from shopweave.sources.tables import file_name
 from shopweave.streaming.commands import stream_command_intake
+from shopweave.streaming.orders import stream_migrate_orders
 from shopweave.streaming.runner import History
 from shopweave.streaming.totals import stream_payment_methods
 from tests.support.compare import assert_correct, executed_plan, rows_of
 from tests.support.plain_statements import usable_commands
-from tests.support.shops import deliver, read_shop, write_shop
+from tests.support.shops import deliver, export_file, read_shop, write_shop
 
 STREAMED_TABLES = {
     "stream_brand_revenue": ["order_item"],
@@ -80,3 +81,27 @@ def test_a_batch_reads_only_the_history_near_its_keys(spark):
     assert sorted(rows_of(past.including(arrived, "id"))) == [(19_999,)] * 4 + [(20_000,)]
     assert re.search(r"PartitionFilters: \[[^]]*_part", executed_plan(past.near(arrived)))
     assert past.near(arrived).count() < store["events"].count() / 5 == 20_020 / 5
+
+
+def test_an_arriving_address_reads_and_rewrites_only_the_ranges_of_its_orders(
+    spark, tmp_path, monkeypatch
+):
+    ids = [str(10**power) for power in range(3, 12)]
+    orders = [{"id": key, "address_id": key} for key in ids] + [{"id": "5", "address_id": ids[4]}]
+    source, target = write_shop(tmp_path / "shop", {}), str(tmp_path / "target")
+    deliver(source, "export_files", [export_file(1, orders=orders)])
+    stream_migrate_orders(spark, source, target)
+    before, rows_read, read = Store(spark, target).folders("orders"), [], History.where
+
+    def counting(history, *arguments):
+        rows = read(history, *arguments)
+        rows_read.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(History, "where", counting)
+    deliver(source, "export_files", [export_file(2, address=[{"id": ids[4], "city": "Cali"}])])
+    result = stream_migrate_orders(spark, source, target)
+    assert sorted(rows_of(result.where("city = 'Cali'").select("id"))) == [(ids[4],), ("5",)]
+    # Two entries of the address, and the one order in each range that those name.
+    assert result.count() == 10 and sum(rows_read) == 4
+    assert len(set(before) - set(Store(spark, target).folders("orders"))) == 2
