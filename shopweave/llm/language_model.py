@@ -154,8 +154,8 @@ def score_texts(
     with workspace(docs.sparkSession) as keep:
         # Writing the blocks fixes them, so a task that runs again asks the very same questions.
         blocks = map_batches(texts, _probe_frequent, _BLOCKS, shape, model.frequent)
-        blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()))
-        answers = stage(_probe_overflow(blocks, model))
+        blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()), "zstd")
+        answers = stage(_probe_overflow(blocks, model), "zstd")
         both = union_all([blocks, answers])
         scored = keep(map_groups(both, ["block"], _score, fields, shape, smoothing))
     kept = [name for name in columns if name.lower() not in _SCORES]
