@@ -111,8 +111,9 @@ def verify_documents(
     changed = join_summary(missed, stand_ins.hint("merge"), ["key"], "left")
 
     actual = F.when(F.isnull("key"), F.col("leaf")).otherwise(F.col("stand_in"))
+    # Hashing each partition of the narrow side lets the proofs stream by without being sorted.
     return (
-        join_summary(manifest, changed.hint("merge"), ["leaf"], "left")
+        join_summary(manifest, changed.hint("shuffle_hash"), ["leaf"], "left")
         .select(*manifest.columns, fold_proof(actual, F.col("proof")).alias("folded_root"))
         .withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
     )
