@@ -28,12 +28,12 @@ from shopweave.llm.frames import map_batches, map_groups, workspace
 from shopweave.llm.log_bloom import (
     LEVELS,
     build_filter,
-    bytes_for,
     expected_counts,
     probe_levels,
     quantise,
+    words_for,
 )
-from shopweave.llm.words import Spans, Words, bounds_of, chunks, lists_of, ranges
+from shopweave.llm.words import Spans, Words, bounds_of, chunk_slices, chunks, lists_of, ranges
 from shopweave.operators.frames import union_all
 from shopweave.sources.scratch import stage
 
@@ -43,6 +43,9 @@ SEGMENT_BYTES = 256 << 10
 SHARD_BYTES = 32 << 20
 KEYS_PER_TASK = 8_000_000
 
+# The blocks ask their questions in so many turns, so that less lies on disk at once.
+_TURNS = 2
+_SLICE_BYTES = 128 << 10
 _END = np.uint64(0x2545F4914F6CDD1D)
 
 # Arrays are packed as bytes. Within a shard, an n-gram goes by 32 bits and a token by all 64.
@@ -107,13 +110,13 @@ def train_language_model(
     are ignored. An empty table gives a model that knows nothing. The driver receives and broadcasts
     ``broadcast_bytes`` at most, whatever the size of the corpus.
     """
-    if order < 1 or broadcast_bytes < 1:
-        raise ValueError("The order and the size of the broadcast filter must be positive")
+    if order < 1 or broadcast_bytes < 8:
+        raise ValueError("A model needs an order of 1 or more, and at least 8 bytes to broadcast")
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
     size = texts.selectExpr("count(*) + coalesce(sum(octet_length(text)), 0)").first()[0]
     shape = Shape(order, shards=size * order // SHARD_BYTES + 1)
     rows = -(-broadcast_bytes // SEGMENT_BYTES)
-    segments = np.zeros((rows, broadcast_bytes // rows), np.uint8)
+    segments = np.zeros((rows, broadcast_bytes // rows // 8), np.uint64)
 
     with workspace(spark) as keep:
         tallies = map_batches(texts, _tally, _TALLIES, shape)
@@ -125,7 +128,7 @@ def train_language_model(
         frequent = map_batches(keys, _frequent_keys, _FREQUENT, shape.floor, rows)
         filled = map_groups(frequent, ["segment"], _fill_segment, _SEGMENTS, segments.shape[1])
         for segment, bits in filled.collect():
-            segments[segment] = np.frombuffer(bits, np.uint8)
+            segments[segment] = np.frombuffer(bits, np.uint64)
         overflow = keep(map_batches(counted, _fill_overflow, _OVERFLOW, shape.floor))
     return LanguageModel(shape, spark.sparkContext.broadcast(segments), overflow)
 
@@ -155,20 +158,20 @@ def score_texts(
         # Writing the blocks fixes them, so a task that runs again asks the very same questions.
         blocks = map_batches(texts, _probe_frequent, _BLOCKS, shape, model.frequent)
         blocks = stage(blocks.withColumn("block", F.monotonically_increasing_id()), "zstd")
-        answers = stage(_probe_overflow(blocks, model), "zstd")
-        both = union_all([blocks, answers])
+        turns = (blocks.where(F.col("block") % _TURNS == turn) for turn in range(_TURNS))
+        both = union_all([blocks, *(stage(_probe_overflow(own, model), "zstd") for own in turns)])
         scored = keep(map_groups(both, ["block"], _score, fields, shape, smoothing))
     kept = [name for name in columns if name.lower() not in _SCORES]
     return scored.select(*(F.col("row")[name].alias(name) for name in kept), *_SCORES)
 
 
 def _lowest_level_within(size: int, counted: DataFrame) -> int:
-    """The lowest level from which on all n-grams fit into a filter of ``size`` bytes."""
+    """The lowest level from which on all n-grams fit into a filter of ``size`` words."""
     per_level = counted.select(F.posexplode("per_level")).groupBy("pos").sum("col").collect()
     events = 0
     for level, grams in sorted(per_level, reverse=True):
         events += level * grams
-        if events and bytes_for(events) > size:
+        if events and words_for(events) > size:
             return level + 1
     return 1
 
@@ -198,17 +201,24 @@ class _Grams:
     """
 
     def __init__(self, texts: pa.Array, shape: Shape):
-        words = Words(pc.ascii_lower(texts))
-        stream = np.full(1 + len(words) + len(texts), _END)
-        stream[1 + np.arange(len(words)) + words.owners] = words.hashes()
-        self.tokens, self.lengths = stream[1:], words.counts + 1
+        # Small slices keep the work on single bytes within the processor's cache.
+        parts = [_tokens(texts[part]) for part in chunk_slices(texts, _SLICE_BYTES)]
+        self.tokens, self.lengths = map(np.concatenate, zip(*parts))
 
-        spans, reach = Spans(stream), ranges(2, self.lengths)
+        spans, reach = Spans(np.append(_END, self.tokens)), ranges(2, self.lengths)
         self.ends = [np.flatnonzero(reach >= n) for n in range(1, shape.order + 1)]
         hashes = np.concatenate([spans.hashes(e + 2 - n, n) for n, e in enumerate(self.ends, 1)])
         self.keys = _shard_of(hashes, shape) << 32 | hashes.astype(np.uint32)
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and how many each text has."""
+    words = Words(pc.ascii_lower(texts))
+    tokens = np.full(len(words) + len(texts), _END)
+    tokens[np.arange(len(words)) + words.owners] = words.hashes()
+    return tokens, words.counts + 1
+
+
 def _tally(batches: Iterable[pa.RecordBatch], shape: Shape) -> Iterator[dict]:
     for block in chunks(batches, BLOCK_BYTES):
         grams = _Grams(block["text"], shape)
@@ -265,7 +275,7 @@ def _fill_overflow(batches: Iterable[pa.RecordBatch], floor: int) -> Iterator[di
     for counted in _single_rows(batches):
         keys, levels = _keys_in(counted, "grams"), _unpacked(counted["levels"], np.uint8)
         keys, levels = keys[levels < floor], levels[levels < floor]
-        bits = build_filter(keys, levels, bytes_for(int(levels.sum())))
+        bits = build_filter(keys, levels, words_for(int(levels.sum())))
         yield {name: counted[name].chunk(0) for name in _SHARD} | {"bits": [bits.tobytes()]}
 
 
@@ -306,7 +316,7 @@ def _answer(group: pa.Table) -> dict:
     places = np.searchsorted(known[:-1], asked)
     counts = np.append(_unpacked(group["counts"], np.int64), 0)[places] * (known[places] == asked)
     # A shard that training never reached has no row, and answers as an empty filter does.
-    bits = _unpacked(group["bits"], np.uint8) if len(group) > len(questions) else np.uint8([0])
+    bits = _unpacked(group["bits"], np.uint64) if len(group) > len(questions) else np.uint64([0])
     levels = probe_levels(bits[None], _keys_in(group, "asked_grams"))
     return {
         **{name: questions[name] for name in _ROUTE},

@@ -3,17 +3,17 @@
 A count is quantised to its *level*, the number of its binary digits. A key of level j is entered as
 the j events (key, 1) to (key, j), and is read by probing them in turn until one is absent. A level
 is therefore never too low, and each step too high takes a false positive of its own.
+
+All the bits of an event lie in one 64-bit word (Putze et al., 2007), so a probe is one memory read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 
 from shopweave.llm.words import scramble
 
-# With these, just under one probe in a hundred of a full filter is a false positive.
+# With these, about one probe in fifty of a full filter is a false positive.
 BITS_PER_EVENT = 10
 HASHES = 5
 
@@ -22,6 +22,8 @@ LEVELS = 64
 # The middle of the counts that share each level.
 _EXPECTED = np.concatenate([[0], 1.5 * 2.0 ** np.arange(LEVELS - 1) - 0.5])
 _SALTS = scramble(np.arange(1, LEVELS + 1, dtype=np.uint64))
+_BITS = 1 << (scramble(np.arange(4096 * HASHES, dtype=np.uint64)) >> 58)
+_PATTERNS = np.bitwise_or.reduce(_BITS.reshape(HASHES, -1))
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -34,19 +36,18 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
     return _EXPECTED[levels]
 
 
-def bytes_for(events: int) -> int:
-    """The size of a filter that is full with so many events."""
-    return events * BITS_PER_EVENT // 8 + 64
+def words_for(events: int) -> int:
+    """The size in 64-bit words of a filter that is full with so many events."""
+    return events * BITS_PER_EVENT // 64 + 8
 
 
 def build_filter(keys: np.ndarray, levels: np.ndarray, size: int) -> np.ndarray:
-    """``size`` bytes that hold unsigned 64-bit keys at their levels."""
-    bits = np.zeros(8 * size, bool)
+    """``size`` words that hold unsigned 64-bit keys at their levels."""
+    words = np.zeros(size, np.uint64)
     for level in range(1, int(levels.max(initial=0)) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for places in _places(keys, level, size):
-            bits[places] = True
-    return np.packbits(bits, bitorder="little")
+        np.bitwise_or.at(words, *_events(keys, level, size))
+    return words
 
 
 def probe_levels(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -55,10 +56,8 @@ def probe_levels(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
     levels, alive = np.zeros(len(keys), np.uint8), np.arange(len(keys))
     starts = (keys % rows).view(np.int64) * size
     for level in range(1, LEVELS):
-        present = np.ones(len(keys), np.uint8)
-        for places in _places(keys, level, size):
-            present &= segments.take(starts + (places >> 3)) >> (places.astype(np.uint8) & 7)
-        passed = np.flatnonzero(present)
+        places, bits = _events(keys, level, size)
+        passed = np.flatnonzero(segments.take(starts + places) & bits == bits)
         if not len(passed):
             break
         alive, keys, starts = alive[passed], keys[passed], starts[passed]
@@ -66,10 +65,8 @@ def probe_levels(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return levels
 
 
-def _places(keys: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
-    """The bits of the events (key, level), by double hashing."""
+def _events(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of each event (key, level), and its bits there."""
     hashes = scramble(keys + _SALTS[level])
-    place, step = hashes.astype(np.uint32), (hashes >> 32).astype(np.uint32)
-    for _ in range(HASHES):
-        yield (place * np.uint64(8 * size) >> 32).view(np.int64)
-        place += step
+    places = (hashes >> 32) * np.uint64(size) >> 32
+    return places.view(np.int64), _PATTERNS.take(hashes.view(np.int64) & len(_PATTERNS) - 1)

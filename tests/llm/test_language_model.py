@@ -72,19 +72,19 @@ def test_a_filter_never_understates_a_level_and_seldom_overstates_one():
     counts[::2] = 0
     levels = log_bloom.quantise(counts)
     assert levels.tolist() == [int(count).bit_length() for count in counts]
-    bits = log_bloom.build_filter(keys, levels, log_bloom.bytes_for(int(levels.sum())))
+    bits = log_bloom.build_filter(keys, levels, log_bloom.words_for(int(levels.sum())))
     excess = log_bloom.probe_levels(bits[None], keys).astype(int) - levels
-    assert excess.min() == 0 and (excess > 0).mean() < 0.012 and (excess > 1).mean() < 0.001
+    assert excess.min() == 0 and (excess > 0).mean() < 0.022 and (excess > 1).mean() < 0.001
 
 
-@pytest.mark.parametrize("order, broadcast_bytes", [(3, 1 << 20), (3, 40_000), (4, 1), (1, 9_000)])
+@pytest.mark.parametrize("order, broadcast_bytes", [(3, 1 << 23), (3, 400_000), (4, 8), (1, 9_000)])
 def test_scores_agree_with_exact_counts_wherever_the_counts_live(
     spark, monkeypatch, order, broadcast_bytes
 ):
     # Small blocks, shards and tasks, and filters so roomy that they make no mistake.
     for name, value in {"BLOCK_BYTES": 5_000, "SHARD_BYTES": 30_000, "KEYS_PER_TASK": 500}.items():
         monkeypatch.setattr(language_model, name, value)
-    monkeypatch.setattr(log_bloom, "BITS_PER_EVENT", 200)
+    monkeypatch.setattr(log_bloom, "BITS_PER_EVENT", 2_000)
     draw = random.Random(order)
     texts = [prose(draw, draw.randrange(200), draw.choice(["north", "east"])) for _ in range(80)]
     training = [*texts[:60], *texts[:5], *ODD_TEXTS, "É é E e", prose(draw, 3_000)]
@@ -93,7 +93,7 @@ def test_scores_agree_with_exact_counts_wherever_the_counts_live(
     corpus = documents(spark, list(enumerate(training)))
     model = train_language_model(corpus, order, broadcast_bytes)
     assert model.frequent.value.size <= broadcast_bytes and model.shape.shards > 1
-    assert (model.shape.floor == 1) == (broadcast_bytes == 1 << 20)
+    assert (model.shape.floor == 1) == (broadcast_bytes == 1 << 23)
     docs = with_clashing_columns(documents(spark, rows), "score", "block")
     found = score_texts(docs, model, ["doc_id", "text", "score", *CLASHING]).collect()
 
