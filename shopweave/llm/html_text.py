@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial
@@ -24,17 +25,29 @@ _UNSEEN = frozenset(
 )
 _PREFORMATTED = frozenset("listing pre textarea xmp".split())
 
-# Layout stops growing here, so that padding cannot dwarf the text. No text is lost.
-_MAX_INDENT = 40
-_MAX_COLUMN_WIDTH = 80
-_MAX_ALIGNED_COLUMNS = 32
+# The HTML standard reads any larger colspan as this.
+_WIDEST_SPAN = 1000
 _COLUMN_GAP = 2
 
 _STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space|text-align)\s*:\s*([a-z-]+)")
 _SPACES = re.compile("  +")
 
 
-def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
+class Layout(NamedTuple):
+    """Optional limits that keep padding from dwarfing the text of extreme pages. No text is lost.
+
+    Lists stop being indented at ``max_indent`` spaces. Cells stop lining up after one that is wider
+    than ``max_column_width``, and beyond ``max_columns``.
+    """
+
+    max_indent: int = sys.maxsize
+    max_column_width: int = sys.maxsize
+    max_columns: int = sys.maxsize
+
+
+def extract_text(
+    pages: DataFrame, html: str = "html", into: str = "text", layout: Layout = Layout()
+) -> DataFrame:
     """Add the visible text of each row's whole page.
 
     Blocks start new lines, and paragraphs, headings, lists and tables are set off by a blank one.
@@ -47,12 +60,13 @@ def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> Da
     is never an error. Rows do not affect one another, so repeated rows stay, and an empty table
     stays empty.
     """
-    return pages.withColumn(into, text_function(_render_pages, pa.string())(F.col(html)))
+    rendered = text_function(partial(_render_pages, layout=layout), pa.string())
+    return pages.withColumn(into, rendered(F.col(html)))
 
 
-def render(html: str) -> str:
+def render(html: str, layout: Layout = Layout()) -> str:
     """The visible text of one page."""
-    page = _Canvas()
+    page = _Canvas(layout)
     pending: list[tuple[Element | str, _Context] | Callable] = [(parse(html), _Context(page))]
     while pending:
         step = pending.pop()
@@ -67,15 +81,16 @@ def render(html: str) -> str:
     return "\n".join(page.finish())
 
 
-def _render_pages(pages: pa.Array) -> pa.Array:
+def _render_pages(pages: pa.Array, layout: Layout) -> pa.Array:
     missing = pages.is_null().to_numpy(zero_copy_only=False)
-    return pa.array(list(map(render, decoded(pages))), pa.string(), mask=missing)
+    return pa.array([render(page, layout) for page in decoded(pages)], pa.string(), mask=missing)
 
 
 class _Canvas:
     """Lines being written: those of the page, or of one table cell."""
 
-    def __init__(self) -> None:
+    def __init__(self, layout: Layout) -> None:
+        self.layout = layout
         self.lines: list[str] = []
         self.parts: list[str] = []
         self.indent = 0
@@ -102,7 +117,7 @@ class _Canvas:
         if self.parts:
             self.break_line()
         if marker:
-            self.markers = self.markers[:_MAX_INDENT].ljust(min(self.indent, _MAX_INDENT)) + marker
+            self.markers = self._margin()[: self.layout.max_indent] + marker
         self.wants_blank_line |= spaced
         self.indent += indent
 
@@ -115,13 +130,16 @@ class _Canvas:
         filled = [number for number, line in enumerate(self.lines) if line]
         return self.lines[filled[0] : filled[-1] + 1] if filled else []
 
+    def _margin(self) -> str:
+        return self.markers.ljust(min(self.indent, self.layout.max_indent))
+
     def _append(self, text: str) -> None:
         if not text:
             return
         if not self.parts:
             if self.wants_blank_line and self.lines and self.lines[-1]:
                 self.lines.append("")
-            self.parts.append(self.markers.ljust(min(self.indent, _MAX_INDENT)))
+            self.parts.append(self._margin())
             self.markers, self.wants_blank_line = "", False
         self.parts.append(text)
 
@@ -168,7 +186,7 @@ def _enter(element: Element, context: _Context) -> list:
     elif tag in CELLS:
         align = style.get("text-align") or attributes.get("align", "").lower()
         spans = (max(_number(attributes, name, 1), 1) for name in ("colspan", "rowspan"))
-        context = context._replace(canvas=_Canvas(), numbering=None)
+        context = context._replace(canvas=_Canvas(canvas.layout), numbering=None)
         context.table[-1].append(_Cell(context.canvas, *spans, align))
     elif tag == "table" or not display.startswith(("inline", "contents")):
         spaced = tag in PARAGRAPHS and not (tag in LISTS and context.numbering)
@@ -205,7 +223,7 @@ def _width(text: str) -> int:
     return sum(0 if combining(mark) else 1 + (east_asian_width(mark) in "FW") for mark in text)
 
 
-def _placed(table: list[list[_Cell]]) -> Iterator[list[tuple[int, int, str, list[str]]]]:
+def _placed(table: list[list[_Cell]], most: int) -> Iterator[list[tuple[int, int, str, list[str]]]]:
     """Each row's cells that have text, as first column, end column, alignment and lines."""
     taken_until: dict[int, int] = defaultdict(int)
     for number, cells in enumerate(table):
@@ -214,7 +232,7 @@ def _placed(table: list[list[_Cell]]) -> Iterator[list[tuple[int, int, str, list
             first = end
             while taken_until[first] > number:
                 first += 1
-            end = min(first + cell.columns, _MAX_ALIGNED_COLUMNS)
+            end = min(first + min(cell.columns, _WIDEST_SPAN), most)
             taken_until.update(dict.fromkeys(range(first, end), number + cell.rows))
             if lines := cell.canvas.finish():
                 row.append((first, end, cell.align, lines))
@@ -223,17 +241,17 @@ def _placed(table: list[list[_Cell]]) -> Iterator[list[tuple[int, int, str, list
 
 def _draw_table(canvas: _Canvas, table: list[list[_Cell]]) -> None:
     canvas.start_block(spaced=False)
-    canvas.write("\n".join(_table_lines(table)), preformatted=True)
+    canvas.write("\n".join(_table_lines(table, canvas.layout)), preformatted=True)
 
 
-def _table_lines(table: list[list[_Cell]]) -> Iterator[str]:
-    rows = list(_placed(table))
-    edges = [0] * (_MAX_ALIGNED_COLUMNS + 1)
+def _table_lines(table: list[list[_Cell]], layout: Layout) -> Iterator[str]:
+    rows, edges = list(_placed(table, layout.max_columns)), [0]
     needs = {(end, first, max(map(_width, lines))) for row in rows for first, end, _, lines in row}
     for end, first, width in sorted(needs):
+        edges += edges[-1:] * (end + 1 - len(edges))
         if first < end:
-            edge = max(edges[end], edges[first] + min(width, _MAX_COLUMN_WIDTH) + _COLUMN_GAP)
-            edges[end:] = [edge] * (len(edges) - end)
+            room = min(width, layout.max_column_width) + _COLUMN_GAP
+            edges[end] = max(edges[end], edges[first] + room)
 
     for row in rows:
         height = max((len(lines) for *_, lines in row), default=0)

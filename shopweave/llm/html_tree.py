@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
+from itertools import pairwise
 from typing import NamedTuple
 
 # Kinds of elements, after the HTML standard.
@@ -23,10 +24,11 @@ _ROW_GROUPS = frozenset("tbody tfoot thead".split())
 _TABLE_PARTS = CELLS | _ROW_GROUPS | {"caption", "colgroup", "tr"}
 _SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
 _FOREIGN = frozenset({"math", "svg"})
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_FORMATTING_LIMITS = _SCOPES - {"button", "table"}
 
 # The open elements that a start tag ends, unless one of the second kind was opened since.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, {"block"}),
     "dd": ({"dd", "dt"}, {"dl"}),
     "dt": ({"dd", "dt"}, {"dl"}),
     "li": ({"li"}, LISTS),
@@ -60,7 +62,7 @@ class Element(NamedTuple):
 
 
 def parse(html: str) -> Element:
-    """The tree of any text, however broken, in time linear in its length."""
+    """The tree of any text, however broken."""
     tree, place = _OpenElements(), 0
     html = html.removeprefix("\N{BYTE ORDER MARK}")
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
@@ -92,15 +94,26 @@ def _kinds(tag: str) -> list[str]:
     return [tag, *["block"] * (tag in BLOCKS), *["scope"] * (tag in _SCOPES)]
 
 
+def _look(element: Element) -> tuple:
+    return element.tag, "hidden" in element.attributes, element.attributes.get("style")
+
+
 class _OpenElements:
-    """The path from the root to the current element, with the depths at which each kind is open."""
+    """The path from the root to the current element, with the depths at which each kind is open.
+
+    ``formatting`` lists, per table cell or the like, the formatting elements whose end tag has not
+    come yet. If something else has closed them, they are opened again for the next content.
+    """
 
     def __init__(self) -> None:
         self.path = [Element("html", {}, [])]
         self.depths: dict[str, list[int]] = defaultdict(lambda: [0])
+        self.depth_by_id: dict[int, int] = {}
+        self.formatting: list[list[Element]] = [[]]
 
     def add_text(self, text: str) -> None:
         if text:
+            self._reopen_formatting()
             self.path[-1].children.append(text)
 
     def start(self, tag: str, attributes: str = "") -> None:
@@ -111,6 +124,10 @@ class _OpenElements:
             self._make_room_in_table(tag)
         elif tag in BLOCKS:
             self._close(["p"], ["scope"])
+        else:
+            if tag == "a":
+                self._end_formatting(tag)
+            self._reopen_formatting()
         if tag in _IMPLIED_ENDS:
             ended, limits = _IMPLIED_ENDS[tag]
             self._close(ended, [*limits, "scope"])
@@ -119,12 +136,18 @@ class _OpenElements:
 
         pairs = reversed(_ATTRIBUTE.findall(attributes))
         element = Element(tag, {name.lower(): "".join(value) for name, *value in pairs}, [])
-        self.path[-1].children.append(element)
         closes_itself = attributes.endswith("/") and (tag in _FOREIGN or self._nearest(_FOREIGN))
-        if tag not in _VOID and not closes_itself:
-            for kind in _kinds(tag):
-                self.depths[kind].append(len(self.path))
-            self.path.append(element)
+        if tag in _VOID or closes_itself:
+            self.path[-1].children.append(element)
+            return
+        self._open(element)
+        if tag in _FORMATTING:
+            # As in a browser, no more than three that look alike are ever opened again.
+            pending = self.formatting[-1]
+            alike = [place for place, one in enumerate(pending) if _look(one) == _look(element)]
+            if len(alike) == 3:
+                del pending[alike[0]]
+            pending.append(element)
 
     def end(self, tag: str) -> None:
         if tag == "br" or (tag == "p" and self._nearest(["p"]) <= self._nearest(["scope"])):
@@ -137,9 +160,53 @@ class _OpenElements:
             self._close(HEADINGS, ["scope"])
         elif tag == "li":
             self._close([tag], [*LISTS, "scope"])
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
+        elif tag not in BLOCKS and tag not in _SCOPES:
+            self._close([tag], ["block", "scope"])
         elif tag != "body":
             self._close([tag], ["scope"])
 
+    def _end_formatting(self, tag: str) -> None:
+        """Close a formatting element. Blocks inside it stay open, and move out of it."""
+        pending = self.formatting[-1]
+        places = [place for place, one in enumerate(pending) if one.tag == tag]
+        if not places:
+            self._close([tag], ["block", "scope"])
+            return
+        ended = pending[places[-1]]
+        depth = self.depth_by_id.get(id(ended), len(self.path))
+        if depth < self._nearest(["scope"]):
+            return
+        del pending[places[-1]]
+        inside = self.path[depth : self._nearest(["block"]) + 1]
+        self._cut_back(depth)
+        for parent, element in pairwise(inside):
+            if element.tag in BLOCKS:
+                parent.children.pop()
+                self._open(element._replace(children=[ended._replace(children=element.children)]))
+            for place, one in enumerate(pending):
+                if one is element:
+                    pending[place] = self._open(element._replace(children=[]))
+
+    def _reopen_formatting(self) -> None:
+        pending = self.formatting[-1]
+        first = len(pending)
+        while first and id(pending[first - 1]) not in self.depth_by_id:
+            first -= 1
+        for place in range(first, len(pending)):
+            pending[place] = self._open(pending[place]._replace(children=[]))
+
+    def _open(self, element: Element) -> Element:
+        self.path[-1].children.append(element)
+        for kind in _kinds(element.tag):
+            self.depths[kind].append(len(self.path))
+        self.depth_by_id[id(element)] = len(self.path)
+        self.path.append(element)
+        if element.tag in _FORMATTING_LIMITS:
+            self.formatting.append([])
+        return element
+
     def _make_room_in_table(self, tag: str) -> None:
         parents = ["table", "template"]
         if tag == "tr" or tag in CELLS:
@@ -160,5 +227,9 @@ class _OpenElements:
 
     def _cut_back(self, depth: int) -> None:
         while len(self.path) > depth:
-            for kind in _kinds(self.path.pop().tag):
+            element = self.path.pop()
+            del self.depth_by_id[id(element)]
+            for kind in _kinds(element.tag):
                 self.depths[kind].pop()
+            if element.tag in _FORMATTING_LIMITS:
+                self.formatting.pop()

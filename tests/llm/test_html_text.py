@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopweave.llm.html_text import extract_text, render
+from shopweave.llm.html_text import Layout, extract_text, render
 from tests.llm.corpus import assert_clashing_columns_kept, documents, with_clashing_columns
 
 LAYOUTS = {
@@ -28,8 +28,16 @@ LAYOUTS = {
     "1 < 2 &amp; 3&nbsp;&nbsp;&#x1F33F; &copy &bogus;": "1 < 2 & 3  🌿 © &bogus;",
     '<a title="x > y" href=/z>link</a><td>cell': "linkcell",
     "<span style='display:block'>a</span><div style='DISPLAY: inline'>b</div>c": "a\nbc",
+    "<b><p>one</b> two</p>": "one two",
+    "<b><ol><li>a</b><li>b<li>c</ol>": "1. a\n2. b\n3. c",
 }
 HIDDEN = [
+    "<span><div hidden>no</span> no</div>yes",
+    "<p><b hidden>no<p>still no</b> yes",
+    "<b hidden><i><div><p>no</b>yes",
+    "<b><i hidden><div>no</b>no</i>yes",
+    "<table><td><b hidden>no<td>yes",
+    "<a hidden>no<div><a>yes",
     "<!DOCTYPE html><head><title>no</title><style>p{}</style><body>yes",
     '<script>var t = "</p><p>no";</SCRIPT >yes<!-- <p>no --><script>no',
     "<p hidden>no<p>yes",
@@ -66,9 +74,37 @@ def test_no_order_of_tags_loses_or_repeats_text(tags):
     assert sorted(map(int, re.findall(r"w(\d+);", render(html)))) == list(range(len(tags)))
 
 
+def plainly_visible(tags: list[str]) -> list[int]:
+    """The tags after which text shows: formatting lasts until its own end tag, across blocks."""
+    unclosed, visible = {name: [] for name in ("b", "i", "div")}, []
+    for number, tag in enumerate(tags):
+        if tag.startswith("/"):
+            del unclosed[tag[1:]][-1:]
+        else:
+            unclosed[tag.split()[0]].append("hidden" in tag)
+        if not any(map(any, unclosed.values())):
+            visible.append(number)
+    return visible
+
+
+@settings(database=None, deadline=None, max_examples=500)
+@given(st.permutations("b,b hidden,/b,/b,i,i hidden,/i,/i,div,div hidden,/div,/div".split(",") * 2))
+def test_misnested_tags_hide_what_a_plain_reading_does(tags):
+    html = "".join(f"<{tag}>w{number};" for number, tag in enumerate(tags))
+    assert list(map(int, re.findall(r"w(\d+);", render(html)))) == plainly_visible(tags)
+
+
+def test_any_number_and_width_of_columns_lines_up_unless_limits_are_asked_for():
+    html = f"<table><tr><td>{'a' * 200}{'<td>bbb' * 35}<td>end<tr>{'<td>c' * 36}<td>end"
+    assert [line.index("end") for line in render(html).split("\n")] == [202 + 35 * 5] * 2
+    limited = render(html, Layout(max_column_width=10, max_columns=2))
+    assert limited.split() == render(html).split() and len(limited.split("\n")[1]) < 130
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><td>", "<td>", "</i>"])
 def test_depth_costs_neither_the_stack_nor_much_space(opening):
-    text = render(opening * 5000 + "end")
+    assert render(opening * 5000 + "end").endswith("end")
+    text = render(opening * 5000 + "end", Layout(max_indent=40))
     assert text.endswith("end") and len(text) < 100
 
 
