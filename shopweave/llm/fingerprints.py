@@ -74,7 +74,8 @@ def likeness(first: Column, second: Column) -> Column:
     """An estimate from 0 to 1 of the cosine between two documents' paragraph counts.
 
     It is exactly 1 for equal fingerprints and 0 if just one text is blank. Otherwise the standard
-    error is about 0.1.
+    error is about 0.1. Paragraphs count whole, so two texts of one paragraph each are either equal
+    or unrelated, however small the edit between them.
     """
 
     def dot(left: Column, right: Column) -> Column:

@@ -24,7 +24,10 @@ _TERMS = ("source_size", "target", "epochs", "seed", "threshold")
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``(doc_id, source, size)`` with sizes in words, counted once and stored. Null text is 0."""
+    """``(doc_id, source, size)`` with sizes in words, counted once and stored.
+
+    A null text has size 0, and a text of any length is counted whole.
+    """
     source = F.col("source").cast("string")
     return stage(docs.select("doc_id", source, word_count("text").alias("size")))
 
