@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopweave.functions.expressions import constant
 from shopweave.llm.secret_scan import candidate_findings
 from shopweave.operators.frames import constant_rows
 from shopweave.sources.scratch import stage
@@ -26,12 +27,17 @@ _CHOICES = {
     "digit": string.digits,
     "hex": string.digits + "abcdef",
     "mark": "!#$%*+?@^",
-    "typed": string.ascii_letters + string.digits + "!#$%*",
+    "typed": string.ascii_letters + string.digits + "!#$%*&,;()@^?_-",
+    "upper": string.ascii_uppercase,
     "urlsafe": string.ascii_letters + string.digits + "-_",
     "x": "x",
-    "is": (" = ", "=", ": "),
+    "is": (" = ", "=", ": ", "  =  "),
     "secret": ("access_token", "api_key", "apikey", "auth", "client_secret", "secret", "token"),
-    "password": ("db_password", "passwd", "password", "pwd"),
+    "password": ("db_password", "passphrase", "passwd", "password", "pwd"),
+    "nothing": ("None", "null", "true", "false", "string", "required", "********", "$PASSWORD"),
+    "key": ("PRIVATE KEY", "RSA PRIVATE KEY", "PGP PRIVATE KEY BLOCK"),
+    "header": ("", "Version: <Word> <digit>\n\n"),
+    "line": ("<base64 64>\n",),
     "digest": ("checksum", "commit", "digest", "etag", "hash", "id", "md5", "revision", "sha256"),
     "random": ("<hex 32-64>", "<hex 40>", "<alnum 16-48>", "<base64 40>", "<urlsafe 24-64>"),
     "hashed": ("<hex 32>", "<hex 40>", "<hex 64>", "<uuid>", "<base64 43>="),
@@ -39,6 +45,7 @@ _CHOICES = {
     "blank": ("YOUR_API_KEY_HERE", "changeme", "<x 8-40>", "${ACCESS_TOKEN}", "[REDACTED]"),
     "issued": (
         "AKIA<base32 16>",
+        "ASIA<upper 12><base32 4>",
         "AIza<urlsafe 35>",
         "eyJ<urlsafe 17-33>.eyJ<urlsafe 30-90>.<urlsafe 43>",
         "ghp_<alnum 36>",
@@ -49,24 +56,32 @@ _CHOICES = {
     "path": ("", "<word>", "<word><digit>", "src/<word>.py", "docs/<word>.md", "config/<word>.yml"),
     "listing": ("package-lock.json", "go.sum", "CHANGELOG.md", "checksums.txt"),
 }
-# Templates of a text and its path.
+# Templates of a text and its path. The secret stands between « and ».
 _SECRETS = (
-    ('<secret><is>"<random>"', "<path>"),
-    ("<secret><is>'<random>'", "<path>"),
-    ("<secret><is><random>", "<path>"),
-    ("<secret><is><uuid>", "<path>"),
-    ('<secret> "<random>"', "<path>"),
-    ('<word> = "<random>"', "<path>"),
-    ("<word>=<random>", ".env"),
-    ("Authorization: Bearer <random>", "<path>"),
-    ("https://<word>.example/<word>?<secret>=<random>", "<path>"),
-    ('<password><is>"<typed 8-20>"', "<path>"),
-    ("<password><is><word><Word><digit 2-4><mark 0-1>", "<path>"),
-    ("postgres://<word>:<alnum 6-20>@<word>.example", "<path>"),
-    ("<issued>", "<path>"),
-    ("<issued>", "<listing>"),
-    ("<secret><is><issued>", "<path>"),
-    ("-----BEGIN PRIVATE KEY-----\n<base64 64-256>\n-----END PRIVATE KEY-----", "<path>"),
+    ('<secret><is>"«<random>»"', "<path>"),
+    ("<secret><is>'«<random>»'", "<path>"),
+    ("<secret><is>«<random>»", "<path>"),
+    ("<secret><is>«<uuid>»", "<path>"),
+    ('<secret><is>"«<typed 12-40>»"', "<path>"),
+    ('<secret> "«<random>»"', "<path>"),
+    ("<secret> is «<random>»", "<path>"),
+    ('<word> = "«<random>»"', "<path>"),
+    ("<word>=«<random>»", ".env"),
+    ("Authorization: Bearer «<random>»", "<path>"),
+    ("Authorization: Basic «<base64 16-60>»", "<path>"),
+    ("https://<word>.example/<word>?<secret>=«<random>»", "<path>"),
+    ('<password><is>"«<typed 4-24>»"', "<path>"),
+    ("<password><is>'«<alnum 4-16>»'", "<path>"),
+    ("<password><is>'«<word 1-3><digit 0-3>»'", "<path>"),
+    ('<password><is>"«<word> <word> <word 1-2> <word>»"', "<path>"),
+    ("<password><is>«<alnum><typed 6-20><alnum>»", "<path>"),
+    ("<password><is>«<word><Word><digit 2-4><mark 0-1>»", "<path>"),
+    ("postgres://<word>:«<alnum 4-20>»@<word>.example", "<path>"),
+    ("https://<word>:«<alnum 20-300>»@<word 2>.<word>.com/<word>/<word>", "<path>"),
+    ("«<issued>»", "<path>"),
+    ("«<issued>»", "<listing>"),
+    ("<secret><is>«<issued>»", "<path>"),
+    ("«-----BEGIN <key>-----\n<header><line 1-12>-----END <key>-----»", "<path>"),
 )
 _LOOK_ALIKES = (
     ("<word 4-7>", "<path>"),
@@ -92,17 +107,24 @@ _LOOK_ALIKES = (
     ('<digest><is>"<hashed>"', "<path>"),
     ('<word> = "<hashed>"', "<listing>"),
     ("<hashed>", "<listing>"),
+    ("<hashed>", "<path>"),
     ("data:image/png;base64,<base64 60-200>", "<path>"),
     ('<secret><is>"<blank>"', "<path>"),
     ("<password><is><blank>", "<path>"),
     ("<secret> = <word>.<word>_<word>", "<path>"),
+    ("<password> = <word>_<word>(<word 0-1>)", "<path>"),
+    ('<password><is>"<blank>"', "<path>"),
+    ("<password><is><nothing>", "<path>"),
+    ("<password>: <word 1-2>", "<path>"),
+    ("<secret>: <word 1-2>", "<path>"),
+    ('"key": "<word 1-2>"', "<path>"),
 )
 _COMMON_WORDS = "about after first from have other that their there this when which with".split()
 _SLOT = re.compile(r"<(\w+)(?: (\d+)(?:-(\d+))?)?>")
 
 
 def starter_findings(
-    spark: SparkSession, dictionary: Sequence[str], examples: int = 4000, seed: int = 0
+    spark: SparkSession, dictionary: Sequence[str], examples: int = 6000, seed: int = 0
 ) -> DataFrame:
     """The candidates of so many made-up snippets, each with its ``is_secret`` label."""
     draw = random.Random(seed)
@@ -121,13 +143,16 @@ def starter_findings(
         return _SLOT.sub(choose, template)
 
     # The snippets with odd ids hold the secrets.
-    snippets = []
+    snippets, secrets = [], []
     for doc_id in range(examples):
         text, path = draw.choice(_SECRETS if doc_id % 2 else _LOOK_ALIKES)
         text = fill(f"<word> <word> {text} <word> <word>")
-        shouted = draw.random() < 0.1
-        snippets.append(
-            {"doc_id": doc_id, "text": text.upper() if shouted else text, "path": fill(path)}
-        )
+        if draw.random() < 0.1:
+            text = text.upper()
+        parts = re.split("[«»]", text)
+        secrets.append("".join(parts[1:2]))
+        snippets.append({"doc_id": doc_id, "text": "".join(parts), "path": fill(path)})
     docs = stage(constant_rows(spark, snippets, "doc_id bigint, text string, path string"))
-    return candidate_findings(docs, "path").withColumn("is_secret", F.col("doc_id") % 2 == 1)
+    value, secret = F.col("value"), F.get(constant(secrets, "array<string>"), F.expr("int(doc_id)"))
+    is_secret = (secret != "") & (secret.contains(value) | value.contains(secret))
+    return candidate_findings(docs, "path").withColumn("is_secret", is_secret)

@@ -21,14 +21,26 @@ from shopweave.llm.frames import unused_name, workspace
 from shopweave.operators.frames import evaluate_once
 from shopweave.sources.scratch import stage
 
-# Private keys, passwords in addresses, values that are assigned to a name, and long tokens.
-CANDIDATE = r"""(?x) (?<![\w+/-]) (?=\S{6}) (?:
-    -----BEGIN[A-Z\x20]{0,20}\x20PRIVATE\x20KEY[A-Z\x20]{0,10}-----
-        (?: (?s:.{0,16384}?) -----END[A-Z\x20]{1,40}----- | (?: \s+ [\w+/=]{16,} )*+ )
-  | (?<=\w:) [^\s:@/]{4,128} (?=@\w)
-  | (?<=[=:]\x20?[\x22\x27]?) (?!/|\w{1,12}://) [^\s\x22\x27=:;,&<>()]{8,} ={0,2}
-  | [\w+/-] [\w+/.-]{14,} [\w+/-] ={0,2}
-)"""
+_PASSWORD_WORD = "password|passwd|passphrase|pass|pwd"
+_SECRET_WORD = f"{_PASSWORD_WORD}|token|secret|key|credentials?|auth"
+# What joins a name to its value. It is matched with the value, but is no part of the candidate.
+_LEAD = r"\h*+[=:][=>]?+\h*+[\x22\x27]?+"
+
+# In turn: private keys, passwords in addresses, whole values of names that speak of secrets, other
+# assigned values of 8 characters or more, and tokens of 16 or more. No length is too great.
+CANDIDATE = rf"""(?x)
+    -----BEGIN[A-Z\x20]*\x20PRIVATE\x20KEY[A-Z\x20]*----- (?:
+        (?: [^-]++ | -(?!----) )*+ -----END[A-Z\x20]+-----
+      | (?: (?:\s|\\[nr])++ (?: [A-Z][\w-]++:\x20.*+ | [\w+/=]{{16,}}+ ) )*+ )
+  | : (?<=\w:) [^\s:@/\x22\x27]++ (?=@\w)
+  | (?<!\h) (?=\h*+[=:]) (?<=(?i:{_SECRET_WORD})[\x22\x27]?) {_LEAD} (?!-----BEGIN|\w*+:?//) (?:
+        (?<=\x22) (?: [^\x22\\\n]++ | \\. )++ (?=\x22)
+      | (?<=\x27) (?: [^\x27\\\n]++ | \\. )++ (?=\x27)
+      | (?: [^\s\x22\x27;,&<>()]++ | [;,&()] (?=[^\s\x22\x27]) (?![\w.-]++=) )++ )
+  | (?=[=:]) {_LEAD} (?!-----BEGIN|/|\w++://) [^\s\x22\x27=:;,&<>()]{{8,}}+ ={{0,2}}
+  | (?<![\w+/-]) (?=[\w+/.-]{{16}}) (?![\w.-]++ (?<=(?i:{_SECRET_WORD})) [\x22\x27]?\h*+[=:])
+        [\w+/-] [\w+/.-]{{14,}} [\w+/-] (?: ={{1,2}} (?![^\s\x22\x27;,.&<)]|.\w) )?
+"""
 CONTEXT_CHARS = 48
 MASK = "[REDACTED]"
 
@@ -48,11 +60,11 @@ _SIGNS = {
         "c.value",
         r"^(A[KS]IA[A-Z0-9]{16}|gh[opsur]_|glpat-|xox[abprs]-|[sr]k_live_|AIza|eyJ|-----BEGIN)",
     ),
-    "placeholder": ("c.value", r"(?i)example|your|changeme|redacted|xxxx|^[$%*{]"),
-    "secret_word": (
-        "c.before",
-        r"(?i)(token|secret|passw(or)?d|pwd|key|credentials?|auth\w*|bearer)\W*\z",
-    ),
+    "placeholder": ("c.value", r"(?i)^(?!-----).*(example|your|changeme|redacted|xxxx)"),
+    "reference": ("c.value", r"^(\$?\{.*|[$%][A-Z_]+%?|<.*>|\*+|[a-z_.]+[(\[][a-z_]*\]?)\z"),
+    "key_block": ("c.value", "^-----BEGIN"),
+    "secret_word": ("c.before", rf"(?i)({_SECRET_WORD}|auth\w*|bearer|basic)( is| was)?\W*\z"),
+    "password_word": ("c.before", rf"(?i)({_PASSWORD_WORD})( is| was)?\W*\z"),
     "harmless_word": (
         "c.before",
         r"(?i)(commit|revision|checksum|digest|hash|sha\d*|md5|etag|(\b|_|uu)id|base64)\W*\z",
@@ -60,6 +72,7 @@ _SIGNS = {
     "assigned": ("c.before", r"[=:]\W{0,3}\z"),
     "quoted": ("c.after", r"^[\x22\x27]"),
     "before_host": ("c.after", "^@"),
+    "after_user": ("c.before", r"@\z"),
     "in_address": ("c.before", r"://\S*\z"),
     "settings_path": ("path", r"(?i)\.env|config|secret|credential|settings"),
     "generated_path": ("path", r"(?i)lock|\.sum|checksum|manifest|changelog"),
@@ -178,10 +191,12 @@ def _over_candidates(path: str | None, body: str) -> str:
         body,
         path=_path(path),
         matches=f"coalesce(regexp_extract_all(string(text), r'{CANDIDATE}', 0), array())",
-        gaps=f"if(size(matches) > 0, split(string(text), r'{CANDIDATE}'), array(string(text)))",
-        candidates=f"""transform(matches, (value, i) -> named_struct(
-            'value', value,
-            'before', right(gaps[i], {CONTEXT_CHARS}),
+        leads=f"transform(matches, found -> regexp_extract(found, r'^{_LEAD}', 0)) || array('')",
+        between=f"if(size(matches) > 0, split(string(text), r'{CANDIDATE}'), array(string(text)))",
+        gaps="zip_with(between, leads, (gap, lead) -> gap || lead)",
+        candidates=rf"""transform(matches, (found, i) -> named_struct(
+            'value', substr(found, length(leads[i]) + 1),
+            'before', right(between[i], {CONTEXT_CHARS}) || regexp_replace(leads[i], r'\h+', ' '),
             'after', left(gaps[i + 1], {CONTEXT_CHARS})))""",
     )
 

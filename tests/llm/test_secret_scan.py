@@ -7,16 +7,21 @@ import re
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from shopweave.llm.jobs import starter_secret_model
 from shopweave.llm.secret_examples import starter_findings
 from shopweave.llm.secret_scan import (
     MASK,
+    _tree_sql,
     candidate_findings,
     redact_secrets,
     scan_secrets,
     train_secret_model,
 )
+from shopweave.sources.scratch import stage
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -70,6 +75,77 @@ def test_unseen_secrets_are_found_and_look_alikes_are_not(spark, model):
     assert len(wrong) <= 0.02 * len(cases), wrong
 
 
+def masked_exactly(spark, model, cases: list[tuple[str, str]]) -> list[bool | None]:
+    """Per frame and value: True if just the value is masked, None if nothing is, else False."""
+    draw = random.Random(17)
+    frames = [f"{prose(draw, 12)} {frame} {prose(draw, 12)}" for frame, _ in cases]
+    rows = [(key, frames[key].replace("{}", value)) for key, (_, value) in enumerate(cases)]
+    scanned = scan_secrets(documents(spark, rows), model).collect()
+    return [
+        row.redacted == frames[row.doc_id].replace("{}", MASK) if row.n_secrets else None
+        for row in sorted(scanned)
+    ]
+
+
+def test_values_are_masked_whole_whatever_their_length_and_punctuation(spark, model):
+    draw, cases = random.Random(18), []
+    for lines in (2, 300, 3_000):
+        body = "\n".join(noise(draw, ALNUM + "+/", 64) for _ in range(lines))
+        block = f"-----BEGIN PGP PRIVATE KEY BLOCK-----\nVersion: made-up 1\n\n{body}"
+        ended = f"{block}\n=abcd\n-----END PGP PRIVATE KEY BLOCK-----"
+        cases += [("{}", ended), ("key: {} .", block)]
+    for number in range(20):
+        mark = "&,;( )'="[number % 8]
+        cases += [
+            ('password = "{}"', noise(draw, ALNUM, 5) + mark + noise(draw, ALNUM, 10)),
+            ("password" + " " * 4 * number + '=  "{}"', noise(draw, ALNUM, 12)),
+            ("the_long_database_password='{}'", noise(draw, ALNUM, 7)),
+            ("my api key is {}", noise(draw, HEX, 40)),
+            ("Authorization: Basic {}", noise(draw, ALNUM, 32)),
+            ("https://me:{}@database.shop.example/orders", noise(draw, ALNUM, 8 + 30 * number)),
+        ]
+    verdicts = masked_exactly(spark, model, cases)
+    assert [(frame, value[:60]) for (frame, value), good in zip(cases, verdicts) if not good] == []
+
+
+def test_formats_that_training_never_saw(spark, model, record_property):
+    draw, secrets, harmless = random.Random(19), [], []
+    for _ in range(20):
+        secrets += [
+            ("'db_pass' => '{}',", noise(draw, ALNUM + "~+", 11)),
+            ('signingKey := "{}"', noise(draw, ALNUM, 28)),
+            ('<login user="sa" password="{}"/>', noise(draw, ALNUM + "!.", 9)),
+            ("Server=db;Uid=sa;Pwd={};Port=1433", noise(draw, ALNUM, 13)),
+            ("curl -H 'X-Api-Key: {}'", noise(draw, HEX, 32)),
+            ("login --token {}", "hf_" + noise(draw, string.ascii_letters, 34)),
+            ("redis://default:{}@cache.example:6379", noise(draw, HEX, 24)),
+            ("AWS_SECRET_ACCESS_KEY={}", noise(draw, ALNUM + "+", 40)),
+        ]
+        harmless += [
+            ("Merge {} into main", noise(draw, HEX, 40)),
+            ('integrity="sha384-{}"', noise(draw, ALNUM + "+/", 64)),
+            ("request_id: {}", noise(draw, HEX, 32)),
+            ("password = os.environ[{}]", "name"),
+            ("sort key: {}", some_words(draw, 1)[0]),
+            ("import org.{}.Reader;", ".".join(some_words(draw, 4))),
+            ("tracking number 1Z{}", noise(draw, string.digits, 16)),
+            ("token: {{ {} }}", "_".join(some_words(draw, 2))),
+        ]
+    verdicts = masked_exactly(spark, model, secrets + harmless)
+    found, alarms = verdicts[:160].count(True), 160 - verdicts[160:].count(None)
+    record_property("found_and_false_alarms", (found, alarms))
+    assert found >= 0.9 * 160 and found / (found + alarms) >= 0.85, (found, alarms)
+
+
+def test_a_compiled_tree_votes_as_the_learned_one_does(spark):
+    examples = spark.range(600).selectExpr("array(rand(1), rand(2) / 1e4, double(id % 2)) AS f")
+    label = F.expr("double(sin(9 * f[0]) + f[1] * 1e4 > f[2])")
+    examples = stage(examples.withColumns({"label": label, "features": array_to_vector("f")}))
+    for tree in RandomForestClassifier(numTrees=2, maxDepth=6).fit(examples).trees:
+        disagreeing = f"prediction != {_tree_sql(tree.toDebugString)}"
+        assert tree.numNodes > 9 and tree.transform(examples).where(disagreeing).isEmpty()
+
+
 def test_places_are_exact_in_long_and_odd_texts(spark, model):
     draw = random.Random(15)
     values = [noise(draw, HEX, 40) for _ in range(600)]
