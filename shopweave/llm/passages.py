@@ -13,8 +13,10 @@ wherever a document has nothing new to offer and no single source explains that,
 full passage length goes through the join as well. No verbatim repeat is missed.
 
 Edits break those windows, but not *pairs* of seeds that lie within a passage length of each other.
-A pair that no source tried so far holds, and that is not cut already, is joined with all its
-earlier holders, equal texts counting once. These are chained and aligned like the first sources.
+A pair that no source tried so far holds, and that is not cut already, is joined with its first
+occurrence in each *pattern*: at each distance, and with each number of such seeds in between.
+Patterns are few, so boilerplate that many documents share never pairs them all. The sources found
+are chained and aligned like the first ones.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ from shopweave.llm.words import (
     ranges,
     scramble,
 )
-from shopweave.operators.frames import join_summary, union_all, with_key_in
+from shopweave.operators.frames import join_summary, top_per_key, union_all, with_key_in
 from shopweave.sources.scratch import release, stage
 
 _INT, _LONG = pa.int32(), pa.int64()
@@ -97,7 +99,9 @@ _PASSAGES = pa.schema(
     }
 )
 _TRIALS = _PASSAGES.append(pa.field("held", pa.list_(pa.list_(_INT))))
-_PAIRS = pa.schema({"doc_id": _LONG, "start": _INT, "distance": _INT, "pair": _LONG})
+_PAIRS = pa.schema(
+    {"doc_id": _LONG, "start": _INT, "distance": _INT, "pair": _LONG, "between": _INT}
+)
 _CUT = pa.schema({"text": pa.string(), "n_words": _LONG, "removed_words": _LONG})
 
 
@@ -236,7 +240,7 @@ def _shares(rows: DataFrame, key: str) -> list[DataFrame]:
 def _pair_anchors(
     texts: DataFrame, anchors: DataFrame, trials: DataFrame, matching: Matching
 ) -> DataFrame:
-    """Per document, anchors into every earlier text that holds one of its unexplained pairs."""
+    """Per document, anchors into the earlier texts that first hold its unexplained pairs."""
     cut = F.when(F.isnull("held"), F.array("start", "end"))
     tried = trials.groupBy("doc_id").agg(
         F.collect_list("held").alias("held"), F.collect_list(cut).alias("cut")
@@ -257,7 +261,7 @@ def _pair_anchors(
         .agg(F.collect_list(F.struct(*_ANCHOR)).alias("anchors"))
     )
     offered = map_batches(holders, _gathered, _PAIRS, _held_pairs, matching)
-    offered = offered.toDF("source_doc_id", "source_start", "source_distance", "pair")
+    offered = offered.toDF("source_doc_id", "source_start", "source_distance", "pair", "inner")
 
     def anchor(start: Column, source_start: Column) -> Column:
         return F.struct(start.alias("start"), "source_doc_id", source_start.alias("source_start"))
@@ -267,7 +271,7 @@ def _pair_anchors(
     both = anchor(start, source_start), anchor(start + distance, source_start + source_distance)
     parts = [
         stage(
-            own.join(others.hint("merge"), "pair")
+            join_summary(own, _first_holders(others, own).hint("merge"), ["pair"])
             .where(F.col("source_doc_id") < F.col("doc_id"))
             .where(F.abs(distance - source_distance) <= matching.drift)
             .select("doc_id", F.inline(F.array(*both)))
@@ -281,6 +285,13 @@ def _pair_anchors(
     return found
 
 
+def _first_holders(offered: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The first occurrence of each wanted pair in each of its patterns."""
+    asked = join_summary(offered, wanted.select("pair").distinct().hint("merge"), ["pair"])
+    order = ["source_doc_id", "source_start"]
+    return top_per_key(asked, ["pair", "source_distance", "inner"], order, 1, "rank")
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     order = "start", F.desc("end"), F.desc("identity"), "source_doc_id", "source_start"
     before = Window.partitionBy("doc_id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -427,6 +438,7 @@ def _pair_rows(doc_id: int, anchors: np.ndarray, left: np.ndarray, right: np.nda
         "start": start[left],
         "distance": start[right] - start[left],
         "pair": (scramble(names[left]) + names[right]).view(np.int64),
+        "between": right - left - 1,
     }
 
 
