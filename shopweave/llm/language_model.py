@@ -107,7 +107,7 @@ def train_language_model(
     """Count the n-grams of up to ``order`` tokens in every row's whole ``text``.
 
     A null text is an empty one and adds its end token. Repeated rows count again, and other columns
-    are ignored. An empty table gives a model that knows nothing. The driver receives and broadcasts
+    are ignored. An empty table gives a model that knows nothing. The broadcast filter takes
     ``broadcast_bytes`` at most, whatever the size of the corpus.
     """
     if order < 1 or broadcast_bytes < 8:
