@@ -11,7 +11,7 @@ from shopweave.functions.json_text import OBJECT
 from shopweave.functions.text_form import from_text
 from shopweave.operators.frames import constant_rows, last_per_key, union_all
 from shopweave.schema import COLLECTIONS, TABLES, Embed
-from shopweave.sources.export import EXPORT_ORDER, open_export, read_export_rows, table_entries
+from shopweave.sources.export import EXPORT_ORDER, entry_sizes, read_export_rows
 from shopweave.sources.scratch import stage
 from shopweave.sources.tables import Source, open_tables
 
@@ -24,15 +24,12 @@ def export_manifest(spark: SparkSession, source: Source) -> DataFrame:
 
     Every file appears; one that is unreadable or has no tables gets a row with a null table name.
     """
-    entries = table_entries(open_export(spark, source)).select(
-        "file_id", F.isnotnull("entries").alias("readable"), F.posexplode_outer("entries")
-    )
-    size = F.coalesce(F.array_size("col.data"), F.lit(0)).cast("bigint")
-    kept = F.coalesce(F.max_by(size, "pos"), F.lit(0))
-    return entries.groupBy("file_id", F.col("col.name").alias("table_name"), "readable").agg(
+    entries = entry_sizes(spark, source)
+    kept = F.coalesce(F.max_by("size", "pos"), F.lit(0))
+    return entries.groupBy("file_id", F.col("name").alias("table_name"), "readable").agg(
         F.count("pos").cast("int").alias("entries"),
         kept.alias("row_count"),
-        (F.sum(size) - kept).alias("replaced_rows"),
+        (F.sum("size") - kept).alias("replaced_rows"),
     )
 
 

@@ -64,6 +64,26 @@ def read_export_rows(spark: SparkSession, source: Source) -> DataFrame:
     return rows.where(F.isnotnull("row_no")).drop("readable")
 
 
+def entry_sizes(spark: SparkSession, source: Source) -> DataFrame:
+    """Every table entry of an export: ``file_id``, ``readable``, ``pos``, ``name`` and ``size``.
+
+    ``pos`` orders the entries of a file, replaced ones included. A file that is unreadable or has
+    no table entry gets one row without ``pos`` and ``name``. Files are scanned in many tasks.
+    """
+    if not _names_files(source):
+        entries = table_entries(open_export(spark, source)).select(
+            "file_id", F.isnotnull("entries").alias("readable"), F.posexplode_outer("entries")
+        )
+        size = "coalesce(array_size(col.data), 0L) AS size"
+        return entries.selectExpr("file_id", "readable", "pos", "col.name", size)
+    with scratch_scope() as keep:
+        files, entries, rows = _scan_files(spark, source)
+        sized = entries.join(rows.groupBy("file_path", "run").count(), ["file_path", "run"], "left")
+        listed = files.join(sized, "file_id", "left").withColumn("readable", F.isnotnull("sound"))
+        size = "coalesce(count, 0L) AS size"
+        return keep(listed.selectExpr("file_id", "readable", "element AS pos", "name", size))
+
+
 def scan_export(
     spark: SparkSession, paths: str | list[str], tables: Iterable[str] | None = TABLES
 ) -> Export:
@@ -73,26 +93,9 @@ def scan_export(
     later entry replaces it. A file with any flaw gives no rows at all.
     """
     with scratch_scope() as keep:
-        entries, rows = entries_and_rows(split_at_braces(spark, paths))
-        as_array = F.concat(F.lit("["), "body", F.lit("]"))
-        entries = stage(entries.withColumn("tables", _parse_body(as_array)))
-        flawed = [
-            broken_files(entries),
-            entries.where("body IS NOT NULL AND tables IS NULL"),
-            rows.where(F.isnull("cells")),
-        ]
-        flawed = union_all(found.select("file_path") for found in flawed)
-        readable = with_key_not_in(entries.where("element = 1"), flawed, ["file_path"])
-        files = _numbered_files(spark, paths).withColumn("file_path", F.col("file_name"))
-        files = stage(files.join(readable.select("file_path", "sound"), "file_path", "left"))
-
-        named = entries.select("file_path", "element", F.inline("tables"))
-        runs = (
-            last_per_key(named, ["file_path", "name"], ["element"])
-            .where(F.lit(True) if tables is None else F.col("name").isin(*tables))
-            .join(files.where("sound"), "file_path")
-            .withColumns({key: F.get("data", 0)[key].cast("bigint") for key in ("run", "before")})
-        )
+        files, entries, rows = _scan_files(spark, paths)
+        wanted = F.lit(True) if tables is None else F.col("name").isin(*tables)
+        runs = last_per_key(entries, ["file_path", "name"], ["element"]).where(wanted)
         placed = join_summary(rows, stage(runs), ["file_path", "run"]).select(
             F.col("name").alias("table_name"),
             "file_id",
@@ -190,6 +193,32 @@ def _names_files(source: Source) -> bool:
     return isinstance(source, str) and source.endswith(".json")
 
 
+def _scan_files(
+    spark: SparkSession, paths: str | list[str]
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All files, the table entries of the ``sound`` ones with their ``run``, and the runs' rows."""
+    entries, rows = entries_and_rows(split_at_braces(spark, paths))
+    as_array = F.concat(F.lit("["), "body", F.lit("]"))
+    entries = stage(entries.withColumn("tables", _parse_body(as_array)))
+    flawed = [
+        broken_files(entries),
+        entries.where("body IS NOT NULL AND tables IS NULL"),
+        rows.where(F.isnull("cells")),
+    ]
+    flawed = union_all(found.select("file_path") for found in flawed)
+    readable = with_key_not_in(entries.where("element = 1"), flawed, ["file_path"])
+    files = _numbered_files(spark, paths).withColumn("file_path", F.col("file_name"))
+    files = stage(files.join(readable.select("file_path", "sound"), "file_path", "left"))
+
+    marker = (F.get("data", 0)[key].cast("bigint").alias(key) for key in ("run", "before"))
+    named = (
+        entries.select("file_path", "element", F.inline("tables"))
+        .join(files.where("sound"), "file_path")
+        .select("file_path", "file_id", "element", "name", *marker)
+    )
+    return files, named, rows
+
+
 def _numbered_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Scans skip empty files, so the numbers come from the listing that Spark makes for a scan."""
     listing = sorted(spark.read.text(paths).inputFiles())

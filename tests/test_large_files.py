@@ -7,12 +7,14 @@ import random
 
 import pytest
 
+from shopweave.plans.export_audit import export_manifest
 from shopweave.plans.single_file import migrate_single_file
 from shopweave.schema import TABLES
 from shopweave.sources import array_files, pieces
 from shopweave.sources.collections import read_documents
 from shopweave.sources.export import scan_export
 from shopweave.sources.json_arrays import split_at_braces
+from tests.support import plain_export
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plain_export import export_rows, nest, table_entries
 from tests.support.plain_values import compact
@@ -87,6 +89,9 @@ def test_scanning_export_files_gives_what_parsing_them_whole_does(spark, awkward
     )
     unreadable = [(file["file_id"],) for file in files if table_entries(file["body"]) is None]
     assert_same_rows(export.unreadable_files.select("file_id"), unreadable)
+    manifest = export_manifest(spark, f"{tmp_path}/*.json")
+    assert not any(path.endswith(".json") for path in manifest.inputFiles())
+    assert_same_rows(manifest, plain_export.export_manifest({"export_files": files}))
 
 
 def test_migrating_again_replaces_only_filled_collections(spark, tmp_path, monkeypatch):
