@@ -9,7 +9,11 @@ then judges every statement against the state that the assumed steps before it l
 
 The verdicts are the next assumption. A statement depends on earlier ones only, so the passes end at
 the result of running the statements one by one. They number as many as the longest chain of
-verdicts that overturn each other, and they read only the rows and tokens that the log mentions.
+verdicts that overturn each other.
+
+Only the first pass sorts all the rows and tokens that the log mentions. A later one follows a
+worklist: the rows of the steps just overturned, the tokens that these rows now treat differently,
+and the statements that meet either.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from shopweave.operators.frames import join_summary, union_all, with_key_in
 from shopweave.operators.inserts import complete_rows, submitted_rows
 from shopweave.operators.ordering import ordered_groups
 from shopweave.operators.updates import ROW, judge_updates, update_statements
+from shopweave.operators.worklists import Revisable
 from shopweave.schema import FOREIGN_KEYS, PRICE, TABLES, Table
 from shopweave.sources.commands import named_row_id, usable
 from shopweave.sources.scratch import release, stage
@@ -108,19 +113,44 @@ def _settle(tables: Tables, sound: DataFrame) -> DataFrame:
     steps = stage(union_all([steps, _possible_cascades(stored, steps)]))
     starts = stage(with_key_in(stored, steps, ROW).withColumn("action", F.lit("INSERT")))
     stock = stage(_opening_stock(stored, union_all([starts, steps])))
-
-    consequences = _consequences()
     starts, steps = (rows.withColumn("applied", F.lit(True)) for rows in (starts, steps))
+    return _fixed_point(starts, steps, stock)
+
+
+def _fixed_point(starts: DataFrame, steps: DataFrame, stock: DataFrame) -> DataFrame:
+    """Overturn what is assumed of the steps until the verdicts agree with it."""
+    # No row and no token has more entries than one per statement, and an opening one.
+    at_most = steps.select("command_id").distinct().count() + 1
+    outcome = [*_STEP, F.col("applied").alias("assumed"), *_consequences()]
+
+    def attempt(rows: DataFrame) -> DataFrame:
+        return _with_row_before(rows, at_most).select(*outcome)
+
+    tried = Revisable(attempt(union_all([starts, steps])), ROW)
+    ledger = Revisable(_balanced(union_all([stock, _entries(tried.rows)]), at_most), ["token"])
+    judged = _judged(tried.rows, ledger.rows)
     for passes in count(1):
-        history = _with_row_before(union_all([starts, steps.select(*_STEP, "applied")]))
-        tried = stage(history.select(*_STEP, F.col("applied").alias("assumed"), *consequences))
-        judged = join_summary(tried, _verdicts(tried, stock), ["command_id"], "left")
-        applied = "reason IS NULL AND (action != 'CASCADE' OR found AND idle IS NULL) AS applied"
-        earlier, steps = steps, stage(judged.selectExpr(*_STEP, "assumed", "reason", applied))
-        release(earlier, tried)
-        if steps.where("applied != assumed").isEmpty():
+        overturned = stage(judged.where("applied != assumed").select(*ROW, "command_id", "applied"))
+        if overturned.isEmpty():
             log.info("The verdicts settled in %d passes", passes)
-            return steps
+            return stage(_judged(tried.rows, ledger.rows))
+
+        rows = overturned.select(*ROW).distinct()
+        stale = join_summary(union_all([starts.drop("applied"), tried.rows]), rows, ROW)
+        stale = stage(stale.join(overturned, [*ROW, "command_id"], "left"))
+        assumption = F.coalesce("applied", "assumed", F.lit(True))
+        retried = tried.revise(rows, attempt(stale.withColumn("applied", assumption)))
+
+        corrections = _added_up(_entries(retried).union(_entries(stale, sign=-1)))
+        corrections = stage(corrections.where("net != 0 OR asked != 0"))
+        tokens = corrections.select("token").distinct()
+        entries = union_all([join_summary(ledger.rows, tokens, ["token"]), corrections])
+        rebalanced = ledger.revise(tokens, _balanced(entries, at_most))
+
+        affected = union_all([retried, rebalanced.where("NOT reason <=> former_reason")])
+        own = (with_key_in(table.rows, affected, ["command_id"]) for table in (tried, ledger))
+        judged = _judged(*own)
+        release(overturned, stale, corrections)
 
 
 def _possible_cascades(stored: DataFrame, steps: DataFrame) -> DataFrame:
@@ -138,15 +168,15 @@ def _possible_cascades(stored: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _opening_stock(stored: DataFrame, steps: DataFrame) -> DataFrame:
-    """How many stored rows hold each token that a step may ask about, as a first ``change``."""
+    """How many stored rows hold each token that a step may ask about, as its first ``net``."""
     asked = steps.select(F.inline(F.concat(_needs("watched"), _uses())))
     held = with_key_in(stored.select(F.inline(_holdings("watched"))), asked, _SCOPE)
-    return held.groupBy(*_TOKEN).agg(F.count("*").alias("change"))
+    return held.groupBy(F.struct(*_TOKEN).alias("token")).agg(F.count("*").alias("net"))
 
 
-def _with_row_before(steps: DataFrame) -> DataFrame:
+def _with_row_before(steps: DataFrame, at_most: int) -> DataFrame:
     """Add whether each step's row ``existed``, and its ``old`` and ``new`` watched values."""
-    history = ordered_groups(steps, ROW, ["command_id"]).previous(
+    history = ordered_groups(steps, ROW, ["command_id"], at_most).previous(
         "existed", F.expr("if(applied AND action != 'UPDATE', action = 'INSERT', NULL)")
     )
     for slot in _SLOTS:
@@ -184,32 +214,54 @@ def _consequences() -> list[Column]:
     ]
 
 
-def _verdicts(tried: DataFrame, stock: DataFrame) -> DataFrame:
-    """The statements that have a ``reason`` to fail, and the ``idle`` deletes of absent rows."""
-    entries = tried.selectExpr(
-        "command_id", "stack(3, gives_up, -1L, takes, 1L, asks, 0L) AS (tokens, change)"
-    ).selectExpr("command_id", "change", "inline(tokens)")
-    ledger = (
-        union_all([stock, entries])
-        .groupBy(*_TOKEN, "command_id")
-        .agg(F.sum("change").alias("net"), F.expr("bool_or(change = 0) AS asked"))
+def _entries(tried: DataFrame, sign: int = 1) -> DataFrame:
+    """Per step and ``token``, the ``net`` change in its holders and whether it is ``asked`` for."""
+    kinds = "stack(3, gives_up, -1L, 0L, takes, 1L, 0L, asks, 0L, 1L) AS (tokens, net, asked)"
+    return tried.selectExpr("command_id", kinds).selectExpr(
+        "command_id", "explode(tokens) AS token", f"{sign} * net AS net", f"{sign} * asked AS asked"
     )
-    balances = ordered_groups(ledger, _TOKEN, ["command_id"]).running_sum("after", F.col("net"))
+
+
+def _added_up(entries: DataFrame, *others: Column) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in ("net", "asked"))
+    return entries.groupBy("token", "command_id").agg(*totals, *others)
+
+
+def _balanced(entries: DataFrame, at_most: int) -> DataFrame:
+    """One entry per token and statement, with the ``reason`` that the token gives to reject it."""
+    former = F.max("reason") if "reason" in entries.columns else F.lit(None).cast("string")
+    ledger = _added_up(entries, former.alias("former_reason"))
+    balances = ordered_groups(ledger, ["token"], ["command_id"], at_most)
     reason = """CASE
-        WHEN kind = 'id' AND after = net THEN 'dangling foreign key'
-        WHEN kind = 'key' AND after > net THEN 'duplicate key'
-        WHEN kind = 'use' AND after > net THEN 'restricted by a foreign key'
-    END AS reason"""
+        WHEN token.kind = 'id' AND after = net THEN 'dangling foreign key'
+        WHEN token.kind = 'key' AND after > net THEN 'duplicate key'
+        WHEN token.kind = 'use' AND after > net THEN 'restricted by a foreign key'
+    END"""
+    return (
+        balances.running_sum("after", F.col("net"))
+        .rows.withColumn("reason", F.when(F.col("asked") > 0, F.expr(reason)))
+        .drop("after")
+    )
+
+
+def _judged(tried: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Give all steps of some statements their statement's ``reason``, and tell if they apply.
+
+    The delete of an absent row is ``idle``: nothing blocks it, and it cascades to nothing.
+    """
     findings = union_all(
         [
-            balances.rows.where("asked").selectExpr("command_id", reason).dropna(),
-            tried.selectExpr("command_id", "fault AS reason").dropna(),
+            ledger.where(F.isnotnull("reason")).select("command_id", "reason"),
+            tried.where(F.isnotnull("fault")).selectExpr("command_id", "fault AS reason"),
             tried.where("action = 'DELETE' AND NOT found").selectExpr("command_id", "true AS idle"),
         ]
     )
-    return findings.groupBy("command_id").agg(
+    verdicts = findings.groupBy("command_id").agg(
         F.expr("if(max(idle), NULL, min(reason)) AS reason"), F.max("idle").alias("idle")
     )
+    applied = "reason IS NULL AND (action != 'CASCADE' OR found AND idle IS NULL) AS applied"
+    judged = join_summary(tried, verdicts, ["command_id"], "left")
+    return judged.selectExpr(*_STEP, "assumed", "reason", applied)
 
 
 def _per_table(value: Callable[[Table], Column]) -> Column:

@@ -10,6 +10,7 @@ import pytest
 from shopweave.operators import worklists
 from shopweave.operators.key_conflicts import outrun_statements
 from shopweave.plans.document_commands import delete_first_match
+from shopweave.plans.statement_log import replay_statement_log
 from shopweave.plans.statements import load_insert_statements
 from tests.support.compare import assert_correct, assert_same_rows
 from tests.support.shops import command, row, write_shop
@@ -66,3 +67,33 @@ def test_a_chain_of_deletes_that_each_displace_the_next(spark, tmp_path, rows_re
     assert_correct(delete_first_match(spark, source), source, "delete_first_match")
     sizes = rows_read()
     assert sizes == sorted(set(sizes), reverse=True) and sizes[1] < 2 * LINKS and len(sizes) <= 5
+
+
+def test_a_revision_replaces_adds_and_empties_groups(spark):
+    def frame(*rows):
+        return spark.createDataFrame(list(rows), "key string, value int")
+
+    table = worklists.Revisable(frame(("a", 1), ("a", 2), ("b", 3), ("c", None)), ["key"])
+    written = table.revise(frame(("a", 0), ("b", 0), ("d", 0)), frame(("a", None), ("d", 4)))
+    assert_same_rows(written, [("a", None), ("d", 4)])
+    assert_same_rows(table.revise(frame(("d", 0)), frame(("d", 5), ("d", 5))), [("d", 5)] * 2)
+    assert_same_rows(table.rows, [("a", None), ("c", None), ("d", 5), ("d", 5)])
+
+
+def test_later_passes_over_statements_redo_only_what_was_overturned(spark, tmp_path, monkeypatch):
+    redone, revise = [], worklists.Revisable.revise
+
+    def counted(table, groups, rows):
+        written = revise(table, groups, rows)
+        redone.append(written.count())
+        return written
+
+    monkeypatch.setattr(worklists.Revisable, "revise", counted)
+    # Each of four categories takes the name that the one before gives up, but the first is refused.
+    renames = [(key, f"name {key - 1}") for key in range(1, 5)]
+    renames += [(key, f"pair {key // 2}") for key in range(10, 1_000)]
+    log = [command(n, "category", "UPDATE", {"id": str(n)}, {"name": name}) for n, name in renames]
+    categories = [row("category", key) for key in range(1_000)]
+    source = write_shop(tmp_path, {"category": categories, "statement_log": log})
+    assert_correct(replay_statement_log(spark, source), source, "replay_statement_log")
+    assert redone[::2] == [496, 1, 1, 1] and max(redone[2:]) < 10
