@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopweave.functions.expressions import constant
+from shopweave.operators.frames import join_summary
 from shopweave.sources.scratch import stage
 
 # A group is hot if it has more rows than this many even shares of a task, and is not small.
@@ -46,6 +47,21 @@ def assign_ids(
     return numbered.withColumn("id", F.col("id") + last_id)
 
 
+def number_repeats(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], into: str
+) -> DataFrame:
+    """Number each group's rows from 1, sorting only the groups that have more than one.
+
+    Null is a key like any other, and ``order_by`` must be unique within a group.
+    """
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    repeated = stage(keyed.groupBy("_key").agg(F.count("*").alias("_size")).where("_size > 1"))
+    largest = repeated.agg(F.max("_size")).first()[0] or 0
+    shared, alone = (join_summary(keyed, repeated, ["_key"], how) for how in ("semi", "anti"))
+    numbered = ordered_groups(shared, keys, order_by, largest).numbered(into).rows
+    return numbered.union(alone.withColumn(into, F.lit(1))).select(*rows.columns, into)
+
+
 def ordered_groups(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], at_most: int | None = None
 ) -> OrderedGroups:

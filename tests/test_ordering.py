@@ -57,6 +57,13 @@ def test_even_groups_are_left_whole(spark, split_any_hot_group):
     assert not ordering.ordered_groups(rows, ["key"], ["id"]).split
 
 
+def test_only_repeated_keys_count_on_and_null_is_one_of_them(spark, split_any_hot_group):
+    rows = [(key, at) for key in (None, "hot") for at in range(1, 41)] + [("a", 1), ("b", 1)]
+    frame = spark.createDataFrame(rows[::-1], "key string, at int")
+    numbered = ordering.number_repeats(frame, ["key"], ["at"], "copy")
+    assert_same_rows(numbered, [(key, at, at) for key, at in rows])
+
+
 def test_ids_continue_after_the_existing_ones(spark):
     rows = spark.range(500).selectExpr("-id AS place").repartition(7)
     numbered = ordering.assign_ids(rows, ["place"], existing=spark.range(41))
