@@ -63,15 +63,18 @@ def text_function(kernel: Callable[..., pa.Array], result: pa.DataType) -> Calla
 
 
 def annotate(
-    rows: DataFrame, kernel: Callable[..., dict], fields: pa.Schema, *columns: Column
+    rows: DataFrame, kernel: Callable[..., dict], fields: pa.Schema, *columns: Column, **into: str
 ) -> DataFrame:
-    """Add the ``fields`` that ``kernel`` computes from a text and any further columns."""
+    """Add the ``fields`` that ``kernel`` computes from a text and any further columns.
+
+    A keyword gives the column of the field with that name another name.
+    """
 
     def as_struct(*arrays: pa.Array) -> pa.Array:
         return pa.record_batch(kernel(*arrays), schema=fields).to_struct_array()
 
     found = text_function(as_struct, pa.struct(fields))(*columns)
-    return rows.withColumns({name: found[name] for name in fields.names})
+    return rows.withColumns({into.get(name, name): found[name] for name in fields.names})
 
 
 def map_batches(

@@ -48,8 +48,8 @@ def learn_profiles(docs: DataFrame, size: int = 300, max_languages: int = 1000)
     return {lang: list(map(_unpacked, grams)) for lang, grams in profiles}
 
 
-def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` from each row's whole ``text``.
+def identify_languages(docs: DataFrame, profiles: Profiles, into: str = "score") -> DataFrame:
+    """Add ``lang_pred``, and its score in the column ``into``, from each row's whole ``text``.
 
     The score is 1 minus the out-of-place distance as a share of the greatest possible one. Of
     equally near languages the first by name wins. A text that is null or has no letter is ``und``
@@ -64,7 +64,8 @@ def identify_languages(docs: DataFrame, profiles: Profiles) -> DataFrame:
         for rank, gram in enumerate(profiles[name])
     ]
     table = np.array(sorted(entries), np.int64).reshape(-1, 3).T.copy()
-    return annotate(docs, partial(_predict, names, table, size), _PREDICTIONS, F.col("text"))
+    predict = partial(_predict, names, table, size)
+    return annotate(docs, predict, _PREDICTIONS, F.col("text"), score=into)
 
 
 def _packed(gram: str) -> int:

@@ -93,15 +93,17 @@ def train_quality_model(
     return fit(instances, sample["size"].to_numpy() // _FEATURES, sample["label"].to_numpy(), seed)
 
 
-def score_quality(docs: DataFrame, model: Weights, threshold: float = 0.3) -> DataFrame:
-    """Score every passage of each row's ``text``.
+def score_quality(
+    docs: DataFrame, model: Weights, threshold: float = 0.3, into: str = "score"
+) -> DataFrame:
+    """Score every passage of each row's ``text``. ``into`` names the column of the score.
 
     Adds ``score`` (from 0 to 1), ``predicted`` (1 from ``threshold`` up), ``n_passages``, and the
     number from 0 and the weight of the passage that counts most: ``top_passage``, the first in a
     tie, and ``top_attention``. A null or blank text is scored as one empty passage. Rows do not
     affect one another, so repeated rows stay, and an empty table stays empty.
     """
-    return annotate(docs, partial(_score, model, threshold), _SCORES, F.col("text"))
+    return annotate(docs, partial(_score, model, threshold), _SCORES, F.col("text"), score=into)
 
 
 def drop_low_quality(docs: DataFrame, model: Weights, threshold: float = 0.3) -> DataFrame:

@@ -1,12 +1,17 @@
 from __future__ import annotations
 
 import random
+import string
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shopweave.llm import attention, quality_model
+from shopweave.llm.language import identify_languages
 from shopweave.llm.quality_model import drop_low_quality, score_quality, train_quality_model
+from shopweave.llm.words import Words
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_kept,
@@ -34,6 +39,61 @@ def test_the_gradients_match_finite_differences():
         assert change == pytest.approx(2 * np.sum(gradient * step), rel=1e-3)
 
 
+def test_the_network_agrees_with_scoring_one_bag_at_a_time():
+    draw = np.random.default_rng(1)
+    instances, counts = draw.normal(size=(12, 5)), np.array([4, 1, 7])
+    shapes = attention.fit(instances[:0], counts[:0], counts[:0], seed=0)
+    weights = {name: draw.normal(0, 0.6, layer.shape) for name, layer in shapes.items()}
+
+    def layer(name, inputs):
+        return np.append(inputs, 1) @ weights[name]
+
+    def score(bag):
+        codes = [np.tanh(layer("encoder", instance)) for instance in bag]
+        gated = [np.tanh(layer("relevance", c)) / (1 + np.exp(-layer("gate", c))) for c in codes]
+        odds = [np.exp(layer("attention", one)[0]) for one in gated]
+        return 1 / (1 + np.exp(-layer("output", np.average(codes, axis=0, weights=odds))[0]))
+
+    expected = list(map(score, np.split(instances, [4, 5])))
+    assert attention.attend(weights, instances, counts).scores == pytest.approx(expected)
+
+
+def test_the_features_agree_with_counting_word_by_word():
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n"]
+    kinds += ["".join(map(chr, range(128, 256))), *string.punctuation]
+
+    def kind(byte):
+        return next((at for at, members in enumerate(kinds) if chr(byte) in members), len(kinds))
+
+    def shares(values, bins):
+        return [values.count(one) / max(len(values), 1) for one in bins]
+
+    def features(words):
+        hashes = Words(pa.array([" ".join(words)])).hashes().tolist()
+        windows = list(zip(words, words[1:], words[2:]))
+        times = Counter(windows)
+        echoes = {at + n for at, run in enumerate(windows) if times[run] > 1 for n in range(3)}
+        parts = max(-(-len(words) // 64), 1)
+        for part in range(parts):
+            places = [at for at in range(len(words)) if at * parts // len(words) == part]
+            own = [words[at].encode() for at in places]
+            yield [
+                *shares([kind(byte) for one in own for byte in b" " + one], range(len(kinds) + 1)),
+                *shares([min(len(word), 16) for word in own], range(1, 17)),
+                *shares([hashes[at] % 64 for at in places], range(64)),
+                (len(own) - len(set(own))) / max(len(own), 1),
+                *shares([at > 0 and words[at] == words[at - 1] for at in places], [True]),
+                *shares([at in echoes for at in places], [True]),
+                len(own) / 64,
+            ]
+
+    draw, pool = random.Random(2), ["a", "The", "7%", "é漢", "\x01", "x" * 20, "(so),"]
+    texts = [draw.choices(pool, k=size) for size in (0, 1, 64, 65, 200)]
+    found, counts = quality_model.passage_features(pa.array(map(" ".join, texts)))
+    assert counts.tolist() == [1, 1, 1, 2, 4]
+    assert np.allclose(found**2, [row for words in texts for row in features(words)], atol=1e-6)
+
+
 def spoiled(draw, passages, bad):
     """A made-up text in which one passage, at most, is spam."""
     parts = [prose(draw, 64) for _ in range(passages)]
@@ -93,3 +153,19 @@ def test_without_labels_nothing_is_rejected(spark):
     docs = documents(spark, [(1, "text")])
     undecided = train_quality_model(docs, spark.createDataFrame([], LABELS))
     assert score_quality(docs, undecided).select("score", "predicted").first() == (0.5, 1)
+
+
+def test_a_score_at_the_threshold_stays_and_the_first_of_equal_passages_is_named(spark, model):
+    indifferent = {name: np.zeros_like(layer) for name, layer in model.items()}
+    docs = documents(spark, [(1, "word " * 192)])
+    scored = score_quality(docs, indifferent, threshold=0.5).first()
+    assert (scored.score, scored.predicted, scored.n_passages, scored.top_passage) == (0.5, 1, 3, 0)
+    assert [drop_low_quality(docs, indifferent, least).count() for least in (0.5, 0.51)] == [1, 0]
+
+
+def test_quality_and_language_scores_can_stand_side_by_side(spark, model):
+    docs = with_clashing_columns(documents(spark, [(1, "a")]), "score")
+    scored = score_quality(docs, model, into="quality")
+    both = identify_languages(scored, {"north": ["a"]}, into="likeness").first()
+    assert (both.score, both.quality) == ("mine", score_quality(docs, model).first().score)
+    assert both.likeness == identify_languages(docs, {"north": ["a"]}).first().score
