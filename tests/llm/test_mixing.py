@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shopweave.llm.jobs import mix_sources
 from shopweave.llm.mixing import (
     cycled_weights,
     document_sizes,
@@ -58,6 +59,23 @@ def test_sources_get_their_capped_share_of_the_words(spark):
     assert {row.repeats for row in mixed} == {"mine"}
 
 
+def test_the_mix_takes_what_going_through_the_sorted_hashes_would(spark, tmp_path):
+    draw = random.Random(14)
+    rows = [(key, "w " * draw.randint(0, 30), None, draw.choice("aabcd")) for key in range(9_000)]
+    docs = documents(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    hashes = dict(docs.selectExpr("doc_id", "xxhash64(doc_id, 0L)").collect())
+    found = mix_sources(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows)
+    for source in "abcd":
+        own = [row for row in found if row.source == source]
+        epochs, wanted = divmod(round(own[0].target), own[0].source_size)
+        for row in sorted(own, key=lambda row: hashes[row.doc_id] % 2**64):
+            size = len(words_of(rows[row.doc_id][1]))
+            assert row.taken == size * (epochs + (2 * wanted >= size))
+            wanted -= size
+
+
 def test_budgets_are_met_exactly_and_nest_in_a_hot_source(spark):
     source = F.when(F.col("id") % 10 == 0, "rare").when(F.col("id") % 10 == 1, "unwanted")
     sizes = spark.range(100_000).select(

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter
 from pathlib import Path
 
@@ -11,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopweave.llm import tokens
-from shopweave.llm.jobs import default_tokenizer
+from shopweave.llm.jobs import default_tokenizer, packed_pieces
 from shopweave.llm.packing import OpenWindows, Piece, pack_documents, sequence_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -37,6 +38,42 @@ def test_pieces_go_to_the_tightest_window_and_the_fullest_is_closed():
     assert [[piece.length for piece in window] for window in windows.leftovers()] == [[6, 1]]
 
 
+@pytest.mark.parametrize("limit", [1, 3, 8])
+def test_placement_agrees_with_looking_at_every_open_window(limit):
+    def room(window):
+        return 20 - sum(piece.length for piece in window)
+
+    sizes = random.Random(limit).choices(range(1, 21), k=500)
+    pieces = [Piece(key, 0, size, bytes(4 * size)) for key, size in enumerate(sizes)]
+    still_open, closed = [], []
+    for piece in pieces:
+        fitting = [window for window in still_open if room(window) >= piece.length]
+        if not fitting:
+            if len(still_open) == limit:
+                closed.append(min(still_open, key=room))
+                still_open.remove(closed[-1])
+            still_open.append([])
+        best = min(fitting or still_open[-1:], key=room)
+        best.append(piece)
+        if not room(best):
+            closed.append(best)
+            still_open.remove(best)
+    windows = OpenWindows(capacity=20, limit=limit)
+    assert list(windows.pack(pieces)) == closed
+    assert sorted(windows.leftovers()) == sorted(still_open)
+
+
+def test_listed_pieces_carry_the_checksum_of_their_ids(spark, tmp_path):
+    rows = [(1, prose(random.Random(13), 60)), (2, None), (3, "🌿")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer, expected = Tokenizer.from_file(default_tokenizer()), []
+    for doc_id, text in rows:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        expected += [(doc_id, at, zlib.crc32(ids[at : at + 32])) for at in range(0, len(ids), 32)]
+    listed = packed_pieces(spark, str(tmp_path), length=32).select("doc_id", "start", "ids_crc32")
+    assert sorted(map(tuple, listed.collect())) == expected
+
+
 def test_every_id_is_packed_once_with_little_padding(spark):
     draw = random.Random(12)
     texts = [prose(draw, draw.randint(1, 150)) for _ in range(400)] + [prose(draw, 20_000)]

@@ -1,12 +1,20 @@
 from __future__ import annotations
 
 import random
+import re
+import string
 from collections import Counter
+from math import log, log2
 
 import numpy as np
 import pytest
 
-from shopweave.llm.quality_rules import apply_quality_rules, jensen_shannon, learn_norms
+from shopweave.llm.quality_rules import (
+    LanguageNorm,
+    apply_quality_rules,
+    jensen_shannon,
+    learn_norms,
+)
 from tests.llm.corpus import (
     LANGUAGES,
     ODD_TEXTS,
@@ -91,3 +99,38 @@ def test_without_norms_the_base_rules_decide(spark):
     kept = apply_quality_rules(docs, norms).select("doc_id", "kept").collect()
     assert dict(kept) == {1: True, 2: False}
     assert apply_quality_rules(documents(spark, []), norms).collect() == []
+
+
+def test_verdicts_agree_with_a_plain_version_and_the_first_of_equal_languages_wins(spark):
+    common = dict.fromkeys(LANGUAGES["north"][0], 0.05)
+    norm = LanguageNorm((0.16, 0.8, 0.02, 0, 0, 0.02, 0, 0), common)
+    classes = [r"\s", "[a-z]", "[A-Z]", "漢", r"\d", "[.!]", "#", r"\+"]
+
+    def within(counts, shares, limit):
+        pairs = [(count / sum(counts), share) for count, share in zip(counts, shares)]
+        divergence = sum(p * log2(2 * p / sum(pair)) for pair in pairs for p in pair if p) / 2
+        return divergence <= limit**2 + (len(counts) - 1) / (4 * log(2) * sum(counts))
+
+    def kept(text):
+        bare = [word.lower().strip(string.punctuation) for word in words_of(text)]
+        usage = [*map(bare.count, common), sum(word not in common for word in bare)]
+        characters = [len(re.findall(pattern, text)) for pattern in classes]
+        return (
+            not base_rules(text)["base_failed"]
+            and within(usage, [*common.values(), 0.7], 0.25)
+            and within(characters, norm.characters, 0.15)
+        )
+
+    # The texts are made up, and more and more of their words are damaged.
+    draw, damage = random.Random(15), [str.upper, "{}##".format, "{}漢7+!".format, "{}x".format]
+    texts = [
+        " ".join(harm(w) if draw.random() < step / 30 else w for w in prose(draw, size).split())
+        for harm in damage
+        for step in range(30)
+        for size in (40, 60, 400)
+    ]
+    found = apply_quality_rules(documents(spark, list(enumerate(texts))), {"b": norm, "a": norm})
+    rows = found.orderBy("doc_id").collect()
+    assert [row.kept for row in rows] == list(map(kept, texts))
+    assert {row.kept for row in rows if not row.base_failed} == {True, False}
+    assert {row.nearest_lang for row in rows} == {"a"}
