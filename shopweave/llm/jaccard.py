@@ -12,6 +12,10 @@ The index follows Li, Yu and Koudas, "LES3: Learning-based Exact Set Similarity
 4. A set's overlap with a group's union bounds its overlap with each member. Only if the bound
    reaches the threshold is the group opened, and the true overlaps are counted.
 
+Counting links opens every pair of groups in a family of near copies. Where only components are
+wanted, each group is first opened with a single other one. Two groups of a *family* that this has
+connected are then never paired, as no link between them could change a component.
+
 Poor groups cost time but never a link. What is joined to the texts or the tokens grows with the
 corpus, so it is merged in at every size and never broadcast.
 """
@@ -27,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopweave.llm import token_groups
 from shopweave.llm.frames import id_and_text, map_batches, one_row_per_id, workspace
 from shopweave.llm.shingles import SHINGLE_BITS, count_private_shingles, shingle_sets
 from shopweave.llm.token_groups import CONTENTS, GROUPS, LINKS, build_groups, open_groups
@@ -45,11 +50,14 @@ _SETS = pa.schema(
 )
 
 
-def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, count_links: bool = True
+) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Returns a row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links lead to, its own included) and ``n_links`` (the other documents it is linked with).
+    Without ``count_links``, the last column is left out and large families take far less work.
 
     A-Z are lower-cased, and shingles are compared by 57-bit hashes. A text with fewer words than a
     shingle is one shingle; a null or blank text has none and no links. Long texts are read whole.
@@ -80,7 +88,10 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
             F.first("shared").alias("shared"),
         )
         groups = stage(map_batches(_by_anchor(stand_ins), build_groups, GROUPS, least))
-        links = stage(map_batches(_group_pairs(groups, least), open_groups, LINKS, least))
+        if count_links:
+            links = _opened(_group_pairs(_matrix(groups), least), groups, least)
+        else:
+            groups, links = _connecting_links(stand_ins, groups, least)
 
         per_set = _pass_to_twins(profiles, stand_ins.join(_components(groups, links), "doc_id"))
         linked = distinct.join(per_set, "doc_id", "left").select(
@@ -90,14 +101,13 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.75, shingle_words: int =
         )
         unique = sets.where(F.isnull("digest"))
         others = join_summary(sets.dropna(subset="digest"), linked, ["digest"])
-        return keep(
-            others.unionByName(unique, allowMissingColumns=True).select(
-                "doc_id",
-                F.col("size").alias("n_shingles"),
-                F.coalesce("component_id", "doc_id").alias("component_id"),
-                F.zeroifnull("n_links").alias("n_links"),
-            )
+        classes = others.unionByName(unique, allowMissingColumns=True).select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.zeroifnull("n_links").alias("n_links"),
         )
+        return keep(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -108,7 +118,8 @@ def drop_near_duplicates(
     All columns are kept. One row stays per ``doc_id``, and so does every row without an id.
     """
     docs = one_row_per_id(docs)
-    copies = jaccard_join(docs, threshold, shingle_words).where("doc_id != component_id")
+    classes = jaccard_join(docs, threshold, shingle_words, count_links=False)
+    copies = classes.where("doc_id != component_id")
     return docs.join(copies.hint("merge"), docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
@@ -155,34 +166,96 @@ def _profiles(sets: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _by_anchor(sets: DataFrame) -> DataFrame:
-    """Put similar sets side by side, in even ranges."""
+    """Put similar sets side by side, in even ranges. Those of a known ``family`` stay apart."""
     typical = F.shiftright(F.expr("shared[int(size(shared) / 2)]"), SHINGLE_BITS)
-    anchors = F.filter("shared", lambda token: F.shiftright(token, SHINGLE_BITS) == typical)
-    return sets.drop("profile").withColumn("anchor", anchors[0]).orderBy("anchor", "size", "doc_id")
+    token = F.filter("shared", lambda token: F.shiftright(token, SHINGLE_BITS) == typical)[0]
+    anchor = F.array("family", token) if "family" in sets.columns else token
+    return sets.drop("profile").withColumn("anchor", anchor).orderBy("anchor", "size", "doc_id")
 
 
-def _group_pairs(groups: DataFrame, least: Fraction) -> DataFrame:
-    """The contents of groups that share a probe token and have sets of compatible sizes."""
-    matrix = groups.select(
+def _matrix(groups: DataFrame) -> DataFrame:
+    """A row per group and probe ``token``."""
+    return groups.select(
         "group",
+        F.size("size").alias("members"),
         F.array_min("size").alias("smallest"),
         F.array_max("size").alias("largest"),
         F.explode("probes").alias("token"),
     )
-    pairs = (
-        matrix.alias("a")
-        .join(matrix.alias("b"), "token")
-        .where("a.group < b.group")
-        .where(_reaches(F.col("a.largest"), F.col("b.smallest"), least))
+
+
+def _group_pairs(matrix: DataFrame, least: Fraction) -> DataFrame:
+    """The groups that share a probe token and have sets of compatible sizes."""
+    met = matrix.alias("a").join(matrix.alias("b"), "token").where("a.group < b.group")
+    return _compatible(met, least)
+
+
+def _pairs_across(matrix: DataFrame, families: DataFrame, least: Fraction) -> DataFrame:
+    """The same, except within a family. A token meets a family once, however many groups it has."""
+    sided = matrix.join(families, "group", "left").withColumn("side", F.coalesce("family", "group"))
+    others = sided.selectExpr("token", "side AS other").distinct()
+    facing = join_summary(sided, others.hint("merge"), ["token"]).where("side < other")
+    faced = sided.withColumnRenamed("side", "other").hint("merge")
+    return _compatible(facing.alias("a").join(faced.alias("b"), ["token", "other"]), least)
+
+
+def _compatible(met: DataFrame, least: Fraction) -> DataFrame:
+    return (
+        met.where(_reaches(F.col("a.largest"), F.col("b.smallest"), least))
         .where(_reaches(F.col("b.largest"), F.col("a.smallest"), least))
         .selectExpr("a.group AS left_group", "b.group AS right_group")
         .distinct()
     )
+
+
+def _spokes(matrix: DataFrame) -> DataFrame:
+    """One pair per group at most: with the fullest group that has its most widespread probe."""
+    hub = F.max(F.struct("members", "group"))["group"].alias("hub")
+    hubs = matrix.groupBy("token").agg(F.count("*").alias("spread"), hub).where("spread > 1")
+    return (
+        join_summary(matrix, hubs.hint("merge"), ["token"])
+        .groupBy(F.col("group").alias("left_group"))
+        .agg(F.max(F.struct("spread", "hub"))["hub"].alias("right_group"))
+        .where("left_group != right_group")
+    )
+
+
+def _opened(pairs: DataFrame, groups: DataFrame, least: Fraction) -> DataFrame:
+    """The links between the members of these pairs of groups."""
     for side in ("left", "right"):
         key = f"{side}_group"
         contents = groups.select(F.col("group").alias(key), F.struct(*CONTENTS).alias(side))
         pairs = pairs.join(contents, key)
-    return pairs.select("left", "right")
+    return stage(map_batches(pairs.select("left", "right"), open_groups, LINKS, least))
+
+
+def _connecting_links(
+    sets: DataFrame, groups: DataFrame, least: Fraction
+) -> tuple[DataFrame, DataFrame]:
+    """New groups, and enough of the links between them to give the exact components.
+
+    The groups that hold part of a family are built again, so that a stray set in each of them does
+    not bring all their pairs back.
+    """
+    found = stage(_components(groups, _opened(_spokes(_matrix(groups)), groups, least)))
+    large = found.groupBy("component_id").count().where(f"count > {token_groups.GROUP_MEMBERS}")
+    kin = join_summary(found, large, ["component_id"])
+    kin = stage(kin.selectExpr("doc_id", "component_id AS family"))
+
+    members = groups.select("group", F.explode("doc_id").alias("doc_id"))
+    mixed = stage(members.join(kin, "doc_id").select("group").distinct())
+    moving = members.join(mixed, "group").join(kin, "doc_id", "left").drop("group")
+    rebuilt = _by_anchor(sets.join(moving, "doc_id"))
+    rebuilt = stage(map_batches(rebuilt, build_groups, GROUPS, least))
+    groups = groups.join(mixed, "group", "left_anti").unionByName(rebuilt)
+
+    # A group is named after one of its members, and a family after its smallest.
+    families = kin.withColumnRenamed("doc_id", "group")
+    within = rebuilt.join(families, "group").selectExpr(
+        "inline(arrays_zip(doc_id, leader))", "family AS link", "1L AS n_links"
+    )
+    across = _opened(_pairs_across(_matrix(groups), families, least), groups, least)
+    return groups, across.unionByName(within)
 
 
 def _components(groups: DataFrame, links: DataFrame) -> DataFrame:

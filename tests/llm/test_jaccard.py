@@ -62,8 +62,33 @@ def awkward_corpus():
 def test_the_join_equals_a_comparison_of_all_pairs(spark, monkeypatch, percent, width, members):
     monkeypatch.setattr(token_groups, "GROUP_MEMBERS", members)
     texts = awkward_corpus()
-    found = jaccard_join(documents(spark, texts), percent / 100, width)
-    assert sorted(map(tuple, found.collect())) == compare_all_pairs(texts, percent, width)
+    docs, expected = documents(spark, texts), compare_all_pairs(texts, percent, width)
+    assert sorted(map(tuple, jaccard_join(docs, percent / 100, width).collect())) == expected
+    components = jaccard_join(docs, percent / 100, width, count_links=False)
+    assert sorted(map(tuple, components.collect())) == [row[:3] for row in expected]
+
+
+def test_connecting_a_family_opens_few_pairs_and_loses_no_link(spark, monkeypatch):
+    draw, opened, open_pairs = random.Random(22), [], jaccard._opened
+    template, spare = some_words(draw, 200), some_words(draw, 2)
+
+    def varied(edits):
+        places = draw.sample(range(200), edits)
+        return [draw.choice(spare) if at in places else word for at, word in enumerate(template)]
+
+    def counting(pairs, groups, least):
+        opened.append((pairs.count(), groups.count()))
+        return open_pairs(pairs, groups, least)
+
+    # The last texts drift away from the family, and each hangs on only by the one before.
+    texts = [varied(2) for _ in range(5_000)] + [varied(30) for _ in range(5)]
+    trail = template + some_words(draw, 100)
+    texts += [trail[start : start + 200] for start in range(0, 101, 20)]
+    monkeypatch.setattr(jaccard, "_opened", counting)
+    kept = drop_near_duplicates(documents(spark, list(enumerate(map(" ".join, texts)))))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, *range(5_000, 5_005)]
+    pairs, groups = zip(*opened)
+    assert min(groups) >= 20 and sum(pairs) < 5 * min(groups)
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
@@ -94,13 +119,13 @@ def test_stamped_copies_of_a_template_enter_the_matrix_once(spark, monkeypatch):
         for copy in range(300)
     ]
     rows = list(enumerate([*stamped, *stamped[::100], bridged]))
-    members, group_pairs = [], jaccard._group_pairs
+    members, matrix = [], jaccard._matrix
 
-    def counting(groups, least):
+    def counting(groups):
         members.extend(len(group.doc_id) for group in groups.select("doc_id").collect())
-        return group_pairs(groups, least)
+        return matrix(groups)
 
-    monkeypatch.setattr(jaccard, "_group_pairs", counting)
+    monkeypatch.setattr(jaccard, "_matrix", counting)
     found = jaccard_join(documents(spark, rows)).collect()
     assert sorted(map(tuple, found)) == compare_all_pairs(rows, 75, 5)
     assert len({row.component_id for row in found}) == 2 + 300
