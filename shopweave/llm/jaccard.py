@@ -192,11 +192,16 @@ def _group_pairs(matrix: DataFrame, least: Fraction) -> DataFrame:
 
 def _pairs_across(matrix: DataFrame, families: DataFrame, least: Fraction) -> DataFrame:
     """The same, except within a family. A token meets a family once, however many groups it has."""
-    sided = matrix.join(families, "group", "left").withColumn("side", F.coalesce("family", "group"))
-    others = sided.selectExpr("token", "side AS other").distinct()
-    facing = join_summary(sided, others.hint("merge"), ["token"]).where("side < other")
-    faced = sided.withColumnRenamed("side", "other").hint("merge")
-    return _compatible(facing.alias("a").join(faced.alias("b"), ["token", "other"]), least)
+    matrix = matrix.join(families, "group", "left")
+    strays, kin = matrix.where("family IS NULL"), matrix.where("family IS NOT NULL")
+    with_stray = strays.alias("a").join(matrix.alias("b"), "token")
+    with_stray = with_stray.where("b.family IS NOT NULL OR a.group < b.group")
+
+    others = kin.selectExpr("token", "family AS other").distinct()
+    facing = join_summary(kin, others.hint("merge"), ["token"]).where("family < other")
+    faced = kin.withColumnRenamed("family", "other").hint("merge")
+    between = facing.alias("a").join(faced.alias("b"), ["token", "other"])
+    return _compatible(with_stray, least).union(_compatible(between, least))
 
 
 def _compatible(met: DataFrame, least: Fraction) -> DataFrame:
