@@ -7,12 +7,22 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
+from shopweave.llm.words import bounds_of
+
 # What a chain pays for each word that it skips, in either text, against 1 for a matched word.
 GAP_COST = 0.1
 
 # Keeps rounding from deciding on a passage of exactly the least identity.
 _SLACK = 1e-9
 
+# Each source marks its runs of two words in a table with this many bits to an address.
+_SLOT_BITS = 13
+
+# Excerpts of many texts: their 32-bit word hashes one after the other, and the size of each.
+Excerpts = tuple[np.ndarray, np.ndarray]
+
 
 class Match(NamedTuple):
     """``length`` equal words, from ``start`` in a text and from ``source_start`` in its source."""
@@ -31,7 +41,8 @@ class Match(NamedTuple):
 
     def gap_after(self, earlier: Match) -> int:
         """The edits needed to get here from an earlier match, if nothing between them is equal."""
-        return max(self.start - earlier.end, self.source_start - earlier.source_end)
+        start, source_start, length = earlier
+        return max(self.start - start, self.source_start - source_start) - length
 
 
 class PrefixMaxima:
@@ -107,6 +118,19 @@ def shared_neighbours(words: list[int], source: list[int]) -> int:
     return sum(map(set(pairwise(source)).__contains__, pairwise(words)))
 
 
+def most_shared_neighbours(texts: Excerpts, sources: Excerpts) -> np.ndarray:
+    """An upper bound on ``shared_neighbours`` for many texts at once, each with its own source."""
+
+    def slots(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        hashes = (words * np.uint32(0x9E3779B1) + np.roll(words, -1)) >> (32 - _SLOT_BITS)
+        return np.repeat(np.arange(len(sizes)) << _SLOT_BITS, sizes) + hashes
+
+    count, own = len(texts[1]), slots(*texts)
+    is_marked = np.zeros(count << _SLOT_BITS, bool)
+    is_marked[slots(*sources)] = True
+    return np.bincount(own[is_marked[own]] >> _SLOT_BITS, minlength=count)
+
+
 def align_chain(
     words: list[int],
     source: list[int],
@@ -171,16 +195,29 @@ def equal_words(words: list[int], source: list[int]) -> list[tuple[int, int]]:
     return pairs[::-1]
 
 
-def widened(words: list[int], source: list[int], match: Match, reach: int) -> Match:
-    """A match with up to ``reach`` equal words on either side."""
-    shift = match.source_start - match.start
-    start, lowest = match.start, max(0, -shift, match.start - reach)
-    end, highest = match.end, min(len(words), len(source) - shift, match.end + reach)
-    while start > lowest and words[start - 1] == source[start - 1 + shift]:
-        start -= 1
-    while end < highest and words[end] == source[end + shift]:
-        end += 1
-    return Match(start, start + shift, end - start)
+def widened(
+    texts: Excerpts, sources: Excerpts, owners: np.ndarray, matches: np.ndarray, reach: int
+) -> np.ndarray:
+    """Matches, as rows, with up to ``reach`` equal words on either side.
+
+    ``owners`` tells which text and source each of them lies in.
+    """
+    (words, sizes), (source, source_sizes) = texts, sources
+    start, source_start, length = matches.T
+    here, there = bounds_of(sizes)[owners] + start, bounds_of(source_sizes)[owners] + source_start
+
+    def equal_run(offset: np.ndarray | int, step: int, room: np.ndarray) -> np.ndarray:
+        own, other = here + offset, there + offset
+        run, growing = np.zeros_like(room), np.arange(len(room))
+        for count in range(reach):
+            growing, moved = growing[room[growing] > count], step * count
+            growing = growing[words[own[growing] + moved] == source[other[growing] + moved]]
+            run[growing] += 1
+        return run
+
+    room = np.minimum(sizes[owners] - start, source_sizes[owners] - source_start) - length
+    before, after = equal_run(-1, -1, np.minimum(start, source_start)), equal_run(length, 1, room)
+    return np.column_stack([start - before, source_start - before, before + length + after])
 
 
 def _alignment(words: list[int], source: list[int], chain: list[Match]) -> list[Match]:

@@ -1,8 +1,9 @@
 """Linking seeds to their first occurrences, when there are as many seeds as words.
 
-Most seeds occur once, and a row for each would cost many times the text. They are therefore dealt
-out to *buckets* by their hash and travel as packed arrays; only those that repeat become rows. Of
-the equal seeds of a chunk, just the first goes to their bucket, so a common seed crowds no task.
+A row for each seed would cost many times the text, so seeds only ever travel as packed arrays. A
+*chunk* of documents deals its seeds out to *buckets* by their hash, and each bucket tells the chunk
+which of them occur earlier. Of the equal seeds of a chunk, just the first goes to their bucket, so
+a common seed crowds no task. The others *follow* it, and get its answer back in the chunk.
 """
 
 from __future__ import annotations
@@ -17,50 +18,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopweave.llm.frames import map_batches
-from shopweave.operators.frames import join_summary
+from shopweave.llm.words import packs_of, scramble, unpacked
 from shopweave.sources.scratch import release, stage
 
-# The bytes of text whose seeds fill a bucket, which bounds the memory of a task.
+# The bytes of input whose seeds fill a bucket, which bounds the memory of a task.
 BUCKET_BYTES = 3 << 20
 _BUCKETS_PER_TASK = 3
 
-# Within its chunk a seed is alone, or else leads or follows equal ones.
-_ALONE, _LEADER, _FOLLOWER = range(3)
-
-_COLUMNS = {"doc_id": "<i8", "start": "<i4", "seed": "<i8", "role": "i1"}
-_PACKED = pa.schema({"bucket": pa.int64()} | dict.fromkeys(_COLUMNS, pa.binary()))
-_LINKS = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "start": pa.int32(),
-        "source_doc_id": pa.int64(),
-        "source_start": pa.int32(),
-        "seed": pa.int64(),
-    }
-)
+ANCHOR = np.dtype([("start", "<i4"), ("source_doc_id", "<i8"), ("source_start", "<i4")])
+
+_SEED = {"doc_id": "<i8", "start": "<i4", "seed": "<i8"}
+_LINK = {"doc_id": "<i8", "start": "<i4", "source_doc_id": "<i8", "source_start": "<i4"}
+_LINKS = pa.schema({"chunk": pa.int64()} | dict.fromkeys(_LINK, pa.binary()))
+_DEALT = pa.unify_schemas([_LINKS, pa.schema({"bucket": pa.int64(), "seed": pa.binary()})])
+_ANCHORS = pa.schema({"doc_id": pa.int64(), "anchors": pa.binary()})
 
 Seeder = Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]
 
 
-def first_anchors(texts: DataFrame, seeder: Seeder) -> DataFrame:
+def first_anchors(docs: DataFrame, seeder: Seeder, column: str = "text") -> DataFrame:
     """Per document, its seeds that occur earlier, there or elsewhere, and where they first do.
 
-    ``seeder`` turns batches of texts into arrays of ``doc_id``, ``start`` and ``seed``.
+    ``seeder`` reads ``column`` and yields arrays of ``doc_id``, ``start`` and ``seed``, for some
+    whole documents at a time. ``anchors`` holds packed ``ANCHOR`` records in order of ``start``.
     """
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
-    packed = map_batches(texts, _packed, _PACKED, seeder, buckets)
-    task = F.expr(f"int(bucket DIV {_BUCKETS_PER_TASK})")
-    dealt = packed.repartitionById(buckets // _BUCKETS_PER_TASK + 1, task)
-    links = stage(map_batches(dealt.sortWithinPartitions("bucket"), _links, _LINKS))
-
-    followers = links.where("source_doc_id IS NULL").select("seed", "doc_id", "start")
-    firsts = links.where("doc_id IS NULL").drop("doc_id", "start")
-    anchors = stage(
-        links.where("seed IS NULL")
-        .unionByName(join_summary(followers, firsts, ["seed"]))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "source_doc_id", "source_start")).alias("anchors"))
-    )
+    buckets = (docs.agg(F.sum(F.octet_length(column))).first()[0] or 0) // BUCKET_BYTES + 1
+    tasks, task = buckets // _BUCKETS_PER_TASK + 1, F.expr(f"int(bucket DIV {_BUCKETS_PER_TASK})")
+    dealt = map_batches(docs, _dealt, _DEALT, seeder, buckets).repartitionById(tasks, task)
+    links = stage(map_batches(dealt.sortWithinPartitions("bucket"), _links, _LINKS), "zstd")
+    returned = links.repartition(tasks, "chunk").sortWithinPartitions("chunk")
+    anchors = stage(map_batches(returned, _anchors, _ANCHORS), "zstd")
     release(links)
     return anchors
 
@@ -71,44 +58,93 @@ def _firsts(seeds: dict) -> np.ndarray:
     same = np.zeros(len(order) + 1, bool)
     same[1:-1] = np.diff(seeds["seed"][order]) == 0
     repeated = same[1:] | same[:-1]
-    order, is_first = order[repeated], ~same[:-1][repeated]
-    order = order[np.lexsort([seeds[name][order] for name in ("start", "doc_id", "seed")])]
+    order, heads = order[repeated], np.flatnonzero(~same[:-1][repeated])
+    ids, counts = seeds["doc_id"][order], np.diff(heads, append=len(order))
+
+    # The index rides along in the low half of what is compared.
+    places = seeds["start"][order].astype(np.int64) << 32 | order
+    places[ids != np.repeat(np.minimum.reduceat(ids, heads), counts)] = np.iinfo(np.int64).max
     firsts = np.arange(len(repeated))
-    firsts[order] = order[is_first][np.cumsum(is_first) - 1]
+    firsts[order] = np.repeat(np.minimum.reduceat(places, heads) & 0xFFFFFFFF, counts)
     return firsts
 
 
-def _packed(batches: Iterator[pa.RecordBatch], seeder: Seeder, buckets: int) -> Iterator[dict]:
-    for seeds in seeder(batches):
-        firsts = _firsts(seeds)
-        indexes = np.arange(len(firsts))
-        follows = firsts != indexes
-        seeds["role"] = np.where(follows, _FOLLOWER, _ALONE)
-        seeds["role"][firsts[follows]] = _LEADER
+def _cuts(keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin, followed by where the last one ends."""
+    is_cut = np.ones(len(keys) + 1, bool)
+    is_cut[1:-1] = keys[1:] != keys[:-1]
+    return np.flatnonzero(is_cut)
+
+
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """A batch per key, from batches that are sorted by it."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            keys = batch[key].to_numpy()
+            yield from ((keys[start], batch[start:end]) for start, end in pairwise(_cuts(keys)))
 
-        bucket = (seeds["seed"] + indexes * follows) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-        packed = {"bucket": bucket[order[cuts[:-1]]]}
-        for name, kind in _COLUMNS.items():
-            values = seeds[name].astype(kind)[order]
-            packed[name] = [values[start:end].tobytes() for start, end in pairwise(cuts.tolist())]
-        yield packed
+    for _, parts in groupby(runs(), itemgetter(0)):
+        (group,) = pa.Table.from_batches(map(itemgetter(1), parts)).combine_chunks().to_batches()
+        yield group
+
+
+def _link_packs(seeds: dict, later: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> dict:
+    """Links from the ``later`` seeds to their first occurrences, in packs of these sizes."""
+    ends = [seeds[name][end] for end in (later, firsts[later]) for name in ("doc_id", "start")]
+    return {name: packs_of(values.astype(_LINK[name]), counts) for name, values in zip(_LINK, ends)}
+
+
+def _dealt(batches: Iterator[pa.RecordBatch], seeder: Seeder, buckets: int) -> Iterator[dict]:
+    """Per chunk, a row of seeds for each bucket, and a row of its followers' links for any one."""
+    for seeds in seeder(batches):
+        firsts, chunk = _firsts(seeds), seeds["doc_id"][:1]
+        follows = firsts != np.arange(len(firsts))
+        leaders, followers = np.flatnonzero(~follows), np.flatnonzero(follows)
+        if len(followers):
+            address = {"chunk": chunk, "bucket": scramble(chunk.view(np.uint64)) % buckets}
+            yield address | _link_packs(seeds, followers, firsts, np.array([len(followers)]))
+
+        bucket = (seeds["seed"][leaders] % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        bucket, leaders = bucket[order], leaders[order]
+        cuts = _cuts(bucket)
+        address = {"chunk": np.repeat(chunk, len(cuts) - 1), "bucket": bucket[cuts[:-1]]}
+        columns = {name: seeds[name][leaders].astype(kind) for name, kind in _SEED.items()}
+        yield address | {name: packs_of(values, np.diff(cuts)) for name, values in columns.items()}
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows of three kinds: anchors, followers, and the first occurrences that followers lack."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, bucket in groupby(rows, itemgetter("bucket")):
-        parts = zip(_COLUMNS.items(), zip(*map(itemgetter(*_COLUMNS), bucket)))
-        seeds = {name: np.frombuffer(b"".join(part), kind) for (name, kind), part in parts}
-        follows = seeds["role"] == _FOLLOWER
-        yield {name: seeds[name][follows] for name in ("doc_id", "start", "seed")}
-
-        seeds = {name: values[~follows] for name, values in seeds.items()}
-        firsts, (ids, starts, hashes, roles) = _firsts(seeds), seeds.values()
+    """Each bucket's answers by chunk. The followers' links pass through."""
+    for bucket in _groups(batches, "bucket"):
+        followers = bucket.filter(bucket["seed"].is_null())
+        yield {name: followers[name] for name in _LINKS.names}
+
+        asked, seeds = bucket.filter(bucket["seed"].is_valid()), {}
+        for name, kind in _SEED.items():
+            seeds[name], counts = unpacked(asked[name], kind)
+        firsts = _firsts(seeds)
         later = np.flatnonzero(firsts != np.arange(len(firsts)))
-        sources = {"source_doc_id": ids[firsts[later]], "source_start": starts[firsts[later]]}
-        yield {"doc_id": ids[later], "start": starts[later], **sources}
-        led = np.unique(firsts[roles == _LEADER])
-        yield {"seed": hashes[led], "source_doc_id": ids[led], "source_start": starts[led]}
+        chunks = np.repeat(asked["chunk"].to_numpy(), counts)[later]
+        cuts = _cuts(chunks)
+        yield {"chunk": chunks[cuts[:-1]]} | _link_packs(seeds, later, firsts, np.diff(cuts))
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Each chunk's links by document. A follower takes over the link of its leader, if any."""
+    for chunk in _groups(batches, "chunk"):
+        links = {name: unpacked(chunk[name], kind)[0] for name, kind in _LINK.items()}
+        ids, rows, counts = np.unique(links.pop("doc_id"), return_inverse=True, return_counts=True)
+        places = rows << 32 | links["start"]
+        order = np.argsort(places)
+        places, starts, sources, source_starts = (own[order] for own in (places, *links.values()))
+
+        source_rows = np.searchsorted(ids[:-1], sources)
+        inside = np.flatnonzero(ids[source_rows] == sources)
+        wanted = source_rows[inside] << 32 | source_starts[inside]
+        leaders = np.searchsorted(places[:-1], wanted)
+        is_linked = places[leaders] == wanted
+        for values in sources, source_starts:
+            values[inside[is_linked]] = values[leaders[is_linked]]
+        anchors = np.rec.fromarrays([starts, sources, source_starts], ANCHOR)
+        yield {"doc_id": ids, "anchors": packs_of(anchors, counts)}

@@ -21,12 +21,10 @@ are chained and aligned like the first ones.
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import groupby, islice
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -40,10 +38,11 @@ from shopweave.llm.chaining import (
     align_chain,
     collinear_chains,
     intact_runs,
+    most_shared_neighbours,
     shared_neighbours,
     widened,
 )
-from shopweave.llm.first_seeds import first_anchors
+from shopweave.llm.first_seeds import ANCHOR, first_anchors
 from shopweave.llm.frames import (
     annotate,
     id_and_text,
@@ -53,28 +52,36 @@ from shopweave.llm.frames import (
     workspace,
 )
 from shopweave.llm.words import (
-    CHUNK_BYTES,
     Spans,
     Words,
     bounds_of,
+    chunk_slices,
     chunks,
     covered,
+    lists_of,
+    packs_of,
     ranges,
     scramble,
+    unpacked,
 )
 from shopweave.operators.frames import join_summary, top_per_key, union_all, with_key_in
 from shopweave.sources.scratch import release, stage
 
 _INT, _LONG = pa.int32(), pa.int64()
-_WORD_BYTES = 4
+_WORD = np.dtype("<u4")
+_WINDOW = np.dtype([("start", "<i4"), ("seed", "<i8")])
+
+# How much a task works on at a time, which bounds its memory.
 _CHAINS_PER_BATCH = 5000
+_ANCHORS_PER_BATCH = 1 << 13
 
 # The largest joins take a share of their keys at a time, so that less lies on disk at once.
 _PASSES = 3
 
-_ANCHOR = "start", "source_doc_id", "source_start"
-_SEEDS = pa.schema({"doc_id": _LONG, "start": _INT, "seed": _LONG})
-_REPEATS = pa.unify_schemas([_SEEDS, pa.schema({"source_doc_id": _LONG, "source_start": _INT})])
+_ANCHOR = ANCHOR.names
+_REPEATS = pa.schema(
+    {"doc_id": _LONG, "start": _INT, "seed": _LONG, "source_doc_id": _LONG, "source_start": _INT}
+)
 _CHAINS = pa.schema(
     {
         "doc_id": _LONG,
@@ -86,6 +93,7 @@ _CHAINS = pa.schema(
         "matches": pa.list_(pa.list_(_INT)),
     }
 )
+_LEADS = _CHAINS.append(pa.field("windows", pa.binary()))
 _SOURCES = pa.schema({"source_doc_id": _LONG, "source_words": pa.binary()})
 _PASSAGES = pa.schema(
     {
@@ -102,6 +110,7 @@ _TRIALS = _PASSAGES.append(pa.field("held", pa.list_(pa.list_(_INT))))
 _PAIRS = pa.schema(
     {"doc_id": _LONG, "start": _INT, "distance": _INT, "pair": _LONG, "between": _INT}
 )
+_WANTED = pa.unify_schemas([_PAIRS, pa.schema({"share": _INT, "seed": _LONG})])
 _CUT = pa.schema({"text": pa.string(), "n_words": _LONG, "removed_words": _LONG})
 
 
@@ -154,11 +163,11 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
 
         # Anchors and pairs are far larger in memory than their files, so they are never broadcast.
         anchored = texts.join(anchors.hint("merge"), "doc_id", "left")
-        leads = stage(map_batches(anchored, _leads, pa.unify_schemas([_CHAINS, _SEEDS]), matching))
-        windows = _anchors(leads.select(*_SEEDS.names).dropna(subset="seed"))
+        leads = stage(map_batches(anchored, _leads, _LEADS, matching))
+        windows = first_anchors(leads.select("doc_id", "windows").dropna(), _windows, "windows")
         verbatim = stage(map_batches(windows, _verbatim, _TRIALS, matching))
         trials = _trials(texts, leads.select(*_CHAINS.names), matching).union(verbatim)
-        release(leads)
+        release(leads, windows)
 
         paired = texts.join(_pair_anchors(texts, anchors, trials, matching).hint("merge"), "doc_id")
         release(anchors)
@@ -198,31 +207,10 @@ def remove_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFra
     return annotate(marked.drop(key, found), _cut, _CUT, F.col("text"), F.col("passages"))
 
 
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Per document, its seeds that occur earlier, there or elsewhere, and where they first do."""
-    place = F.struct("doc_id", "start")
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min(place).alias("first"), F.count("*").alias("count"))
-        .where("count > 1")
-    )
-    anchor = F.struct(
-        "start",
-        F.col("first.doc_id").alias("source_doc_id"),
-        F.col("first.start").alias("source_start"),
-    )
-    return (
-        join_summary(seeds, firsts, ["seed"])
-        .where(place != F.col("first"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(anchor).alias("anchors"))
-    )
-
-
 def _trials(texts: DataFrame, chains: DataFrame, matching: Matching) -> DataFrame:
     """The passages along the chains, and per chain the ranges of words that its source ``held``."""
     first, count = F.col("source_start"), F.col("source_end") - F.col("source_start")
-    excerpt = F.substring("source_words", _WORD_BYTES * first + 1, _WORD_BYTES * count)
+    excerpt = F.substring("source_words", _WORD.itemsize * first + 1, _WORD.itemsize * count)
     parts = []
     for own, wanted in zip(_shares(texts, "doc_id"), _shares(chains, "source_doc_id")):
         met = wanted.join(map_batches(own, _sources, _SOURCES).hint("merge"), "source_doc_id")
@@ -245,9 +233,8 @@ def _pair_anchors(
     tried = trials.groupBy("doc_id").agg(
         F.collect_list("held").alias("held"), F.collect_list(cut).alias("cut")
     )
-    fields = pa.unify_schemas([_PAIRS, _SEEDS])
     tried = anchors.join(tried.hint("merge"), "doc_id")
-    wanted = stage(map_batches(tried, _gathered, fields, _open_pairs, matching))
+    wanted = stage(map_batches(tried, _open_pairs, _WANTED, matching))
 
     # A seed's first occurrence has no anchor, but is a holder too.
     repeats = map_batches(anchors, _repeats, _REPEATS)
@@ -260,8 +247,6 @@ def _pair_anchors(
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct(*_ANCHOR)).alias("anchors"))
     )
-    offered = map_batches(holders, _gathered, _PAIRS, _held_pairs, matching)
-    offered = offered.toDF("source_doc_id", "source_start", "source_distance", "pair", "inner")
 
     def anchor(start: Column, source_start: Column) -> Column:
         return F.struct(start.alias("start"), "source_doc_id", source_start.alias("source_start"))
@@ -269,16 +254,17 @@ def _pair_anchors(
     start, source_start = F.col("start"), F.col("source_start")
     distance, source_distance = F.col("distance"), F.col("source_distance")
     both = anchor(start, source_start), anchor(start + distance, source_start + source_distance)
-    parts = [
-        stage(
-            join_summary(own, _first_holders(others, own).hint("merge"), ["pair"])
+    parts = []
+    for share in range(_PASSES):
+        own = wanted.where(F.col("share") == share)
+        offered = map_batches(holders, _held_pairs, _PAIRS, matching, share)
+        offered = offered.toDF("source_doc_id", "source_start", "source_distance", "pair", "inner")
+        met = (
+            join_summary(own, _first_holders(offered, own).hint("merge"), ["pair"])
             .where(F.col("source_doc_id") < F.col("doc_id"))
             .where(F.abs(distance - source_distance) <= matching.drift)
-            .select("doc_id", F.inline(F.array(*both)))
-            .distinct()
         )
-        for own, others in zip(_shares(wanted, "pair"), _shares(offered, "pair"))
-    ]
+        parts.append(stage(met.select("doc_id", F.inline(F.array(*both))).distinct()))
     gathered = F.collect_list(F.struct(*_ANCHOR)).alias("anchors")
     found = stage(union_all(parts).distinct().groupBy("doc_id").agg(gathered))
     release(wanted, repeats, holders, *parts)
@@ -314,19 +300,28 @@ def _seed_places(words: Words, spans: Spans, matching: Matching) -> tuple[np.nda
     return places[is_seed], hashes[is_seed]
 
 
-def _seed_rows(chunk: pa.RecordBatch, words: Words, places: np.ndarray, hashes: np.ndarray) -> dict:
-    owners = words.owners[places]
-    return {
-        "doc_id": chunk["doc_id"].to_numpy()[owners],
-        "start": places - words.firsts[owners],
-        "seed": hashes.view(np.int64),
-    }
-
-
 def _seeds(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        yield _seed_rows(chunk, words, *_seed_places(words, Spans(words.hashes()), matching))
+        places, hashes = _seed_places(words, Spans(words.hashes()), matching)
+        owners = words.owners[places]
+        yield {
+            "doc_id": chunk["doc_id"].to_numpy()[owners],
+            "start": places - words.firsts[owners],
+            "seed": hashes.view(np.int64),
+        }
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for part in chunk_slices(batch["windows"]):
+            windows, counts = unpacked(batch["windows"][part], _WINDOW)
+            ids = np.repeat(batch["doc_id"][part].to_numpy(), counts)
+            yield {"doc_id": ids, "start": windows["start"], "seed": windows["seed"]}
+
+
+def _portions(indexes: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (indexes[start : start + size] for start in range(0, len(indexes), size))
 
 
 def _flatten(lists: pa.ListArray, *fields: str) -> list[np.ndarray]:
@@ -336,12 +331,22 @@ def _flatten(lists: pa.ListArray, *fields: str) -> list[np.ndarray]:
     return [np.repeat(np.arange(len(lists)), counts), *values]
 
 
+def _anchors_of(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """The row and the fields of each anchor, whether they come listed or packed."""
+    if pa.types.is_list(batch["anchors"].type):
+        return _flatten(batch["anchors"], *_ANCHOR)
+    anchors, counts = unpacked(batch["anchors"], ANCHOR)
+    fields = (anchors[name].astype(np.int64) for name in _ANCHOR)
+    return [np.repeat(np.arange(len(batch)), counts), *fields]
+
+
 def _matches(chunk: pa.RecordBatch, width: int) -> np.ndarray:
     """Merge the anchors into other documents that continue one another.
 
     The columns are the chunk's row, source_doc_id, start, source_start and length, in that order.
     """
-    anchors = np.column_stack(_flatten(chunk["anchors"], "source_doc_id", "start", "source_start"))
+    row, start, source, source_start = _anchors_of(chunk)
+    anchors = np.column_stack([row, source, start, source_start])
     anchors = anchors[anchors[:, 1] != chunk["doc_id"].to_numpy()[anchors[:, 0]]]
     row, source, start, source_start = anchors.T
     anchors = anchors[np.lexsort((start, start - source_start, source, row))]
@@ -352,10 +357,9 @@ def _matches(chunk: pa.RecordBatch, width: int) -> np.ndarray:
     return np.column_stack([firsts, lasts[:, 2] + width - firsts[:, 2]])
 
 
-def _leads(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict | list[dict]]:
+def _leads(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
     """The chains that may lie in a passage, and the full-length seeds of unexplained windows."""
-    width, margin = matching.min_words, matching.margin
-    needed = matching.shared_seeds(matching.seed_width)
+    width = matching.min_words
     for chunk in chunks(batches):
         words = Words(chunk["text"])
         hashes = words.hashes()
@@ -368,36 +372,70 @@ def _leads(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[di
         starts = words.firsts[matches[:, 0]] + matches[:, 2]
         ends = starts + matches[:, 4]
         explained = covered(starts, np.maximum(starts, ends - width + 1), len(words))
-        unexplained = windows[~explained[windows]]
-        yield _seed_rows(chunk, words, unexplained, spans.hashes(unexplained, width))
-
-        chains = []
-        for first, own, chain, row in _chains(chunk, words, hashes, matches, matching):
-            start, end = max(chain[0].start - margin, 0), min(chain[-1].end + margin, len(own))
-            # The seeds that a passage shares are all familiar, wherever they first occur.
-            if familiar[first + end] - familiar[first + start] >= needed:
-                chains.append(_chain_row(*row, own, chain, margin))
-        yield chains
-
-
-def _chains(
-    chunk: pa.RecordBatch, words: Words, hashes: np.ndarray, matches: np.ndarray, matching: Matching
-) -> Iterator[tuple[int, np.ndarray, list[Match], tuple[int, int]]]:
-    """Per chain: its document's first word and words, the chain, and the ids of both documents."""
-    ids, firsts, counts = chunk["doc_id"].to_pylist(), words.firsts.tolist(), words.counts.tolist()
-    for (row, source), group in groupby(matches.tolist(), itemgetter(0, 1)):
-        own = hashes[firsts[row] : firsts[row] + counts[row]]
-        for chain in collinear_chains([Match(*match[2:]) for match in group], matching.min_words):
-            yield firsts[row], own, chain, (ids[row], source)
-
-
-def _pair_leads(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[list[dict]]:
+        windows = windows[~explained[windows]]
+        owners, seeds = words.owners[windows], spans.hashes(windows, width).view(np.int64)
+        rows, counts = np.unique(owners, return_counts=True)
+        records = np.rec.fromarrays([windows - words.firsts[owners], seeds], _WINDOW)
+        yield {"doc_id": chunk["doc_id"].take(rows), "windows": packs_of(records, counts)}
+        yield from _chain_rows(chunk, words, hashes, matches, matching, familiar)
+
+
+def _pair_leads(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
     for chunk in chunks(batches):
         words, matches = Words(chunk["text"]), _matches(chunk, matching.seed_width)
-        chains = _chains(chunk, words, words.hashes(), matches, matching)
-        rows = (_chain_row(*row, own, chain, matching.margin) for _, own, chain, row in chains)
-        while part := list(islice(rows, _CHAINS_PER_BATCH)):
-            yield part
+        yield from _chain_rows(chunk, words, words.hashes(), matches, matching)
+
+
+def _chains(matches: np.ndarray, max_gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """The matches chain by chain, and the number of them in each chain."""
+    is_new = np.ones(len(matches) + 1, bool)
+    is_new[1:-1] = np.diff(matches[:, :2], axis=0).any(axis=1)
+    is_alone = is_new[:-1] & is_new[1:]
+    chained, sizes = [], [1] * np.count_nonzero(is_alone)
+    for pair, group in groupby(matches[~is_alone].tolist(), itemgetter(0, 1)):
+        for chain in collinear_chains([Match(*match[2:]) for match in group], max_gap):
+            chained += [pair + match for match in chain]
+            sizes.append(len(chain))
+    chained = np.array(chained, np.int64).reshape(-1, matches.shape[1])
+    return np.concatenate([matches[is_alone], chained]), np.array(sizes, np.int64)
+
+
+def _chain_rows(
+    chunk: pa.RecordBatch,
+    words: Words,
+    hashes: np.ndarray,
+    matches: np.ndarray,
+    matching: Matching,
+    familiar: np.ndarray | None = None,
+) -> Iterator[dict]:
+    """Each chain with the document's words around it, and the range to fetch from its source.
+
+    The seeds that a passage shares are all familiar, wherever they first occur. Given the running
+    count of ``familiar`` seeds, the chains with too few around them are left out.
+    """
+    matches, sizes = _chains(matches, matching.min_words)
+    bounds, margin, hashes = bounds_of(sizes), matching.margin, hashes.astype(_WORD)
+    heads, tails = matches[bounds[:-1]], matches[bounds[1:] - 1]
+    starts, ends = np.maximum(heads[:, 2:4] - margin, 0), tails[:, 2:4] + tails[:, 4:] + margin
+    first = words.firsts[heads[:, 0]] + starts[:, 0]
+    count = np.minimum(ends[:, 0], words.counts[heads[:, 0]]) - starts[:, 0]
+    chains = np.arange(len(sizes))
+    if familiar is not None:
+        needed = matching.shared_seeds(matching.seed_width)
+        chains = chains[familiar[first + count] - familiar[first] >= needed]
+    for some in _portions(chains, _CHAINS_PER_BATCH):
+        own = matches[ranges(bounds[some], sizes[some]), 2:]
+        own[:, :2] -= np.repeat(starts[some], sizes[some], axis=0)
+        own = lists_of(own.astype(np.int32).ravel(), np.full(len(own), len(Match._fields)))
+        yield {
+            "doc_id": chunk["doc_id"].take(heads[some, 0]),
+            "start": starts[some, 0],
+            "words": packs_of(hashes[ranges(first[some], count[some])], count[some]),
+            "source_doc_id": heads[some, 1],
+            "source_start": starts[some, 1],
+            "source_end": ends[some, 1],
+            "matches": lists_of(own, sizes[some]),
+        }
 
 
 def _seed_names(source: np.ndarray, source_start: np.ndarray) -> np.ndarray:
@@ -407,99 +445,120 @@ def _seed_names(source: np.ndarray, source_start: np.ndarray) -> np.ndarray:
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
-        rows, start, *first = _flatten(batch["anchors"], *_ANCHOR)
+        rows, start, *first = _anchors_of(batch)
         named = {"doc_id": batch["doc_id"].take(rows), "seed": _seed_names(*first).view(np.int64)}
         yield named | dict(zip(_ANCHOR, [start, *first]))
 
 
-def _sorted_anchors(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    """Each document's id and its anchors by ``start``, with a row for each of their fields."""
-    rows, *fields = _flatten(batch["anchors"], *_ANCHOR)
-    anchors = np.stack(fields)[:, np.lexsort((fields[0], rows))]
-    cuts = np.searchsorted(rows, np.arange(1, len(batch)))
-    return zip(batch["doc_id"].to_pylist(), np.split(anchors, cuts, axis=1))
-
+def _placed_anchors(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Some documents at a time, with their anchors in order and a row for each field of those.
 
-def _scattered_pairs(anchors: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of anchors within ``reach``, unless their seeds first occur as such a pair."""
-    start, source, source_start = anchors
-    following = np.arange(1, len(start) + 1)
-    counts = np.searchsorted(start, start + reach, "right") - following
-    left, right = np.repeat(following - 1, counts), ranges(following, counts)
-    step = source_start[right] - source_start[left]
-    scattered = (source[left] != source[right]) | (step <= 0) | (step > reach)
-    return left[scattered], right[scattered]
-
-
-def _pair_rows(doc_id: int, anchors: np.ndarray, left: np.ndarray, right: np.ndarray) -> dict:
-    start, names = anchors[0], _seed_names(*anchors[1:])
+    An anchor's ``start`` becomes its *place*, which has the document's row in the high 32 bits.
+    """
+    for batch in batches:
+        rows, start, *first = _anchors_of(batch)
+        place = rows << 32 | start
+        anchors = np.stack([place, *first])[:, np.argsort(place, kind="stable")]
+        cuts = np.unique([0, *rows[::_ANCHORS_PER_BATCH], len(batch)])
+        for top, bottom in pairwise(cuts):
+            own = anchors[:, slice(*np.searchsorted(rows, [top, bottom]))]
+            own[0] -= top << 32
+            yield batch[top:bottom], own
+
+
+def _scattered_pairs(
+    anchors: np.ndarray, lefts: np.ndarray, reach: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """These anchors with those up to ``reach`` later, unless their seeds first occur as a pair."""
+    place, source, source_start = anchors
+    for some in _portions(lefts, _ANCHORS_PER_BATCH):
+        counts = np.searchsorted(place, place[some] + reach, "right") - some - 1
+        left, right = np.repeat(some, counts), ranges(some + 1, counts)
+        step = source_start[right] - source_start[left]
+        scattered = (source[left] != source[right]) | (step <= 0) | (step > reach)
+        yield left[scattered], right[scattered]
+
+
+def _pair_rows(
+    chunk: pa.RecordBatch, place: np.ndarray, names: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> dict:
     return {
-        "doc_id": np.full(len(left), doc_id),
-        "start": start[left],
-        "distance": start[right] - start[left],
+        "doc_id": chunk["doc_id"].take(place[left] >> 32),
+        "start": place[left].astype(np.int32),
+        "distance": place[right] - place[left],
         "pair": (scramble(names[left]) + names[right]).view(np.int64),
         "between": right - left - 1,
     }
 
 
-def _gathered(
-    batches: Iterator[pa.RecordBatch], kernel: Callable[..., Iterator[dict]], matching: Matching
-) -> Iterator[dict]:
-    """Run a kernel that yields a few rows per document, and join those with the same columns."""
-    waiting, size = defaultdict(list), 0
+def _seeds_within(
+    place: np.ndarray, rows: np.ndarray, stretches: pa.ListArray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The range of anchors whose seeds lie in each ``[start, end]`` of words of these rows."""
+    start, end = stretches.flatten().to_numpy().reshape(-1, 2).T + (rows << 32)
+    first = np.searchsorted(place, start)
+    return first, np.maximum(first, np.searchsorted(place, end - width, "right"))
+
 
-    def joined() -> Iterator[dict]:
-        while waiting:
-            names, parts = waiting.popitem()
-            yield {name: np.concatenate([part[name] for part in parts]) for name in names}
+def _holdings(
+    chunk: pa.RecordBatch, place: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ``anchor << 32 | trial`` where the trial's source holds the seed, and their bounds."""
+    (rows,), (trials,) = _flatten(chunk["held"]), _flatten(chunk["held"].flatten())
+    first, end = _seeds_within(place, rows[trials], chunk["held"].flatten().flatten(), width)
+    holdings = np.sort(ranges(first, end - first) << 32 | np.repeat(trials, end - first))
+    return holdings, bounds_of(np.bincount(holdings >> 32, minlength=len(place)))
 
-    for part in kernel(batches, matching):
-        waiting[tuple(part)].append(part)
-        size += sum(values.nbytes for values in part.values())
-        if size > CHUNK_BYTES:
-            size = 0
-            yield from joined()
-    yield from joined()
+
+def _held_together(
+    holdings: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> np.ndarray:
+    """Mark the pairs of held anchors that have a trial in common."""
+    is_held, unsure, entry = np.zeros(len(left), bool), np.arange(len(left)), bounds[left]
+    while len(unsure):
+        wanted = holdings[entry] + ((right[unsure] - left[unsure]) << 32)
+        is_held[unsure] = holdings[np.searchsorted(holdings[:-1], wanted)] == wanted
+        goes_on = ~is_held[unsure] & (entry + 1 < bounds[left[unsure] + 1])
+        unsure, entry = unsure[goes_on], entry[goes_on] + 1
+    return is_held
 
 
 def _open_pairs(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
     """The pairs that are neither cut nor held by one source that was tried, and their seeds."""
     reach, width = matching.min_words, matching.seed_width
-
-    def within(starts: list[int], start: int, end: int) -> slice:
-        return slice(bisect_left(starts, start), bisect_right(starts, end - width))
-
-    for batch in batches:
-        for row, (doc_id, anchors) in enumerate(_sorted_anchors(batch)):
-            starts = anchors[0].tolist()
-            # Each seed has a bit for every source that holds it.
-            holders, is_cut = np.zeros(len(starts), object), np.zeros(len(starts), bool)
-            for number, held in enumerate(batch["held"][row].as_py()):
-                for words in held:
-                    holders[within(starts, *words)] |= 1 << number
-            for words in batch["cut"][row].as_py():
-                is_cut[within(starts, *words)] = True
-            # A seed that was never tried has too few others around it to lie in a passage.
-            is_tried = holders.astype(bool)
-            uncut = anchors[0, is_tried & ~is_cut]
-            before = np.searchsorted(uncut, anchors[0] - reach)
-            near = is_tried & (before < np.searchsorted(uncut, anchors[0] + reach, "right"))
-            anchors, holders, is_cut = anchors[:, near], holders[near], is_cut[near]
-
-            left, right = _scattered_pairs(anchors, reach)
-            is_open = ~(is_cut[left] & is_cut[right]) & (holders[left] & holders[right] == 0)
-            if is_open.any():
-                left, right = left[is_open], right[is_open]
-                yield _pair_rows(doc_id, anchors, left, right)
-                yield {"seed": _seed_names(*anchors[1:, np.union1d(left, right)]).view(np.int64)}
-
-
-def _held_pairs(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:
-    for batch in batches:
-        for doc_id, anchors in _sorted_anchors(batch):
-            left, right = _scattered_pairs(anchors, matching.min_words)
-            if len(left):
-                yield _pair_rows(doc_id, anchors, left, right)
+    for chunk, anchors in _placed_anchors(batches):
+        place = anchors[0]
+        holdings, bounds = _holdings(chunk, place, width)
+        cuts = _seeds_within(place, *_flatten(chunk["cut"]), chunk["cut"].flatten(), width)
+        # A seed that was never tried has too few others around it to lie in a passage.
+        is_cut, is_tried = covered(*cuts, len(place)), np.diff(bounds) > 0
+        uncut = place[is_tried & ~is_cut]
+        before = np.searchsorted(uncut, place - reach)
+        near = np.flatnonzero(is_tried & (before < np.searchsorted(uncut, place + reach, "right")))
+
+        anchors, is_cut, is_wanted = anchors[:, near], is_cut[near], np.zeros(len(near), bool)
+        names = _seed_names(*anchors[1:])
+        for left, right in _scattered_pairs(anchors, np.arange(len(near)), reach):
+            is_held = _held_together(holdings, bounds, near[left], near[right])
+            is_open = ~(is_held | is_cut[left] & is_cut[right])
+            left, right = left[is_open], right[is_open]
+            is_wanted[left] = is_wanted[right] = True
+            pairs = _pair_rows(chunk, anchors[0], names, left, right)
+            yield pairs | {"share": names[left] % _PASSES}
+        yield {"seed": names[is_wanted].view(np.int64)}
+
+
+def _held_pairs(
+    batches: Iterator[pa.RecordBatch], matching: Matching, share: int
+) -> Iterator[dict]:
+    """The pairs of one pass, which their first seed decides."""
+    for chunk, anchors in _placed_anchors(batches):
+        names = _seed_names(*anchors[1:])
+        lefts = np.flatnonzero(names % _PASSES == share)
+        for left, right in _scattered_pairs(anchors, lefts, matching.min_words):
+            yield _pair_rows(chunk, anchors[0], names, left, right)
 
 
 def _is_familiar(
@@ -509,55 +568,58 @@ def _is_familiar(
     is_familiar = np.zeros(len(words), bool)
     is_familiar[words.windows(matching.seed_width)] = True
     is_familiar[_seed_places(words, spans, matching)[0]] = False
-    rows, starts = _flatten(chunk["anchors"], "start")
+    rows, starts, *_ = _anchors_of(chunk)
     is_familiar[words.firsts[rows] + starts] = True
     return is_familiar
 
 
-def _chain_row(doc_id: int, source: int, own: np.ndarray, chain: list[Match], margin: int) -> dict:
-    """A chain with the document's words around it, and the range to fetch from its source."""
-    start, source_start = max(chain[0].start - margin, 0), max(chain[0].source_start - margin, 0)
-    return {
-        "doc_id": doc_id,
-        "start": start,
-        "words": own[start : chain[-1].end + margin].astype("<u4").tobytes(),
-        "source_doc_id": source,
-        "source_start": source_start,
-        "source_end": chain[-1].source_end + margin,
-        "matches": [[here - start, there - source_start, length] for here, there, length in chain],
-    }
-
-
 def _sources(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for chunk in chunks(batches):
         words = Words(chunk["text"])
-        packed = [own.tobytes() for own in np.split(words.hashes().astype("<u4"), words.firsts[1:])]
-        yield {"source_doc_id": chunk["doc_id"], "source_words": packed}
+        packs = packs_of(words.hashes().astype(_WORD), words.counts)
+        yield {"source_doc_id": chunk["doc_id"], "source_words": packs}
 
 
-def _aligned(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[list[dict]]:
+def _aligned(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict | list[dict]]:
+    """What each chain's source holds, and the passages of the chains that share enough with it."""
     needed = matching.shared_seeds(2)
+    for chunk in (batch[part] for batch in batches for part in chunk_slices(batch["words"])):
+        texts, sources = unpacked(chunk["words"], _WORD), unpacked(chunk["source_words"], _WORD)
+        (owners,), numbers = _flatten(chunk["matches"]), chunk["matches"].flatten().flatten()
+        matches = numbers.to_numpy().reshape(-1, len(Match._fields))
+        matches = widened(texts, sources, owners, matches, matching.margin)
+        sizes = np.bincount(owners, minlength=len(chunk))
+
+        starts = chunk["start"].to_numpy()[owners] + matches[:, 0]
+        held = np.column_stack([starts, starts + matches[:, 2]]).astype(np.int32)
+        held = lists_of(held.ravel(), np.full(len(held), 2))
+        yield {"doc_id": chunk["doc_id"], "held": lists_of(held, sizes)}
+
+        hopeful = np.flatnonzero(most_shared_neighbours(texts, sources) >= needed)
+        rows, bounds = chunk.drop_columns("matches").take(hopeful).to_pylist(), bounds_of(sizes)
+        passages = []
+        for number, row in zip(hopeful, rows):
+            chain = list(map(Match._make, matches[bounds[number] : bounds[number + 1]].tolist()))
+            passages += _passages_along(row, chain, matching, needed)
+        yield passages
+
+
+def _passages_along(
+    row: dict, chain: list[Match], matching: Matching, needed: int
+) -> Iterator[dict]:
+    """Align a chain, if its excerpts share the ``needed`` runs of two words."""
+    words, source = (np.frombuffer(row[name], _WORD).tolist() for name in ("words", "source_words"))
+    if all(match.length <= needed for match in chain) and shared_neighbours(words, source) < needed:
+        return
     limits = matching.min_words, matching.min_identity, matching.seed_width
-
-    def passages(row: dict) -> Iterator[dict]:
-        words = np.frombuffer(row["words"], "<u4").tolist()
-        source = np.frombuffer(row["source_words"], "<u4").tolist()
-        chain = [widened(words, source, Match(*match), matching.margin) for match in row["matches"]]
-        held = [[row["start"] + match.start, row["start"] + match.end] for match in chain]
-        yield {"doc_id": row["doc_id"], "held": held}
-        if shared_neighbours(words, source) < needed:
-            return
-        for first, last, identity in align_chain(words, source, chain, *limits):
-            yield row | {
-                "start": row["start"] + first.start,
-                "end": row["start"] + last.end,
-                "source_start": row["source_start"] + first.source_start,
-                "source_end": row["source_start"] + last.source_end,
-                "identity": identity,
-            }
-
-    for batch in batches:
-        yield [passage for row in batch.to_pylist() for passage in passages(row)]
+    for first, last, identity in align_chain(words, source, chain, *limits):
+        yield row | {
+            "start": row["start"] + first.start,
+            "end": row["start"] + last.end,
+            "source_start": row["source_start"] + first.source_start,
+            "source_end": row["source_start"] + last.source_end,
+            "identity": identity,
+        }
 
 
 def _verbatim(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[dict]:

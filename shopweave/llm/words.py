@@ -75,6 +75,24 @@ def lists_of(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds_of(counts), pa.int32()), values)
 
 
+def packs_of(values: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """The same as bytes, which Spark moves without looking at each value."""
+    buffers = bounds_of(counts) * values.itemsize, values.tobytes()
+    packs = pa.Array.from_buffers(
+        pa.large_binary(), len(counts), [None, *map(pa.py_buffer, buffers)]
+    )
+    return packs.cast(pa.binary())
+
+
+def unpacked(packs: pa.Array, kind: np.dtype | str) -> tuple[np.ndarray, np.ndarray]:
+    """The values and counts that ``packs_of`` was given. A null pack is empty."""
+    packs = packs.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = packs.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(packs) + 1, 8 * packs.offset)
+    values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(kind)
+    return values, np.diff(bounds) // values.itemsize
+
+
 def repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Mark the values that occur more than once, and one occurrence of each of those."""
     order = np.argsort(values)
