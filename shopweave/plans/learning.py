@@ -71,10 +71,11 @@ def recommend_products(
     )
     charts = ordered_groups(stage(entries), ["taste"], ["lag", "product_id"]).numbered("place").rows
 
+    # The planner takes the users' candidates for as small as the users, and would broadcast them.
     scored = (
         users.withColumn("taste", F.explode(F.array("taste", F.lit(_ANY_TASTE))))
         .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("products") + count)))
-        .transform(join_summary, charts, ["taste", "place"])
+        .transform(join_summary, charts.hint("shuffle_hash"), ["taste", "place"])
         .join(owned, ["user_id", "product_id"], "left_anti")
         .groupBy("user_id", "product_id")
         .agg(F.max(-F.col("lag") / (F.col("peers") + _TASTE_SMOOTHING)).alias("score"))
