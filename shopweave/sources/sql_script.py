@@ -2,12 +2,18 @@
 
 A text escapes its line breaks, so every line starts outside any text and can be cut on its own: at
 each INSERT, opening parenthesis and semicolon. Running totals then number the statements and their
-*parts*: the head, the column list and each row. No task holds more than a line or a row, however
-many rows a statement has.
+*parts*: the head, the column list and each row. No task holds more than a line, a row or a tile,
+however many rows a statement has.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +21,10 @@ from shopweave.functions.cells import declarations
 from shopweave.functions.expressions import constant, let
 from shopweave.functions.text import digest
 from shopweave.operators.frames import join_summary
-from shopweave.sources.pieces import joined_text, read_pieces, running_totals
-from shopweave.sources.scratch import release, stage
+from shopweave.sources.pieces import read_pieces, read_records
+from shopweave.sources.scratch import scratch_scope, stage
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STATEMENT = ["file_path", "statement_no"]
 
@@ -28,6 +36,7 @@ _CODE = rf"""(?:{_QUOTED}|[^'"`#/-]++|(?!{_COMMENT}).)*+"""
 _PIECE = rf"""(?is)(?:\(|INSERT\b)?(?:{_QUOTED}|[^'"`(;\w]++|(?!INSERT\b)\w++)*+;?"""
 
 _VALUE = rf"SHA2\s*\(\s*'{_CONTENT}'\s*,\s*256\s*\)|'{_CONTENT}'|-?[0-9.]++|TRUE|FALSE|NULL"
+_INSERT = r"(?i)\AINSERT\b"
 _NAME = r"(?:\w++|`\w++`)"
 _HEAD = rf"(?i)\AINSERT\s+INTO\b\s*(?:{_NAME}\s*\.\s*)?({_NAME})\s*(?:VALUES)?\z"
 _COLUMNS = rf"(?i)\A\(\s*({_NAME}(?:\s*,\s*{_NAME})*+)\s*\)\s*VALUES\z"
@@ -52,13 +61,11 @@ def read_inserts(spark: SparkSession, paths: str | list[str]) -> tuple[DataFrame
     A statement has its ``table_name``, its ``columns`` and, if it cannot be read, a ``reason``. A
     part has its ``part_no`` and its ``text``, and a row has its ``values`` in text form.
     """
-    pieces = stage(_cut(read_pieces(spark, paths)))
-    bare = F.regexp_replace("text", f"(?s){_QUOTED}", "")
-    suspect = F.col("text").contains("/*") | F.col("text").ilike("DELIMITER%")
-    if found := pieces.where(suspect & bare.rlike(r"(?i)/\*|\ADELIMITER\b")).first():
-        raise ValueError(f"{found.file_path} has a DELIMITER or a /* comment of several lines")
-    parts = stage(_parts(pieces))
-    release(pieces)
+    with scratch_scope() as keep:
+        texts = _part_texts(_cut(read_pieces(spark, paths)))
+        if found := texts.where("refused").select("file_path").first():
+            raise ValueError(f"{found.file_path} has a DELIMITER or a /* comment of several lines")
+        parts = keep(stage(_parts(texts), "zstd"))
     return stage(_statements(parts)), parts.select(*STATEMENT, "part_no", "text", "values")
 
 
@@ -68,43 +75,66 @@ def without_passwords(text: Column) -> Column:
 
 
 def _cut(lines: DataFrame) -> DataFrame:
-    code = F.regexp_replace("text", rf"(?s)\G({_CODE})(?:{_COMMENT})", "$1 ")
-    pieces = F.posexplode(F.regexp_extract_all(code, F.lit(_PIECE), 0))
+    text = F.col("text")
+    uncommented = F.regexp_replace(text, rf"(?s)\G({_CODE})(?:{_COMMENT})", "$1 ")
+    may_comment = text.contains("--") | text.contains("#") | text.contains("/*")
+    code = F.when(may_comment, uncommented).otherwise(text)
     return (
-        lines.select("*", pieces)
-        .withColumn("place", F.struct("place", "pos"))
+        lines.select("file_path", "offset", F.explode(F.regexp_extract_all(code, F.lit(_PIECE), 0)))
         .withColumn("text", F.btrim("col", F.lit(" \t\f\N{BYTE ORDER MARK}")))
         .where("text != ''")
-        .drop("pos", "col")
+        .withColumn("place", F.monotonically_increasing_id())
+        .drop("col")
     )
 
 
-def _parts(pieces: DataFrame) -> DataFrame:
+def _part_texts(pieces: DataFrame) -> DataFrame:
+    """The numbered parts. One that would change how later lines are read is ``refused``."""
     text = F.col("text")
-    ends, starts = text.endswith(";").cast("int"), text.rlike(r"(?i)\AINSERT\b")
-    # The parenthesis that follows the name of a function begins no new part.
-    calls = (F.upper(F.right(text, F.lit(4))) == "SHA2").cast("int")
-    opens = text.startswith("(")
-    numbered = (
-        running_totals(pieces, ended=ends, started=starts, opened=opens, called=calls)
-        .withColumn("command_no", F.col("ended") - ends)
-        .withColumn("statement_no", F.col("command_no") + F.col("started"))
-        .withColumn("part_no", F.col("opened") - F.col("called") + calls)
+    bare = F.regexp_replace(text, f"(?s){_QUOTED}", "")
+    suspect = text.contains("/*") | text.rlike(r"(?i)\ADELIMITER")
+    marks = {
+        "ends": text.endswith(";"),
+        "starts": text.rlike(_INSERT),
+        "opens": text.startswith("("),
+        "calls": text.endswith("2") & (F.upper(F.right(text, F.lit(4))) == "SHA2"),
+        "refused": suspect & bare.rlike(r"(?i)/\*|\ADELIMITER\b"),
+    }
+    counters = ["command_no", "statement_no", "part_no"]
+    return read_records(pieces.withColumns(marks), _joined, counters, ["refused"], glue=" ")
+
+
+def _joined(tile: pa.RecordBatch) -> tuple[dict, list[int]]:
+    ends, starts, opens, calls, refused = (
+        tile[name].to_numpy(zero_copy_only=False)
+        for name in ("ends", "starts", "opens", "calls", "refused")
     )
+    ended = np.cumsum(ends)
+    # The parenthesis that follows the name of a function begins no new part.
+    after = [ended, ended + np.cumsum(starts), np.cumsum(opens) - np.cumsum(calls)]
+    numbers = np.array([after[0] - ends, after[1] - ends, after[2] + calls])
+    firsts = np.flatnonzero(np.append(True, np.diff(numbers).any(axis=0)))
+    bounds = pa.array(np.append(firsts, len(tile)), pa.int32())
+    texts = pc.binary_join(pa.ListArray.from_arrays(bounds, tile["text"].cast(pa.string())), " ")
+    columns = dict(zip(("command_no", "statement_no", "part_no"), numbers[:, firsts]))
+    columns |= {"text": texts, "refused": np.logical_or.reduceat(refused, firsts)}
+    return columns, [totals[-1] for totals in after]
+
+
+def _parts(texts: DataFrame) -> DataFrame:
+    text = F.col("text")
     literals = F.regexp_extract_all(text, F.lit(f"(?is){_VALUE}"), 0)
     names = F.regexp_extract_all(F.lower(F.regexp_extract(text, _COLUMNS, 1)), F.lit(r"\w+"), 0)
-    return (
-        numbered.groupBy(*STATEMENT, "command_no", "part_no")
-        .agg(joined_text(" "))
-        .withColumns(
-            {
-                "table_name": F.when(starts, F.btrim(F.regexp_extract(text, _HEAD, 1), F.lit("`"))),
-                "columns": F.when(text.rlike(_COLUMNS), names),
-                "values": F.when(text.rlike(_ROW), F.transform(literals, _value)),
-                "leads_rows": F.upper(F.right(text, F.lit(6))) == "VALUES",
-                "ends": text.endswith(";"),
-            }
-        )
+    table_name = F.btrim(F.regexp_extract(text, _HEAD, 1), F.lit("`"))
+    leads_rows = ~text.endswith(",") & (F.upper(F.right(text, F.lit(6))) == "VALUES")
+    return texts.withColumns(
+        {
+            "table_name": F.when(text.rlike(_INSERT), table_name),
+            "columns": F.when(leads_rows & text.rlike(_COLUMNS), names),
+            "values": F.when(text.rlike(_ROW), F.transform(literals, _value)),
+            "leads_rows": leads_rows,
+            "ends": text.endswith(";"),
+        }
     )
 
 
@@ -139,9 +169,10 @@ def _statements(parts: DataFrame) -> DataFrame:
 
 def _value(literal: Column) -> Column:
     content = let(F.regexp_extract(literal, f"(?s)'({_CONTENT})'", 1), _unescaped)
-    word = F.upper(literal)
+    word, unquoted = F.upper(literal), literal.substr(F.lit(2), F.length(literal) - 2)
     return (
-        F.when(literal.startswith("'"), content)
+        F.when(F.ascii(literal).between(ord("-"), ord("9")), literal)
+        .when(literal.startswith("'"), let(unquoted, _unescaped))
         .when(literal.endswith(")"), digest(content))
         .when(word == "TRUE", "1")
         .when(word == "FALSE", "0")
