@@ -7,25 +7,35 @@ gathered: the matches of unselective criteria are ranked over many tasks.
 
 A command depends only on earlier ones, so all that precede the first changed claim of their
 component are settled. If a few passes do not settle everything, those commands leave the worklist
-with their documents, and so do the next few of each component, as ``worklists`` describes.
+with their documents. So do the next ones of each component, as many as one task can fold.
 """
 
 from __future__ import annotations
 
 import logging
+import sys
+from collections import defaultdict, deque
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopweave.functions.json_text import OBJECT
 from shopweave.operators import worklists
 from shopweave.operators.documents import CRITERIA_KEY, DOCUMENT_KEY, match
-from shopweave.operators.frames import join_summary, top_per_key, union_all, with_key_in
+from shopweave.operators.frames import join_summary, union_all
 from shopweave.operators.ordering import ordered_groups
 from shopweave.sources.scratch import release, stage
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 log = logging.getLogger(__name__)
 
+# One fold takes so many commands of a component, with a match for each and so many to spare.
+FOLDED_COMMANDS = 200_000
+SPARE_MATCHES = 1_000_000
+
 _WON = "claimed AND NOT lost"
 _CHANGED = "claimed AND lost != assumed"
 
@@ -100,7 +110,7 @@ def _shortened(
     queues = judged.select("queue", "component", "doubt").distinct()
     commands = stage(join_summary(commands, queues, ["queue"]).where("command_id >= doubt"))
     left = matches.select("place", "queue", "component", "lost").join(certain, "place", "left_anti")
-    folded = stage(_folded(worklists.heads(commands), left))
+    folded = stage(_folded(commands, left))
 
     commands = commands.join(folded, "command_id", "left_anti").select("queue", "command_id")
     lengths = commands.groupBy("queue").agg(F.count("*").alias("length"))
@@ -108,20 +118,45 @@ def _shortened(
     return [certain, folded.dropna()], commands, left
 
 
-def _folded(head: DataFrame, matches: DataFrame) -> DataFrame:
+def _folded(commands: DataFrame, matches: DataFrame) -> DataFrame:
     """The ``place``, or null, that each of a component's earliest commands takes.
 
-    So many commands cannot get past as many matches, so the later matches are not needed.
+    So many commands cannot get past as many matches, so the later matches are not needed. Where
+    even that is too many, the queues share what there is to spare.
     """
-    reachable = with_key_in(matches, head, ["queue"])
-    first = top_per_key(reachable, ["queue"], ["place"], worklists.HEAD, "rank")
-    offers = first.groupBy("queue").agg(F.sort_array(F.collect_list("place")).alias("places"))
-    ordered = F.sort_array(F.collect_list(F.struct("command_id", "places"))).alias("head")
-    taken = F.aggregate(
-        "head",
-        F.array().cast(f"array<{matches.schema['place'].dataType.simpleString()}>"),
-        lambda gone, turn: F.array_append(gone, F.get(F.array_except(turn["places"], gone), 0)),
+    ordered = ordered_groups(commands, ["component"], ["command_id"]).numbered("slot").rows
+    head = ordered.where(F.col("slot") <= FOLDED_COMMANDS)
+    head = stage(head.select("component", "queue", "command_id"))
+    whole = Window.partitionBy("component")
+    spare = F.least(F.sum("count").over(whole), F.floor(SPARE_MATCHES / F.count("*").over(whole)))
+    limits = head.groupBy("component", "queue").count()
+    limits = limits.select("queue", (F.col("count") + spare).alias("most"))
+
+    reachable = join_summary(matches, limits, ["queue"])
+    ranked = ordered_groups(reachable, ["queue"], ["place"]).numbered("rank").rows
+    offers = ranked.where("rank <= most").selectExpr(
+        "component", "queue", "rank", "to_json(place) AS place", "rank = most AS cut_short"
     )
-    pairs = F.arrays_zip(F.col("head.command_id"), taken.alias("place"))
-    rows = head.join(offers, "queue", "left").groupBy("component").agg(ordered)
-    return rows.select(F.inline(pairs))
+    rows = union_all([head, offers]).groupBy("component")
+    taken = rows.applyInArrow(_fold, "command_id bigint, place string")
+    return taken.withColumn("place", F.from_json("place", matches.schema["place"].dataType))
+
+
+def _fold(rows: pa.Table) -> pa.Table:
+    """Serve a component's commands in order, up to one that needs a match which was not offered."""
+    commands = rows.filter(rows["command_id"].is_valid()).sort_by("command_id")
+    offers = rows.filter(rows["rank"].is_valid()).sort_by("rank")
+    cut_short = set(offers.filter(offers["cut_short"])["queue"].to_pylist())
+    waiting, gone, taken = defaultdict(deque), set(), []
+    for queue, place in zip(offers["queue"].to_pylist(), offers["place"].to_pylist()):
+        waiting[queue].append(place)
+    for queue in commands["queue"].to_pylist():
+        line = waiting[queue]
+        while line and line[0] in gone:
+            line.popleft()
+        if not line and queue in cut_short:
+            break
+        taken.append(line[0] if line else None)
+        gone.add(taken[-1])
+    served = commands["command_id"][: len(taken)]
+    return pa.table({"command_id": served, "place": pa.array(taken, pa.string())})
