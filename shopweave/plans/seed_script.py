@@ -5,22 +5,16 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopweave.functions.cells import (
-    apply_defaults,
-    first_column_with,
-    inspect_cells,
-    typed_columns,
-)
 from shopweave.functions.clock import clock_reading
 from shopweave.functions.json_text import to_compact_json
-from shopweave.functions.text_form import text_columns
-from shopweave.operators.frames import evaluate_once, join_summary, union_all, with_key_not_in
+from shopweave.functions.text_form import from_text, text_columns, to_text
+from shopweave.operators.frames import join_summary, union_all, with_key_not_in
 from shopweave.operators.integrity import with_generated_columns
 from shopweave.operators.ordering import ordered_groups
-from shopweave.schema import TABLES
+from shopweave.schema import NOW, TABLES, TIME, Field, Table
 from shopweave.sources.scratch import scratch_scope, stage
 from shopweave.sources.sql_script import STATEMENT, read_inserts, without_passwords
 from shopweave.sources.store import Store
@@ -49,14 +43,14 @@ def load_sql_script(
     commit, so loading twice equals loading once.
     """
     statements, parts = read_inserts(spark, source)
-    rows = stage(_complete_rows(statements, parts, now))
+    rows = stage(_complete_rows(statements, parts, now), "zstd")
     reasons = union_all([statements, rows]).dropna(subset="reason")
     rejected = stage(reasons.groupBy(*STATEMENT).agg(F.min("reason").alias("reason")))
-    loaded = stage(_with_ids(with_key_not_in(rows, rejected, STATEMENT)))
+    loaded = _with_ids(with_key_not_in(rows, rejected, STATEMENT))
 
     typed = {
         name: loaded.where(F.col("table_name") == name)
-        .select("id", *typed_columns(table, "cells")[1:])
+        .select(*table.columns)
         .transform(with_generated_columns, table)
         for name, table in TABLES.items()
     }
@@ -80,19 +74,55 @@ def load_sql_script(
 
 
 def _complete_rows(statements: DataFrame, parts: DataFrame, now: datetime) -> DataFrame:
-    """The ``cells`` of readable statements' rows, with a ``reason`` if one has the wrong type."""
-    table, readable = F.col("table_name"), statements.where(F.isnull("reason"))
-    rows = join_summary(parts.dropna(subset="values"), readable, STATEMENT)
-    rows = evaluate_once(rows, given=F.map_from_arrays("columns", "values"))
-    cells = apply_defaults(table, F.col("given"), clock_reading(now), clear_passwords=False)
-    inspected = inspect_cells(table, F.col("given"))
-    misfit = first_column_with(inspected, "out_of_range", "unconvertible")
-    reason = F.concat(misfit, F.lit(": wrong type"))
-    return rows.select(*_SCRIPT_ORDER, table, cells.alias("cells"), reason.alias("reason"))
+    """The typed rows of the readable statements, with a ``reason`` if a cell has the wrong type."""
+    readable, number = statements.where(F.isnull("reason")), F.col("statement_no")
+    # Scripts tend to list one table after another, so these bounds let each scan skip the others.
+    found = readable.groupBy("table_name").agg(F.min(number), F.max(number)).collect()
+    within = {name: number.between(first, last) for name, first, last in found}
+
+    def rows_of(table: Table) -> DataFrame:
+        slots = (F.expr(f"int(array_position(columns, '{n}')) - 1 AS {n}") for n in table.columns)
+        own = readable.where(F.col("table_name") == table.name)
+        own = own.select(*STATEMENT, "table_name", F.struct(*slots).alias("slots"))
+        rows = parts.where(within.get(table.name, "false")).dropna(subset="values")
+        return _typed(join_summary(rows, own, STATEMENT), table, now)
+
+    return union_all(map(rows_of, TABLES.values()))
+
+
+def _typed(rows: DataFrame, table: Table, now: datetime) -> DataFrame:
+    """Convert ``values``, given the ``slots`` that the columns have there, or -1 if omitted."""
+
+    def cell(field: Field) -> Column:
+        return F.get("values", F.col("slots")[field.name])
+
+    def value(field: Field) -> Column:
+        text = to_text(clock_reading(now), TIME) if field.default == NOW else F.lit(field.default)
+        given = F.when(F.col("slots")[field.name] >= 0, from_text(cell(field), field.type))
+        return given.otherwise(text.try_cast(field.type))
+
+    misfits = (
+        F.when(F.isnull(field.name) & cell(field).isNotNull(), f"{field.name}: wrong type")
+        for field in table.fields
+    )
+    return rows.withColumns({field.name: value(field) for field in table.fields}).select(
+        *_SCRIPT_ORDER, "table_name", *table.columns, F.coalesce(*misfits).alias("reason")
+    )
 
 
 def _with_ids(rows: DataFrame) -> DataFrame:
-    rows = rows.withColumn("id", F.col("cells")["id"].try_cast("bigint"))
-    unnamed = ordered_groups(rows.where(F.isnull("id")), ["table_name"], _SCRIPT_ORDER)
-    everything = rows.dropna(subset="id").unionByName(unnamed.numbered("id").rows)
-    return everything.select("table_name", "id", "cells").sortWithinPartitions("table_name")
+    """Number each table's rows without an id, sorting only those that alternate with other rows."""
+    unnamed = rows.where(F.isnull("id"))
+    spans = unnamed.groupBy("table_name", *STATEMENT).agg(
+        F.count("*").alias("_count"),
+        F.expr("if(count(*) = max(part_no) - min(part_no) + 1, min(part_no), NULL) AS _first"),
+    )
+    spans = ordered_groups(stage(spans), ["table_name"], STATEMENT)
+    spans = stage(spans.running_sum("_last_id", F.col("_count")).rows.drop("table_name"))
+
+    placed = join_summary(unnamed, spans, STATEMENT)
+    adjacent = placed.where("_first IS NOT NULL").withColumn("_no", F.expr("part_no - _first + 1"))
+    scattered = ordered_groups(stage(placed.where("_first IS NULL")), STATEMENT, ["part_no"])
+    numbered = adjacent.unionByName(scattered.numbered("_no").rows)
+    numbered = numbered.withColumn("id", F.expr("_last_id - _count + _no")).select(*rows.columns)
+    return rows.where(F.isnotnull("id")).union(numbered)
