@@ -15,7 +15,7 @@ from shopweave.operators.nesting import nest_export, nest_tables
 from shopweave.schema import COLLECTIONS
 from shopweave.sources.collections import replace_collections
 from shopweave.sources.export import read_export, split_tables
-from shopweave.sources.scratch import scratch_scope
+from shopweave.sources.scratch import workspace
 from shopweave.sources.store import Store
 from shopweave.sources.tables import Source, Tables, open_tables
 
@@ -55,14 +55,15 @@ def serve_collections_by_name(
     """
     store, database = Store(spark, target), database or f"shop_{uuid.uuid4().hex[:12]}"
     states = []
-    with scratch_scope() as keep:
+    with workspace(spark):
         exported = split_tables(read_export(spark, source).rows)
         loads = [(nest_tables, open_tables(spark, source)), (nest_export, exported)]
         for load_no, (nest, tables) in enumerate(loads, 1):
             nested = {name: nest(collection, tables) for name, collection in COLLECTIONS.items()}
             roots = {name: tables[collection.root] for name, collection in COLLECTIONS.items()}
             _load(store, database, nested, roots)
-            states.append(keep(_listed(spark, database, load_no)))
+            # A query stays on the version that it was planned on, whose files outlast a reload.
+            states.append(_listed(spark, database, load_no))
     return union_all(states)
 
 

@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shopweave.sources.scratch import STORED_COMPRESSION
+
 log = logging.getLogger(__name__)
 
 BUCKET_BYTES = 128 << 20
@@ -53,6 +55,7 @@ def replace_table(
         bucket = F.pmod(F.hash("id"), F.lit(buckets))
         arranged = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
         writer = arranged.observe(written, F.count(F.lit(1)).alias("rows")).write
+        writer = writer.options(**STORED_COMPRESSION.get(file_format, {}))
         writer.bucketBy(buckets, "id").sortBy("id").saveAsTable(
             f"`{database}`.{table}", file_format, path=f"{folder}/{name}-{uuid.uuid4().hex}"
         )
