@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from shopweave.functions.expressions import constant
 from shopweave.functions.text import loose_key
 
+ROWS_PER_TASK = 500_000
+
 # The 64-bit words of a key filter, which bound what is broadcast however many keys there are.
 FILTER_WORDS = 1 << 19
 
@@ -43,6 +45,17 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return rows.repartition(cores) if partitions < cores else rows
 
 
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Partition about ``size`` rows by keys that are never hot, in more tasks the more there are.
+
+    Spark sizes tasks by compressed bytes, and narrow rows take many times those in a sort.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, size // ROWS_PER_TASK + 1), *keys)
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep each key's last row. Every task reduces its own rows before the shuffle."""
     others = [name for name in rows.columns if name not in keys]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopweave.functions.clock import day_of
 from shopweave.operators import crud
 from shopweave.operators.deletes import delete_rows
-from shopweave.operators.frames import constant_rows, union_all, with_key_not_in
+from shopweave.operators.frames import constant_rows, in_bounded_tasks, union_all, with_key_not_in
 from shopweave.operators.inserts import insert_rows
 from shopweave.operators.integrity import row_ids
 from shopweave.operators.sales import keyed
@@ -70,9 +70,13 @@ def purge_abandoned_carts(
     remaining = delete_rows(tables, "orders", with_key_not_in(stale, dependants, ["id"]))
 
     changed = ["orders", "order_item"]
-    before = row_ids(tables, changed)
+    before, key = row_ids(tables, changed), ["id", "table_name"]
+    size = before.count()
     store.commit({name: remaining[name] for name in changed})
-    return before.join(row_ids(store, changed), before.columns, "left_anti")
+    old, new = (in_bounded_tasks(ids, key, size) for ids in (before, row_ids(store, changed)))
+    # An anti join would be moved below the partitioning.
+    paired = old.join(new.withColumn("stays", F.lit(True)).hint("merge"), key, "left")
+    return paired.where(F.isnull("stays")).select(*before.columns)
 
 
 def compact_store(spark: SparkSession, source: str) -> DataFrame:
