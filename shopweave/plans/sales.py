@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopweave.functions.clock import day_of, month_of, seconds_between
 from shopweave.functions.money import MONEY_SUM, line_amount, money_or_zero, sum_money
 from shopweave.functions.text import loose_key
-from shopweave.operators.frames import join_summary, top_per_key, with_key_in
+from shopweave.operators.frames import in_bounded_tasks, join_summary, top_per_key, with_key_in
 from shopweave.operators.ordering import ordered_groups
 from shopweave.operators.sales import catalog, keyed, order_flags, product_totals, sales, sold_lines
 from shopweave.schema import LOW_STOCK
@@ -61,21 +61,40 @@ def price_paid_drift(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Total monthly sales per subcategory, with subtotals per category, per month and overall."""
+    """Total monthly sales per subcategory, with subtotals per category, per month and overall.
+
+    An order is counted at its first line in each group, so no task has to remember the orders seen.
+    """
     tables = open_tables(spark, source)
-    level = F.lit(["subcategory", "category", "month", "all"])[F.bit_count(F.grouping_id())]
     group = ["order_month", "category_id", "subcategory_id"]
-    return (
-        sold_lines(tables)
-        .join(catalog(tables), "product_id")
+    levels = ["subcategory", "category", "month", "all"]
+    lines = tables["order_item"].join(catalog(tables), "product_id")
+    lines = in_bounded_tasks(lines, ["order_id"], tables["order_item"].count())
+
+    in_order, firsts = Window.partitionBy("order_id").orderBy(*group), {}
+    for left_out, name in enumerate(levels):
+        key = F.struct("order_id", *group[: len(group) - left_out])
+        firsts[name] = ~key.eqNullSafe(F.lag(key).over(in_order))
+    finest = (
+        sold_lines({"orders": tables["orders"], "order_item": lines})
         .withColumn("order_month", month_of("order_date"))
-        .rollup(*group)
+        .withColumns(firsts)
+        .groupBy(*group)
         .agg(
-            level.alias("level"),
-            F.countDistinct("order_id").alias("order_count"),
+            *(F.count_if(name).alias(name) for name in levels),
             F.sum("quantity").alias("units"),
             sum_money(line_amount()).alias("revenue"),
         )
+    )
+    level = F.bit_count(F.grouping_id())
+    return (
+        finest.rollup(*group)
+        .agg(
+            F.lit(levels)[level].alias("level"),
+            F.array(*map(F.sum, levels))[level].alias("order_count"),
+            F.sum("units").alias("units"),
+            sum_money("revenue").alias("revenue"),
+        )
         .select("level", *group, "order_count", "units", "revenue")
     )
 
