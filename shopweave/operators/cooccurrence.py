@@ -7,7 +7,8 @@ A *wide* one is never expanded item by item: items that lie in exactly the same
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -19,6 +20,8 @@ from shopweave.sources.scratch import release, stage
 
 WIDE_BASKET = 1_000
 COHORTS_PER_BLOCK = 128
+BASKETS_PER_LANE = 100_000
+MEMBERS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -103,26 +106,53 @@ def page_rank(baskets: Baskets, items: DataFrame, passes: int, damping: float) -
 
     An item passes on a ``share`` of its score per tie. Every basket pools its items' shares, and
     each takes out the pool less what it put in, so a pass is linear and touches no pair.
+
+    The members are partitioned once by item and once by basket, and only shares and pools travel.
+    The baskets of a very common item are dealt out to several *lanes*.
     """
     members = baskets.members.where("size > 1")
-    ties = stage(members.groupBy("item").agg(F.expr("sum(size - 1) AS ties")))
-    total = max(items.count(), 1)
+    ties = stage(
+        members.groupBy("item").agg(F.expr("sum(size - 1) AS ties"), F.count("*").alias("baskets"))
+    )
+    total, size = max(items.count(), 1), members.count()
     isolated = total - ties.count()
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, size // BASKETS_PER_LANE), size // MEMBERS_PER_TASK + 1)
+
+    lane, lanes = ["item", "lane"], F.ceil(F.col("baskets") / BASKETS_PER_LANE)
+    laned = members.join(ties, "item").withColumn("lane", F.pmod(F.xxhash64("basket"), lanes))
+    by_item = laned.select(*lane, "basket").repartition(tasks, *lane).sortWithinPartitions(*lane)
+    by_basket = members.select("basket", "item").repartition(tasks, "basket")
 
     # All isolated items have one score, and it is also what every item gets for free.
     base = 1 / total
     scores = ties.withColumn("score", F.lit(base))
-    for _ in range(passes):
-        poured = members.join(scores.selectExpr("item", "score / ties AS share"), "item")
-        pools = poured.groupBy("basket").agg(F.sum("share").alias("pool"))
-        flows = join_summary(poured, pools, ["basket"]).selectExpr("item", "pool - share AS flow")
-
-        base = (1 - damping + damping * isolated * base) / total
-        score = (base + damping * F.sum("flow")).alias("score")
-        received = union_all([flows, ties]).groupBy("item")
-        earlier, scores = scores, stage(received.agg(F.max("ties").alias("ties"), score))
-        release(earlier)
-    return items.join(scores.drop("ties"), "item", "left").fillna({"score": base})
+    with _cached(by_item), _cached(by_basket):
+        for _ in range(passes):
+            shares = scores.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            shares = shares.selectExpr(*lane, "score / ties AS share").repartition(tasks, *lane)
+            poured = by_item.join(shares.hint("shuffle_hash"), lane).repartition(tasks, "basket")
+            pools = poured.groupBy("basket").agg(F.sum("share").alias("flow"))
+            taken = by_basket.join(pools.hint("shuffle_hash"), "basket").drop("basket")
+            given = scores.withColumn("flow", F.expr("-baskets * score / ties")).drop("score")
+
+            base = (1 - damping + damping * isolated * base) / total
+            score = (base + damping * F.sum("flow")).alias("score")
+            received = union_all([taken, given]).groupBy("item")
+            counts = (F.max(name).alias(name) for name in ("ties", "baskets"))
+            earlier, scores = scores, stage(received.agg(*counts, score))
+            release(earlier)
+    return items.join(scores.select("item", "score"), "item", "left").fillna({"score": base})
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[None]:
+    """Keep rows on the executors during the block. Joins rely on their partitioning once it ran."""
+    try:
+        rows.persist().count()
+        yield
+    finally:
+        rows.unpersist()
 
 
 def _pairs(
