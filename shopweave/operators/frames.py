@@ -46,7 +46,7 @@ def spread(rows: DataFrame, scan: DataFrame | None = None) -> DataFrame:
 
 
 def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Partition about ``size`` rows by keys that are never hot, in more tasks the more there are.
+    """Partition about ``size`` rows in more tasks the more there are. No key is split.
 
     Spark sizes tasks by compressed bytes, and narrow rows take many times those in a sort.
     """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopweave.functions.money import subtotal
 from shopweave.functions.text import loose_key
-from shopweave.operators.frames import join_summary, union_all
+from shopweave.operators.frames import in_bounded_tasks, join_summary, union_all
 from shopweave.schema import MONEY, TABLES, Field, Table, generations
 from shopweave.sources.scratch import concurrently, stage
 from shopweave.sources.tables import Tables
@@ -77,10 +77,17 @@ def shared_keys(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def orphans(tables: Tables, child: str, key: Field) -> DataFrame:
-    """The rows whose foreign key names no row, as ``column_name`` and ``missing_id``."""
+    """The rows whose foreign key names no row, as ``column_name`` and ``missing_id``.
+
+    The missing ids are found among the distinct keys first, so the rows need not be sorted. A task
+    holds one entry per key, however many rows name it.
+    """
     named = tables[child].selectExpr("id", f"{key.name} AS missing_id").dropna(subset="missing_id")
-    parents = tables[key.parent].selectExpr("id AS missing_id")
-    return named.join(parents, "missing_id", "left_anti").select(
+    parents = tables[key.parent].selectExpr("id AS missing_id", "true AS found")
+    keys = parents.union(named.selectExpr("missing_id", "false"))
+    keys = in_bounded_tasks(keys, ["missing_id"], keys.count())
+    missing = keys.groupBy("missing_id").agg(F.bool_or("found").alias("found")).where("NOT found")
+    return named.join(stage(missing.drop("found")), "missing_id", "left_semi").select(
         F.lit(child).alias("table_name"), "id", F.lit(key.name).alias("column_name"), "missing_id"
     )
 

@@ -17,6 +17,7 @@ from shopweave.operators.integrity import (
     undeclared_labels,
 )
 from shopweave.schema import FOREIGN_KEYS, TABLES
+from shopweave.sources.scratch import concurrently
 from shopweave.sources.store import Store
 from shopweave.sources.tables import Source, open_tables
 
@@ -41,7 +42,7 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Find the rows whose foreign key names no row of its parent table."""
     tables = open_tables(spark, source)
-    return union_all(orphans(tables, child, key) for child, key in FOREIGN_KEYS)
+    return union_all(concurrently(spark, lambda key: orphans(tables, *key), FOREIGN_KEYS).values())
 
 
 def check_all_rules(spark: SparkSession, source: Source) -> DataFrame:
