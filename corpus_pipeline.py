@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Its
-result is written as Parquet and read again, so no stage is computed twice.
+result is written as Parquet and read again, so no stage is computed twice. The stages share one
+driver, so each begins by returning the memory that the earlier ones have freed there.
 
 Every stage reads texts whole, however long, and makes an empty table of an empty one. All but the
 last pass further columns through, whatever their names.
@@ -24,6 +25,7 @@ from shopweave.llm.mixing import document_sizes, mix_documents
 from shopweave.llm.packing import pack_documents
 from shopweave.llm.quality_model import drop_low_quality, train_quality_model
 from shopweave.llm.secret_scan import redact_secrets
+from shopweave.session import return_driver_memory
 from shopweave.sources.scratch import release, scratch_scope
 
 
@@ -33,6 +35,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Each row is judged by its text alone, so repeated rows stay or go together. A null text is
     scored as an empty one, and a score at the threshold stays. Without usable labels, all rows do.
     """
+    return_driver_memory(spark)
     return drop_low_quality(docs, train_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -42,6 +45,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Of rows that share an id, one with the greatest text stays. Null and blank texts duplicate
     nothing, and neither do rows without an id.
     """
+    return_driver_memory(spark)
     return drop_near_duplicates(docs)
 
 
@@ -50,6 +54,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Every row stays, repeated or not. A null text stays null and has a null length.
     """
+    return_driver_memory(spark)
     masked = redact_secrets(docs, starter_secret_model(docs))
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
@@ -60,6 +65,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that is taken twice gives two equal rows. Null is a source like any other, and a null
     text has no words. Rows of one source with the same id, or with none, are taken equally often.
     """
+    return_driver_memory(spark)
     return mix_documents(docs, standard_mix(document_sizes(docs)), MIX_BUDGET)
 
 
@@ -68,6 +74,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row is packed, also one that repeats or has no id. A null or empty text is the end id.
     """
+    return_driver_memory(spark)
     return pack_documents(docs, default_tokenizer())
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -92,3 +93,26 @@ def test_the_models_are_right_on_held_out_documents(spark, sample):
 
     assert accuracy(jobs.document_languages(spark, sample), "documents", "lang = lang_pred") > 0.98
     assert accuracy(jobs.quality_scores(spark, sample), "labels", "quality = predicted") > 0.95
+
+
+def test_a_stage_begins_by_returning_the_memory_that_the_driver_has_freed(spark, monkeypatch):
+    jvm, size = spark.sparkContext._jvm, 100_000
+    status = Path(f"/proc/{jvm.java.lang.ProcessHandle.current().pid()}/status")
+
+    def resident_bytes(*_):
+        return 1024 * int(re.search(r"RssAnon:\s+(\d+)", status.read_text())[1])
+
+    # The blocks that stay in use keep the allocator from returning the others by itself.
+    native = jvm.org.apache.spark.unsafe.Platform
+    allocate, fill, free = native.allocateMemory, native.setMemory, native.freeMemory
+    blocks = [allocate(size) for _ in range(2001)]
+    for block in blocks:
+        fill(block, 1, size)
+    for block in set(blocks) - set(blocks[::20]):
+        free(block)
+
+    monkeypatch.setattr(corpus_pipeline, "drop_near_duplicates", resident_bytes)
+    returned = resident_bytes() - corpus_pipeline.deduplicate(spark, None, "")
+    for block in blocks[::20]:
+        free(block)
+    assert returned > size * len(blocks) / 2

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -169,3 +170,19 @@ def test_quality_and_language_scores_can_stand_side_by_side(spark, model):
     both = identify_languages(scored, {"north": ["a"]}, into="likeness").first()
     assert (both.score, both.quality) == ("mine", score_quality(docs, model).first().score)
     assert both.likeness == identify_languages(docs, {"north": ["a"]}).first().score
+
+
+def test_the_training_sample_stays_out_of_the_driver(spark):
+    draw = random.Random(9)
+    texts = [prose(draw, 100 * quality_model.PASSAGE_WORDS, name) for name in ("north", "south")]
+    docs = documents(spark, [(key, texts[key % 2]) for key in range(300)])
+    labels = spark.createDataFrame([(key, key % 2) for key in range(300)], LABELS)
+    features, counts = quality_model.passage_features(pa.array(texts))
+    tracemalloc.start()
+    try:
+        model = train_quality_model(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 150 * features.nbytes / 2
+    assert attention.attend(model, features, counts).scores == pytest.approx([0, 1], abs=0.05)
